@@ -1,0 +1,35 @@
+"""Everyday DataFrame helpers."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames that have the same column names, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """Turn a few Python rows into a frame of known size that needs no Python worker."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. They keep their lineage, so a lost part is redone."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
