@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.domain import RANKING_SIZE
+from ordermill.frames import union_all
 from ordermill.functions.measures import total
 from ordermill.functions.times import month_of
 from ordermill.models.marts import DAILY_RATES, LINE_FACT, ORDER_FACT
-from ordermill.operators.frames import union_all
 from ordermill.operators.ordered import top_rows
 from ordermill.sources.store import StoreView
 

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import elapsed_days, month_of
 from ordermill.models.intermediate import with_distance
 
 # What a review score is correlated with.
 REVIEW_FACTORS = ("delivery_vs_estimate_days", "delivery_days", "freight_value", "item_count")
 
+# The stages of an order, each with the times at which it is entered and left.
+STAGES = {
+    "approval": ("purchased_at", "approved_at"),
+    "handover": ("approved_at", "delivered_to_carrier_at"),
+    "transit": ("delivered_to_carrier_at", "delivered_to_customer_at"),
+}
+
 DISTANCE_BAND_KM = 250
 
 # Each estimated percentile is off by at most 1 / accuracy in rank.
@@ -45,6 +53,25 @@ def percentiles_by_state(timed_orders: DataFrame) -> DataFrame:
     )
 
 
+def stage_durations(orders: DataFrame) -> DataFrame:
+    """Average the days that each purchase month's orders spent in each stage that they left.
+
+    A stage left before it was entered is a recording error: it is counted, but not averaged.
+    """
+    days = (elapsed_days(*times).alias(stage) for stage, times in STAGES.items())
+    return (
+        orders.select(month_of("purchased_at").alias("month"), *days)
+        .unpivot("month", None, "stage", "days")
+        .where("days IS NOT NULL")
+        .groupBy("month", "stage")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.expr("count_if(days < 0) AS out_of_sequence"),
+            F.expr("avg(days) FILTER (WHERE days >= 0) AS avg_days"),
+        )
+    )
+
+
 def review_correlations(order_fact: DataFrame) -> DataFrame:
     """Correlate the review score with each factor; null where either does not vary."""
 

@@ -15,7 +15,7 @@ from ordermill.analytics import (
     sellers,
     status,
 )
-from ordermill.models.dimensions import dim_customers, dim_dates, dim_geography
+from ordermill.models.dimensions import dim_customers, dim_dates, dim_fx_rates, prefix_positions
 from ordermill.models.intermediate import (
     daily_sales,
     orders_enriched,
@@ -30,6 +30,7 @@ from ordermill.models.intermediate import (
 from ordermill.models.marts import derive
 from ordermill.models.staging import Staging
 from ordermill.models.status_history import status_versions
+from ordermill.plans.rates import revised_rates
 from ordermill.plans.refresh import refresh_marts
 from ordermill.sources.warehouse import Warehouse
 
@@ -121,6 +122,20 @@ def fx_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rate_intervals(staging.rates, staging.orders)
 
 
+def gmv_usd_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's USD value would move if the fetched rates replaced the stored ones."""
+    staging, dates = Staging.open(spark, data_dir), dim_dates(spark)
+    revised = revised_rates(staging.rates, staging.raw("raw_fx_responses"))
+    return revenue.usd_restatement(
+        _paid_orders(staging), dim_fx_rates(staging.rates, dates), dim_fx_rates(revised, dates)
+    )
+
+
+def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's delivery time goes: approval, handover to the carrier, and transit."""
+    return delivery.stage_durations(Staging.open(spark, data_dir).orders)
+
+
 def delivery_vs_estimate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual delivery time against the promised date, for each customer state."""
     staging = Staging.open(spark, data_dir)
@@ -144,7 +159,7 @@ def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean freight and delivery days by the distance between seller and customer."""
     staging = Staging.open(spark, data_dir)
     orders = with_delivery_timing(_buyer_orders(staging))
-    geography = dim_geography(staging.geolocation)
+    geography = prefix_positions(staging.geolocation)
     return delivery.by_distance(staging.lines, orders, staging.sellers, geography)
 
 

@@ -128,3 +128,21 @@ def rate_intervals(rates: DataFrame, orders: DataFrame) -> DataFrame:
         "datediff(next_rate_date, rate_date) AS days_in_force",
         "coalesce(orders, 0) AS order_count",
     )
+
+
+def usd_restatement(paid_orders: DataFrame, booked: DataFrame, revised: DataFrame) -> DataFrame:
+    """Value each month's payments in USD at the booked and at the revised daily rates."""
+    days = paid_orders.groupBy("order_date").agg(
+        F.count("*").alias("orders"), total("total_payment_value").alias("gmv")
+    )
+    priced = with_daily_rate(days, booked).withColumnRenamed("brl_per_usd", "booked_rate")
+    return (
+        with_daily_rate(priced, revised)
+        .groupBy(month_of("order_date").alias("month"))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.expr("sum(if(booked_rate <=> brl_per_usd, 0, orders)) AS repriced_orders"),
+            F.sum(share(F.col("gmv"), F.col("booked_rate"))).alias("booked_usd"),
+            F.sum(share(F.col("gmv"), F.col("brl_per_usd"))).alias("restated_usd"),
+        )
+    )

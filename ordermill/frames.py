@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +26,17 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def distinct_days(rows: DataFrame, column: str) -> set[date | None]:
+    """Collect the values of a date column, of which the calendar allows only so many."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Return the size of the sources behind a frame, as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so a lost part is redone."""

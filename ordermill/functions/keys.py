@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Surrogate keys and row fingerprints."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def surrogate_key(*columns: str) -> Column:
     """Return the MD5 of the columns' text, in lower-case hex. It is never null."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+
+
+def fingerprint(*values: Column) -> list[Column]:
+    """Return two differently seeded 64-bit hashes, which together stand for non-null values."""
+    return [F.xxhash64(F.lit(seed), *values).alias(f"fingerprint_{seed}") for seed in (1, 2)]

@@ -1,6 +1,6 @@
 """Reading raw text as typed values. Missing and unreadable text both become null."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?"
 
 
 @dataclass(frozen=True)
@@ -16,20 +15,18 @@ class TextType:
     """What a raw text column stands for.
 
     Spark's casts accept more than the exports may hold ('2018' is a timestamp to them) and pay
-    for an exception on each value that they refuse, so `shape` screens the text first.
+    for an exception on each value that they refuse. So only text that meets the SQL condition
+    made by `screen` is cast.
     """
 
     sql_type: str
-    shape: str | None = None
+    screen: Callable[[str], str] | None = None
 
     def sql(self, source: str) -> str:
         """Return the SQL expression that reads the column `source`."""
-        if self.shape is None:
+        if self.screen is None:
             return f"nullif({source}, '')"
-        return (
-            rf"CASE WHEN {source} RLIKE r'\A\s*{self.shape}\s*\z' "
-            f"THEN try_cast({source} AS {self.sql_type}) END"
-        )
+        return f"CASE WHEN {self.screen(source)} THEN try_cast({source} AS {self.sql_type}) END"
 
     def read(self, source: str) -> Column:
         """Return the typed value of the column `source`."""
@@ -40,13 +37,32 @@ class TextType:
         return F.expr(f"{source} <> '' AND {self.sql(source)} IS NULL")
 
 
+def _looks_like_day(text: str) -> str:
+    return rf"{text} RLIKE r'\A\s*{_DAY}\s*\z'"
+
+
+def _looks_like_time(text: str) -> str:
+    # The pattern costs more than the cast, so text laid out as YYYY-MM-DD HH:MM:SS skips it.
+    usual = (
+        f"octet_length({text}) = 19 AND {text} > '1' "
+        f"AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
+    )
+    return rf"({usual}) OR {text} RLIKE r'\A\s*{_DAY}(?:[ T]{_CLOCK})?\s*\z'"
+
+
+def _looks_like_number(text: str) -> str:
+    # Spaces, signs, the point and digits sort before ':', and letters after it. Comparing the
+    # lengths keeps out the digits of other scripts.
+    return f"{text} > '' AND {text} < ':' AND octet_length({text}) = length({text})"
+
+
 TEXT = TextType("string")
-DAY = TextType("date", _DAY)
-TIME = TextType("timestamp_ntz", f"{_DAY}(?:[ T]{_CLOCK})?")
-INTEGER = TextType("int", r"[+-]?\d+")
-NUMBER = TextType("decimal(38,18)", _NUMBER)
-MONEY = TextType("decimal(12,2)", _NUMBER)
-RATE = TextType("decimal(12,6)", _NUMBER)
+DAY = TextType("date", _looks_like_day)
+TIME = TextType("timestamp_ntz", _looks_like_time)
+INTEGER = TextType("int", _looks_like_number)
+NUMBER = TextType("decimal(38,18)", _looks_like_number)
+MONEY = TextType("decimal(12,2)", _looks_like_number)
+RATE = TextType("decimal(12,6)", _looks_like_number)
 
 
 def text_columns(names: Iterable[str]) -> dict[str, Column]:

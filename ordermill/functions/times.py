@@ -1,5 +1,6 @@
 """Dates and zoneless times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -38,6 +39,20 @@ def month_of(moment: str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def on_days(column: str, days: Iterable[date | None]) -> Column:
+    """Return whether a date column holds one of `days`; None stands for null."""
+    days = set(days)
+    dated = sorted(days - {None})
+    if not dated:
+        condition = "false"
+    elif len(dated) == (dated[-1] - dated[0]).days + 1:
+        condition = f"{column} BETWEEN DATE '{dated[0]}' AND DATE '{dated[-1]}'"
+    else:
+        listed = ", ".join(f"DATE '{day}'" for day in dated)
+        condition = f"{column} IN ({listed})"
+    return F.expr(f"{condition} OR {column} IS NULL" if None in days else condition)
+
+
 def days_between(start: date, end: date) -> list[date]:
     """List the days from `start` to `end`, both included."""
     if end < start:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import small_table
+from ordermill.frames import small_table
 from ordermill.sources.scratch import materialize
 
 SERIES = ("customer_state", "product_category")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.learning import delivery_time, forecast, reviews, zones
-from ordermill.models.dimensions import dim_geography
+from ordermill.models.dimensions import prefix_positions
 from ordermill.models.intermediate import (
     daily_sales,
     valued_lines,
@@ -36,7 +36,7 @@ def _sales(staging: Staging) -> DataFrame:
 def delivery_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal prefixes in eight delivery zones, weighted by customer accounts."""
     staging = Staging.open(spark, data_dir)
-    return zones.delivery_zones(dim_geography(staging.geolocation), staging.customers)
+    return zones.delivery_zones(prefix_positions(staging.geolocation), staging.customers)
 
 
 def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def delivery_days_model(
     staging = Staging.open(spark, data_dir)
     orders = with_delivery_timing(with_account(staging.orders, staging.customers))
     return delivery_time.predict_delivery_days(
-        orders, staging.lines, staging.sellers, dim_geography(staging.geolocation), cutoff
+        orders, staging.lines, staging.sellers, prefix_positions(staging.geolocation), cutoff
     )
 
 

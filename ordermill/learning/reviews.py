@@ -6,9 +6,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import small_table
 from ordermill.functions.times import clock_time, elapsed_days
 from ordermill.learning.features import clipped, flag, linear_score, training_set
-from ordermill.operators.frames import small_table
 from ordermill.operators.least_squares import fit_least_squares
 from ordermill.sources.scratch import materialize
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import small_table
+from ordermill.frames import small_table
+from ordermill.models.dimensions import AXES
 from ordermill.operators.kmeans import fit_centres, nearest_centre
 from ordermill.sources.scratch import materialize
 
@@ -12,8 +13,6 @@ ZONE_COUNT = 8
 # A zone has settled once its centre is this many degrees or fewer from its customers' mean.
 SETTLED_DEGREES = 0.02
 
-_AXES = ("latitude", "longitude")
-
 
 def delivery_zones(
     geography: DataFrame, customers: DataFrame, zone_count: int = ZONE_COUNT
@@ -23,15 +22,15 @@ def delivery_zones(
     The zones start from the busiest prefixes, so the same data always gives the same zones.
     """
     accounts = customers.groupBy("zip_code_prefix").agg(F.count("*").alias("account_count"))
-    located = geography.select("zip_code_prefix", *_AXES).dropna()
+    located = geography.select("zip_code_prefix", *AXES).dropna()
     prefixes = materialize(located.join(accounts, "zip_code_prefix"), "prefixes")
 
-    busiest = prefixes.orderBy(F.desc("account_count"), "zip_code_prefix").select(*_AXES)
+    busiest = prefixes.orderBy(F.desc("account_count"), "zip_code_prefix").select(*AXES)
     centres = [tuple(row) for row in busiest.take(zone_count)]
     zone_id = F.lit(None).cast("int")
     if centres:
-        centres = fit_centres(prefixes, _AXES, "account_count", centres, SETTLED_DEGREES)
-        zone_id = nearest_centre(_AXES, centres)["number"]
+        centres = fit_centres(prefixes, AXES, "account_count", centres, SETTLED_DEGREES)
+        zone_id = nearest_centre(AXES, centres)["number"]
 
     zones = small_table(
         prefixes.sparkSession,

@@ -2,22 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.domain import CALENDAR_END, CALENDAR_START
 from ordermill.functions.keys import surrogate_key
-from ordermill.models.intermediate import categorized_products
+from ordermill.models.intermediate import with_translated_category
 from ordermill.operators.asof import forward_fill
 
+AXES = ("latitude", "longitude")
+
 
 def dim_customers(customers: DataFrame) -> DataFrame:
     """Return one row for each person; the shop opens a new account with every order.
 
-    State and city are each the greatest among the person's accounts, chosen independently.
+    `customers` list each account once, which the staging checks enforce. State and city are each
+    the greatest among the person's accounts, chosen independently.
     """
     persons = customers.groupBy("customer_unique_id").agg(
-        F.countDistinct("customer_id").alias("order_account_count"),
+        F.count("customer_id").alias("order_account_count"),
         F.max("state").alias("customer_state"),
         F.max("city").alias("customer_city"),
     )
@@ -32,7 +35,7 @@ def dim_customers(customers: DataFrame) -> DataFrame:
 
 def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Return every product, sold or not, with its category in English where there is one."""
-    return categorized_products(products, translations).select(
+    return with_translated_category(products, translations).select(
         "product_id",
         surrogate_key("product_id").alias("product_key"),
         "product_category",
@@ -56,23 +59,33 @@ def dim_sellers(sellers: DataFrame) -> DataFrame:
 
 
 def dim_geography(points: DataFrame) -> DataFrame:
-    """Collapse the map points of each postal prefix into their mean position.
+    """Collapse the map points of each postal prefix into one place with their mean position.
 
     A maximum over text makes Spark sort its input. So the points, which are the largest table,
     are first summed by hash for each spelling of a place, and only those sums are sorted.
     """
-    places = points.groupBy("zip_code_prefix", "state", "city").agg(
-        F.expr("sum(double(latitude)) AS latitude_sum"),
-        F.expr("count(latitude) AS latitudes"),
-        F.expr("sum(double(longitude)) AS longitude_sum"),
-        F.expr("count(longitude) AS longitudes"),
-    )
-    return places.groupBy("zip_code_prefix").agg(
+    spellings = points.groupBy("zip_code_prefix", "state", "city").agg(*_coordinate_sums())
+    places = spellings.groupBy("zip_code_prefix").agg(
         F.max("state").alias("state"),
         F.max("city").alias("city"),
-        F.expr("try_divide(sum(latitude_sum), sum(latitudes)) AS latitude"),
-        F.expr("try_divide(sum(longitude_sum), sum(longitudes)) AS longitude"),
+        *(F.sum(name).alias(name) for name in spellings.columns if name.startswith(AXES)),
     )
+    return places.select("zip_code_prefix", "state", "city", *_coordinate_means())
+
+
+def prefix_positions(points: DataFrame) -> DataFrame:
+    """Return just the positions of `dim_geography`, without reading the names of places."""
+    sums = points.groupBy("zip_code_prefix").agg(*_coordinate_sums())
+    return sums.select("zip_code_prefix", *_coordinate_means())
+
+
+def _coordinate_sums() -> list[Column]:
+    """Sum the coordinates as decimals, so that a mean does not depend on the order of rows."""
+    return [F.expr(f"{how}({axis}) AS {axis}_{how}") for axis in AXES for how in ("sum", "count")]
+
+
+def _coordinate_means() -> list[Column]:
+    return [F.expr(f"try_divide(double({axis}_sum), {axis}_count) AS {axis}") for axis in AXES]
 
 
 def dim_dates(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.domain import UNKNOWN_CATEGORY
 from ordermill.functions.measures import great_circle_km, total
 from ordermill.functions.times import day_of, elapsed_days
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import broadcast_if_small, lookup_join
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:
@@ -110,24 +110,19 @@ def with_daily_rate(rows: DataFrame, daily_rates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(rates), "order_date", "left")
 
 
-def categorized_products(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add `product_category`: the English name, else the source name, else 'unknown'."""
-    translated = lookup_join(products, translations, "product_category_name", "left")
-    return translated.withColumn(
-        "product_category",
-        F.coalesce("category_name_english", "product_category_name", F.lit(UNKNOWN_CATEGORY)),
-    )
+def with_translated_category(rows: DataFrame, translations: DataFrame) -> DataFrame:
+    """Turn `product_category_name` into `product_category`: English, as it is, or 'unknown'."""
+    names = broadcast_if_small(translations)
+    category = F.coalesce("category_name_english", "product_category_name", F.lit(UNKNOWN_CATEGORY))
+    translated = lookup_join(rows, names, "product_category_name", "left")
+    return translated.withColumn("product_category", category).drop(*translations.columns)
 
 
 def with_category(rows: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
     """Add the `product_category` of each row's product; 'unknown' if that is not listed."""
-    catalogue = categorized_products(products, translations)
-    joined = lookup_join(
-        rows, catalogue.select("product_id", "product_category"), "product_id", "left"
-    )
-    return joined.withColumn(
-        "product_category", F.coalesce("product_category", F.lit(UNKNOWN_CATEGORY))
-    )
+    catalogue = products.select("product_id", "product_category_name")
+    named = lookup_join(rows, catalogue, "product_id", "left")
+    return with_translated_category(named, translations)
 
 
 def gross_value() -> Column:

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.parsing import DAY, INTEGER, MONEY, NUMBER, RATE, TEXT, TIME, TextType
-from ordermill.sources.raw import RawSource, open_source
-from ordermill.sources.schemas import LOAD_DAY
+from ordermill.sources.raw import LandedSource, RawSource, open_source
 
 
 class Field(NamedTuple):
@@ -145,13 +144,10 @@ class Staging:
         return cls(spark, open_source(spark, location))
 
     def landed_after(self, day: date) -> "Staging":
-        """Skip the partitions up to `day` of tables that are stored by load day."""
-
-        def read(table: str) -> DataFrame:
-            rows = self.raw(table)
-            return rows.where(rows[LOAD_DAY] > day) if LOAD_DAY in rows.columns else rows
-
-        return Staging(self.spark, read)
+        """Skip the orders and lines landed up to `day`, if the source keeps them by load day."""
+        if isinstance(self.raw, LandedSource):
+            return Staging(self.spark, LandedSource(self.raw.landed, after=day))
+        return self
 
     def __getitem__(self, model: str) -> DataFrame:
         return stage(model, self.raw(raw_table_of(model)))

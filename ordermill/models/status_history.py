@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.history import History
 
+# Orders settle within weeks of their purchase, so a nightly merge rewrites only recent days.
 ORDER_STATUS_HISTORY = History(
-    "order_status_snapshot", key="order_id", tracked=("order_status",), payload=("purchased_at",)
+    "order_status_snapshot",
+    key="order_id",
+    tracked=("order_status",),
+    payload=("purchased_at",),
+    kept_by="purchased_at",
 )
 
 

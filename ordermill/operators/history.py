@@ -2,49 +2,57 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermill.frames import cached, distinct_days
 from ordermill.functions.keys import surrogate_key
-from ordermill.functions.times import month_of
-from ordermill.operators.frames import cached
-from ordermill.operators.merge import distinct_days, latest_per_key
+from ordermill.functions.times import day_of
+from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 
+_KEPT_UNDER = "kept_under_date"
+
 
 @dataclass(frozen=True)
 class History:
     """The history of the `tracked` columns for each `key`.
 
-    A version also keeps the `payload` columns as they were when it opened. Observations are
-    reduced to one for each key and run before any window, so a key's share of a task is bounded
-    by the number of runs, however often it is repeated.
+    Each time of observation is one run. Of a key's rows in a run, the greatest tracked values
+    count, with the greatest of each `payload` column seen beside them. A version keeps the
+    payload that it opened with.
 
-    Closed versions are stored apart from open ones and only ever appended to.
+    Closed versions are only ever appended to. Open ones are stored under the day of their
+    `kept_by` column, and a merge rewrites just the days on which it closes one.
     """
 
     name: str
     key: str
     tracked: tuple[str, ...]
     payload: tuple[str, ...] = ()
+    kept_by: str = "valid_from"
 
     @property
     def open_table(self) -> Table:
-        """The table of open versions, by the month they opened."""
-        return Table(f"{self.name}_open", "valid_from_month")
+        """The table of open versions."""
+        return Table(f"{self.name}_open", _KEPT_UNDER)
 
     @property
     def closed_table(self) -> Table:
-        """The table of closed versions, by the month they closed."""
-        return Table(f"{self.name}_closed", "valid_to_month")
+        """The table of closed versions."""
+        return Table(f"{self.name}_closed")
 
     @property
     def _columns(self) -> list[str]:
         return [self.key, "valid_from", "valid_to", *self.tracked, *self.payload]
 
+    @property
+    def _timeline(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy("valid_from", *self.tracked)
+
     def versions(self, observations: DataFrame, observed_at: str) -> DataFrame:
         """Derive the whole history from observations, without storing it."""
-        return self._changes(self._runs(observations, observed_at)).select(*self._columns)
+        return self._changes(self._sightings(observations, observed_at)).select(*self._columns)
 
     def read(self, stored: StoreView) -> DataFrame:
         """Read the stored history. `valid_to` is null for the open version."""
@@ -61,55 +69,57 @@ class History:
         Observations that are no newer than their key's open version change nothing, so a merge
         can be repeated.
         """
-        runs = self._runs(observations, observed_at)
+        sightings = self._sightings(observations, observed_at)
         with store.transaction() as transaction:
             if self.open_table in transaction:
-                runs = self._continuing(runs, transaction.read(self.open_table))
-            touched = self._changes(runs).where("NOT _stored OR valid_to IS NOT NULL")
+                sightings = self._continuing(sightings, transaction.read(self.open_table))
+            touched = self._changes(sightings).where("NOT _stored OR valid_to IS NOT NULL")
             with cached(touched):
-                self._store(transaction, touched)
-
-    def _runs(self, observations: DataFrame, observed_at: str) -> DataFrame:
-        """Keep the greatest of a key's rows in each run."""
-        values = [*self.tracked, *self.payload]
-        timed = observations.select(self.key, F.col(observed_at).alias("valid_from"), *values)
-        runs = latest_per_key(timed, [self.key, "valid_from"], values)
-        return runs.withColumn("_stored", F.lit(False))
+                closed = touched.where("valid_to IS NOT NULL").select(*self._columns)
+                run_together(
+                    store.spark,
+                    lambda: transaction.append(self.closed_table, closed),
+                    lambda: self._store_open(transaction, touched),
+                )
+
+    def _sightings(self, observations: DataFrame, observed_at: str) -> DataFrame:
+        """Fold repeats together, which bounds a key's rows by the runs and the tracked values."""
+        run = F.col(observed_at).alias("valid_from")
+        return observations.groupBy(self.key, run, *self.tracked).agg(
+            F.lit(False).alias("_stored"), *(F.max(name).alias(name) for name in self.payload)
+        )
 
-    def _continuing(self, runs: DataFrame, open_versions: DataFrame) -> DataFrame:
+    def _continuing(self, sightings: DataFrame, open_versions: DataFrame) -> DataFrame:
         """Start each observed key's timeline with its open version."""
-        resumed = open_versions.join(runs, self.key, "left_semi").withColumn("_stored", F.lit(True))
-        opened_at = F.max(F.when(F.col("_stored"), F.col("valid_from")))
+        resumed = open_versions.join(sightings, self.key, "left_semi")
+        resumed = resumed.withColumn("_stored", F.lit(True)).select(*sightings.columns)
+        whole = self._timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            runs.unionByName(resumed.select(*runs.columns))
-            .withColumn("_opened_at", opened_at.over(Window.partitionBy(self.key)))
+            sightings.unionByName(resumed)
+            .withColumn("_opened_at", F.expr("max(if(_stored, valid_from, NULL))").over(whole))
             .where("_stored OR _opened_at IS NULL OR valid_from > _opened_at")
         )
 
-    def _changes(self, runs: DataFrame) -> DataFrame:
+    def _changes(self, sightings: DataFrame) -> DataFrame:
         """Keep the runs that change the tracked columns; each ends where the next begins."""
-        timeline = Window.partitionBy(self.key).orderBy("valid_from")
-        state = F.struct(*self.tracked)
+        timeline, state = self._timeline, F.struct(*self.tracked)
+        next_start = F.lead("valid_from").over(timeline)
         return (
-            runs.withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
+            sightings.withColumn("_next_sighting", next_start)
+            .where("_next_sighting IS DISTINCT FROM valid_from")
+            .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
             .where("NOT _unchanged")
-            .withColumn("valid_to", F.lead("valid_from").over(timeline))
+            .withColumn("valid_to", next_start)
             .select(*self._columns, "_stored")
         )
 
-    def _store(self, transaction: Transaction, touched: DataFrame) -> None:
-        closed = touched.where("valid_to IS NOT NULL")
-        transaction.append(
-            self.closed_table,
-            closed.select(*self._columns, month_of("valid_to").alias("valid_to_month")),
-        )
-
-        by_month = touched.withColumn("valid_from_month", month_of("valid_from"))
-        now_open = by_month.where("valid_to IS NULL").drop("_stored")
+    def _store_open(self, transaction: Transaction, touched: DataFrame) -> None:
+        dated = touched.withColumn(_KEPT_UNDER, day_of(self.kept_by))
+        now_open = dated.where("valid_to IS NULL").drop("_stored")
         if self.open_table not in transaction:
             transaction.replace(self.open_table, now_open)
             return
-        ended = by_month.where("_stored")
-        months = distinct_days(ended, "valid_from_month")
-        untouched = transaction.read(self.open_table, months).join(ended, self.key, "left_anti")
-        transaction.replace_days(self.open_table, untouched.unionByName(now_open), months)
+        ended = dated.where("_stored")
+        days = distinct_days(ended, _KEPT_UNDER)
+        untouched = transaction.read(self.open_table, days).join(ended, self.key, "left_anti")
+        transaction.replace_days(self.open_table, untouched.unionByName(now_open), days)

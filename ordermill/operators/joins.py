@@ -1,10 +1,19 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joining large tables to lookups, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import input_bytes
+
+BROADCAST_LIMIT_BYTES = 1024**2
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a table to be broadcast if its files are small; beyond that, leave it to Spark."""
+    return F.broadcast(table) if input_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"

@@ -1,28 +1,16 @@
-"""Changing a stored table by key or by day, rewriting only the partitions that must change."""
+"""Changing a stored table by key or by day, rewriting only the days that must change."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import distinct_days
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.store import StoreView, Table, Transaction
 
 
-def distinct_days(rows: DataFrame, column: str) -> set[date | None]:
-    """Collect the values of a date column, of which the calendar allows only so many."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
-
-
-def on_days(column: str, days: Iterable[date | None]) -> Column:
-    """Return whether a date column holds one of `days`; None stands for null."""
-    days = set(days)
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
-    dated = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
-    return dated | F.isnull(column) if None in days else dated
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by `order`, nulls lowest. Each task reduces its own first."""
     rest = [name for name in rows.columns if name not in (*key, *order)]
@@ -31,7 +19,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def days_holding(stored: StoreView, table: Table, keys: DataFrame) -> set[date | None]:
-    """Return the partitions that hold any of the distinct `keys`, scanning only those columns."""
+    """Return the days that hold any of the distinct `keys`, scanning only those columns."""
     holders = lookup_join(stored.read(table), keys, keys.columns, "left_semi")
     return distinct_days(holders, table.partition_by)
 
@@ -43,11 +31,11 @@ def merge_by_key(
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace the partitions that hold a key of `rows` by what `combine` makes of their content.
+    """Replace the days that hold a key of `rows` by what `combine` makes of their content.
 
-    `combine` must return those stored rows merged with `rows`; what falls in other partitions is
-    added to them. A new table starts as `rows`. They are read more than once, so cache them if
-    they are costly.
+    `combine` must return those stored rows merged with `rows`; what falls on other days is added
+    to them. A new table starts as `rows`. They are read more than once, so cache them if they
+    are costly.
     """
     if table not in transaction:
         transaction.replace(table, rows)

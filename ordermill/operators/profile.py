@@ -1,45 +1,42 @@
-"""Looking at many columns of a table in one scan."""
+"""Exact figures on every column of many tables, from one scan of each."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import small_table, union_all
-
-
-def cells(rows: DataFrame, table: str, columns: Mapping[str, Column]) -> DataFrame:
-    """Return a row of `table_name`, `column_name` and `value` for each row and named column."""
-    named = rows.select(*(value.alias(name) for name, value in columns.items()))
-    stacked = named.unpivot([], None, "column_name", "value")
-    return stacked.select(F.lit(table).alias("table_name"), "column_name", "value")
+from ordermill.frames import small_table, union_all
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows, nulls, distinct values and characters of every column, exactly.
+    """Count the rows, nulls, distinct values and characters of every column.
 
     Values are compared as their text. Equal ones are counted within each task first, so the one
-    large shuffle has no hot keys.
+    large shuffle has no hot keys; it carries a column's number in place of its names.
     """
-    spark = next(iter(tables.values())).sparkSession
-    stacked = union_all(
-        cells(rows, table, {name: F.expr(f"string(`{name}`)") for name in rows.columns})
-        for table, rows in tables.items()
-    )
-    counted = stacked.groupBy("table_name", "column_name", "value").count()
-    # A count of zero for each column keeps the columns of an empty table in the result.
-    placeholders = small_table(
-        spark,
-        [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns],
-        "table_name string, column_name string, value string, count bigint",
-    )
-    return (
-        counted.unionByName(placeholders)
-        .groupBy("table_name", "column_name")
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+
+    def cells(table: str, rows: DataFrame) -> DataFrame:
+        numbered = (f"{columns.index((table, name))}, string(`{name}`)" for name in rows.columns)
+        return rows.selectExpr(
+            f"stack({len(rows.columns)}, {', '.join(numbered)}) AS (number, value)"
+        )
+
+    figures = (
+        union_all(cells(table, rows) for table, rows in tables.items())
+        .groupBy("number", "value")
+        .count()
+        .groupBy("number")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
             F.expr("count(value) AS distinct_count"),
-            F.expr("coalesce(sum(count * length(value)), 0) AS total_chars"),
+            F.expr("sum(count * length(value)) AS total_chars"),
         )
     )
+    names = small_table(
+        figures.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string",
+    )
+    return names.join(figures, "number", "left").drop("number").fillna(0)

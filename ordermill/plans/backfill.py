@@ -1,17 +1,18 @@
 """Loading a range of days at once, with the result that loading each in turn would give."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import small_table
 from ordermill.functions.measures import total
 from ordermill.functions.times import days_between
 from ordermill.models.dimensions import dim_dates
 from ordermill.models.marts import LINE_FACT, ORDER_FACT
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import small_table
 from ordermill.plans.landing import (
     landed_counts,
     load_order_days,
@@ -20,8 +21,8 @@ from ordermill.plans.landing import (
 )
 from ordermill.plans.rates import AS_REQUESTED, day_responses, load_rates
 from ordermill.plans.refresh import refresh_marts
-from ordermill.session import map_concurrently
-from ordermill.sources.raw import RawSource, landed_source
+from ordermill.session import run_together
+from ordermill.sources.raw import LandedSource, RawSource
 from ordermill.sources.store import StoreView, Table, TableStore
 from ordermill.sources.warehouse import Warehouse
 
@@ -40,7 +41,13 @@ FACT_INPUTS = (
 DAYS_PER_STEP = 366
 
 
-def backfill(source: RawSource, warehouse: Warehouse, start: date, end: date) -> None:
+def backfill(
+    source: RawSource,
+    warehouse: Warehouse,
+    start: date,
+    end: date,
+    reference_tables: Sequence[str] = FACT_INPUTS,
+) -> None:
     """Land the days from `start` to `end` with their rates, then rebuild both order facts.
 
     The sources are read once however long the range is. The facts are rebuilt from all that has
@@ -48,14 +55,14 @@ def backfill(source: RawSource, warehouse: Warehouse, start: date, end: date) ->
     """
     days, raw = days_between(start, end), warehouse.raw
     responses = day_responses(source("raw_fx_responses"), start, end)
-    loads = (
-        lambda: load_reference_tables(source, raw, FACT_INPUTS),
+    run_together(
+        warehouse.spark,
+        lambda: load_reference_tables(source, raw, reference_tables),
         lambda: load_order_days(source, raw, days),
         lambda: load_rates(raw, responses, AS_REQUESTED),
     )
-    map_concurrently(warehouse.spark, lambda load: load(), loads)
 
-    staging = Staging(warehouse.spark, landed_source(raw.view()))
+    staging = Staging(warehouse.spark, LandedSource(raw.view()))
     refresh_marts(staging, warehouse.marts, [ORDER_FACT.name, LINE_FACT.name])
 
 
@@ -63,7 +70,8 @@ def backfill_report(warehouse: Warehouse, start: date, end: date) -> DataFrame:
     """Return what is stored for each day of a range: orders, lines and their value."""
     marts = warehouse.marts.view()
     load_date = F.col("order_date").alias("load_date")
-    paid = marts.read(ORDER_FACT).groupBy(load_date).agg(
+    orders = marts.read(ORDER_FACT).where(F.col("order_date").between(start, end))
+    paid = orders.groupBy(load_date).agg(
         total("total_payment_value").alias("gmv_brl"),
         total("total_payment_value_usd").alias("gmv_usd"),
     )
@@ -96,7 +104,7 @@ def resume_backfill(
         )
         with store.transaction() as transaction:
             write_days(source, transaction, days)
-            transaction.append(COMPLETED_DAYS, record.hint("rebalance"))
+            transaction.append(COMPLETED_DAYS, record.coalesce(1))
     return missing
 
 

@@ -7,15 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ordermill.frames import small_table
 from ordermill.functions.times import clock_time, utc_now
 from ordermill.models.marts import LINE_FACT, MARTS
 from ordermill.models.staging import STAGING_MODELS, Staging
 from ordermill.models.status_history import ORDER_STATUS_HISTORY
-from ordermill.operators.frames import small_table
 from ordermill.plans.incremental import load_line_fact
 from ordermill.plans.retry import DEFAULT_RETRY, RetryPolicy
-from ordermill.quality.checks import FAIL, PASS, RESULT_SCHEMA, WARN, evaluate
-from ordermill.quality.suites import ALL_CHECKS, Suite
+from ordermill.quality.checks import FAIL, PASS, RESULT_SCHEMA, WARN, Check, Suite, evaluate
+from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import CONCURRENT_JOBS, in_job_context
 from ordermill.sources.store import Table
 from ordermill.sources.warehouse import Warehouse
@@ -32,6 +32,9 @@ PARENTS = {
     ORDER_STATUS_HISTORY.name: ("stg_orders",),
 }
 
+# Every row offends this check, so a model is counted in the job that checks it.
+_ROW_COUNTER = Check("rows", "*", lambda rows: rows)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -63,6 +66,7 @@ class _Build:
     warehouse: Warehouse
     suite: Suite
     run_at: datetime
+    full_refresh: bool
 
     def read(self, model: str) -> DataFrame:
         if model in MARTS:
@@ -72,7 +76,7 @@ class _Build:
         return self.staging[model]
 
     def store(self, model: str) -> None:
-        if model == LINE_FACT.name:
+        if model == LINE_FACT.name and not self.full_refresh:
             load_line_fact(self.staging, self.warehouse.marts)
         elif model in MARTS:
             mart = MARTS[model]
@@ -82,9 +86,11 @@ class _Build:
             ORDER_STATUS_HISTORY.merge(self.warehouse.snapshots, observed, "observed_at")
 
     def check(self, model: str) -> Outcome:
-        checks = self.suite.get(model)
-        results = evaluate(model, checks, self.read).collect() if checks else []
-        return Outcome(model, self.read(model).count(), tuple(results))
+        checks = (*self.suite.get(model, ()), _ROW_COUNTER)
+        results = evaluate({model: checks}, self.read).collect()
+        counted = next(result for result in results if result.check_name == _ROW_COUNTER.name)
+        results.remove(counted)
+        return Outcome(model, counted.failures, tuple(results))
 
 
 def build_models(
@@ -94,16 +100,17 @@ def build_models(
     suite: Suite = ALL_CHECKS,
     run_at: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
+    full_refresh: bool = False,
 ) -> list[Outcome]:
     """Build and check all models, each as soon as its parents have passed or warned.
 
     A model that fails a check stays stored for inspection; its dependents keep their earlier
     content. Every check's result is added to the audit layer under `run_at`, which also dates
     the status snapshot. If a model cannot be built even after retries, the other branches finish
-    before the error is raised.
+    before the error is raised. The line fact is loaded incrementally unless `full_refresh` is set.
     """
     spark = warehouse.spark
-    build = _Build(staging, warehouse, suite, run_at or utc_now())
+    build = _Build(staging, warehouse, suite, run_at or utc_now(), full_refresh)
     futures: dict[str, Future[Outcome]] = {}
 
     def status(model: str) -> str:

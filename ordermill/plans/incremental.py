@@ -6,25 +6,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import cached
 from ordermill.functions.measures import total
-from ordermill.functions.times import month_of
+from ordermill.functions.times import on_days
 from ordermill.models.intermediate import with_order_date
 from ordermill.models.marts import LINE_FACT, derive
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import cached
-from ordermill.operators.merge import differing_days, on_days, upsert
+from ordermill.operators.merge import differing_days, upsert
+from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore
 
 # The high-water mark of a table that holds no dated row.
 BEFORE_ALL_ORDERS = date(1900, 1, 1)
 
 LINE_KEY = ("order_item_id",)
-SCORED_ORDERS = Table("fct_order_scores", partition_by="order_month")
+SCORED_ORDERS = Table("fct_order_scores", partition_by="order_date")
 WAITING_SCORES = Table("scores_without_order")
 
 
 def high_water_mark(stored: StoreView, table: Table) -> date:
-    """Return the latest day that a table holds rows for, from its partitions alone."""
+    """Return the latest day that a table holds rows for, without reading any."""
     return max(stored.days(table) - {None}, default=BEFORE_ALL_ORDERS)
 
 
@@ -86,7 +87,7 @@ def repair_line_fact(store: TableStore, correct: DataFrame) -> DataFrame:
 def merge_review_scores(store: TableStore, orders: DataFrame, reviews: DataFrame) -> None:
     """Merge new orders and reviews, so that each stored order has its greatest score so far.
 
-    A review that comes before its order waits in a table of its own. Only the months that hold
+    A review that comes before its order waits in a table of its own. Only the days that hold
     a changed score are rewritten, and merging the same rows again changes nothing.
     """
     arrivals = with_order_date(orders).select("order_id", "order_date", F.lit(True).alias("is_new"))
@@ -115,10 +116,12 @@ def merge_review_scores(store: TableStore, orders: DataFrame, reviews: DataFrame
                 "if(stored IS NULL, order_date, stored.order_date) AS order_date",
                 "review_score",
             )
-            changed = changed.withColumn("order_month", month_of("order_date"))
-            upsert(transaction, SCORED_ORDERS, changed, ["order_id"])
-            waiting = merged.where("stored IS NULL AND is_new IS NULL")
-            transaction.replace(WAITING_SCORES, waiting.select("order_id", "review_score"))
+            waiting = merged.where("stored IS NULL AND is_new IS NULL").select(*scores.columns)
+            run_together(
+                store.spark,
+                lambda: upsert(transaction, SCORED_ORDERS, changed, ["order_id"]),
+                lambda: transaction.replace(WAITING_SCORES, waiting),
+            )
 
 
 def score_changes(before: StoreView, after: StoreView) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import DAY
+from ordermill.functions.times import on_days
 from ordermill.operators.joins import lookup_join
-from ordermill.operators.merge import on_days
 from ordermill.session import map_concurrently
 from ordermill.sources.raw import RawSource
 from ordermill.sources.schemas import LOAD_DAY, REFERENCE_TABLES

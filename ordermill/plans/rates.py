@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.domain import BASE_CURRENCY, QUOTE_CURRENCY
+from ordermill.frames import union_all
 from ordermill.functions.parsing import DAY, RATE, TEXT
-from ordermill.operators.frames import cached
 from ordermill.operators.merge import latest_per_key, upsert
+from ordermill.session import run_together
 from ordermill.sources.rate_responses import rate_offers, unusable_responses
 from ordermill.sources.store import Table, TableStore, Transaction
 
@@ -41,11 +42,11 @@ def day_responses(responses: DataFrame, start: date, end: date) -> DataFrame:
 
 def record_unusable(transaction: Transaction, responses: DataFrame) -> int:
     """Store the responses that offer no rate, for someone to fetch again; return how many."""
-    with cached(unusable_responses(responses)) as unusable:
-        count = unusable.count()
-        if count:
-            log.warning("%d rate responses are unusable; see %s", count, UNUSABLE_RESPONSES.name)
-            upsert(transaction, UNUSABLE_RESPONSES, unusable, ["fetch_id"])
+    unusable = unusable_responses(responses)
+    count = unusable.count()
+    if count:
+        log.warning("%d rate responses are unusable; see %s", count, UNUSABLE_RESPONSES.name)
+        upsert(transaction, UNUSABLE_RESPONSES, unusable, ["fetch_id"])
     return count
 
 
@@ -63,8 +64,19 @@ def load_rates(store: TableStore, responses: DataFrame, order: Sequence[str] = A
         F.col("fetched_at").alias("loaded_at"),
     )
     with store.transaction() as transaction:
-        upsert(transaction, LANDED_RATES, winners, ["rate_date"])
-        return record_unusable(transaction, responses)
+        _, unusable = run_together(
+            store.spark,
+            lambda: upsert(transaction, LANDED_RATES, winners, ["rate_date"]),
+            lambda: record_unusable(transaction, responses),
+        )
+    return unusable
+
+
+def revised_rates(rates: DataFrame, responses: DataFrame) -> DataFrame:
+    """Return the staged rates as loading the responses would leave them, storing nothing."""
+    winners = latest_per_key(rate_offers(responses), ["rate_date"], AS_FETCHED)
+    untouched = rates.join(winners, "rate_date", "left_anti")
+    return union_all(side.select("rate_date", "brl_per_usd") for side in (untouched, winners))
 
 
 def stored_rates(store: TableStore) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import TOTAL_TYPE, total
+from ordermill.frames import small_table, union_all
+from ordermill.functions.measures import total
 from ordermill.models.marts import MARTS, derive
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import union_all
 from ordermill.session import map_concurrently
 from ordermill.sources.store import StoreView, TableStore
 
@@ -41,11 +41,18 @@ def control_totals(marts: StoreView) -> DataFrame:
     """Return the rows, distinct keys and money total of each stored mart."""
 
     def controls(model: str, key: str, amount: str | None) -> DataFrame:
-        return marts.read(MARTS[model].table).agg(
-            F.lit(model).alias("model"),
-            F.count("*").alias("row_count"),
-            F.countDistinct(key).alias("distinct_keys"),
-            (total(amount) if amount else F.lit(None).cast(TOTAL_TYPE)).alias("control_total"),
+        return marts.read(MARTS[model].table).selectExpr(
+            f"'{model}' AS model", f"string({key}) AS key", f"{amount or 'NULL'} AS amount"
         )
 
-    return union_all(controls(model, *columns) for model, columns in _CONTROLS.items())
+    totals = (
+        union_all(controls(model, *columns) for model, columns in _CONTROLS.items())
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.countDistinct("key").alias("distinct_keys"),
+            total("amount").alias("control_total"),
+        )
+    )
+    models = small_table(marts.spark, [(model,) for model in _CONTROLS], "model string")
+    return models.join(totals, "model", "left").fillna(0, ["row_count", "distinct_keys"])

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import domain
+from ordermill.frames import union_all
+from ordermill.functions.keys import fingerprint
 from ordermill.functions.measures import TOTAL_TYPE, or_zero, total
 from ordermill.functions.parsing import INTEGER, RATE, TEXT, text_columns
 from ordermill.functions.times import month_of
 from ordermill.models.intermediate import with_delivery_timing
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import union_all
-from ordermill.operators.profile import cells
 from ordermill.quality.checks import FAIL, PASS, misshapen, not_among, outside, status_of
 from ordermill.quality.suites import DELIVERED_HAS_DATE
 from ordermill.sources.raw import RawSource
@@ -27,27 +27,23 @@ _NATURAL_KEYS = {
     "raw_order_payments": ("order_id", "payment_sequential"),
 }
 
-# For each table, the table that each of its referring columns points to.
-_REFERRING_COLUMNS = {
-    "raw_orders": {"customer_id": "raw_customers"},
-    "raw_order_items": {
-        "order_id": "raw_orders",
-        "product_id": "raw_products",
-        "seller_id": "raw_sellers",
-    },
-    "raw_order_payments": {"order_id": "raw_orders"},
-    "raw_order_reviews": {"order_id": "raw_orders"},
-    "raw_products": {"product_category_name": "raw_category_translation"},
-    "raw_customers": {"customer_zip_code_prefix": "raw_geolocation"},
-    "raw_sellers": {"seller_zip_code_prefix": "raw_geolocation"},
-}
-_REFERRED_COLUMNS = {
-    "raw_orders": "order_id",
-    "raw_customers": "customer_id",
-    "raw_products": "product_id",
-    "raw_sellers": "seller_id",
-    "raw_category_translation": "product_category_name",
-    "raw_geolocation": "geolocation_zip_code_prefix",
+# Each referred column, as (table, column), with the columns that refer to it.
+_RELATIONSHIPS = {
+    ("raw_customers", "customer_id"): [("raw_orders", "customer_id")],
+    ("raw_orders", "order_id"): [
+        ("raw_order_items", "order_id"),
+        ("raw_order_payments", "order_id"),
+        ("raw_order_reviews", "order_id"),
+    ],
+    ("raw_products", "product_id"): [("raw_order_items", "product_id")],
+    ("raw_sellers", "seller_id"): [("raw_order_items", "seller_id")],
+    ("raw_category_translation", "product_category_name"): [
+        ("raw_products", "product_category_name")
+    ],
+    ("raw_geolocation", "geolocation_zip_code_prefix"): [
+        ("raw_customers", "customer_zip_code_prefix"),
+        ("raw_sellers", "seller_zip_code_prefix"),
+    ],
 }
 
 _ID_COLUMNS = {
@@ -61,49 +57,58 @@ _ID_COLUMNS = {
 def duplicate_keys(raw: RawSource) -> DataFrame:
     """List the keys that occur more than once, with how many different rows carry each.
 
-    Rows are compared by a SHA-256 of their whole content, so long comments are not shuffled.
+    Rows are compared by a fingerprint of their whole content, so long comments are not shuffled.
     """
 
     def keyed(table: str, id_column: str, number_column: str | None) -> DataFrame:
-        rows = raw(table)
-        content = F.to_json(F.array(*text_columns(RAW_COLUMNS[table]).values()))
+        content = (f"coalesce({name}, '')" for name in RAW_COLUMNS[table] if name != id_column)
         number = INTEGER.read(number_column) if number_column else F.lit(None).cast("int")
-        return rows.select(
+        rows = raw(table).select(
             F.lit(table).alias("table_name"),
             TEXT.read(id_column).alias("key_id"),
             number.alias("key_number"),
-            F.unhex(F.sha2(content, 256)).alias("content"),
-        ).dropna(subset=["key_id", "key_number"] if number_column else ["key_id"])
+            *fingerprint(*map(F.expr, content)),
+        )
+        return rows.dropna(subset=["key_id", "key_number"] if number_column else ["key_id"])
 
-    key = ["table_name", "key_id", "key_number"]
     rows = union_all(keyed(table, *columns) for table, columns in _NATURAL_KEYS.items())
-    counted = rows.groupBy(*key).agg(
-        F.count("*").alias("row_count"), F.countDistinct("content").alias("distinct_rows")
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy("table_name", "key_id", "key_number")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where("row_count > 1")
     )
-    return counted.where("row_count > 1")
 
 
 def orphan_keys(raw: RawSource) -> DataFrame:
-    """List the values that refer to a row which does not exist, along every relationship."""
-
-    def references(table: str, parents: dict[str, str]) -> DataFrame:
-        parent_of = F.create_map(*(F.lit(name) for pair in parents.items() for name in pair))
-        stacked = cells(raw(table), table, text_columns(parents))
-        return stacked.withColumn("parent", parent_of[F.col("column_name")])
-
-    referring = (
-        union_all(references(table, parents) for table, parents in _REFERRING_COLUMNS.items())
-        .where("value IS NOT NULL")
-        .groupBy("parent", "value", "table_name", "column_name")
-        .agg(F.count("*").alias("row_count"))
-    )
-    known = union_all(
-        raw(table).select(F.lit(table).alias("parent"), F.col(column).alias("value"))
-        for table, column in _REFERRED_COLUMNS.items()
-    ).distinct()
-    return referring.join(known, ["parent", "value"], "left_anti").selectExpr(
-        "table_name", "column_name", "value AS orphan_value", "row_count"
-    )
+    """List the values that refer to a row which does not exist, along every relationship.
+
+    A parent and all its children are counted by value together: one shuffle and no hot keys.
+    """
+
+    def orphans(parent: tuple[str, str], children: list[tuple[str, str]]) -> DataFrame:
+        sides = dict(enumerate([parent, *children]))
+        values = union_all(
+            raw(table).selectExpr(f"{column} AS orphan_value", f"{side} AS side")
+            for side, (table, column) in sides.items()
+        )
+        counts = (F.expr(f"count_if(side = {side}) AS rows_{side}") for side in sides)
+        by_child = ", ".join(
+            f"'{table}', '{column}', orphan_value, rows_{side}"
+            for side, (table, column) in enumerate(children, start=1)
+        )
+        return (
+            values.where("orphan_value <> ''")
+            .groupBy("orphan_value")
+            .agg(*counts)
+            .where("rows_0 = 0")
+            .selectExpr(f"stack({len(children)}, {by_child})")
+            .toDF("table_name", "column_name", "orphan_value", "row_count")
+        )
+
+    found = union_all(orphans(parent, children) for parent, children in _RELATIONSHIPS.items())
+    return found.where("row_count > 0")
 
 
 def out_of_range(staging: Staging) -> DataFrame:
@@ -142,8 +147,11 @@ def unaccepted_values(staging: Staging) -> DataFrame:
     """Count the statuses, payment types and scores outside their sets. A score may be missing."""
 
     def offending(table: str, rows: DataFrame, column: str, allowed: tuple) -> DataFrame:
-        value = F.col(column)
-        return cells(rows.where(not_among(value, allowed)), table, {column: value.cast("string")})
+        return rows.where(not_among(F.col(column), allowed)).selectExpr(
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            f"string({column}) AS bad_value",
+        )
 
     scored = staging.reviews.where("review_score IS NOT NULL")
     values = union_all(
@@ -156,9 +164,7 @@ def unaccepted_values(staging: Staging) -> DataFrame:
             offending("raw_order_reviews", scored, "review_score", domain.REVIEW_SCORES),
         ]
     )
-    return values.groupBy("table_name", "column_name", F.col("value").alias("bad_value")).agg(
-        F.count("*").alias("row_count")
-    )
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 
 
 def id_format(raw: RawSource) -> DataFrame:
@@ -237,3 +243,18 @@ def payment_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFr
                 WHEN paid > billed THEN 'overpaid'
                 WHEN paid < billed THEN 'underpaid' END AS issue""",
     ).where("issue IS NOT NULL")
+
+
+def snapshot_drift(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """List the orders on which the orders table and the open status version disagree."""
+    live = orders.selectExpr("order_id", "order_status", "true AS listed")
+    latest = versions.where("valid_to IS NULL").selectExpr(
+        "order_id", "order_status AS snapshot_status", "valid_from AS snapshot_since"
+    )
+    issue = F.expr(
+        """CASE WHEN listed IS NULL THEN 'unknown_order'
+                WHEN snapshot_since IS NULL THEN 'never_extracted'
+                WHEN order_status IS DISTINCT FROM snapshot_status THEN 'status_differs' END"""
+    )
+    compared = live.join(latest, "order_id", "full").withColumn("issue", issue)
+    return compared.where("issue IS NOT NULL").drop("listed")

@@ -1,14 +1,18 @@
-"""Kinds of check, and evaluating many of them over a model at once."""
+"""Kinds of check, and evaluating many of them at once."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import union_all
+from ordermill.frames import small_table, union_all
 from ordermill.operators.joins import lookup_join
 
+# An inclusive limit, or None where there is none.
+type Bound = float | None
+
 PASS, WARN, FAIL = "pass", "warn", "fail"
 RESULT_SCHEMA = (
     "model string, column_name string, check_name string, failures bigint, status string"
@@ -20,14 +24,14 @@ class Check:
     """An assertion about one column of a model.
 
     `find` returns what offends, given the model's rows and those of the models in `needs`; the
-    check has as many failures as that has rows. `tally`, where there is one, is an aggregate
-    that gives the same number without a shuffle. It is handed the condition for a row to count.
+    check has as many failures as that has rows. A check that judges each row by itself also has
+    that test as `offends`, which lets it share a scan with others.
     """
 
     name: str
     column: str
     find: Callable[..., DataFrame]
-    tally: Callable[[Column], Column] | None = None
+    offends: Callable[[Column], Column] | None = None
     needs: tuple[str, ...] = ()
     condition: str = "true"
     tolerance: int = 0
@@ -45,8 +49,11 @@ class Check:
         return self.find(rows.where(self.condition), *needed)
 
 
-def outside(value: Column, low: float | None, high: float | None) -> Column:
-    """Return whether a value breaks inclusive bounds, of which either may be absent."""
+type Suite = Mapping[str, Sequence[Check]]
+
+
+def outside(value: Column, low: Bound, high: Bound) -> Column:
+    """Return whether a value breaks its bounds."""
     below = F.lit(False) if low is None else value < low
     above = F.lit(False) if high is None else value > high
     return below | above
@@ -69,30 +76,12 @@ def status_of(failures: Column, tolerance: Column | int = 0) -> Column:
 
 def row_check(name: str, column: str, offends: Callable[[Column], Column]) -> Check:
     """Count the rows for whose value `offends` is true."""
-    return Check(
-        name,
-        column,
-        find=lambda rows: rows.where(offends(F.col(column))),
-        tally=lambda counts: F.count_if(counts & offends(F.col(column))),
-    )
+    return Check(name, column, lambda rows: rows.where(offends(F.col(column))), offends)
 
 
-def _figure_check(
-    name: str,
-    column: str,
-    figure: Callable[[Column], Column],
-    low: float | None,
-    high: float | None,
-) -> Check:
-    """Fail once if an aggregate leaves its bounds. An undefined figure passes."""
-
-    def find(rows: DataFrame) -> DataFrame:
-        return rows.agg(figure(F.lit(True)).alias(name)).where(outside(F.col(name), low, high))
-
-    def tally(counts: Column) -> Column:
-        return F.when(outside(figure(counts), low, high), 1).otherwise(0).cast("long")
-
-    return Check(name, column, find, tally)
+def _figure_outside(rows: DataFrame, figure: str, low: Bound, high: Bound) -> DataFrame:
+    """Return a SQL aggregate as one row if it leaves its bounds. An undefined figure does not."""
+    return rows.selectExpr(f"{figure} AS figure").where(outside(F.col("figure"), low, high))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -104,7 +93,7 @@ def not_null(column: str) -> Check:
     return row_check("not_null", column, F.isnull)
 
 
-def between(column: str, low: float | None, high: float | None) -> Check:
+def between(column: str, low: Bound, high: Bound) -> Check:
     """Count the rows outside inclusive bounds. Nulls pass."""
     return row_check("between", column, lambda value: outside(value, low, high))
 
@@ -143,59 +132,58 @@ def relationships(column: str, parent: str, parent_column: str) -> Check:
     return Check("relationships", column, find, needs=(parent,))
 
 
-def unique_proportion(column: str, low: float | None, high: float | None) -> Check:
+def unique_proportion(column: str, low: Bound, high: Bound) -> Check:
     """Fail once if distinct values over non-null values leaves its bounds."""
+    figure = f"try_divide(count(DISTINCT {column}), count({column}))"
+    return Check("unique_proportion", column, lambda rows: _figure_outside(rows, figure, low, high))
 
-    def find(rows: DataFrame) -> DataFrame:
-        proportion = F.expr("try_divide(count(*), sum(row_count)) AS unique_proportion")
-        figure = _value_counts(rows, column).agg(proportion)
-        return figure.where(outside(F.col("unique_proportion"), low, high))
-
-    return Check("unique_proportion", column, find)
 
-
-def mean(column: str, low: float | None, high: float | None) -> Check:
+def mean(column: str, low: Bound, high: Bound) -> Check:
     """Fail once if the mean of the non-null values leaves its bounds."""
-    return _figure_check(
-        "mean", column, lambda counts: F.avg(F.when(counts, F.col(column))), low, high
-    )
+    return Check("mean", column, lambda rows: _figure_outside(rows, f"avg({column})", low, high))
 
 
 def row_count(low: int | None, high: int | None = None) -> Check:
     """Fail once if the number of rows leaves its bounds."""
-    return _figure_check("row_count", "*", F.count_if, low, high)
+    return Check("row_count", "*", lambda rows: _figure_outside(rows, "count(*)", low, high))
 
 
-def evaluate(model: str, checks: Sequence[Check], rows_of: Callable[[str], DataFrame]) -> DataFrame:
-    """Return one row for each check of a model, whether it passes or not.
+def evaluate(suite: Suite, rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """Return the failures and status of every check in a suite, whether it passes or not.
 
-    All checks with a tally share one scan. Each of the others reads just its own column.
+    A model's row-by-row checks share one scan, and each of the others reads just its own column.
     """
-    rows = rows_of(model)
-
-    def result(check: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            failures.alias("failures"),
-            F.lit(check.tolerance).alias("tolerance"),
-        )
-
-    passes = [
-        check.offenders(rows, *map(rows_of, check.needs)).agg(
-            F.array(result(check, F.count("*"))).alias("results")
-        )
-        for check in checks
-        if check.tally is None
-    ]
-    tallied = [
-        result(check, check.tally(F.expr(check.condition))) for check in checks if check.tally
-    ]
-    if tallied:
-        passes.append(rows.agg(F.array(*tallied).alias("results")))
+    listed = [(model, check) for model, checks in suite.items() for check in checks]
+    rows_of = cache(rows_of)
+
+    def offences(model: str) -> Iterator[DataFrame]:
+        """Yield frames that hold a check's `number` once for each of its failures."""
+        rows, hits = rows_of(model), []
+        for number, (checked, check) in enumerate(listed):
+            if checked != model:
+                continue
+            if check.offends:
+                offends = check.offends(F.col(check.column))
+                hits.append(F.when(F.expr(check.condition) & offends, number))
+            else:
+                found = check.offenders(rows, *map(rows_of, check.needs))
+                yield found.selectExpr(f"{number} AS number")
+        if hits:
+            offending = rows.where(F.isnotnull(F.coalesce(*hits)))
+            yield offending.select(F.explode(F.array(*hits)).alias("number"))
+
+    failures = union_all(found for model in suite for found in offences(model))
+    names = small_table(
+        failures.sparkSession,
+        [
+            (number, model, check.column, check.name, check.tolerance)
+            for number, (model, check) in enumerate(listed)
+        ],
+        "number int, model string, column_name string, check_name string, tolerance bigint",
+    )
     return (
-        union_all(passes)
-        .select(F.lit(model).alias("model"), F.inline("results"))
+        names.join(failures.groupBy("number").agg(F.expr("count(*) AS failures")), "number", "left")
+        .fillna(0, "failures")
         .withColumn("status", status_of(F.col("failures"), F.col("tolerance")))
-        .drop("tolerance")
+        .drop("number", "tolerance")
     )

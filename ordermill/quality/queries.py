@@ -1,15 +1,15 @@
 """Quality reports. `data_dir` is a folder of raw Parquet tables or a warehouse's root."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.intermediate import with_review_score
 from ordermill.models.marts import MARTS
 from ordermill.models.staging import Staging
+from ordermill.models.status_history import status_versions
 from ordermill.plans.refresh import refresh_marts
 from ordermill.quality import audits, screening
-from ordermill.quality.suites import MARTS_SUITE, STAGING_SUITE, run_suite
+from ordermill.quality.checks import evaluate
+from ordermill.quality.suites import MARTS_SUITE, STAGING_SUITE
 from ordermill.sources.raw import open_source
 from ordermill.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def staging_rejects(
 def dq_staging_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of each of the 25 staging checks."""
     staging = Staging.open(spark, data_dir)
-    return run_suite(STAGING_SUITE, lambda model: staging[model])
+    return evaluate(STAGING_SUITE, lambda model: staging[model])
 
 
 def dq_marts_suite(
@@ -38,7 +38,7 @@ def dq_marts_suite(
 ) -> DataFrame:
     """Refresh the star schema; return the failures and status of each of its 38 checks."""
     marts = refresh_marts(Staging.open(spark, data_dir), Warehouse.open(spark, warehouse_dir).marts)
-    return run_suite(MARTS_SUITE, cache(lambda model: marts.read(MARTS[model].table)))
+    return evaluate(MARTS_SUITE, lambda model: marts.read(MARTS[model].table))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,12 @@ def dq_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.payment_reconciliation(staging.orders, staging.lines, staging.payments)
 
 
+def dq_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status history is missing, or does not end in their present status."""
+    staging = Staging.open(spark, data_dir)
+    return audits.snapshot_drift(staging.orders, status_versions(staging.extracts))
+
+
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of distinct values in each key column of the large tables."""
     return screening.key_uniqueness(open_source(spark, data_dir))

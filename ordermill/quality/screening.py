@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.frames import union_all
 from ordermill.functions.parsing import TEXT, text_columns
 from ordermill.models.staging import STAGING_MODELS, Field, Staging, raw_table_of
-from ordermill.operators.frames import union_all
 from ordermill.operators.profile import column_profile
 from ordermill.operators.sketches import distinct_estimates, frequent_values
 from ordermill.sources.raw import RawSource

@@ -7,7 +7,8 @@ WITH checked(model, column_name, is_key, items) AS (
         ('dim_products', 'product_id', true, array(SELECT product_id FROM dim_products)),
         ('dim_sellers', 'seller_key', true, array(SELECT seller_key FROM dim_sellers)),
         ('dim_sellers', 'seller_id', true, array(SELECT seller_id FROM dim_sellers)),
-        ('dim_geography', 'zip_code_prefix', true, array(SELECT zip_code_prefix FROM dim_geography)),
+        ('dim_geography', 'zip_code_prefix', true,
+            array(SELECT zip_code_prefix FROM dim_geography)),
         ('dim_dates', 'date_day', true, array(SELECT date_day::VARCHAR FROM calendar_days)),
         ('dim_fx_rates', 'date_day', true, array(SELECT date_day::VARCHAR FROM dim_fx_rates)),
         ('fct_orders', 'order_id', true, array(SELECT order_id FROM fct_orders)),

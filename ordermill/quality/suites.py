@@ -1,17 +1,10 @@
 """The checks on each model: 25 on staging and 38 on the star schema."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.models.marts import ModelLookup
-from ordermill.operators.frames import union_all
 from ordermill.quality import checks
-from ordermill.quality.checks import Check
-
-type Suite = Mapping[str, Sequence[Check]]
+from ordermill.quality.checks import Check, Suite
 
 
 def _key(column: str) -> tuple[Check, Check]:
@@ -85,8 +78,3 @@ MARTS_SUITE: Suite = {
 }
 
 ALL_CHECKS: Suite = {**STAGING_SUITE, **MARTS_SUITE}
-
-
-def run_suite(suite: Suite, rows_of: ModelLookup) -> DataFrame:
-    """Return the failures and status of every check in a suite."""
-    return union_all(checks.evaluate(model, listed, rows_of) for model, listed in suite.items())

@@ -1,8 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run plans and compiles hundreds of stages, and a stream the same ones for every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -34,19 +36,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def tuned(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Give a performance setting a value for the length of a block, unless the user has set it."""
-    is_unset = spark.conf.get(setting, None) is None
-    if is_unset:
-        spark.conf.set(setting, str(value))
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(setting)
-
-
 def in_job_context[**P, R](spark: SparkSession, job: Callable[P, R]) -> Callable[P, R]:
     """Wrap `job` for one run on another thread, under the caller's job group, tags and pool."""
     return inheritable_thread_target(spark)(job)
@@ -62,3 +51,8 @@ def map_concurrently[T, R](
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(in_job_context(spark, job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """Run jobs that do not depend on each other at once, and return their results in order."""
+    return map_concurrently(spark, call, jobs)

@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Compare each file's header with the expected columns, and refuse records of another length.
+STRICT_CSV = {"enforceSchema": "false", "mode": "FAILFAST"}
+
 
 def read_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), *, multiline: bool = True
@@ -46,8 +49,7 @@ def read_csv(
     line_ending = "\r\n" if header.value.endswith("\r") else "\n"
     rows = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        .options(**CSV_DIALECT, lineSep=line_ending, multiLine=multiline)
-        .options(enforceSchema=False, mode="FAILFAST")
+        .options(**CSV_DIALECT, **STRICT_CSV, lineSep=line_ending, multiLine=multiline)
         .csv(path)
     )
     return rows.select(*(F.nullif(f"`{name}`", F.lit("")).alias(name) for name in names))

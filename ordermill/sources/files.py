@@ -11,32 +11,23 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
-        self._path_class = self._java("org.apache.hadoop.fs.Path")
-        self._path = self._path_class(path)
+        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+    def names(self, pattern: str) -> list[str]:
+        """List the entries that match a glob pattern, in ascending order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
 
-    def _child(self, name: str):
-        return self._path_class(self._path, name)
-
-    def names(self) -> list[str]:
-        """List the visible entries in ascending order; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        statuses = self._fs.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # The paths cross over from the JVM as one text, "{path,path}", not in one call each.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        prefix = f"{self._fs.makeQualified(self._path).toString()}/"
-        names = (entry[:-1] for entry in listing.split(prefix)[1:])
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def last_name(self, pattern: str) -> str | None:
+        """Return the last of `names`, if there is any, without fetching the others."""
+        entries = self._fs.globStatus(self._child(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         with closing(self._fs.open(self._child(name))) as stream:
-            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; it must not exist yet."""
@@ -52,3 +43,6 @@ class Folder:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+    def _child(self, name: str):
+        return self._make_path(self._path, name)

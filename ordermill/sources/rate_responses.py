@@ -21,8 +21,8 @@ _STRICT_JSON = {
 }
 
 
-def _entries(responses: DataFrame) -> DataFrame:
-    """Return a row for each entry of a response, and one for a response without any."""
+def _with_entries(responses: DataFrame) -> DataFrame:
+    """Add whether the body is `_valid` JSON, and its `_entries`, each a day and a rate as text."""
     # The parser stops after the first value. As an array's element, trailing text shows up.
     stands_alone = F.expr("json_array_length('[' || payload || ',0]') <=> 2")
     parsed = responses.withColumn("_body", F.from_json("payload", _BODY_SCHEMA, _STRICT_JSON))
@@ -43,15 +43,7 @@ def _entries(responses: DataFrame) -> DataFrame:
     entries = F.when(F.expr("_valid AND request_kind = 'day'"), day_entries).when(
         F.expr("_valid AND request_kind = 'range'"), range_entries
     )
-    return parsed.select(
-        *responses.columns, "_valid", F.posexplode_outer(entries).alias("entry_number", "_entry")
-    ).withColumns(
-        {
-            "rate_date": DAY.read("_entry.day"),
-            "rate": F.col("_entry.rate"),
-            "brl_per_usd": RATE.read("_entry.rate"),
-        }
-    )
+    return parsed.withColumn("_entries", entries)
 
 
 def rate_offers(responses: DataFrame) -> DataFrame:
@@ -59,22 +51,29 @@ def rate_offers(responses: DataFrame) -> DataFrame:
 
     `rate` is the number as text and `brl_per_usd` its value at six places.
     """
-    readable = _entries(responses).dropna(subset=["rate_date", "brl_per_usd"])
-    return readable.drop("payload", "_valid", "_entry")
+    return (
+        _with_entries(responses)
+        .select(*responses.columns, F.posexplode("_entries").alias("entry_number", "_entry"))
+        .withColumns(
+            {
+                "rate_date": DAY.read("_entry.day"),
+                "rate": F.col("_entry.rate"),
+                "brl_per_usd": RATE.read("_entry.rate"),
+            }
+        )
+        .dropna(subset=["rate_date", "brl_per_usd"])
+        .drop("payload", "_entry")
+    )
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """Return the responses that offer no rate, each with the `reason`."""
-    verdicts = (
-        _entries(responses)
-        .groupBy("fetch_id", "_valid")
-        .agg(F.expr("any(rate_date IS NOT NULL AND brl_per_usd IS NOT NULL) AS _usable"))
-        .where("NOT _usable")
-    )
+    readable = f"{DAY.sql('entry.day')} IS NOT NULL AND {RATE.sql('entry.rate')} IS NOT NULL"
     reason = F.expr(
-        """CASE WHEN request_kind NOT IN ('day', 'range') THEN 'unknown_kind'
-                WHEN coalesce(payload, '') = '' THEN 'empty_body'
-                WHEN NOT _valid THEN 'malformed_body'
-                ELSE 'no_rate' END"""
+        f"""CASE WHEN exists(_entries, entry -> {readable}) THEN NULL
+                 WHEN request_kind NOT IN ('day', 'range') THEN 'unknown_kind'
+                 WHEN coalesce(payload, '') = '' THEN 'empty_body'
+                 WHEN NOT _valid THEN 'malformed_body'
+                 ELSE 'no_rate' END AS reason"""
     )
-    return responses.join(verdicts, "fetch_id").select(*responses.columns, reason.alias("reason"))
+    return _with_entries(responses).select(*responses.columns, reason).dropna(subset="reason")

@@ -1,10 +1,12 @@
 """Where raw tables come from. A source maps a raw table's name to its rows."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.frames import small_table
+from ordermill.frames import small_table
 from ordermill.sources.schemas import raw_schema
 from ordermill.sources.store import StoreView, Table, TableStore
 
@@ -20,18 +22,26 @@ def parquet_source(spark: SparkSession, folder: str) -> RawSource:
     return read
 
 
-def landed_source(landed: StoreView) -> RawSource:
-    """Read the tables of a raw layer; one that has not landed yet is empty."""
+@dataclass(frozen=True)
+class LandedSource:
+    """The tables of a raw layer; one that has not landed yet is empty.
 
-    def read(table: str) -> DataFrame:
-        if Table(table) in landed:
-            return landed.read(Table(table))
-        return small_table(landed.spark, [], raw_schema(table))
+    With `after`, tables that are kept by load day show only the days after that one.
+    """
 
-    return read
+    landed: StoreView
+    after: date | None = None
+
+    def __call__(self, name: str) -> DataFrame:
+        table = Table(name)
+        if table not in self.landed:
+            return small_table(self.landed.spark, [], raw_schema(name))
+        if self.after is None:
+            return self.landed.read(table)
+        return self.landed.read(table, [day for day in self.landed.days(table) if day > self.after])
 
 
 def open_source(spark: SparkSession, location: str) -> RawSource:
     """Read from the raw layer if `location` is a warehouse, else from its Parquet tables."""
     landed = TableStore(spark, f"{location}/raw").view()
-    return landed_source(landed) if landed.tables() else parquet_source(spark, location)
+    return LandedSource(landed) if landed.tables() else parquet_source(spark, location)

@@ -1,41 +1,29 @@
 """Parquet tables that are written first and published afterwards.
 
 Spark's overwrite modes cannot change two tables together, lose the old rows if a job dies half
-way, and keep a day whose replacement is empty. So each write goes to a folder of its own,
-
-    <store>/<table>/write_id=<id>/[<date column>=<day>/]part-*.parquet
-
-and a small JSON manifest lists the folders that make up each table. A transaction ends by
-creating the next manifest. Readers see all of its changes or none, a failed job can be run
-again as it is, and a job may read the table that it replaces. Nothing is ever deleted here:
+way, and keep a day whose replacement is empty. So Spark always writes to a new folder, and a
+small JSON manifest lists the folders that make up each table. A transaction ends by creating the
+next manifest. Readers see all of its changes or none, a failed job can be run again as it is,
+and a job may read the table that it replaces. Nothing is ever deleted here:
 `TableStore.superseded` lists what a retention job may remove.
 """
 
 import json
 import threading
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ordermill.operators.frames import small_table
-from ordermill.session import tuned
 from ordermill.sources.files import Folder
 from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.writes import WRITE_COLUMN, Write, read_writes, without_days, write_rows
 
 type Days = Collection[date | None]
 
-# The folders of a table's writes, each with the partitions in it that still count.
-type _Writes = dict[str, list[str]]
-
-_WRITE_PREFIX = "write_id=w"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PUBLISHING = threading.Lock()
 
 
@@ -45,7 +33,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name and, if it is partitioned, the date column to do that by."""
+    """A stored table's name and, if it is kept by day, the date column to do that by."""
 
     name: str
     partition_by: str | None = None
@@ -67,36 +55,28 @@ class StoreView:
         """List the stored tables by name."""
         return [Table(name, self._tables[name]["partition_by"]) for name in sorted(self._tables)]
 
+    def writes(self, table: Table) -> list[Write]:
+        """List the folders that make up a table."""
+        return [Write.from_json(write) for write in self._entry(table)["writes"]]
+
     def days(self, table: Table) -> set[date | None]:
-        """Return the partitions that hold rows, without reading any."""
-        values = {value for values in self._entry(table)["writes"].values() for value in values}
-        return {None if value == _NULL_DAY else date.fromisoformat(value) for value in values}
+        """Return the days that hold rows, without reading any."""
+        return {day for write in self.writes(table) for day in write.days}
 
     def last_batch(self, stream: str) -> int:
         """Return the last micro-batch of a stream whose rows are stored, or -1."""
         return self._batches.get(stream, -1)
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """Read a table, or only some of its partitions."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self._root}/{table.name}"
-        writes = entry["writes"]
+        """Read a table. If it is kept by day, `days` limits the read to their folders."""
+        entry, writes = self._entry(table), self.writes(table)
         if days is not None:
-            wanted = _partition_values(days)
-            writes = _narrowed(writes, lambda value: value in wanted)
-        if not writes:
-            return small_table(self.spark, [], schema)
-
-        column = entry["partition_by"]
-        paths = [
-            f"{base}/{write}/{column}={{{','.join(values)}}}" if column else f"{base}/{write}"
-            for write, values in writes.items()
-        ]
-        # Spark would otherwise start one task for each folder that it lists.
-        with tuned(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+            writes = without_days(writes, self.days(table).difference(days))
+        schema = StructType.fromJson(entry["schema"])
+        return read_writes(self.spark, self._folder(table), entry["partition_by"], schema, writes)
+
+    def _folder(self, table: Table) -> str:
+        return f"{self._root}/{table.name}"
 
     def _entry(self, table: Table) -> dict:
         if table not in self:
@@ -105,55 +85,34 @@ class StoreView:
 
 
 class Transaction(StoreView):
-    """Changes to be published together. It reads its own writes."""
+    """Changes to be published together. It reads its own writes.
+
+    Several threads may use it at once, each for a table of its own.
+    """
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, and their columns its columns."""
-        self._record(table, rows.schema, self._write(table, rows))
+        self._store(table, rows, rows.schema, kept=())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. New columns join the table; columns that `rows` lack stay, as nulls."""
         self.replace_days(table, rows, ())
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
-        """Empty the partitions `days`, then append `rows`."""
+        """Empty the given days, then append `rows`. No other day's files are touched."""
         if table not in self:
             self.replace(table, rows)
             return
-        entry, emptied = self._entry(table), _partition_values(days)
+        entry = self._entry(table)
         if entry["partition_by"] != table.partition_by:
             raise ValueError(f"{table.name} is stored by {entry['partition_by']}")
         schema = _widened(StructType.fromJson(entry["schema"]), rows.schema)
-        kept = entry["writes"]
-        if emptied:
-            kept = _narrowed(kept, lambda value: value not in emptied)
-        self._record(table, schema, kept | self._write(table, rows))
+        self._store(table, rows, schema, kept=without_days(self.writes(table), set(days)))
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this transaction stores a micro-batch, so that a replay can skip it."""
         self._batches[stream] = batch_id
 
-    def _write(self, table: Table, rows: DataFrame) -> _Writes:
-        write = f"{_WRITE_PREFIX}{uuid4().hex}"
-        path = f"{self._root}/{table.name}/{write}"
-        if table.partition_by is None:
-            rows.write.parquet(path)
-            return {write: []}
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks. Small
-        # files cost by their number, so even few bytes are worth spreading over the cores.
-        with tuned(rows.sparkSession, _SMALLEST_TASK, "16k"):
-            balanced = rows.hint("rebalance", table.partition_by)
-            balanced.write.partitionBy(table.partition_by).parquet(path)
-        values = [name.partition("=")[2] for name in Folder(self.spark, path).names()]
-        return {write: values} if values else {}
-
-    def _record(self, table: Table, schema: StructType, writes: _Writes) -> None:
-        self._tables[table.name] = {
-            "schema": schema.toNullable().jsonValue(),
-            "partition_by": table.partition_by,
-            "writes": writes,
-        }
-
     def applied_to(self, latest: dict, started_from: dict) -> dict:
         """Return the manifest `latest` with this transaction's changes made to it."""
         merged = {}
@@ -165,6 +124,17 @@ class Transaction(StoreView):
             merged[section] = now | changed
         return merged
 
+    def _store(
+        self, table: Table, rows: DataFrame, schema: StructType, kept: Iterable[Write]
+    ) -> None:
+        added = write_rows(rows, self._folder(table), table.partition_by)
+        writes = [*kept, added] if added.days or not table.partition_by else kept
+        self._tables[table.name] = {
+            "schema": schema.toNullable().jsonValue(),
+            "partition_by": table.partition_by,
+            "writes": [write.to_json() for write in writes],
+        }
+
 
 class TableStore:
     """A folder of tables. Threads may share it; applications must take turns writing."""
@@ -193,6 +163,11 @@ class TableStore:
             transaction.replace(table, rows)
         return transaction.read(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one write, once many appends have left it in small files."""
+        with self.transaction() as transaction:
+            transaction.replace(table, transaction.read(table))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes together, or none of them if it raises."""
@@ -207,30 +182,20 @@ class TableStore:
 
     def superseded(self) -> list[str]:
         """List the write folders that no table uses. Act on it only while no job is running."""
-        tables = self._latest()[1]["tables"]
-        used = {write for entry in tables.values() for write in entry["writes"]}
+        stored = self.view()
+        used = {write.folder for table in stored.tables() for write in stored.writes(table)}
         return [
             f"{self.root}/{table}/{write}"
-            for table in Folder(self.spark, self.root).names()
-            for write in Folder(self.spark, f"{self.root}/{table}").names()
-            if write.startswith(_WRITE_PREFIX) and write not in used
+            for table in Folder(self.spark, self.root).names("[^_]*")
+            for write in Folder(self.spark, f"{self.root}/{table}").names(f"{WRITE_COLUMN}=*")
+            if write not in used
         ]
 
     def _latest(self) -> tuple[int, dict]:
-        names = self._manifests.names()
-        if not names:
+        name = self._manifests.last_name("[0-9]*.json")
+        if name is None:
             return 0, {"tables": {}, "batches": {}}
-        manifest = json.loads(self._manifests.read_text(names[-1]))
-        return int(names[-1].removesuffix(".json")), manifest
-
-
-def _partition_values(days: Days) -> set[str]:
-    return {_NULL_DAY if day is None else day.isoformat() for day in days}
-
-
-def _narrowed(writes: _Writes, keep: Callable[[str], bool]) -> _Writes:
-    narrowed = {write: list(filter(keep, values)) for write, values in writes.items()}
-    return {write: values for write, values in narrowed.items() if values}
+        return int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -17,6 +17,11 @@ class Warehouse:
         self.snapshots = TableStore(spark, f"{root}/snapshots")
         self.audit = TableStore(spark, f"{root}/audit")
 
+    @property
+    def layers(self) -> dict[str, TableStore]:
+        """The stores by the name of their layer."""
+        return {name: getattr(self, name) for name in ("raw", "marts", "snapshots", "audit")}
+
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """Open the warehouse at `root`, or an empty one that lasts until the application ends."""

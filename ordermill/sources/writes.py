@@ -1,0 +1,128 @@
+"""Writing rows to a new Parquet folder, and reading a table back from such folders.
+
+    <table>/write_id=<name>/[<day column>=<day>/]part-*.parquet
+
+Dated rows are partitioned by day, so that filters on the day prune folders. With little input
+that would make hundreds of tiny files, which cost more than the rows in them; such a write is
+partitioned by month instead.
+"""
+
+from collections.abc import Iterable, Sequence, Set
+from dataclasses import dataclass, replace
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ordermill.frames import distinct_days, input_bytes, small_table, union_all
+from ordermill.functions.times import month_of, on_days
+
+# A write whose input has at least this many bytes gets a folder for each day.
+DAY_FOLDERS_SETTING = "spark.ordermill.dayFoldersFromBytes"
+DAY_FOLDERS_DEFAULT = 4 * 1024**3
+
+WRITE_COLUMN = "write_id"
+_MONTH_COLUMN = "folder_month"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Write:
+    """One folder of a table. Of the days written to it, `days` still count and `dropped` do not."""
+
+    name: str
+    folder_column: str | None = None
+    days: frozenset[date | None] = frozenset()
+    dropped: frozenset[date | None] = frozenset()
+
+    @classmethod
+    def from_json(cls, fields: dict) -> "Write":
+        """Read what `to_json` returned."""
+        days, dropped = (
+            frozenset(day and date.fromisoformat(day) for day in fields[part])
+            for part in ("days", "dropped")
+        )
+        return cls(fields["name"], fields["folder_column"], days, dropped)
+
+    def to_json(self) -> dict:
+        """Return the fields as plain JSON values."""
+        days, dropped = (
+            [day and day.isoformat() for day in sorted(part, key=str)]
+            for part in (self.days, self.dropped)
+        )
+        return vars(self) | {"days": days, "dropped": dropped}
+
+    @property
+    def folder(self) -> str:
+        """The write's folder within its table's."""
+        return f"{WRITE_COLUMN}={self.name}"
+
+    def pattern(self) -> str:
+        """Return a glob, within the table's folder, of the partitions that still count."""
+        partitions = set(map(self._partition_of, self.days))
+        if partitions.issuperset(map(self._partition_of, self.dropped)):
+            return self.folder
+        return f"{self.folder}/{self.folder_column}={{{','.join(sorted(partitions))}}}"
+
+    def days_to_skip(self) -> set[date | None]:
+        """Return the dropped days that share a partition with days that still count."""
+        partitions = set(map(self._partition_of, self.days))
+        return {day for day in self.dropped if self._partition_of(day) in partitions}
+
+    def _partition_of(self, day: date | None) -> str:
+        if day is None:
+            return _NULL_FOLDER
+        return str(day.replace(day=1) if self.folder_column == _MONTH_COLUMN else day)
+
+
+def without_days(writes: Iterable[Write], days: Set[date | None]) -> list[Write]:
+    """Drop days from each write, and leave out the partitioned writes that have none left."""
+    return [
+        replace(write, days=write.days - days, dropped=write.dropped | (write.days & days))
+        for write in writes
+        if write.folder_column is None or write.days - days
+    ]
+
+
+def write_rows(rows: DataFrame, table_folder: str, day_column: str | None) -> Write:
+    """Write rows to a new folder of a table, partitioned if the table has a day column."""
+    spark, write = rows.sparkSession, Write(f"w{uuid4().hex}")
+    path = f"{table_folder}/{write.folder}"
+    if day_column is None:
+        rows.write.parquet(path)
+        return write
+
+    folder_column = day_column
+    if input_bytes(rows) < int(spark.conf.get(DAY_FOLDERS_SETTING, str(DAY_FOLDERS_DEFAULT))):
+        folder_column = _MONTH_COLUMN
+        rows = rows.withColumn(folder_column, month_of(day_column))
+    # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
+    rows.hint("rebalance", folder_column).write.partitionBy(folder_column).parquet(path)
+    days = distinct_days(spark.read.schema(rows.schema).parquet(path), day_column)
+    return Write(write.name, folder_column, frozenset(days))
+
+
+def read_writes(
+    spark: SparkSession,
+    table_folder: str,
+    day_column: str | None,
+    schema: StructType,
+    writes: Sequence[Write],
+) -> DataFrame:
+    """Read what still counts of some writes, in one scan for each way they are partitioned."""
+
+    def scan(folder_column: str | None) -> DataFrame:
+        alike = [write for write in writes if write.folder_column == folder_column]
+        paths = [f"{table_folder}/{write.pattern()}" for write in alike]
+        rows = spark.read.schema(schema).option("basePath", table_folder).parquet(*paths)
+        for write in alike:
+            if skipped := write.days_to_skip():
+                outdated = (F.col(WRITE_COLUMN) == write.name) & on_days(day_column, skipped)
+                rows = rows.where(~outdated.eqNullSafe(True))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    if not writes:
+        return small_table(spark, [], schema)
+    return union_all(map(scan, dict.fromkeys(write.folder_column for write in writes)))

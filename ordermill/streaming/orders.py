@@ -10,6 +10,7 @@ from ordermill.models.facts import fct_order_items
 from ordermill.models.marts import LINE_FACT
 from ordermill.models.staging import Staging, stage
 from ordermill.plans.landing import LANDED_ORDERS, load_day_of_order
+from ordermill.session import run_together
 from ordermill.sources.schemas import LOAD_DAY
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
@@ -21,8 +22,12 @@ def land_orders(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append raw orders under their purchase day; quarantine those that have none."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(LANDED_ORDERS, batch.where(F.isnotnull(LOAD_DAY)))
-        transaction.append(UNDATED_ORDERS, batch.where(F.isnull(LOAD_DAY)).hint("rebalance"))
+        dated, undated = batch.where(F.isnotnull(LOAD_DAY)), batch.where(F.isnull(LOAD_DAY))
+        run_together(
+            store.spark,
+            lambda: transaction.append(LANDED_ORDERS, dated),
+            lambda: transaction.append(UNDATED_ORDERS, undated.hint("rebalance")),
+        )
 
     stamped = arrivals.withColumn(LOAD_DAY, load_day_of_order())
     return store_batches(stamped, store, "land_orders", apply)

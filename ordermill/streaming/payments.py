@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.domain import PAYMENT_TYPES, PLAUSIBLE_RANGES
+from ordermill.frames import cached
 from ordermill.functions.measures import in_usd, total
 from ordermill.models.intermediate import payment_totals, with_daily_rate, with_order_date
 from ordermill.models.marts import DAILY_RATES, derive
 from ordermill.models.staging import Staging, stage
-from ordermill.operators.frames import cached
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.merge import added_up
 from ordermill.quality.checks import not_among, outside, status_of
+from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
 
@@ -57,30 +58,38 @@ def _offences() -> dict[str, Column]:
     }
 
 
+def _with_failed_checks(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    known = orders.select("order_id", F.lit(True).alias("order_is_known"))
+    failed = F.array_compact(F.array(*(F.when(hit, name) for name, hit in _offences().items())))
+    return lookup_join(payments, known, "order_id", "left").select(
+        *payments.columns, failed.alias("failed_checks")
+    )
+
+
+def _check_counts(checked: DataFrame) -> DataFrame:
+    return checked.selectExpr(
+        "count(*) AS rows_checked",
+        *(f"count_if(array_contains(failed_checks, '{name}')) AS {name}" for name in _offences()),
+        "count_if(size(failed_checks) > 0) AS any",
+    ).unpivot("rows_checked", None, "check_name", "failures")
+
+
 def monitor_payments(arrivals: DataFrame, staging: Staging, store: TableStore) -> DataStreamWriter:
     """Pass sound payments on, typed; quarantine the others, raw, with the checks they failed."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        offences = _offences()
-        known = staging.orders.select("order_id", F.lit(True).alias("order_is_known"))
         payments = stage("stg_order_payments", batch, keep_raw_as="raw")
-        failed = F.array_compact(F.array(*(F.when(hit, name) for name, hit in offences.items())))
-        checked = lookup_join(payments, known, "order_id", "left").select(
-            *payments.columns, failed.alias("failed_checks")
-        )
-        with cached(checked):
-            sound = F.size("failed_checks") == 0
-            transaction.append(ACCEPTED_PAYMENTS, checked.where(sound).drop("raw", "failed_checks"))
-            rejected = checked.where(~sound).select("raw.*", "failed_checks")
-            transaction.append(QUARANTINED_PAYMENTS, rejected.hint("rebalance"))
-
-            counts = checked.agg(
-                F.count("*").alias("rows_checked"),
-                *(F.count_if(F.array_contains("failed_checks", n)).alias(n) for n in offences),
-                F.count_if(~sound).alias("any"),
-            ).unpivot("rows_checked", None, "check_name", "failures")
+        with cached(_with_failed_checks(payments, staging.orders)) as checked:
+            sound = checked.where("size(failed_checks) = 0").drop("raw", "failed_checks")
+            rejected = checked.where("size(failed_checks) > 0").select("raw.*", "failed_checks")
+            counts = _check_counts(checked)
             running = added_up(transaction, PAYMENT_CHECK_COUNTS, counts, ["check_name"])
-            transaction.replace(PAYMENT_CHECK_COUNTS, running)
+            run_together(
+                store.spark,
+                lambda: transaction.append(ACCEPTED_PAYMENTS, sound),
+                lambda: transaction.append(QUARANTINED_PAYMENTS, rejected.hint("rebalance")),
+                lambda: transaction.replace(PAYMENT_CHECK_COUNTS, running),
+            )
 
     return store_batches(arrivals, store, "monitor_payments", apply)
 

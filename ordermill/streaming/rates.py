@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.operators.merge import latest_per_key, merge_by_key
 from ordermill.plans.rates import AS_FETCHED, record_unusable
+from ordermill.session import run_together
 from ordermill.sources.rate_responses import rate_offers
 from ordermill.sources.store import Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
@@ -24,7 +25,10 @@ def upsert_rates(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
             both = stored.unionByName(offers)
             return latest_per_key(both, ["rate_date"], ["fetched_at", "fetch_id"])
 
-        merge_by_key(transaction, LATEST_RATES, offers, ["rate_date"], newest)
-        record_unusable(transaction, responses)
+        run_together(
+            store.spark,
+            lambda: merge_by_key(transaction, LATEST_RATES, offers, ["rate_date"], newest),
+            lambda: record_unusable(transaction, responses),
+        )
 
     return store_batches(arrivals, store, "upsert_rates", apply)

@@ -2,8 +2,8 @@
 
 Spark's stream-to-stream join keeps all rows of a key in one partition, drops what falls behind
 its watermark, and reports an unmatched order only once later data has pushed the watermark past
-it. Here both sides are kept in tables by month instead, and each batch is joined with just the
-months within its reach. So either stream may run ahead, a hot order is split like any hot key,
+it. Here both sides are kept in tables by day instead, and each batch is joined with just the
+days within its reach. So either stream may run ahead, a hot order is split like any hot key,
 and the table of unreviewed orders is right after every batch.
 """
 
@@ -13,95 +13,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.times import month_of
+from ordermill.frames import cached
+from ordermill.functions.times import day_of
 from ordermill.models.staging import stage
-from ordermill.operators.frames import cached
 from ordermill.operators.joins import lookup_join
+from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
 
 # A review counts if it is answered this many days after the purchase, or fewer.
 REVIEW_WINDOW_DAYS = 60
 
-SEEN_ORDERS = Table("seen_orders", partition_by="month")
-SEEN_REVIEWS = Table("seen_reviews", partition_by="month")
-UNREVIEWED_ORDERS = Table("unreviewed_orders", partition_by="month")
+SEEN_ORDERS = Table("seen_orders", partition_by="day")
+SEEN_REVIEWS = Table("seen_reviews", partition_by="day")
+UNREVIEWED_ORDERS = Table("unreviewed_orders", partition_by="day")
 REVIEW_MATCHES = Table("review_matches")
 
 
 def match_reviews(
     order_arrivals: DataFrame, review_arrivals: DataFrame, store: TableStore
 ) -> DataStreamWriter:
-    """Store each order's reviews within the window, and the orders that have none so far."""
+    """Store each order's reviews within the window, and the orders that have none so far.
+
+    Each order arrives once. A review may arrive any number of times and counts once.
+    """
     orders = stage("stg_orders", order_arrivals).select(
-        "order_id", "purchased_at", month_of("purchased_at").alias("month")
+        "order_id", "purchased_at", day_of("purchased_at").alias("day")
     )
     # As one struct, two reviews compare equal also where both hold a null.
     reviews = stage("stg_order_reviews", review_arrivals).select(
         "order_id",
         F.expr("struct(review_id, review_score, review_answered_at AS answered_at) AS review"),
-        month_of("review_answered_at").alias("month"),
+        day_of("review_answered_at").alias("day"),
     )
     events = orders.unionByName(reviews, allowMissingColumns=True)
-    timed = events.dropna(subset=["order_id", "month"])
+    timed = events.dropna(subset=["order_id", "day"])
     return store_batches(timed, store, "match_reviews", _match_batch)
 
 
 def review_outcomes(stored: StoreView) -> DataFrame:
     """Return a row for each match, and one with a null review for each order without any."""
-    unreviewed = stored.read(UNREVIEWED_ORDERS).drop("month")
+    unreviewed = stored.read(UNREVIEWED_ORDERS).drop("day")
     return stored.read(REVIEW_MATCHES).unionByName(unreviewed, allowMissingColumns=True)
 
 
 def _match_batch(transaction: Transaction, batch: DataFrame) -> None:
-    def stored(table: Table, months: set[date], like: DataFrame) -> DataFrame:
-        return transaction.read(table, months) if table in transaction else like.limit(0)
-
-    with cached(batch.distinct()) as events:
-        spans = events.selectExpr("month", "review IS NULL AS is_order").distinct().collect()
-        order_months = {month for month, is_order in spans if is_order}
-        review_months = {month for month, is_order in spans if not is_order}
-        bought_in = _months_within_reach(review_months, -REVIEW_WINDOW_DAYS)
-        answered_in = _months_within_reach(order_months, REVIEW_WINDOW_DAYS)
-
-        orders = events.where("review IS NULL").drop("review")
-        reviews = events.where("review IS NOT NULL").drop("purchased_at")
-        known = stored(SEEN_REVIEWS, review_months, reviews)
-        reviews = reviews.join(known, ["order_id", "review"], "left_anti")
-
+    def stored(table: Table, days: set[date], like: DataFrame) -> DataFrame:
+        return transaction.read(table, days) if table in transaction else like.limit(0)
+
+    spans = batch.selectExpr("day", "review IS NULL AS is_order").distinct().collect()
+    order_days = {day for day, is_order in spans if is_order}
+    review_days = {day for day, is_order in spans if not is_order}
+    bought_on = _days_within_reach(review_days, -REVIEW_WINDOW_DAYS)
+    answered_on = _days_within_reach(order_days, REVIEW_WINDOW_DAYS)
+
+    orders = batch.where("review IS NULL").drop("review")
+    reviews = batch.where("review IS NOT NULL").drop("purchased_at").distinct()
+    known = stored(SEEN_REVIEWS, review_days, reviews)
+    with cached(reviews.join(known, ["order_id", "review"], "left_anti")) as reviews:
         pairs = lookup_join(
-            _old_and_new(stored(SEEN_REVIEWS, answered_in, reviews), reviews, "review_is_new"),
-            _old_and_new(stored(SEEN_ORDERS, bought_in, orders), orders, "order_is_new"),
+            _old_and_new(stored(SEEN_REVIEWS, answered_on, reviews), reviews, "review_is_new"),
+            _old_and_new(stored(SEEN_ORDERS, bought_on, orders), orders, "order_is_new"),
             "order_id",
         )
-        in_window = (
-            "review.answered_at BETWEEN purchased_at "
-            f"AND purchased_at + INTERVAL {REVIEW_WINDOW_DAYS} DAYS"
+        matches = pairs.where("review_is_new OR order_is_new").where(
+            f"""review.answered_at
+                BETWEEN purchased_at AND purchased_at + INTERVAL {REVIEW_WINDOW_DAYS} DAYS"""
         )
-        matches = pairs.where("review_is_new OR order_is_new").where(in_window)
-
         with cached(matches.select("order_id", "purchased_at", "review.*")) as matches:
-            waiting = stored(UNREVIEWED_ORDERS, bought_in, orders).unionByName(orders)
-            reviewed = matches.select("order_id").distinct()
-            transaction.append(REVIEW_MATCHES, matches)
-            transaction.replace_days(
-                UNREVIEWED_ORDERS, waiting.join(reviewed, "order_id", "left_anti"), bought_in
+            waiting = stored(UNREVIEWED_ORDERS, bought_on, orders).unionByName(orders)
+            waiting = waiting.join(matches.select("order_id").distinct(), "order_id", "left_anti")
+            run_together(
+                transaction.spark,
+                lambda: transaction.append(SEEN_ORDERS, orders),
+                lambda: transaction.append(SEEN_REVIEWS, reviews),
+                lambda: transaction.append(REVIEW_MATCHES, matches),
+                lambda: transaction.replace_days(UNREVIEWED_ORDERS, waiting, bought_on),
             )
-        transaction.append(SEEN_ORDERS, orders)
-        transaction.append(SEEN_REVIEWS, reviews)
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
     rows = old.withColumn(is_new, F.lit(False)).unionByName(new.withColumn(is_new, F.lit(True)))
-    return rows.drop("month")
-
-
-def _months_within_reach(months: set[date], days: int) -> set[date]:
-    """Return the months, and those up to `days` after their end or, if negative, before them."""
-    reached = set()
-    for month in months:
-        first = month.toordinal() + min(days, 0)
-        last = month.toordinal() + 30 + max(days, 0)
-        ordinals = range(max(first, 1), min(last, date.max.toordinal()) + 1)
-        reached.update(date.fromordinal(day).replace(day=1) for day in ordinals)
-    return reached
+    return rows.drop("day")
+
+
+def _days_within_reach(days: set[date], reach: int) -> set[date]:
+    """Return the days, and those up to `reach` days after them or, if negative, before them."""
+    offsets = range(min(reach, 0), max(reach, 0) + 1)
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(each) for each in ordinals if 1 <= each <= date.max.toordinal()}

@@ -1,18 +1,18 @@
 """Reading arriving files as a stream, and storing each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.sources.exports import CSV_DIALECT
+from ordermill.sources.exports import CSV_DIALECT, STRICT_CSV
 from ordermill.sources.schemas import raw_schema
 from ordermill.sources.store import TableStore, Transaction
 
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {**CSV_DIALECT, **STRICT_CSV, "multiLine": "true", "lineSep": "\n"},
 }
 FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
@@ -23,12 +23,17 @@ def read_inbox(
     table: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream the files of a raw table as they appear in a folder or its subfolders."""
+    """Stream the files of a raw table as they appear in a folder or its subfolders.
+
+    `options` go to Spark's reader; CSV records that end in CR LF need that as their `lineSep`.
+    """
     reader = spark.readStream.schema(raw_schema(table)).format(file_format)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**_FORMAT_OPTIONS[file_format], recursiveFileLookup=True).load(folder)
+    options = {"recursiveFileLookup": "true", **_FORMAT_OPTIONS[file_format], **(options or {})}
+    return reader.options(**options).load(folder)
 
 
 def store_batches(

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.times import day_of, month_of, stream_clock
+from ordermill.frames import cached
+from ordermill.functions.times import day_of, stream_clock
 from ordermill.models.staging import stage_extracts
-from ordermill.operators.frames import cached
 from ordermill.operators.merge import added_up, days_holding, latest_per_key, merge_by_key
+from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
 
-# Orders settle within weeks. Kept by the month of their last extract, few partitions change.
-CURRENT_STATUS = Table("current_order_status", partition_by="extract_month")
-LAST_REPORTED = Table("last_reported_status", partition_by="extract_month")
+# Orders settle within weeks. Kept by the day of their last extract, only recent days change.
+CURRENT_STATUS = Table("current_order_status", partition_by="extract_date")
+LAST_REPORTED = Table("last_reported_status", partition_by="extract_date")
 
 STATUS_CHANGES = Table("order_status_changes")
 DAILY_STATUS_COUNTS = Table("daily_status_counts")
@@ -40,7 +41,7 @@ def track_current_status(arrivals: DataFrame, store: TableStore) -> DataStreamWr
             "latest.purchased_at",
             "first_extracted_at",
             "latest.last_extracted_at",
-            month_of("latest.last_extracted_at").alias("extract_month"),
+            day_of("latest.last_extracted_at").alias("extract_date"),
         )
 
     def apply(transaction: Transaction, extracts: DataFrame) -> None:
@@ -71,11 +72,11 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
 
     def apply(transaction: Transaction, extracts: DataFrame) -> None:
         timeline = _first_arrivals(extracts).withColumn("reported", F.lit(None).cast("int"))
-        months = set()
+        days = set()
         if LAST_REPORTED in transaction:
             orders = extracts.select("order_id").distinct()
-            months = days_holding(transaction, LAST_REPORTED, orders)
-            remembered = transaction.read(LAST_REPORTED, months)
+            days = days_holding(transaction, LAST_REPORTED, orders)
+            remembered = transaction.read(LAST_REPORTED, days)
             timeline = remembered.unionByName(timeline, allowMissingColumns=True)
 
         with cached(_numbered_changes(timeline)) as fresh:
@@ -87,15 +88,18 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
                 "old_status",
                 "order_status AS new_status",
             )
-            transaction.append(STATUS_CHANGES, events)
             latest = fresh.where("is_latest").select(
                 "order_id",
                 "extracted_at",
                 "order_status",
                 F.col("change_number").alias("reported"),
-                month_of("extracted_at").alias("extract_month"),
+                day_of("extracted_at").alias("extract_date"),
+            )
+            run_together(
+                store.spark,
+                lambda: transaction.append(STATUS_CHANGES, events),
+                lambda: transaction.replace_days(LAST_REPORTED, latest, days),
             )
-            transaction.replace_days(LAST_REPORTED, latest, months)
 
     return store_batches(stage_extracts(arrivals), store, "status_changes", apply)
 

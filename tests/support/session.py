@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from ordermill.session import build_session
 
+# Tests run many short jobs, which never repay the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def start_test_session(shared_folder: Path) -> SparkSession:
     """Start a small session in a zone with daylight saving, which no result may depend on."""
@@ -14,7 +17,7 @@ def start_test_session(shared_folder: Path) -> SparkSession:
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
         },

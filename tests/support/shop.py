@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermill.domain import ORDER_STATUSES, PAYMENT_TYPES
-from ordermill.operators.frames import small_table
+from ordermill.frames import small_table
 from ordermill.sources.raw import RawSource
 from ordermill.sources.schemas import RAW_COLUMNS, raw_schema
 
@@ -106,7 +106,8 @@ def clean_shop() -> Shop:
         for line in ("1", "2"):
             shop["raw_order_items"].append((order, line, product, seller, bought, "10.00", "2.00"))
         shop["raw_order_payments"].append((order, "1", "boleto", "1", "24.00"))
-        shop["raw_order_reviews"].append((hex_id(f"review {number}"), order, "4", "", "", came, came))
+        review = hex_id(f"review {number}")
+        shop["raw_order_reviews"].append((review, order, "4", "", "", came, came))
     shop["raw_products"] = [(product, "livros", "1", "100", "10", "10", "10")]
     shop["raw_sellers"] = [(seller, "01000", "ba", "AA")]
     shop["raw_geolocation"] = [("01000", "-20.5", "-45.5", "ba", "AA")]

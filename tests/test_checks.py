@@ -2,8 +2,8 @@
 
 import pytest
 
+from ordermill.frames import small_table
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import small_table
 from ordermill.quality import checks
 from ordermill.quality.suites import DELIVERED_HAS_DATE, MARTS_SUITE, STAGING_SUITE
 from tests.support.shop import row, source_of
@@ -42,15 +42,17 @@ def test_failures_are_the_offenders_of_a_check(spark, check, failures):
         "reviews": small_table(spark, rows, "score int, code string"),
         "scale": small_table(spark, [(1,), (1,), (5,), (None,)], "step int"),
     }
-    (result,) = checks.evaluate("reviews", [check], models.get).collect()
+    (result,) = checks.evaluate({"reviews": [check]}, models.get).collect()
     assert (result.failures, result.status) == (failures, "fail" if failures else "pass")
     assert check.offenders(models["reviews"], *map(models.get, check.needs)).count() == failures
 
 
-@pytest.mark.parametrize(("undated", "status"), [(0, "pass"), (1, "warn"), (20, "warn"), (21, "fail")])
+@pytest.mark.parametrize(
+    ("undated", "status"), [(0, "pass"), (1, "warn"), (20, "warn"), (21, "fail")]
+)
 def test_undated_deliveries_warn_before_they_fail(spark, undated, status):
     statuses = ["shipped", "Delivered", None] + ["delivered"] * undated
     shop = {"raw_orders": [row("raw_orders", order_status=each) for each in statuses]}
     orders = Staging(spark, source_of(spark, shop)).orders
-    (result,) = checks.evaluate("stg_orders", [DELIVERED_HAS_DATE], lambda _: orders).collect()
+    (result,) = checks.evaluate({"stg_orders": [DELIVERED_HAS_DATE]}, lambda _: orders).collect()
     assert (result.failures, result.status) == (undated, status)

@@ -9,6 +9,7 @@ from ordermill.models.staging import Staging
 from ordermill.models.status_history import ORDER_STATUS_HISTORY
 from ordermill.plans.daily import run_day
 from ordermill.plans.gate import CHECK_RESULTS, build_models
+from ordermill.plans.landing import load_order_days
 from ordermill.plans.retry import RetryPolicy
 from ordermill.sources.exports import export_source
 from tests.support.comparison import assert_rows
@@ -40,6 +41,7 @@ def test_days_add_up_and_neither_retries_nor_reruns_double_rows(spark, warehouse
     order_id, account, _, *times = shop["raw_orders"][0]
     shop["raw_orders"][0] = (order_id, account, "canceled", *times)
     exports = export_source(spark, write_exports(shop, tmp_path / "friday"))
+    load_order_days(exports, warehouse.raw, [THURSDAY])
     for hour in (0, 1):
         source, reads = flaky(exports, "raw_order_items", failures=2)
         outcomes = run_day(
@@ -52,8 +54,9 @@ def test_days_add_up_and_neither_retries_nor_reruns_double_rows(spark, warehouse
     assert warehouse.marts.view().days(LINE_FACT) == {THURSDAY, FRIDAY}
     assert warehouse.audit.read(CHECK_RESULTS).count() == 3 * 63
     history = ORDER_STATUS_HISTORY.read(warehouse.snapshots.view())
+    versions = history.where(history.order_id == order_id)
     assert_rows(
-        history.where(history.order_id == order_id).select("valid_from", "valid_to", "order_status"),
+        versions.select("valid_from", "valid_to", "order_status"),
         [
             (datetime(2017, 1, 6), datetime(2017, 1, 7), "delivered"),
             (datetime(2017, 1, 7), None, "canceled"),

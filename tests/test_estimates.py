@@ -74,7 +74,9 @@ def test_dominant_keys(spark, data_dir, exact):
         "customer_unique_id": "raw_customers",
         "geolocation_zip_code_prefix": "raw_geolocation",
     }.items():
-        truth = dict(exact(f"SELECT {column}, count(*) FROM {table} WHERE {column} > '' GROUP BY 1"))
+        truth = dict(
+            exact(f"SELECT {column}, count(*) FROM {table} WHERE {column} > '' GROUP BY 1")
+        )
         total = sum(truth.values())
         reported = {row.key_value: row for row in rows if row.column_name == column}
         assert {key for key, count in truth.items() if count >= 0.005 * total} <= set(reported)

@@ -23,7 +23,8 @@ def test_city_spelling_groups(spark, data_dir):
                FROM raw_geolocation AS t(prefix, latitude, longitude, city, state)
                WHERE prefix <> '' AND city <> '' AND state <> ''"""
         )
-        counts = dict(connection.sql("SELECT (state, city), count(*) FROM points GROUP BY 1").fetchall())
+        counted = connection.sql("SELECT (state, city), count(*) FROM points GROUP BY 1")
+        counts = dict(counted.fetchall())
         linked = connection.sql("SELECT list((state, city)) FROM points GROUP BY state, prefix")
         groups = merged_sets(spellings for (spellings,) in linked.fetchall())
     expected = [

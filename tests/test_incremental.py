@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 
-from ordermill.operators.frames import small_table
+import pytest
+
+from ordermill.frames import small_table
 from ordermill.plans import incremental
 from ordermill.sources.store import Table
 from tests.support.comparison import assert_rows
@@ -15,6 +17,7 @@ def lines(spark, *rows):
     return small_table(spark, rows, "key string, day date")
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_late_and_undated_rows_wait_for_a_repair(spark, store):
     known = [("old", SECOND), ("undated", None)]
     incremental.load_increment(store, LINES, lines(spark, *known, ("moved", FIRST)), ["key"])

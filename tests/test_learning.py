@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ordermill.frames import small_table
 from ordermill.learning import forecast, queries
-from ordermill.operators.frames import small_table
 from ordermill.sql_definitions import sql_definitions
 from tests.support.comparison import assert_rows, duckdb_over, rows_of
 from tests.support.shop import awkward_shop, clean_shop, write_shop
@@ -36,7 +36,9 @@ def test_score_effects_are_the_least_squares_solution(spark, data_dir):
 
 def test_risk_ranks_later_orders_and_is_calibrated(spark, medium_dir):
     scored = queries.low_review_risk(spark, medium_dir).toPandas()
-    later = order_fact(medium_dir, "order_id", "order_date >= '2018-07-01' AND delivery_days NOT NULL")
+    later = order_fact(
+        medium_dir, "order_id", "order_date >= '2018-07-01' AND delivery_days NOT NULL"
+    )
     assert sorted(scored.order_id) == sorted(order_id for (order_id,) in later)
     assert scored.risk.between(0, 1).all()
 
@@ -65,7 +67,9 @@ def test_delivery_prediction_beats_the_median_on_later_orders(spark, medium_dir)
 
 def test_later_outcomes_do_not_change_predictions(spark, awkward_dir, tmp_path_factory):
     shop = awkward_shop()
-    later = {order for (order,) in order_fact(awkward_dir, "order_id", "order_date >= '2018-07-02'")}
+    later = {
+        order for (order,) in order_fact(awkward_dir, "order_id", "order_date >= '2018-07-02'")
+    }
 
     reviews = [review for review in shop["raw_order_reviews"] if review[1] not in later]
     unreviewed = write_shop(shop | {"raw_order_reviews": reviews}, tmp_path_factory.mktemp("shop"))
@@ -90,6 +94,20 @@ def test_models_without_history_fall_back(spark, tmp_path):
     assert {math.ceil(row.predicted_days) for row in promises} == {13, 14, 15}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.low_review_risk,
+        queries.delivery_days_model,
+        queries.delivery_zone_clusters,
+        queries.daily_gmv_forecast,
+        queries.daily_gmv_forecast_backtest,
+    ],
+)
+def test_an_empty_shop_has_nothing_to_predict(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_zones_are_settled_and_better_than_their_start(spark, data_dir):
     zoned = queries.delivery_zone_clusters(spark, data_dir).toPandas()
@@ -110,7 +128,8 @@ def test_zones_are_settled_and_better_than_their_start(spark, data_dir):
 
 
 def test_forecast_beats_repeating_the_last_four_weeks(spark, large_dir):
-    methods = {row.method: row for row in queries.daily_gmv_forecast_backtest(spark, large_dir).collect()}
+    backtest = queries.daily_gmv_forecast_backtest(spark, large_dir)
+    methods = {row.method: row for row in backtest.collect()}
     fitted, naive = methods["forecast"], methods["repeat"]
     assert fitted.root_mean_squared_error < 0.8 * naive.root_mean_squared_error
     assert fitted.predicted_gmv == pytest.approx(fitted.actual_gmv, rel=0.15)

@@ -4,10 +4,10 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from ordermill.analytics import cards
+from ordermill.frames import small_table
 from ordermill.models.dimensions import dim_dates
 from ordermill.models.marts import derive
 from ordermill.models.staging import Staging
-from ordermill.operators.frames import small_table
 from tests.support.comparison import assert_rows
 from tests.support.shop import row, source_of
 
@@ -68,8 +68,9 @@ def test_lines_payments_and_reviews_do_not_multiply_each_other(spark):
         raw_order_reviews=[row("raw_order_reviews", order_id="full", review_score=s) for s in "24"],
         raw_fx_rates=[rate("2017-01-06", "3")],
     )
+    measures = ("item_count", "items_price", "total_payment_value_usd", "review_score")
     assert_rows(
-        fact.select("order_id", "item_count", "items_price", "total_payment_value_usd", "review_score"),
+        fact.select("order_id", *measures),
         [("full", 2, 8, Decimal("3.33"), 4), ("bare", 0, None, None, None)],
     )
 
@@ -108,5 +109,7 @@ def test_cards_come_in_display_order(spark):
     assert [each[:2] for each in ranking.collect()] == [(1, "unpriced"), (2, "a"), (3, "b")]
 
     orders = [(None, 1), (date(2017, 2, 9), 1), (date(2017, 1, 9), 1)]
-    series = cards.monthly_gmv(small_table(spark, orders, "order_date date, total_payment_value int"))
+    series = cards.monthly_gmv(
+        small_table(spark, orders, "order_date date, total_payment_value int")
+    )
     assert [each.month for each in series.collect()] == [date(2017, 1, 1), date(2017, 2, 1), None]

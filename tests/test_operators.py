@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.frames import small_table
 from ordermill.operators.asof import asof_join, forward_fill
 from ordermill.operators.components import connected_components
-from ordermill.operators.frames import small_table
 from ordermill.operators.history import History
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.kmeans import fit_centres
@@ -91,7 +91,9 @@ def test_asof_join_takes_the_latest_version_up_to_the_event(spark, dice):
 
 def test_forward_fill_carries_nulls_and_skips_days_before_the_first_value(spark):
     days = small_table(spark, [(january(day),) for day in (1, 3, 4, 5, 6)], "day date")
-    values = small_table(spark, [(january(2), 1), (january(4), None), (january(6), 3)], "day date, x int")
+    values = small_table(
+        spark, [(january(2), 1), (january(4), None), (january(6), 3)], "day date, x int"
+    )
     assert_rows(
         forward_fill(days, values, "day"),
         [(january(3), 1), (january(4), None), (january(5), None), (january(6), 3)],
@@ -110,8 +112,8 @@ def test_lookup_join_splits_a_hot_key_between_two_aggregations(spark, configure,
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(20_000).groupBy(F.expr("id % 9999 AS key")).agg(F.max("id").alias("x"))
-    joined = lookup_join(rows, lookup, "key", how).groupBy("key").agg(F.sum("id"))
-    assert_rows(joined, rows.join(lookup, "key", how).groupBy("key").agg(F.sum("id")).collect())
+    joined = lookup_join(rows, lookup, "key", how).groupBy("key").sum()
+    assert_rows(joined, rows.join(lookup, "key", how).groupBy("key").sum().collect())
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
@@ -123,11 +125,13 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, dice):
     ]
     edges += [(b, a) for a, b in edges[::5]]
     found = defaultdict(set)
-    for node, component in connected_components(small_table(spark, edges, "a int, b int")).collect():
+    labels = connected_components(small_table(spark, edges, "a int, b int"))
+    for node, component in labels.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == merged_sets(e for e in edges if e[0] != e[1])
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_upsert_moves_a_key_and_leaves_other_days_alone(spark, store):
     table, schema = Table("lines", partition_by="day"), "key string, day date"
     store.replace(table, small_table(spark, [("a", january(1)), ("b", january(2))], schema))
@@ -226,5 +230,8 @@ def test_least_squares_admits_what_it_cannot_know(spark, rows, coefficients):
 
 def test_profile_counts_code_points_and_keeps_empty_tables(spark):
     texts = [("\N{GRINNING FACE}b",), ("\N{GRINNING FACE}b",), (" ",), (None,)]
-    tables = {"full": small_table(spark, texts, "x string"), "bare": small_table(spark, [], "y int")}
+    tables = {
+        "full": small_table(spark, texts, "x string"),
+        "bare": small_table(spark, [], "y int"),
+    }
     assert_rows(column_profile(tables), [("full", "x", 4, 1, 2, 5), ("bare", "y", 0, 0, 0, 0)])

@@ -1,5 +1,6 @@
 """Publishing tables, and the shared scratch folder."""
 
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import small_table
+from ordermill.frames import small_table
 from ordermill.sources.scratch import materialize, shared_folder
 from ordermill.sources.store import ConcurrentWriteError, Table, TableStore
+from ordermill.sources.writes import DAY_FOLDERS_SETTING
 from tests.support.comparison import assert_rows
 
 PLAIN, DAILY = Table("plain"), Table("daily", partition_by="day")
@@ -21,6 +23,7 @@ def frame(spark):
     return lambda *rows: small_table(spark, rows, "day date, id string")
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_rows_come_back_in_their_column_order_from_a_reopened_store(spark, store, frame):
     rows = [(MONDAY, "a"), (MONDAY, "a"), (None, "b"), (date(1, 1, 1), None)]
     store.replace(DAILY, frame(*rows))
@@ -42,6 +45,7 @@ def test_replacing_with_nothing_keeps_the_columns(store, frame, table):
     assert (emptied.dtypes, emptied.count()) == (frame().dtypes, 0)
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_a_day_replaced_with_nothing_is_empty(store, frame):
     store.replace(DAILY, frame((MONDAY, "a"), (TUESDAY, "b")))
     with store.transaction() as transaction:
@@ -49,11 +53,39 @@ def test_a_day_replaced_with_nothing_is_empty(store, frame):
     assert_rows(store.read(DAILY), [(TUESDAY, "b")])
 
 
+def test_replacing_days_in_mixed_layouts_agrees_with_a_list(store, frame, configure):
+    dice, expected = random.Random(5), []
+    days = [None, MONDAY, TUESDAY, date(2017, 1, 9), date(2017, 1, 31), date(2017, 2, 1)]
+    for step in range(8):
+        configure({DAY_FOLDERS_SETTING: "0" if step % 3 == 2 else str(2**40)})
+        emptied, wanted = dice.sample(days, 2), dice.sample(days, 3)
+        added = [(day, f"step {step}") for day in dice.sample(days, 5)]
+        with store.transaction() as transaction:
+            transaction.replace_days(DAILY, frame(*added), emptied)
+        expected = [row for row in expected if row[0] not in emptied] + added
+        assert_rows(store.read(DAILY), expected)
+        assert_rows(store.read(DAILY, wanted), [row for row in expected if row[0] in wanted])
+        assert store.view().days(DAILY) == {day for day, _ in expected}
+
+    store.compact(DAILY)
+    assert len(store.view().writes(DAILY)) == 1
+    assert_rows(store.read(DAILY), expected)
+
+
+def test_days_share_a_file_only_in_a_small_write(store, frame, configure):
+    rows = frame((MONDAY, "a"), (TUESDAY, "b"))
+    assert len(store.replace(DAILY, rows).inputFiles()) == 1
+    configure({DAY_FOLDERS_SETTING: "10"})
+    store.replace(DAILY, rows)
+    (file,) = store.read(DAILY, [TUESDAY]).inputFiles()
+    assert "/day=2017-01-03/" in file
+
+
 def test_a_failed_transaction_changes_no_table(store, frame):
     store.replace(PLAIN, frame((MONDAY, "old")))
     with pytest.raises(PySparkException, match="lost"), store.transaction() as transaction:
         transaction.replace(PLAIN, frame((MONDAY, "new")))
-        transaction.replace(DAILY, frame((MONDAY, "lost")).where(F.raise_error("id").isNull()))
+        transaction.replace(DAILY, frame((MONDAY, "lost")).where("raise_error(id) IS NULL"))
     assert_rows(store.read(PLAIN), [(MONDAY, "old")])
     with pytest.raises(LookupError, match="no table daily"):
         store.read(DAILY)
@@ -67,6 +99,7 @@ def test_a_view_outlives_the_replacement_of_its_table(store, frame):
     assert_rows(store.read(PLAIN), [(MONDAY, "A")])
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_appending_adds_columns_but_does_not_change_types(store, frame):
     store.replace(DAILY, frame((MONDAY, "a")))
     with store.transaction() as transaction:

@@ -94,7 +94,8 @@ def test_orders_land_once_under_their_day_or_in_quarantine(inbox, store):
 def test_late_lines_reach_the_line_fact(inbox, staging, store):
     arrivals = inbox("raw_order_items")
     for order_id in (FRIDAY_ORDER, THURSDAY_ORDER):
-        arrivals.put((order_id, "1", hex_id("product"), None, None, "5", "1"), row("raw_order_items"))
+        line = (order_id, "1", hex_id("product"), None, None, "5", "1")
+        arrivals.put(line, row("raw_order_items"))
     drain(orders.extend_line_fact(arrivals.stream(), staging, store))
     assert_rows(
         orders.line_fact_totals(store.view()),
@@ -113,7 +114,9 @@ def test_an_older_response_does_not_overwrite_a_newer(inbox, store):
 def test_daily_value_is_converted_once_from_its_total(inbox, staging, store):
     arrivals = inbox("raw_order_payments")
     for _ in range(2):
-        arrivals.put((THURSDAY_ORDER, "1", "boleto", "1", "1.00"), ("stray", "1", "boleto", "1", "9"))
+        arrivals.put(
+            (THURSDAY_ORDER, "1", "boleto", "1", "1.00"), ("stray", "1", "boleto", "1", "9")
+        )
     drain(payments.track_daily_gmv(arrivals.stream(), staging, store))
     assert_rows(store.read(payments.DAILY_GMV), [(THURSDAY, 2, 2, Decimal("0.67"))])
 
@@ -172,7 +175,11 @@ def test_resent_rows_count_once_and_no_punctual_row_is_lost(inbox, store):
 
     assert_rows(
         store.read(statuses.DAILY_STATUS_COUNTS),
-        [(night(1).date(), None, 2), (night(4).date(), "created", 1), (far_ahead.date(), "created", 1)],
+        [
+            (night(1).date(), None, 2),
+            (night(4).date(), "created", 1),
+            (far_ahead.date(), "created", 1),
+        ],
     )
     assert_rows(store.read(statuses.TOO_LATE_EXTRACTS).select("order_id"), [("too late",)])
 
