@@ -35,8 +35,13 @@ def monthly_gmv(order_fact: DataFrame) -> DataFrame:
 
 def orders_by_state(order_fact: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """Rank the customer states with the most orders."""
-    located = order_fact.where("customer_state IS NOT NULL")
-    counted = located.groupBy("customer_state").agg(F.count("*").alias("orders"))
+    return busiest_states(order_fact.withColumn("orders", F.lit(1)), size)
+
+
+def busiest_states(order_counts: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
+    """Rank the customer states from rows that each stand for a number of `orders`."""
+    located = order_counts.where("customer_state IS NOT NULL")
+    counted = located.groupBy("customer_state").agg(F.sum("orders").alias("orders"))
     return top_rows(counted, size, F.desc("orders"), F.asc("customer_state"))
 
 

@@ -14,6 +14,13 @@ def _purchases(orders: DataFrame) -> DataFrame:
     return orders.where("customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL")
 
 
+def orders_by_account(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count the orders of each known account before joining its state, so no account is hot."""
+    counted = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    accounts = customers.selectExpr("customer_id", "state AS customer_state")
+    return counted.join(accounts, "customer_id")
+
+
 def repeat_rate(dim_customers: DataFrame) -> DataFrame:
     """Return the share of persons who hold more than one order account."""
     counts = dim_customers.agg(

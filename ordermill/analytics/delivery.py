@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.measures import great_circle_km
 from ordermill.functions.times import elapsed_days, month_of
-from ordermill.models.intermediate import with_distance
+from ordermill.models.intermediate import with_destination, with_origin
+from ordermill.operators.joins import lookup_join
 
 # What a review score is correlated with.
 REVIEW_FACTORS = ("delivery_vs_estimate_days", "delivery_days", "freight_value", "item_count")
@@ -92,9 +94,11 @@ def by_distance(
     lines: DataFrame, timed_orders: DataFrame, sellers: DataFrame, geography: DataFrame
 ) -> DataFrame:
     """Average freight and delivery days over bands of distance from seller to customer."""
+    shipped = with_origin(lines, sellers, geography)
     band = F.expr(f"int(floor(distance_km / {DISTANCE_BAND_KM})) * {DISTANCE_BAND_KM} AS band_km")
     return (
-        with_distance(lines, timed_orders, sellers, geography)
+        lookup_join(shipped, with_destination(timed_orders, geography), "order_id")
+        .withColumn("distance_km", great_circle_km("origin", "destination"))
         .groupBy(band)
         .agg(
             F.count("*").alias("line_count"),

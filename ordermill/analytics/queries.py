@@ -29,7 +29,7 @@ from ordermill.models.intermediate import (
 )
 from ordermill.models.marts import derive
 from ordermill.models.staging import Staging
-from ordermill.models.status_history import status_versions
+from ordermill.models.status_history import read_status_versions
 from ordermill.plans.rates import revised_rates
 from ordermill.plans.refresh import refresh_marts
 from ordermill.sources.warehouse import Warehouse
@@ -64,7 +64,8 @@ def card_monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve customer states with the most orders."""
-    return cards.orders_by_state(_buyer_orders(Staging.open(spark, data_dir)))
+    staging = Staging.open(spark, data_dir)
+    return cards.busiest_states(customers.orders_by_account(staging.orders, staging.customers))
 
 
 def card_delivery_by_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,14 +222,14 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status that each order had when its review was answered."""
     staging = Staging.open(spark, data_dir)
-    return status.status_at_review(staging.reviews, status_versions(staging.extracts))
+    return status.status_at_review(staging.reviews, read_status_versions(spark, data_dir))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move from one status to another, and after how long."""
-    return status.transitions(status_versions(Staging.open(spark, data_dir).extracts))
+    return status.transitions(read_status_versions(spark, data_dir))
 
 
 def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders standing in each unfinished status on every calendar day."""
-    return status.daily_backlog(status_versions(Staging.open(spark, data_dir).extracts))
+    return status.daily_backlog(read_status_versions(spark, data_dir))

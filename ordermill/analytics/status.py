@@ -16,10 +16,10 @@ def status_at_review(reviews: DataFrame, versions: DataFrame) -> DataFrame:
     answers = reviews.selectExpr(
         "review_id", "order_id", "review_score", "review_answered_at AS answered_at"
     )
-    statuses = versions.selectExpr(
-        "order_id", "order_status AS status_then", "valid_from AS status_since"
+    statuses = versions.select("order_id", "order_status", "valid_from", "valid_to")
+    return asof_join(answers, statuses, "order_id", at="answered_at").selectExpr(
+        *answers.columns, "order_status AS status_then", "valid_from AS status_since"
     )
-    return asof_join(answers, statuses, ["order_id"], at="answered_at", since="status_since")
 
 
 def transitions(versions: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.analytics import cards
 from ordermill.catalog import QUERIES, register_views
 from ordermill.models.marts import LINE_FACT, MARTS, derive
-from ordermill.models.staging import Staging
+from ordermill.models.staging import Staging, stage_extracts
+from ordermill.models.status_history import ORDER_STATUS_HISTORY
 from ordermill.plans import backfill, daily, gate, incremental, rates, refresh
 from ordermill.quality.checks import FAIL
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import build_session
 from ordermill.sources.exports import export_source, read_response_log
-from ordermill.sources.raw import LandedSource, RawSource, parquet_source
+from ordermill.sources.raw import RawSource, parquet_source
 from ordermill.sources.schemas import REFERENCE_TABLES
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.jobs import STREAM_JOBS
@@ -58,20 +59,27 @@ def _load_rates(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(rates.stored_rates(warehouse.raw), args)
 
 
+def _merge_extracts(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge nightly status extracts, later than any run so far, into the status history."""
+    extracts = stage_extracts(warehouse.spark.read.parquet(args.extracts))
+    ORDER_STATUS_HISTORY.merge(warehouse.snapshots, extracts, "extracted_at")
+
+
 def _build(warehouse: Warehouse, args: Namespace) -> int:
     """Build and check every model from what has landed."""
-    outcomes = gate.build_models(_staging(warehouse), warehouse, full_refresh=args.full_refresh)
+    staging = Staging.landed(warehouse.raw)
+    outcomes = gate.build_models(staging, warehouse, full_refresh=args.full_refresh)
     return _report_build(warehouse, outcomes, args)
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild some or all marts from what has landed, without checks."""
-    refresh.refresh_marts(_staging(warehouse), warehouse.marts, args.marts or MARTS)
+    refresh.refresh_marts(Staging.landed(warehouse.raw), warehouse.marts, args.marts or MARTS)
 
 
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite the days on which the line fact differs from what has landed."""
-    correct = derive(_staging(warehouse), LINE_FACT.name)
+    correct = derive(Staging.landed(warehouse.raw), LINE_FACT.name)
     _deliver(incremental.repair_line_fact(warehouse.marts, correct), args)
 
 
@@ -113,7 +121,7 @@ def _offenders(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _tidy(warehouse: Warehouse, args: Namespace) -> None:
-    """Compact tables made of many writes, and list the folders that no table uses any more."""
+    """Compact the named tables, and list the folders that no table uses any more."""
     for store in warehouse.layers.values():
         stored = store.view()
         for table in stored.tables():
@@ -129,10 +137,6 @@ def _source(spark: SparkSession, args: Namespace) -> RawSource:
     return export_source(spark, args.exports, dict(args.file), multiline=not args.single_line)
 
 
-def _staging(warehouse: Warehouse) -> Staging:
-    return Staging(warehouse.spark, LandedSource(warehouse.raw.view()))
-
-
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -179,6 +183,7 @@ def _parser() -> ArgumentParser:
         ranged.add_argument("start", type=date.fromisoformat)
         ranged.add_argument("end", type=date.fromisoformat, help="the last day, included")
     add("load-rates", _load_rates, result).add_argument("responses", help="JSON lines")
+    add("merge-extracts", _merge_extracts).add_argument("extracts", help="Parquet files")
     add("build", _build, result).add_argument(
         "--full-refresh", action="store_true", help="rebuild the incremental line fact too"
     )

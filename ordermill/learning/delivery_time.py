@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.domain import PLAUSIBLE_RANGES
+from ordermill.functions.measures import great_circle_km
 from ordermill.functions.times import clock_time, elapsed_days
 from ordermill.learning.features import clipped, flag, linear_score, training_set
-from ordermill.models.intermediate import with_distance
+from ordermill.models.dimensions import AXES
+from ordermill.models.intermediate import with_destination, with_origin
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.scratch import materialize
 
@@ -45,32 +47,8 @@ def predict_delivery_days(
     a mean that stragglers drag up, and trains in one pass. With no past deliveries to learn
     from, the prediction is the promised time.
     """
-    shipments = (
-        with_distance(lines, timed_orders, sellers, geography)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.max("distance_km").alias("distance_km"),
-            F.max("freight_value").alias("dearest_freight"),
-        )
-    )
-    is_example = (F.col("delivered_to_customer_at") < clock_time(cutoff)) & F.col(
-        "delivery_days"
-    ).between(SHORTEST, LONGEST)
-    orders = materialize(
-        timed_orders.join(shipments, "order_id", "left")
-        .withColumn("promised_days", elapsed_days("purchased_at", "estimated_delivery_at"))
-        .select(
-            "order_id",
-            F.col("delivery_days").alias("actual_days"),
-            "promised_days",
-            "customer_state",
-            F.array(*_measures().values()).alias("features"),
-            is_example.alias("is_example"),
-            (F.col("purchased_at") >= clock_time(cutoff)).alias("is_later"),
-        ),
-        "purchases",
-    )
+    routed = _with_shipment(timed_orders, lines, sellers, geography)
+    orders = materialize(_featured(routed, cutoff), "purchases")
     examples, usual = orders.where("is_example").agg(F.count("*"), F.avg(_log_days())).first()
     predicted = F.col("promised_days")
     if examples:
@@ -84,6 +62,38 @@ def predict_delivery_days(
     )
 
 
+def _with_shipment(
+    orders: DataFrame, lines: DataFrame, sellers: DataFrame, geography: DataFrame
+) -> DataFrame:
+    """Add each order's basket, and the distance from the middle of its sellers to its customer."""
+    shipments = (
+        with_origin(lines, sellers, geography)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.max("freight_value").alias("dearest_freight"),
+            F.struct(*(F.avg(f"origin.{axis}").alias(axis) for axis in AXES)).alias("origin"),
+        )
+    )
+    routed = with_destination(orders, geography).join(shipments, "order_id", "left")
+    return routed.withColumn("distance_km", great_circle_km("origin", "destination"))
+
+
+def _featured(orders: DataFrame, cutoff: date) -> DataFrame:
+    """Return each order's features, and whether it is to be learnt from or predicted."""
+    was_delivered = F.col("delivered_to_customer_at") < clock_time(cutoff)
+    promised = elapsed_days("purchased_at", "estimated_delivery_at")
+    return orders.withColumn("promised_days", promised).select(
+        "order_id",
+        F.col("delivery_days").alias("actual_days"),
+        "promised_days",
+        "customer_state",
+        F.array(*_measures().values()).alias("features"),
+        (was_delivered & F.col("delivery_days").between(SHORTEST, LONGEST)).alias("is_example"),
+        (F.col("purchased_at") >= clock_time(cutoff)).alias("is_later"),
+    )
+
+
 def _log_days() -> Column:
     return F.log1p("actual_days")
 

@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.domain import PLAUSIBLE_RANGES
 from ordermill.frames import small_table
+from ordermill.models.intermediate import daily_sales
 from ordermill.sources.scratch import materialize
 
 SERIES = ("customer_state", "product_category")
@@ -77,9 +79,15 @@ def _by_weekday(values: np.ndarray) -> np.ndarray:
     return np.bincount(np.arange(len(values)) % 7, values, minlength=7)
 
 
-def dated_sales(daily_sales: DataFrame) -> DataFrame:
-    """Write down the daily sales that have a date, as the forecast reads them more than once."""
-    dated = daily_sales.where("order_date IS NOT NULL")
+def dated_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Write down the daily sales that have a date, as the forecast reads them more than once.
+
+    Amounts outside their plausible range are errors in the source, not demand, and add nothing.
+    """
+    plausible = F.col("price").between(*PLAUSIBLE_RANGES["price"])
+    plausible &= F.col("freight_value").between(*PLAUSIBLE_RANGES["freight_value"])
+    believed = lines.withColumn("gross_item_value", F.when(plausible, F.col("gross_item_value")))
+    dated = daily_sales(believed, orders).where("order_date IS NOT NULL")
     return materialize(dated.withColumn("gmv", F.expr("coalesce(double(gmv), 0)")), "sales")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.learning import delivery_time, forecast, reviews, zones
 from ordermill.models.dimensions import prefix_positions
 from ordermill.models.intermediate import (
-    daily_sales,
     valued_lines,
     with_account,
     with_delivery_timing,
@@ -30,7 +29,7 @@ def _reviewed_orders(staging: Staging) -> DataFrame:
 
 def _sales(staging: Staging) -> DataFrame:
     lines = valued_lines(staging.lines, staging.products, staging.translations)
-    return forecast.dated_sales(daily_sales(lines, with_account(staging.orders, staging.customers)))
+    return forecast.dated_sales(lines, with_account(staging.orders, staging.customers))
 
 
 def delivery_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

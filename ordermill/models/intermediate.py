@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.domain import UNKNOWN_CATEGORY
-from ordermill.functions.measures import great_circle_km, total
+from ordermill.functions.measures import total
 from ordermill.functions.times import day_of, elapsed_days
 from ordermill.operators.joins import broadcast_if_small, lookup_join
 
@@ -160,25 +160,23 @@ def order_items_joined(
     )
 
 
-def with_distance(
-    lines: DataFrame, orders: DataFrame, sellers: DataFrame, geography: DataFrame
-) -> DataFrame:
-    """Join lines to their orders and add `distance_km` from seller to customer, null if unknown.
+def with_origin(lines: DataFrame, sellers: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add the position of each line's seller; one listed twice is placed at the greater prefix."""
+    addresses = sellers.groupBy("seller_id").agg(F.max("zip_code_prefix").alias("seller_prefix"))
+    origins = _with_position(addresses, geography, "seller_prefix", "origin")
+    return lookup_join(lines, origins, "seller_id", "left")
 
-    `orders` have their account attached. A seller listed twice is placed at the greater prefix.
-    """
 
-    def positions(prefix: str, name: str) -> DataFrame:
-        position = F.struct("latitude", "longitude").alias(name)
-        return geography.select(F.col("zip_code_prefix").alias(prefix), position)
+def with_destination(orders: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add the position of the customer to orders that have their account attached."""
+    return _with_position(orders, geography, "customer_prefix", "destination")
 
-    addresses = sellers.groupBy("seller_id").agg(F.max("zip_code_prefix").alias("seller_prefix"))
-    origins = lookup_join(addresses, positions("seller_prefix", "origin"), "seller_prefix")
-    destined = lookup_join(
-        orders, positions("customer_prefix", "destination"), "customer_prefix", "left"
+
+def _with_position(rows: DataFrame, geography: DataFrame, prefix: str, name: str) -> DataFrame:
+    positions = geography.selectExpr(
+        f"zip_code_prefix AS {prefix}", f"struct(latitude, longitude) AS {name}"
     )
-    routed = lookup_join(lookup_join(lines, origins, "seller_id", "left"), destined, "order_id")
-    return routed.withColumn("distance_km", great_circle_km("origin", "destination"))
+    return lookup_join(rows, positions, prefix, "left")
 
 
 def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.parsing import DAY, INTEGER, MONEY, NUMBER, RATE, TEXT, TIME, TextType
 from ordermill.sources.raw import LandedSource, RawSource, open_source
+from ordermill.sources.store import TableStore
 
 
 class Field(NamedTuple):
@@ -143,6 +144,11 @@ class Staging:
         """Stage a warehouse's raw layer or a folder of raw Parquet tables."""
         return cls(spark, open_source(spark, location))
 
+    @classmethod
+    def landed(cls, raw_layer: TableStore) -> "Staging":
+        """Stage what a raw layer holds now."""
+        return cls(raw_layer.spark, LandedSource(raw_layer.view()))
+
     def landed_after(self, day: date) -> "Staging":
         """Skip the orders and lines landed up to `day`, if the source keeps them by load day."""
         if isinstance(self.raw, LandedSource):

@@ -1,9 +1,11 @@
 """What the nightly status extracts say about orders over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.models.staging import Staging
 from ordermill.operators.history import History
+from ordermill.sources.warehouse import Warehouse
 
 # Orders settle within weeks of their purchase, so a nightly merge rewrites only recent days.
 ORDER_STATUS_HISTORY = History(
@@ -20,6 +22,14 @@ def status_versions(extracts: DataFrame) -> DataFrame:
     return ORDER_STATUS_HISTORY.versions(extracts, "extracted_at")
 
 
+def read_status_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Read a warehouse's stored history, or derive it from the extracts if there is none."""
+    snapshots = Warehouse(spark, location).snapshots.view()
+    if ORDER_STATUS_HISTORY.open_table in snapshots:
+        return ORDER_STATUS_HISTORY.read(snapshots)
+    return status_versions(Staging.open(spark, location).extracts)
+
+
 def extracted_orders(extracts: DataFrame) -> DataFrame:
     """Return each extracted order with its latest purchase time, which a reissue moves forward."""
     return extracts.groupBy("order_id").agg(F.max("purchased_at").alias("purchased_at"))

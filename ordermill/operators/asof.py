@@ -1,11 +1,9 @@
 """Looking up what was in force at a given time."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.ordered import scan_in_order
+from ordermill.operators.joins import lookup_join
 
 
 def forward_fill(days: DataFrame, values: DataFrame, day: str) -> DataFrame:
@@ -27,23 +25,30 @@ def forward_fill(days: DataFrame, values: DataFrame, day: str) -> DataFrame:
     )
 
 
-def asof_join(
-    events: DataFrame, versions: DataFrame, key: Sequence[str], at: str, since: str
-) -> DataFrame:
-    """Attach to each event its key's latest version with `since` at or before the event's `at`.
+def asof_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Attach to each event the version of its key that was in force at the event's time `at`.
+
+    A version runs from `valid_from` until just before `valid_to`, which is null while it is open.
+    Every event stays; without a key, a time or such a version it gets nulls.
 
-    Every event stays; without a key, a time or such a version it gets nulls. Events and versions
-    are merged into one timeline, so the work is linear even for a key with many of both.
+    Closed versions are joined by key and month, so an event is compared with one month of its
+    key's history however long that is. The open version has no last month and is joined apart.
     """
-    payload = [name for name in versions.columns if name not in key]
-    # Versions sort before events of the same instant, and copies of an event may part ways.
-    version_rows = versions.dropna(subset=[*key, since]).select(
-        *key,
-        F.col(since).alias(at),
-        F.lit(-1).cast("long").alias("_event"),
-        F.struct(*payload).alias("_version"),
+    version = F.struct(*(name for name in versions.columns if name != key))
+    still_open = versions.where("valid_to IS NULL").select(key, version.alias("_open"))
+    months = F.sequence(_month_number("valid_from"), _month_number("valid_to"))
+    closed = versions.where("valid_to IS NOT NULL").select(
+        F.col(key).alias("_key"), F.explode(months).alias("_month"), version.alias("_closed")
     )
-    event_rows = events.withColumn("_event", F.monotonically_increasing_id())
-    timeline = event_rows.unionByName(version_rows, allowMissingColumns=True)
-    scanned = scan_in_order(timeline, key, [at, "_event"], previous={"_in_force": "_version"})
-    return scanned.where("_event >= 0").select(*events.columns, "_in_force.*")
+    covers = (F.col("_month") == _month_number(at)) & F.expr(
+        f"_key = {key} AND _closed.valid_from <= {at} AND {at} < _closed.valid_to"
+    )
+    return (
+        lookup_join(events.join(closed, covers, "left"), still_open, key, "left")
+        .withColumn("_in_force", F.expr(f"if(_open.valid_from <= {at}, _open, _closed)"))
+        .select(*events.columns, "_in_force.*")
+    )
+
+
+def _month_number(moment: str) -> Column:
+    return F.expr(f"year({moment}) * 12 + month({moment})")

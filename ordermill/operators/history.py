@@ -72,7 +72,9 @@ class History:
         sightings = self._sightings(observations, observed_at)
         with store.transaction() as transaction:
             if self.open_table in transaction:
-                sightings = self._continuing(sightings, transaction.read(self.open_table))
+                keys = observations.select(self.key).distinct()
+                resumed = transaction.read(self.open_table).join(keys, self.key, "left_semi")
+                sightings = self._continuing(sightings, resumed)
             touched = self._changes(sightings).where("NOT _stored OR valid_to IS NOT NULL")
             with cached(touched):
                 closed = touched.where("valid_to IS NOT NULL").select(*self._columns)
@@ -90,9 +92,8 @@ class History:
         )
 
     def _continuing(self, sightings: DataFrame, open_versions: DataFrame) -> DataFrame:
-        """Start each observed key's timeline with its open version."""
-        resumed = open_versions.join(sightings, self.key, "left_semi")
-        resumed = resumed.withColumn("_stored", F.lit(True)).select(*sightings.columns)
+        """Start the timeline of each key that has an open version with that version."""
+        resumed = open_versions.withColumn("_stored", F.lit(True)).select(*sightings.columns)
         whole = self._timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             sightings.unionByName(resumed)

@@ -9,12 +9,26 @@ from ordermill.frames import input_bytes
 
 BROADCAST_LIMIT_BYTES = 1024**2
 
+# A lookup this many times the size of a batch is worth thinning before they are joined.
+_THINNING_RATIO = 50
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a table to be broadcast if its files are small; beyond that, leave it to Spark."""
     return F.broadcast(table) if input_bytes(table) <= BROADCAST_LIMIT_BYTES else table
 
 
+def thinned_for(batch: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a far larger lookup that no row of a batch refers to.
+
+    A left join cannot broadcast its left side, so it would shuffle the whole lookup for every
+    batch. This semi-join lets Spark broadcast the batch's keys instead, if they are few enough.
+    """
+    if input_bytes(lookup) < _THINNING_RATIO * input_bytes(batch):
+        return lookup
+    return lookup.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from ordermill.plans.landing import (
 from ordermill.plans.rates import AS_REQUESTED, day_responses, load_rates
 from ordermill.plans.refresh import refresh_marts
 from ordermill.session import run_together
-from ordermill.sources.raw import LandedSource, RawSource
+from ordermill.sources.raw import RawSource
 from ordermill.sources.store import StoreView, Table, TableStore
 from ordermill.sources.warehouse import Warehouse
 
@@ -61,9 +61,7 @@ def backfill(
         lambda: load_order_days(source, raw, days),
         lambda: load_rates(raw, responses, AS_REQUESTED),
     )
-
-    staging = Staging(warehouse.spark, LandedSource(raw.view()))
-    refresh_marts(staging, warehouse.marts, [ORDER_FACT.name, LINE_FACT.name])
+    refresh_marts(Staging.landed(raw), warehouse.marts, [ORDER_FACT.name, LINE_FACT.name])
 
 
 def backfill_report(warehouse: Warehouse, start: date, end: date) -> DataFrame:

@@ -8,7 +8,7 @@ from ordermill.plans.landing import load_order_days, load_reference_tables
 from ordermill.plans.rates import day_responses, load_rates
 from ordermill.plans.retry import DEFAULT_RETRY, RetryPolicy
 from ordermill.session import map_concurrently
-from ordermill.sources.raw import LandedSource, RawSource
+from ordermill.sources.raw import RawSource
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -33,6 +33,4 @@ def run_day(
         ),
     }
     map_concurrently(warehouse.spark, lambda name: retry.run(name, loads[name]), loads)
-
-    staging = Staging(warehouse.spark, LandedSource(raw.view()))
-    return build_models(staging, warehouse, run_at=run_at, retry=retry)
+    return build_models(Staging.landed(raw), warehouse, run_at=run_at, retry=retry)

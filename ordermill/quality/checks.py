@@ -1,13 +1,13 @@
 """Kinds of check, and evaluating many of them at once."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import small_table, union_all
+from ordermill.frames import union_all
 from ordermill.operators.joins import lookup_join
 
 # An inclusive limit, or None where there is none.
@@ -149,41 +149,46 @@ def row_count(low: int | None, high: int | None = None) -> Check:
 
 
 def evaluate(suite: Suite, rows_of: Callable[[str], DataFrame]) -> DataFrame:
-    """Return the failures and status of every check in a suite, whether it passes or not.
-
-    A model's row-by-row checks share one scan, and each of the others reads just its own column.
-    """
+    """Return the failures and status of every check in a suite, whether it passes or not."""
     listed = [(model, check) for model, checks in suite.items() for check in checks]
-    rows_of = cache(rows_of)
-
-    def offences(model: str) -> Iterator[DataFrame]:
-        """Yield frames that hold a check's `number` once for each of its failures."""
-        rows, hits = rows_of(model), []
-        for number, (checked, check) in enumerate(listed):
-            if checked != model:
-                continue
-            if check.offends:
-                offends = check.offends(F.col(check.column))
-                hits.append(F.when(F.expr(check.condition) & offends, number))
-            else:
-                found = check.offenders(rows, *map(rows_of, check.needs))
-                yield found.selectExpr(f"{number} AS number")
-        if hits:
-            offending = rows.where(F.isnotnull(F.coalesce(*hits)))
-            yield offending.select(F.explode(F.array(*hits)).alias("number"))
-
-    failures = union_all(found for model in suite for found in offences(model))
-    names = small_table(
-        failures.sparkSession,
-        [
-            (number, model, check.column, check.name, check.tolerance)
-            for number, (model, check) in enumerate(listed)
-        ],
-        "number int, model string, column_name string, check_name string, tolerance bigint",
-    )
+    by_model = defaultdict(dict)
+    for number, (model, check) in enumerate(listed):
+        by_model[model][number] = check
+    offences = union_all(_offences(model, checks, rows_of) for model, checks in by_model.items())
+
+    # One more row for each check keeps those without failures in the result.
+    placeholders = offences.sparkSession.range(0, len(listed), numPartitions=1)
+    counted = offences.union(placeholders).groupBy("number").count()
+    descriptions = F.array(*(_description(model, check) for model, check in listed))
     return (
-        names.join(failures.groupBy("number").agg(F.expr("count(*) AS failures")), "number", "left")
-        .fillna(0, "failures")
+        counted.withColumn("check", descriptions[F.col("number").cast("int")])
+        .selectExpr("check.*", "count - 1 AS failures")
+        .toDF("model", "column_name", "check_name", "tolerance", "failures")
         .withColumn("status", status_of(F.col("failures"), F.col("tolerance")))
-        .drop("number", "tolerance")
+        .drop("tolerance")
     )
+
+
+def _description(model: str, check: Check) -> Column:
+    return F.struct(*map(F.lit, (model, check.column, check.name, check.tolerance)))
+
+
+def _offences(
+    model: str, checks: Mapping[int, Check], rows_of: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Return a check's `number` once for each of its failures.
+
+    The row-by-row checks share one scan, and each of the others reads just its own column.
+    """
+    rows, found, hits = rows_of(model), [], []
+    for number, check in checks.items():
+        if check.offends:
+            offends = F.expr(check.condition) & check.offends(F.col(check.column))
+            hits.append(F.when(offends, number))
+        else:
+            offenders = check.offenders(rows, *map(rows_of, check.needs))
+            found.append(offenders.selectExpr(f"{number} AS number"))
+    if hits:
+        offenders = rows.where(F.isnotnull(F.coalesce(*hits)))
+        found.append(offenders.select(F.explode(F.array(*hits)).alias("number")).dropna())
+    return union_all(found)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.models.intermediate import with_review_score
 from ordermill.models.marts import MARTS
 from ordermill.models.staging import Staging
-from ordermill.models.status_history import status_versions
+from ordermill.models.status_history import read_status_versions
 from ordermill.plans.refresh import refresh_marts
 from ordermill.quality import audits, screening
 from ordermill.quality.checks import evaluate
@@ -86,7 +86,7 @@ def dq_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose status history is missing, or does not end in their present status."""
     staging = Staging.open(spark, data_dir)
-    return audits.snapshot_drift(staging.orders, status_versions(staging.extracts))
+    return audits.snapshot_drift(staging.orders, read_status_versions(spark, data_dir))
 
 
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,10 @@ def unreadable_values(raw: RawSource) -> DataFrame:
         return F.when(field.kind.rejects(field.source), value)
 
     def rejected(table: str, fields: list[Field]) -> DataFrame:
-        rows = raw(table)
-        rejections = F.array_compact(F.array(*map(rejection, fields)))
-        return rows.select(F.struct("*").alias("record"), F.inline(rejections)).select(
+        rejections = [rejection(field) for field in fields]
+        rows = raw(table).where(F.isnotnull(F.coalesce(*rejections)))
+        values = F.inline(F.array_compact(F.array(*rejections)))
+        return rows.select(F.struct("*").alias("record"), values).select(
             F.lit(table).alias("table_name"),
             "column_name",
             "raw_value",

@@ -9,6 +9,7 @@ from ordermill.functions.parsing import TEXT
 from ordermill.models.facts import fct_order_items
 from ordermill.models.marts import LINE_FACT
 from ordermill.models.staging import Staging, stage
+from ordermill.operators.joins import thinned_for
 from ordermill.plans.landing import LANDED_ORDERS, load_day_of_order
 from ordermill.session import run_together
 from ordermill.sources.schemas import LOAD_DAY
@@ -51,7 +52,9 @@ def extend_line_fact(arrivals: DataFrame, staging: Staging, store: TableStore) -
     """
 
     def apply(transaction: Transaction, lines: DataFrame) -> None:
-        enriched = fct_order_items(lines, staging.products, staging.translations, staging.orders)
+        products = thinned_for(lines, staging.products, "product_id")
+        orders = thinned_for(lines, staging.orders, "order_id")
+        enriched = fct_order_items(lines, products, staging.translations, orders)
         transaction.append(LINE_FACT, enriched)
 
     return store_batches(stage("stg_order_items", arrivals), store, "line_fact", apply)

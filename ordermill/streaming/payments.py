@@ -10,7 +10,7 @@ from ordermill.functions.measures import in_usd, total
 from ordermill.models.intermediate import payment_totals, with_daily_rate, with_order_date
 from ordermill.models.marts import DAILY_RATES, derive
 from ordermill.models.staging import Staging, stage
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, thinned_for
 from ordermill.operators.merge import added_up
 from ordermill.quality.checks import not_among, outside, status_of
 from ordermill.session import run_together
@@ -51,7 +51,7 @@ def track_daily_gmv(arrivals: DataFrame, staging: Staging, store: TableStore) ->
 def _offences() -> dict[str, Column]:
     return {
         "order_id_not_null": F.isnull("order_id"),
-        "order_exists": F.expr("order_id IS NOT NULL AND order_is_known IS NULL"),
+        "order_exists": F.expr("order_id IS NOT NULL AND is_known IS NULL"),
         "value_not_null": F.isnull("payment_value"),
         "value_between": outside(F.col("payment_value"), *PLAUSIBLE_RANGES["payment_value"]),
         "type_in_set": not_among(F.col("payment_type"), PAYMENT_TYPES),
@@ -59,7 +59,7 @@ def _offences() -> dict[str, Column]:
 
 
 def _with_failed_checks(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    known = orders.select("order_id", F.lit(True).alias("order_is_known"))
+    known = thinned_for(payments, orders, "order_id").selectExpr("order_id", "true AS is_known")
     failed = F.array_compact(F.array(*(F.when(hit, name) for name, hit in _offences().items())))
     return lookup_join(payments, known, "order_id", "left").select(
         *payments.columns, failed.alias("failed_checks")

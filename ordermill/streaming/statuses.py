@@ -184,8 +184,12 @@ def count_daily_statuses(arrivals: DataFrame, store: TableStore) -> DataStreamWr
             )
             key = ["extract_date", "order_status"]
             counts = added_up(transaction, DAILY_STATUS_COUNTS, increments, key)
-            transaction.replace(DAILY_STATUS_COUNTS, counts)
-            transaction.append(TOO_LATE_EXTRACTS, batch.where("is_new IS NULL").drop("is_new"))
+            late = batch.where("is_new IS NULL").drop("is_new")
+            run_together(
+                store.spark,
+                lambda: transaction.replace(DAILY_STATUS_COUNTS, counts),
+                lambda: transaction.append(TOO_LATE_EXTRACTS, late),
+            )
 
     both = set_aside.unionByName(first_seen, allowMissingColumns=True)
     return store_batches(both, store, "daily_status_counts", apply).outputMode("update")

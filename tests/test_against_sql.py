@@ -1,19 +1,24 @@
 """Every query with an SQL definition returns the rows that DuckDB computes from it."""
 
-from importlib import import_module
-
 import pytest
 
-from ordermill.sql_definitions import PACKAGE, sql_definitions
+from ordermill.catalog import QUERIES
+from ordermill.sql_definitions import sql_definitions
+from tests.support.ahead import run_ahead
 from tests.support.comparison import assert_matches_sql
 
 DEFINITIONS = sql_definitions()
-QUERIES = {
-    path.stem: getattr(import_module(f"ordermill.{path.parent.parent.name}.queries"), path.stem)
-    for path in sorted(PACKAGE.glob("*/sql/*.sql"))
-}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    yield from run_ahead(request, compare)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -1,6 +1,6 @@
 """The command line, from CSV exports to answers."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 
 import pytest
@@ -9,7 +9,7 @@ from ordermill.cli import CHECK_FAILED, main
 from ordermill.sources.schemas import raw_schema
 from ordermill.streaming.jobs import STREAM_JOBS
 from tests.support.comparison import assert_rows
-from tests.support.shop import CLEAN_DAYS, clean_shop, hex_id, write_exports
+from tests.support.shop import CLEAN_DAYS, clean_shop, hex_id, write_exports, write_rows
 
 THURSDAY, FRIDAY, SATURDAY = CLEAN_DAYS
 
@@ -81,6 +81,15 @@ def test_streamed_csv_files_meet_landed_orders_and_rates(run, result_of, tmp_pat
     assert_rows(result_of("sql", "TABLE daily_gmv"), [(date.fromisoformat(THURSDAY), 2, 10, 5)])
 
 
+def test_status_reports_read_the_stored_history(run, result_of, tmp_path):
+    for day, status in [(1, "created"), (4, "shipped")]:
+        night, extract = datetime(2017, 1, day), tmp_path / f"{day}.parquet"
+        write_rows("raw_order_extracts", [("a", status, None, night, night)], extract)
+        assert run("merge-extracts", extract) == 0
+    moves = result_of("query", "order_status_transitions")
+    assert_rows(moves, [("created", "shipped", 1, 1, 3.0, 3.0)])
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_stream_job_starts_on_an_empty_inbox(run, tmp_path, job):
     for table in clean_shop():

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -67,24 +67,29 @@ def test_tied_rows_share_a_rank(spark, dice):
     assert_rows(ranked, [(g, x, 1 + sum(h == g and y > x for h, y in rows)) for g, x in rows])
 
 
-@pytest.mark.usefixtures("many_slices")
 def test_asof_join_takes_the_latest_version_up_to_the_event(spark, dice):
-    versions = [("hot", 3, "first"), ("hot", 6, None), ("hot", 8, "third"), (None, 0, "nobody's")]
-    events = [("hot", 6)] * 100 + [
-        (dice.choice(["hot", "hot", "cold", None]), dice.choice([None, *range(10)]))
+    moments = [datetime(2016, 10, 1) + timedelta(20 * step) for step in range(10)]
+    versions = [
+        ("hot", moments[2], moments[6], "first"),
+        ("hot", moments[6], moments[8], None),
+        ("hot", moments[8], None, "third"),
+        (None, moments[0], None, "nobody's"),
+    ]
+    events = [("hot", moments[6])] * 100 + [
+        (dice.choice(["hot", "hot", "cold", None]), dice.choice([None, *moments]))
         for _ in range(200)
     ]
 
     def in_force(key, moment):
-        started = [v[1:] for v in versions if key and v[0] == key and v[1] <= (moment or -1)]
-        return started[-1] if started else (None, None)
+        started = [v[1:] for v in versions if key and moment and v[0] == key and v[1] <= moment]
+        return started[-1] if started else (None, None, None)
 
+    span = "valid_from timestamp_ntz, valid_to timestamp_ntz"
     joined = asof_join(
-        small_table(spark, events, "key string, moment int"),
-        small_table(spark, versions, "key string, since int, state string"),
-        ["key"],
+        small_table(spark, events, "key string, moment timestamp_ntz"),
+        small_table(spark, versions, f"key string, {span}, state string"),
+        "key",
         at="moment",
-        since="since",
     )
     assert_rows(joined, [(*event, *in_force(*event)) for event in events])
 

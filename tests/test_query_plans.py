@@ -1,4 +1,4 @@
-"""Plans keep the shape that large inputs need. Nothing here looks at results."""
+"""Plans keep the shape that large inputs need."""
 
 import re
 from datetime import date
@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ordermill.catalog import QUERIES
+from ordermill.frames import small_table
 from ordermill.models.marts import MARTS, derive
 from ordermill.models.staging import Staging
-from ordermill.operators.joins import broadcast_if_small
+from ordermill.operators.joins import broadcast_if_small, thinned_for
 from ordermill.plans.landing import orders_of_days
 
 
@@ -68,3 +69,13 @@ def test_the_day_to_land_reaches_the_file_reader(plan_of, staging):
 def test_a_lookup_past_the_size_limit_is_not_broadcast(plan_of, staging):
     joined = staging.lines.join(broadcast_if_small(staging.orders), "order_id")
     assert "Broadcast" not in plan_of(joined)
+
+
+def test_a_small_batch_thins_a_large_lookup_without_shuffling_it(plan_of, staging, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    orders = staging.orders.select("order_id")
+    known = orders.first()
+    batch = small_table(staging.spark, [known, known, ("stray",), (None,)], orders.schema)
+    thinned = thinned_for(batch, orders, "order_id")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(thinned))
+    assert thinned.collect() == [known]
