@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.domain import RANKING_SIZE
-from ordermill.functions.measures import share, total
-from ordermill.models.intermediate import gross_value, with_category
+from ordermill.functions.measures import share
+from ordermill.models.intermediate import product_sales
 from ordermill.operators.components import linked_groups
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.scratch import materialize
@@ -15,12 +15,9 @@ def top_products(
     lines: DataFrame, products: DataFrame, translations: DataFrame, size: int = RANKING_SIZE
 ) -> DataFrame:
     """Rank each category's best-selling products, with their share of its whole revenue."""
-    sales = (
-        lines.dropna(subset=["product_id", "price", "freight_value"])
-        .groupBy("product_id")
-        .agg(F.count("*").alias("units"), total(gross_value()).alias("revenue"))
-        .transform(with_category, products, translations)
-    )
+    priced = lines.dropna(subset=["product_id", "price", "freight_value"])
+    sales = product_sales(priced, products, translations)
+    sales = sales.withColumnRenamed("gross_item_value", "revenue")
     # Spark applies a limit on row_number within each task first, so a large category sends only
     # its candidates. Its total is a separate aggregate, as a window would gather it whole.
     best_first = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")

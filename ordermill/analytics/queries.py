@@ -19,6 +19,7 @@ from ordermill.models.dimensions import dim_customers, dim_dates, dim_fx_rates,
 from ordermill.models.intermediate import (
     daily_sales,
     orders_enriched,
+    product_sales,
     valued_lines,
     with_account,
     with_delivery_timing,
@@ -77,7 +78,9 @@ def card_delivery_by_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve product categories with the highest revenue."""
-    return cards.top_categories(_valued_lines(Staging.open(spark, data_dir)))
+    staging = Staging.open(spark, data_dir)
+    sales = product_sales(staging.lines, staging.products, staging.translations)
+    return cards.top_categories(sales)
 
 
 def card_fx_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

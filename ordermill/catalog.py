@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.analytics import queries as analytics
 from ordermill.learning import queries as learning
 from ordermill.models import queries as models
-from ordermill.models.staging import STAGING_MODELS, Staging
+from ordermill.models.staging import STAGING_MODELS, raw_table_of, stage
 from ordermill.models.status_history import ORDER_STATUS_HISTORY
 from ordermill.plans import queries as plans
 from ordermill.quality import queries as quality
-from ordermill.sources.raw import LandedSource
 from ordermill.sources.warehouse import Warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -29,10 +28,10 @@ def register_views(warehouse: Warehouse) -> list[str]:
     The views show the warehouse as it is published now. Returns their names.
     """
     layers = {name: store.view() for name, store in warehouse.layers.items()}
-    staging = Staging(warehouse.spark, LandedSource(layers["raw"]))
-    views = {model: staging[model] for model in STAGING_MODELS}
-    for layer in layers.values():
-        views |= {table.name: layer.read(table) for table in layer.tables()}
+    views = {table.name: layer.read(table) for layer in layers.values() for table in layer.tables()}
+    for model in STAGING_MODELS:
+        if raw_table_of(model) in views:
+            views[model] = stage(model, views[raw_table_of(model)])
     if ORDER_STATUS_HISTORY.open_table in layers["snapshots"]:
         views[ORDER_STATUS_HISTORY.name] = ORDER_STATUS_HISTORY.read(layers["snapshots"])
 

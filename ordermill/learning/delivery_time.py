@@ -12,7 +12,7 @@ from ordermill.functions.times import clock_time, elapsed_days
 from ordermill.learning.features import clipped, flag, linear_score, training_set
 from ordermill.models.dimensions import AXES
 from ordermill.models.intermediate import with_destination, with_origin
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import broadcast_if_small, lookup_join
 from ordermill.sources.scratch import materialize
 
 SHORTEST, LONGEST = PLAUSIBLE_RANGES["delivery_days"]
@@ -102,6 +102,7 @@ def _with_state_effect(orders: DataFrame, usual: float) -> DataFrame:
     """Add as a feature how much slower than usual past deliveries to the order's state were."""
     effect = F.sum(_log_days() - usual) / (F.count("*") + _PRIOR_ORDERS)
     states = orders.where("is_example").groupBy("customer_state").agg(effect.alias("effect"))
+    states = broadcast_if_small(materialize(states, "states"))
     return lookup_join(orders, states, "customer_state", "left").withColumn(
         "features", F.expr("array_append(features, coalesce(effect, 0D))")
     )

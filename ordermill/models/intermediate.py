@@ -118,21 +118,32 @@ def with_translated_category(rows: DataFrame, translations: DataFrame) -> DataFr
     return translated.withColumn("product_category", category).drop(*translations.columns)
 
 
-def with_category(rows: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add the `product_category` of each row's product; 'unknown' if that is not listed."""
-    catalogue = products.select("product_id", "product_category_name")
-    named = lookup_join(rows, catalogue, "product_id", "left")
-    return with_translated_category(named, translations)
-
-
 def gross_value() -> Column:
     """Return a line's price plus freight, as `gross_item_value`; null if either is."""
     return F.expr("price + freight_value").alias("gross_item_value")
 
 
 def valued_lines(lines: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Return each line with its category and gross value."""
-    return with_category(lines, products, translations).select("*", gross_value())
+    """Return each line with its gross value and category, 'unknown' for an unlisted product."""
+    catalogue = products.select("product_id", "product_category_name")
+    named = lookup_join(lines, catalogue, "product_id", "left")
+    return with_translated_category(named, translations).select("*", gross_value())
+
+
+def dated_lines(lines: DataFrame, orders: DataFrame, keep_unknown_orders: bool = True) -> DataFrame:
+    """Return each line with the purchase time and `order_date` of its order."""
+    how = "left" if keep_unknown_orders else "inner"
+    purchases = orders.select("order_id", "purchased_at")
+    return with_order_date(lookup_join(lines, purchases, "order_id", how))
+
+
+def product_sales(lines: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """Count and sum each product's lines, then add its category; so no product is a hot key."""
+    sales = lines.groupBy("product_id").agg(
+        F.count("*").alias("units"), total(gross_value()).alias("gross_item_value")
+    )
+    catalogue = products.select("product_id", "product_category_name")
+    return with_translated_category(sales.join(catalogue, "product_id", "left"), translations)
 
 
 def order_items_joined(
@@ -144,9 +155,8 @@ def order_items_joined(
 ) -> DataFrame:
     """Return each line with its category, gross value and purchase time, if its order has one."""
     # Orders come first, so that a filter on the date thins the lines before they meet products.
-    how = "left" if keep_unknown_orders else "inner"
-    dated = lookup_join(lines, orders.select("order_id", "purchased_at"), "order_id", how)
-    return valued_lines(with_order_date(dated), products, translations).select(
+    dated = dated_lines(lines, orders, keep_unknown_orders)
+    return valued_lines(dated, products, translations).select(
         "order_id",
         "order_item_number",
         "product_id",

@@ -1,13 +1,14 @@
 """Slowly changing history (type 2): a version for each stretch in which a value held."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.frames import cached, distinct_days
 from ordermill.functions.keys import surrogate_key
-from ordermill.functions.times import day_of
+from ordermill.functions.times import clock_time, day_of
 from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 
@@ -84,6 +85,22 @@ class History:
                     lambda: self._store_open(transaction, touched),
                 )
 
+    def take_snapshot(self, store: TableStore, current: DataFrame, taken_at: datetime) -> None:
+        """Merge the present state of a table, which has one row for each key, as one run.
+
+        Most rows equal their open version, so they are dropped before the merge sees them.
+        """
+        observed_at = clock_time(taken_at).alias("_observed_at")
+        observed = current.select(self.key, *self.tracked, *self.payload, observed_at)
+        stored = store.view()
+        if self.open_table not in stored:
+            self.merge(store, observed, "_observed_at")
+            return
+        was = stored.read(self.open_table)
+        unchanged = [observed[name].eqNullSafe(was[name]) for name in (self.key, *self.tracked)]
+        with cached(observed.join(was, unchanged, "left_anti")) as changed:
+            self.merge(store, changed, "_observed_at")
+
     def _sightings(self, observations: DataFrame, observed_at: str) -> DataFrame:
         """Fold repeats together, which bounds a key's rows by the runs and the tracked values."""
         run = F.col(observed_at).alias("valid_from")

@@ -18,9 +18,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
-def days_holding(stored: StoreView, table: Table, keys: DataFrame) -> set[date | None]:
-    """Return the days that hold any of the distinct `keys`, scanning only those columns."""
-    holders = lookup_join(stored.read(table), keys, keys.columns, "left_semi")
+def days_holding(
+    stored: StoreView, table: Table, rows: DataFrame, key: Sequence[str]
+) -> set[date | None]:
+    """Return the days that may hold a key of `rows`, scanning only the key of the table.
+
+    Only the keys' hashes are shuffled. A collision adds a day that did not need rewriting.
+    """
+    hashed = F.xxhash64(*key).alias("hashed_key")
+    held = stored.read(table).select(hashed, table.partition_by)
+    holders = lookup_join(held, rows.select(hashed).distinct(), "hashed_key", "left_semi")
     return distinct_days(holders, table.partition_by)
 
 
@@ -42,7 +49,7 @@ def merge_by_key(
     elif table.partition_by is None:
         transaction.replace(table, combine(transaction.read(table)))
     else:
-        days = days_holding(transaction, table, rows.select(*key).distinct())
+        days = days_holding(transaction, table, rows, key)
         transaction.replace_days(table, combine(transaction.read(table, days)), days)
 
 

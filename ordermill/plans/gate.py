@@ -82,8 +82,8 @@ class _Build:
             mart = MARTS[model]
             self.warehouse.marts.replace(mart.table, mart.rows(self.staging.spark, self.read))
         elif model == ORDER_STATUS_HISTORY.name:
-            observed = self.staging.orders.withColumn("observed_at", clock_time(self.run_at))
-            ORDER_STATUS_HISTORY.merge(self.warehouse.snapshots, observed, "observed_at")
+            orders = self.staging.orders
+            ORDER_STATUS_HISTORY.take_snapshot(self.warehouse.snapshots, orders, self.run_at)
 
     def check(self, model: str) -> Outcome:
         checks = (*self.suite.get(model, ()), _ROW_COUNTER)

@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import cached
+from ordermill.frames import cached, distinct_days, union_all
 from ordermill.functions.measures import total
 from ordermill.functions.times import on_days
 from ordermill.models.intermediate import with_order_date
 from ordermill.models.marts import LINE_FACT, derive
 from ordermill.models.staging import Staging
+from ordermill.operators.joins import thinned_for
 from ordermill.operators.merge import differing_days, upsert
 from ordermill.session import run_together
-from ordermill.sources.store import StoreView, Table, TableStore
+from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 
 # The high-water mark of a table that holds no dated row.
 BEFORE_ALL_ORDERS = date(1900, 1, 1)
@@ -90,40 +91,49 @@ def merge_review_scores(store: TableStore, orders: DataFrame, reviews: DataFrame
     A review that comes before its order waits in a table of its own. Only the days that hold
     a changed score are rewritten, and merging the same rows again changes nothing.
     """
-    arrivals = with_order_date(orders).select("order_id", "order_date", F.lit(True).alias("is_new"))
-    scores = reviews.select("order_id", "review_score").dropna()
+    arrivals = with_order_date(orders).selectExpr("order_id", "order_date", "true AS arrived")
+    news = arrivals.unionByName(
+        reviews.select("order_id", "review_score").dropna(), allowMissingColumns=True
+    )
     with store.transaction() as transaction:
+        stored = news.limit(0)
         if SCORED_ORDERS in transaction:
-            stored = transaction.read(SCORED_ORDERS)
-            scores = scores.unionByName(transaction.read(WAITING_SCORES))
-        else:
-            stored = arrivals.withColumn("review_score", F.lit(None).cast("int")).limit(0)
-        previous = stored.select("order_id", F.struct("order_date", "review_score").alias("stored"))
-
-        # An order's arrival and its scores meet in one row before they meet the stored table.
-        news = (
-            arrivals.unionByName(scores, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(*(F.max(name).alias(name) for name in ("order_date", "is_new", "review_score")))
-        )
-        with cached(news.join(previous, "order_id", "left")) as merged:
-            changed = merged.where(
-                """CASE WHEN stored IS NULL THEN is_new
-                        WHEN stored.review_score IS NULL THEN review_score IS NOT NULL
-                        ELSE review_score > stored.review_score END"""
-            ).selectExpr(
-                "order_id",
-                "if(stored IS NULL, order_date, stored.order_date) AS order_date",
-                "review_score",
-            )
-            waiting = merged.where("stored IS NULL AND is_new IS NULL").select(*scores.columns)
+            news = news.unionByName(transaction.read(WAITING_SCORES), allowMissingColumns=True)
+            stored = thinned_for(news, transaction.read(SCORED_ORDERS), "order_id")
+        with cached(_beside_stored(news, stored)) as compared:
+            waiting = compared.where("stored IS NULL AND arrived IS NULL")
+            waiting = waiting.select("order_id", "review_score")
             run_together(
                 store.spark,
-                lambda: upsert(transaction, SCORED_ORDERS, changed, ["order_id"]),
+                lambda: _store_changed_scores(transaction, compared),
                 lambda: transaction.replace(WAITING_SCORES, waiting),
             )
 
 
+def _beside_stored(news: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fold each order's arrival and new scores into one row, and add what is `stored` of it."""
+    folded = news.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in ("order_date", "arrived", "review_score"))
+    )
+    previous = stored.selectExpr("order_id", "struct(order_date, review_score) AS stored")
+    return folded.join(previous, "order_id", "left")
+
+
+def _store_changed_scores(transaction: Transaction, compared: DataFrame) -> None:
+    inserted = compared.where("stored IS NULL AND arrived")
+    inserted = inserted.select("order_id", "order_date", "review_score")
+    if SCORED_ORDERS not in transaction:
+        transaction.replace(SCORED_ORDERS, inserted)
+        return
+    raised = compared.where(
+        """stored IS NOT NULL
+           AND greatest(review_score, stored.review_score) IS DISTINCT FROM stored.review_score"""
+    ).select("order_id", "stored.order_date", "review_score")
+    days = distinct_days(raised, "order_date")
+    kept = transaction.read(SCORED_ORDERS, days).join(raised, "order_id", "left_anti")
+    transaction.replace_days(SCORED_ORDERS, union_all([kept, raised, inserted]), days)
+
+
 def score_changes(before: StoreView, after: StoreView) -> DataFrame:
     """Say for each stored order whether it was inserted, updated or kept between two moments."""
     previous = before.read(SCORED_ORDERS).selectExpr(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import DAY
 from ordermill.functions.times import on_days
+from ordermill.models.intermediate import with_line_totals
+from ordermill.models.staging import stage
 from ordermill.operators.joins import lookup_join
 from ordermill.session import map_concurrently
 from ordermill.sources.raw import RawSource
@@ -61,6 +63,19 @@ def load_order_days(source: RawSource, store: TableStore, days: Collection[date]
             write_days(source, transaction, days)
 
 
+def landed_orders(landed: StoreView) -> DataFrame:
+    """List the stored orders as they landed, each with the number and price of its stored lines."""
+    lines = stage("stg_order_items", landed.read(LANDED_LINES))
+    return with_line_totals(landed.read(LANDED_ORDERS), lines).selectExpr(
+        "order_id",
+        f"string({LOAD_DAY}) AS {LOAD_DAY}",
+        "order_status",
+        "order_purchase_timestamp",
+        "item_count AS line_count",
+        "items_price AS lines_price",
+    )
+
+
 def landed_counts(landed: StoreView) -> DataFrame:
     """Count the stored orders and lines of each day that has any."""
     orders = landed.read(LANDED_ORDERS).select(LOAD_DAY, F.lit(True).alias("is_order"))

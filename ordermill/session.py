@@ -7,16 +7,23 @@ from operator import call
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings. Adaptive execution is what splits hot join keys and
-# hot days, so keep it on in sessions that you build yourself.
-SESSION_DEFAULTS = {
+# Fixed when the application starts. A run plans and compiles hundreds of stages, and a stream the
+# same ones for every batch, so planning is kept light and generated code is reused.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Used where the cluster says nothing else. They bear on speed, never on results.
+SESSION_DEFAULTS = {
+    # Adaptive execution splits hot keys. It judges skew by bytes, and repeats compress well.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by bytes, and a repeated key compresses well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Join by hash instead of sorting once every partition of one side has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Days of stream state do not fit on the executors' heaps.
@@ -25,10 +32,6 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A run plans and compiles hundreds of stages, and a stream the same ones for every batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_JOBS = 8
@@ -37,11 +40,15 @@ CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the defaults above; without `master`, spark-submit chooses it."""
+    """Return a session with the settings above; without `master`, spark-submit chooses it."""
     builder = SparkSession.builder.appName("ordermill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def in_job_context[**P, R](spark: SparkSession, job: Callable[P, R]) -> Callable[P, R]:

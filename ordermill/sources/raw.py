@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.frames import small_table
 from ordermill.sources.schemas import raw_schema
 from ordermill.sources.store import StoreView, Table, TableStore
 
@@ -24,7 +23,7 @@ def parquet_source(spark: SparkSession, folder: str) -> RawSource:
 
 @dataclass(frozen=True)
 class LandedSource:
-    """The tables of a raw layer; one that has not landed yet is empty.
+    """The tables of a raw layer. Reading one that has never landed is an error.
 
     With `after`, tables that are kept by load day show only the days after that one.
     """
@@ -34,8 +33,6 @@ class LandedSource:
 
     def __call__(self, name: str) -> DataFrame:
         table = Table(name)
-        if table not in self.landed:
-            return small_table(self.landed.spark, [], raw_schema(name))
         if self.after is None:
             return self.landed.read(table)
         return self.landed.read(table, [day for day in self.landed.days(table) if day > self.after])

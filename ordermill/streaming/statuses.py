@@ -74,8 +74,7 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
         timeline = _first_arrivals(extracts).withColumn("reported", F.lit(None).cast("int"))
         days = set()
         if LAST_REPORTED in transaction:
-            orders = extracts.select("order_id").distinct()
-            days = days_holding(transaction, LAST_REPORTED, orders)
+            days = days_holding(transaction, LAST_REPORTED, extracts, ["order_id"])
             remembered = transaction.read(LAST_REPORTED, days)
             timeline = remembered.unionByName(timeline, allowMissingColumns=True)
 

@@ -81,6 +81,12 @@ def test_streamed_csv_files_meet_landed_orders_and_rates(run, result_of, tmp_pat
     assert_rows(result_of("sql", "TABLE daily_gmv"), [(date.fromisoformat(THURSDAY), 2, 10, 5)])
 
 
+def test_marts_are_not_emptied_for_want_of_a_raw_table(run, warehouse):
+    with pytest.raises(LookupError, match="no table raw_sellers"):
+        run("refresh", "dim_sellers")
+    assert warehouse.marts.view().tables() == []
+
+
 def test_status_reports_read_the_stored_history(run, result_of, tmp_path):
     for day, status in [(1, "created"), (4, "shipped")]:
         night, extract = datetime(2017, 1, day), tmp_path / f"{day}.parquet"

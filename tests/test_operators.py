@@ -199,6 +199,26 @@ def test_merging_runs_in_batches_and_again_equals_deriving_at_once(spark, store,
     assert stored.select("version_id").distinct().count() == stored.count()
 
 
+def test_snapshots_close_changed_keys_and_leave_absent_ones_open(spark, store):
+    states = [
+        [("same", None, 1), ("changed", "x", 1), ("absent", "x", 1)],
+        [("same", None, 2), ("changed", None, 2), ("new", "x", 2)],
+    ]
+    for month in (1, 2, 2):
+        current = small_table(spark, states[month - 1], "key string, state string, note int")
+        HISTORY.take_snapshot(store, current, night(month))
+    assert_rows(
+        HISTORY.read(store.view()).drop("version_id"),
+        [
+            ("same", night(1), None, None, 1),
+            ("absent", night(1), None, "x", 1),
+            ("changed", night(1), night(2), "x", 1),
+            ("changed", night(2), None, None, 2),
+            ("new", night(2), None, "x", 2),
+        ],
+    )
+
+
 def test_an_idle_centre_restarts_where_it_is_needed(spark):
     points = small_table(spark, [(0.0, 3), (1.0, 1), (50.0, 1)], "x double, weight int")
     centres = fit_centres(points, ["x"], "weight", [(0.0,), (0.0,)], tolerance=0.001)
