@@ -76,8 +76,8 @@ class History:
                 keys = observations.select(self.key).distinct()
                 resumed = transaction.read(self.open_table).join(keys, self.key, "left_semi")
                 sightings = self._continuing(sightings, resumed)
-            touched = self._changes(sightings).where("NOT _stored OR valid_to IS NOT NULL")
-            with cached(touched):
+            changes = self._changes(sightings).where("NOT _stored OR valid_to IS NOT NULL")
+            with cached(changes) as touched:
                 closed = touched.where("valid_to IS NOT NULL").select(*self._columns)
                 run_together(
                     store.spark,

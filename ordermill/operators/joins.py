@@ -37,7 +37,8 @@ def lookup_join(
     Adaptive execution broadcasts the lookup if it turns out small and otherwise splits the hot
     keys over several tasks. It declines to split when the join shares its partitioning with an
     aggregation before or after it, as a per-key total does. Joining on the key's hash as well
-    gives the join a partitioning of its own, so the split is always open to it.
+    gives the join a partitioning of its own, so the split is always open to it. The hash depends
+    on the type, so a key must have the same type on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)

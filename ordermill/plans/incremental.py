@@ -47,8 +47,8 @@ def load_increment(
         if not key:
             transaction.append(table, newer)
             return
-        with cached(newer):
-            upsert(transaction, table, newer, key)
+        with cached(newer) as increment:
+            upsert(transaction, table, increment, key)
 
 
 def load_line_fact(staging: Staging, store: TableStore) -> None:

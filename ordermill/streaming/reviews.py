@@ -68,28 +68,24 @@ def _match_batch(transaction: Transaction, batch: DataFrame) -> None:
     answered_on = _days_within_reach(order_days, REVIEW_WINDOW_DAYS)
 
     orders = batch.where("review IS NULL").drop("review")
-    reviews = batch.where("review IS NOT NULL").drop("purchased_at").distinct()
-    known = stored(SEEN_REVIEWS, review_days, reviews)
-    with cached(reviews.join(known, ["order_id", "review"], "left_anti")) as reviews:
-        pairs = lookup_join(
-            _old_and_new(stored(SEEN_REVIEWS, answered_on, reviews), reviews, "review_is_new"),
-            _old_and_new(stored(SEEN_ORDERS, bought_on, orders), orders, "order_is_new"),
-            "order_id",
-        )
-        matches = pairs.where("review_is_new OR order_is_new").where(
-            f"""review.answered_at
-                BETWEEN purchased_at AND purchased_at + INTERVAL {REVIEW_WINDOW_DAYS} DAYS"""
+    arrived = batch.where("review IS NOT NULL").drop("purchased_at").distinct()
+    seen = stored(SEEN_REVIEWS, review_days, arrived)
+    reviews = arrived.join(seen, ["order_id", "review"], "left_anti")
+    matches = _new_matches(
+        _old_and_new(stored(SEEN_ORDERS, bought_on, orders), orders, "order_is_new"),
+        _old_and_new(stored(SEEN_REVIEWS, answered_on, arrived), reviews, "review_is_new"),
+    )
+    waiting = stored(UNREVIEWED_ORDERS, bought_on, orders).unionByName(orders)
+    waiting = waiting.join(matches.select("order_id").distinct(), "order_id", "left_anti")
+
+    with cached(reviews), cached(matches):
+        run_together(
+            transaction.spark,
+            lambda: transaction.append(SEEN_ORDERS, orders),
+            lambda: transaction.append(SEEN_REVIEWS, reviews),
+            lambda: transaction.append(REVIEW_MATCHES, matches),
+            lambda: transaction.replace_days(UNREVIEWED_ORDERS, waiting, bought_on),
         )
-        with cached(matches.select("order_id", "purchased_at", "review.*")) as matches:
-            waiting = stored(UNREVIEWED_ORDERS, bought_on, orders).unionByName(orders)
-            waiting = waiting.join(matches.select("order_id").distinct(), "order_id", "left_anti")
-            run_together(
-                transaction.spark,
-                lambda: transaction.append(SEEN_ORDERS, orders),
-                lambda: transaction.append(SEEN_REVIEWS, reviews),
-                lambda: transaction.append(REVIEW_MATCHES, matches),
-                lambda: transaction.replace_days(UNREVIEWED_ORDERS, waiting, bought_on),
-            )
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
@@ -97,6 +93,17 @@ def _old_and_new(old: DataFrame, new: DataFrame, is_new: str) -> DataFrame:
     return rows.drop("day")
 
 
+def _new_matches(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Pair reviews with their orders within the window, but not two that have met before."""
+    deadline = f"purchased_at + INTERVAL {REVIEW_WINDOW_DAYS} DAYS"
+    return (
+        lookup_join(reviews, orders, "order_id")
+        .where("review_is_new OR order_is_new")
+        .where(f"review.answered_at BETWEEN purchased_at AND {deadline}")
+        .select("order_id", "purchased_at", "review.*")
+    )
+
+
 def _days_within_reach(days: set[date], reach: int) -> set[date]:
     """Return the days, and those up to `reach` days after them or, if negative, before them."""
     offsets = range(min(reach, 0), max(reach, 0) + 1)

@@ -175,15 +175,15 @@ def count_daily_statuses(arrivals: DataFrame, store: TableStore) -> DataStreamWr
     set_aside = set_aside.drop("extracted", "received")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
+        with cached(batch) as rows:
             increments = (
-                batch.where("is_new")
+                rows.where("is_new")
                 .groupBy(day_of("extracted_at").alias("extract_date"), "order_status")
                 .agg(F.count("*").alias("observations"))
             )
             key = ["extract_date", "order_status"]
             counts = added_up(transaction, DAILY_STATUS_COUNTS, increments, key)
-            late = batch.where("is_new IS NULL").drop("is_new")
+            late = rows.where("is_new IS NULL").drop("is_new")
             run_together(
                 store.spark,
                 lambda: transaction.replace(DAILY_STATUS_COUNTS, counts),

@@ -47,6 +47,14 @@ def test_a_day_run_out_of_turn_is_repaired_and_reported(run, result_of, tmp_path
     assert_rows(result_of("sql", statement), [(12, 120)])
 
 
+def test_a_full_refresh_takes_days_below_the_high_water_mark(run, result_of, tmp_path):
+    exports = write_exports(clean_shop(), tmp_path / "exports")
+    assert run("backfill", FRIDAY, FRIDAY, "--exports", exports) == 0
+    assert run("land", THURSDAY, THURSDAY, "--exports", exports) == 0
+    report = result_of("build", "--full-refresh").where("model = 'fct_order_items'")
+    assert_rows(report, [("fct_order_items", "pass", 8, 0)])
+
+
 def test_a_failed_check_sets_the_exit_status_and_names_its_offenders(run, result_of, tmp_path):
     shop = clean_shop()
     shop["raw_sellers"] *= 3

@@ -3,17 +3,27 @@
 import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import batched
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.models.staging import Staging
-from ordermill.sources.store import Table
+from ordermill.session import map_concurrently
+from ordermill.sources.store import Table, TableStore
 from ordermill.streaming import orders, payments, rates, reviews, statuses
 from ordermill.streaming.runner import drain, read_inbox, store_batches
-from tests.support.comparison import assert_rows
-from tests.support.shop import clean_shop, day_response, hex_id, row, source_of, write_rows
+from tests.support.comparison import assert_rows, rows_of
+from tests.support.shop import (
+    awkward_shop,
+    clean_shop,
+    day_response,
+    hex_id,
+    row,
+    source_of,
+    write_rows,
+)
 
 THURSDAY, FRIDAY = date(2017, 1, 5), date(2017, 1, 6)
 THURSDAY_ORDER, FRIDAY_ORDER = hex_id("order 0"), hex_id("order 1")
@@ -211,3 +221,28 @@ def test_reviews_match_whichever_stream_runs_ahead(inbox, store, ahead):
 
     outcomes = reviews.review_outcomes(store.view()).select("order_id", "answered_at")
     assert_rows(outcomes, [("a", bought), ("a", last_moment), ("b", None), ("c", None)])
+
+
+def follow_statuses(arrivals, store):
+    """Run the three status streams and return their tables."""
+    jobs = (
+        statuses.track_current_status,
+        statuses.emit_status_changes,
+        statuses.count_daily_statuses,
+    )
+    map_concurrently(store.spark, lambda job: drain(job(arrivals.stream(), store)), jobs)
+    tables = (statuses.CURRENT_STATUS, statuses.STATUS_CHANGES, statuses.DAILY_STATUS_COUNTS)
+    return [rows_of(store.read(table)) for table in (*tables, statuses.TOO_LATE_EXTRACTS)]
+
+
+def test_status_streams_do_not_depend_on_batch_sizes(spark, tmp_path_factory):
+    extracts = awkward_shop(orders=40)["raw_order_extracts"]
+    arrival_times = sorted({received_at for *_, received_at in extracts})
+    results = []
+    for times_per_batch in (len(arrival_times), len(arrival_times) // 7):
+        arrivals = Inbox(spark, tmp_path_factory.mktemp("inbox"), "raw_order_extracts")
+        for times in batched(arrival_times, times_per_batch):
+            arrivals.put(*(each for each in extracts if each[-1] in times))
+        results.append(follow_statuses(arrivals, TableStore.scratch(spark)))
+    assert all(results[0])
+    assert results[0] == results[1]
