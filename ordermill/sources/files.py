@@ -37,6 +37,11 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def create(self) -> str:
+        """Make the folder unless it exists, and return its path with the file system's name."""
+        self._fs.mkdirs(self._path)
+        return self._fs.makeQualified(self._path).toString()
+
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends; return its path."""
         folder = self._child(f"{label}-{uuid4().hex}")
