@@ -28,7 +28,7 @@ class Mart:
 
 
 DAILY_RATES = Table("dim_fx_rates")
-ORDER_FACT = Table("fct_orders")
+ORDER_FACT = Table("fct_orders", partition_by="order_date")
 LINE_FACT = Table("fct_order_items", partition_by="order_date")
 
 # Every mart comes after the marts that it reads.

@@ -5,37 +5,50 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# These stores replace an object in one step, but rename it by copying.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 class Folder:
     """A folder, reached through the Hadoop client with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._make_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
         """List the entries that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
-
-    def last_name(self, pattern: str) -> str | None:
-        """Return the last of `names`, if there is any, without fetching the others."""
         entries = self._fs.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if entries else None
+        # Joined in the JVM, a thousand names take one call instead of thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        objects = self._gateway.new_array(self._java("java.lang.Object"), len(paths))
+        self._java("java.lang.System").arraycopy(paths, 0, objects, 0, len(paths))
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(objects, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
-    def read_text(self, name: str) -> str:
-        """Return the content of a small UTF-8 file."""
+    def read_text(self, name: str) -> str | None:
+        """Return the content of a small UTF-8 file, or None if there is no such file."""
+        if not self._fs.exists(self._child(name)):
+            return None
         with closing(self._fs.open(self._child(name))) as stream:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; it must not exist yet."""
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
-        with closing(self._fs.create(draft, False)) as stream:
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file so that a reader finds its old content or its new, never a part."""
+        scheme, target = self._fs.getUri().getScheme(), self._child(name)
+        # A local checksum file could not change in the same step as the file itself.
+        files = self._fs.getRawFileSystem() if scheme == "file" else self._fs
+        draft = target if scheme in _OBJECT_STORES else self._child(f"_draft-{uuid4().hex}")
+        with closing(files.create(draft)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+        if draft is not target and not files.rename(draft, target):
+            rename = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._java("org.apache.hadoop.fs.FileContext")
+            context.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
 
     def create(self) -> str:
         """Make the folder unless it exists, and return its path with the file system's name."""
@@ -51,3 +64,6 @@ class Folder:
 
     def _child(self, name: str):
         return self._make_path(self._path, name)
+
+    def _java(self, class_name: str):
+        return getattr(self._gateway.jvm, class_name)

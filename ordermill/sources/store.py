@@ -1,29 +1,34 @@
-"""Parquet tables that are written first and published afterwards.
+"""Parquet tables that are written first and published afterwards, all or nothing.
 
 Spark's overwrite modes cannot change two tables together, lose the old rows if a job dies half
-way, and keep a day whose replacement is empty. So Spark always writes to a new folder, and a
-small JSON manifest lists the folders that make up each table. A transaction ends by creating the
-next manifest. Readers see all of its changes or none, a failed job can be run again as it is,
-and a job may read the table that it replaces. Nothing is ever deleted here:
-`TableStore.superseded` lists what a retention job may remove.
+way, and keep a day whose replacement is empty. So Spark always writes to a new folder,
+
+    <table>/write_id=<name>/[<day column>=<day>/]part-*.parquet
+
+and one small file, replaced in one step, names the folders that are current.
 """
 
 import json
 import threading
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from ordermill.frames import small_table
 from ordermill.sources.files import Folder
 from ordermill.sources.scratch import scratch_folder
-from ordermill.sources.writes import WRITE_COLUMN, Write, read_writes, without_days, write_rows
 
 type Days = Collection[date | None]
 
+WRITE_PREFIX = "write_id="
+
+_CURRENT = "_current.json"
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
 
 
@@ -39,14 +44,20 @@ class Table:
     partition_by: str | None = None
 
 
+def day_of_folder(folder: str) -> date | None:
+    """Return the day whose rows a table's folder holds; None for undated rows."""
+    day = folder.partition("/")[2].partition("=")[2]
+    return None if day in ("", _NULL_DAY) else date.fromisoformat(day)
+
+
 class StoreView:
-    """A store's tables at one moment. Later transactions do not change what it reads."""
+    """The tables that were current when it was made."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
+    def __init__(self, spark: SparkSession, root: str, current: dict) -> None:
         self.spark = spark
         self._root = root
-        self._tables = dict(manifest["tables"])
-        self._batches = dict(manifest["batches"])
+        self.current = {section: dict(entries) for section, entries in current.items()}
+        self._tables, self._batches = self.current["tables"], self.current["batches"]
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -55,13 +66,15 @@ class StoreView:
         """List the stored tables by name."""
         return [Table(name, self._tables[name]["partition_by"]) for name in sorted(self._tables)]
 
-    def writes(self, table: Table) -> list[Write]:
-        """List the folders that make up a table."""
-        return [Write.from_json(write) for write in self._entry(table)["writes"]]
+    def folders(self, table: Table) -> list[str]:
+        """List the folders, within the table's own, that hold its rows."""
+        if table not in self:
+            raise LookupError(f"{self._root} holds no table {table.name}")
+        return self._tables[table.name]["folders"]
 
     def days(self, table: Table) -> set[date | None]:
         """Return the days that hold rows, without reading any."""
-        return {day for write in self.writes(table) for day in write.days}
+        return {day_of_folder(folder) for folder in self.folders(table) if "/" in folder}
 
     def last_batch(self, stream: str) -> int:
         """Return the last micro-batch of a stream whose rows are stored, or -1."""
@@ -69,30 +82,26 @@ class StoreView:
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """Read a table. If it is kept by day, `days` limits the read to their folders."""
-        entry, writes = self._entry(table), self.writes(table)
-        if days is not None:
-            writes = without_days(writes, self.days(table).difference(days))
-        schema = StructType.fromJson(entry["schema"])
-        return read_writes(self.spark, self._folder(table), entry["partition_by"], schema, writes)
+        folders = self._folders_without(table, () if days is None else self.days(table) - {*days})
+        schema = StructType.fromJson(self._tables[table.name]["schema"])
+        if not folders:
+            return small_table(self.spark, [], schema)
+        base = f"{self._root}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _folder(self, table: Table) -> str:
-        return f"{self._root}/{table.name}"
-
-    def _entry(self, table: Table) -> dict:
-        if table not in self:
-            raise LookupError(f"{self._root} holds no table {table.name}")
-        return self._tables[table.name]
+    def _folders_without(self, table: Table, days: Days) -> list[str]:
+        days = set(days)
+        return [folder for folder in self.folders(table) if day_of_folder(folder) not in days]
 
 
 class Transaction(StoreView):
-    """Changes to be published together. It reads its own writes.
-
-    Several threads may use it at once, each for a table of its own.
-    """
+    """Writes to be published together. It reads its own, and each table may have its own thread."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, and their columns its columns."""
-        self._store(table, rows, rows.schema, kept=())
+        self._write(table, rows, rows.schema, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. New columns join the table; columns that `rows` lack stay, as nulls."""
@@ -103,37 +112,28 @@ class Transaction(StoreView):
         if table not in self:
             self.replace(table, rows)
             return
-        entry = self._entry(table)
-        if entry["partition_by"] != table.partition_by:
-            raise ValueError(f"{table.name} is stored by {entry['partition_by']}")
-        schema = _widened(StructType.fromJson(entry["schema"]), rows.schema)
-        self._store(table, rows, schema, kept=without_days(self.writes(table), set(days)))
+        stored = self._tables[table.name]
+        if stored["partition_by"] != table.partition_by:
+            raise ValueError(f"{table.name} is stored by {stored['partition_by']}")
+        schema = _widened(StructType.fromJson(stored["schema"]), rows.schema)
+        self._write(table, rows, schema, kept=self._folders_without(table, days))
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this transaction stores a micro-batch, so that a replay can skip it."""
         self._batches[stream] = batch_id
 
-    def applied_to(self, latest: dict, started_from: dict) -> dict:
-        """Return the manifest `latest` with this transaction's changes made to it."""
-        merged = {}
-        for section, mine in (("tables", self._tables), ("batches", self._batches)):
-            before, now = started_from[section], latest[section]
-            changed = {name: entry for name, entry in mine.items() if entry != before.get(name)}
-            if contested := [name for name in changed if now.get(name) != before.get(name)]:
-                raise ConcurrentWriteError(f"another job changed {', '.join(contested)}")
-            merged[section] = now | changed
-        return merged
-
-    def _store(
-        self, table: Table, rows: DataFrame, schema: StructType, kept: Iterable[Write]
-    ) -> None:
-        added = write_rows(rows, self._folder(table), table.partition_by)
-        writes = [*kept, added] if added.days or not table.partition_by else kept
-        self._tables[table.name] = {
-            "schema": schema.toNullable().jsonValue(),
-            "partition_by": table.partition_by,
-            "writes": [write.to_json() for write in writes],
-        }
+    def _write(self, table: Table, rows: DataFrame, schema: StructType, kept: list[str]) -> None:
+        write, day = f"{WRITE_PREFIX}w{uuid4().hex}", table.partition_by
+        path = f"{self._root}/{table.name}/{write}"
+        if day:
+            # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
+            rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
+            added = [f"{write}/{name}" for name in Folder(self.spark, path).names(f"{day}=*")]
+        else:
+            rows.write.parquet(path)
+            added = [write]
+        schema = schema.toNullable().jsonValue()
+        self._tables[table.name] = {"schema": schema, "partition_by": day, "folders": kept + added}
 
 
 class TableStore:
@@ -142,7 +142,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._folder = Folder(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "TableStore":
@@ -151,7 +151,7 @@ class TableStore:
 
     def view(self) -> StoreView:
         """Return the tables as they are published now."""
-        return StoreView(self.spark, self.root, self._latest()[1])
+        return StoreView(self.spark, self.root, self._current())
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """Read a table as it is published now."""
@@ -163,49 +163,35 @@ class TableStore:
             transaction.replace(table, rows)
         return transaction.read(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one write, once many appends have left it in small files."""
-        with self.transaction() as transaction:
-            transaction.replace(table, transaction.read(table))
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes together, or none of them if it raises."""
-        _, started_from = self._latest()
-        transaction = Transaction(self.spark, self.root, started_from)
+        before = self._current()
+        transaction = Transaction(self.spark, self.root, before)
         yield transaction
+        if transaction.current == before:
+            return
         with _PUBLISHING:
-            version, latest = self._latest()
-            manifest = transaction.applied_to(latest, started_from)
-            if manifest != latest:
-                self._manifests.create_text(f"{version + 1:012d}.json", json.dumps(manifest))
-
-    def superseded(self) -> list[str]:
-        """List the write folders that no table uses. Act on it only while no job is running."""
-        stored = self.view()
-        used = {write.folder for table in stored.tables() for write in stored.writes(table)}
-        return [
-            f"{self.root}/{table}/{write}"
-            for table in Folder(self.spark, self.root).names("[^_]*")
-            for write in Folder(self.spark, f"{self.root}/{table}").names(f"{WRITE_COLUMN}=*")
-            if write not in used
-        ]
-
-    def _latest(self) -> tuple[int, dict]:
-        name = self._manifests.last_name("[0-9]*.json")
-        if name is None:
-            return 0, {"tables": {}, "batches": {}}
-        return int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))
+            now = self._current()
+            for section, entries in transaction.current.items():
+                for name, entry in entries.items():
+                    if entry == before[section].get(name):
+                        continue
+                    if now[section].get(name) != before[section].get(name):
+                        raise ConcurrentWriteError(f"another job changed {name}")
+                    now[section][name] = entry
+            self._folder.replace_text(_CURRENT, json.dumps(now))
+
+    def _current(self) -> dict:
+        text = self._folder.read_text(_CURRENT)
+        return {"tables": {}, "batches": {}} if text is None else json.loads(text)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
-    added: list[StructField] = []
     for field in incoming.toNullable():
-        if field.name not in stored.names:
-            added.append(field)
-        elif field.dataType != stored[field.name].dataType:
+        if field.name in stored.names and field.dataType != stored[field.name].dataType:
             raise TypeError(
                 f"{field.name} is stored as {stored[field.name].dataType.simpleString()}, "
                 f"not {field.dataType.simpleString()}; rebuild the table to change its type"
             )
-    return StructType([*stored, *added])
+    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from ordermill.sources.store import TableStore
 from ordermill.sources.warehouse import Warehouse
-from ordermill.sources.writes import DAY_FOLDERS_SETTING
 from tests.support.session import start_test_session
 from tests.support.shop import awkward_shop, write_shop
 
@@ -36,13 +35,6 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
-@pytest.fixture(params=["month folders", "day folders"])
-def either_layout(request, configure) -> None:
-    """Run a test with the folders of small writes, and again with those of large ones."""
-    if request.param == "day folders":
-        configure({DAY_FOLDERS_SETTING: "0"})
-
-
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

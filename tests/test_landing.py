@@ -37,7 +37,6 @@ def test_a_day_takes_the_orders_whose_text_starts_with_it(spark, store):
     assert_rows(landed, [(time, THURSDAY) for time in times])
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_reloading_replaces_a_day_even_with_nothing(spark, store):
     source = source_of(spark, clean_shop())
     landing.load_order_days(source, store, [THURSDAY, FRIDAY, SATURDAY])

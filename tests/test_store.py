@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermill.frames import small_table
+from ordermill.plans.upkeep import compact, unused_folders
 from ordermill.sources.scratch import materialize, shared_folder
 from ordermill.sources.store import ConcurrentWriteError, Table, TableStore
-from ordermill.sources.writes import DAY_FOLDERS_SETTING
 from tests.support.comparison import assert_rows
 
 PLAIN, DAILY = Table("plain"), Table("daily", partition_by="day")
@@ -23,7 +23,6 @@ def frame(spark):
     return lambda *rows: small_table(spark, rows, "day date, id string")
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_rows_come_back_in_their_column_order_from_a_reopened_store(spark, store, frame):
     rows = [(MONDAY, "a"), (MONDAY, "a"), (None, "b"), (date(1, 1, 1), None)]
     store.replace(DAILY, frame(*rows))
@@ -45,7 +44,6 @@ def test_replacing_with_nothing_keeps_the_columns(store, frame, table):
     assert (emptied.dtypes, emptied.count()) == (frame().dtypes, 0)
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_a_day_replaced_with_nothing_is_empty(store, frame):
     store.replace(DAILY, frame((MONDAY, "a"), (TUESDAY, "b")))
     with store.transaction() as transaction:
@@ -53,11 +51,10 @@ def test_a_day_replaced_with_nothing_is_empty(store, frame):
     assert_rows(store.read(DAILY), [(TUESDAY, "b")])
 
 
-def test_replacing_days_in_mixed_layouts_agrees_with_a_list(store, frame, configure):
+def test_replacing_days_agrees_with_a_list(store, frame):
     dice, expected = random.Random(5), []
     days = [None, MONDAY, TUESDAY, date(2017, 1, 9), date(2017, 1, 31), date(2017, 2, 1)]
     for step in range(8):
-        configure({DAY_FOLDERS_SETTING: "0" if step % 3 == 2 else str(2**40)})
         emptied, wanted = dice.sample(days, 2), dice.sample(days, 3)
         added = [(day, f"step {step}") for day in dice.sample(days, 5)]
         with store.transaction() as transaction:
@@ -67,20 +64,29 @@ def test_replacing_days_in_mixed_layouts_agrees_with_a_list(store, frame, config
         assert_rows(store.read(DAILY, wanted), [row for row in expected if row[0] in wanted])
         assert store.view().days(DAILY) == {day for day, _ in expected}
 
-    store.compact(DAILY)
-    assert len(store.view().writes(DAILY)) == 1
+    compact(store, DAILY)
+    assert len(store.view().folders(DAILY)) == len(store.view().days(DAILY))
     assert_rows(store.read(DAILY), expected)
 
 
-def test_days_share_a_file_only_in_a_small_write(store, frame, configure):
-    rows = frame((MONDAY, "a"), (TUESDAY, "b"))
-    assert len(store.replace(DAILY, rows).inputFiles()) == 1
-    configure({DAY_FOLDERS_SETTING: "10"})
-    store.replace(DAILY, rows)
+def test_even_two_rows_get_a_folder_for_each_day(store, frame):
+    store.replace(DAILY, frame((MONDAY, "a"), (TUESDAY, "b")))
     (file,) = store.read(DAILY, [TUESDAY]).inputFiles()
     assert "/day=2017-01-03/" in file
 
 
+@pytest.mark.parametrize("table", [PLAIN, DAILY])
+def test_compacting_rewrites_only_what_is_fragmented(store, frame, table):
+    store.replace(table, frame((MONDAY, "a"), (TUESDAY, "b")))
+    with store.transaction() as transaction:
+        transaction.append(table, frame((MONDAY, "c")))
+    before = set(store.view().folders(table))
+    compact(store, table)
+    after = set(store.view().folders(table))
+    assert (len(after - before), len(after & before)) == (1, table is DAILY)
+    assert_rows(store.read(table), [(MONDAY, "a"), (TUESDAY, "b"), (MONDAY, "c")])
+
+
 def test_a_failed_transaction_changes_no_table(store, frame):
     store.replace(PLAIN, frame((MONDAY, "old")))
     with pytest.raises(PySparkException, match="lost"), store.transaction() as transaction:
@@ -99,7 +105,6 @@ def test_a_view_outlives_the_replacement_of_its_table(store, frame):
     assert_rows(store.read(PLAIN), [(MONDAY, "A")])
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_appending_adds_columns_but_does_not_change_types(store, frame):
     store.replace(DAILY, frame((MONDAY, "a")))
     with store.transaction() as transaction:
@@ -121,13 +126,13 @@ def test_overlapping_transactions_clash_only_over_the_same_table(store, frame):
     assert_rows(store.read(PLAIN), [(MONDAY, "quick")])
 
 
-def test_only_wholly_replaced_writes_are_superseded(store, frame):
+def test_only_wholly_replaced_writes_are_unused(store, frame):
     (old_file, *_) = store.replace(PLAIN, frame((MONDAY, "a"))).inputFiles()
     store.replace(PLAIN, frame())
     store.replace(DAILY, frame((MONDAY, "a"), (TUESDAY, "b")))
     with store.transaction() as transaction:
         transaction.replace_days(DAILY, frame((MONDAY, "c")), [MONDAY])
-    (folder,) = store.superseded()
+    (folder,) = unused_folders(store)
     assert folder in old_file
 
 
