@@ -1,6 +1,7 @@
 """Joining large tables to lookups, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ BROADCAST_LIMIT_BYTES = 1024**2
 # A lookup this many times the size of a batch is worth thinning before they are joined.
 _THINNING_RATIO = 50
 
+# A Bloom filter over a batch's keys has at most 2^22 words, which bounds its broadcast, and sets
+# five bits of one word for each key. Of other keys it passes under 1% up to 20 million in a batch.
+_FILTER_WORD_BITS = 22
+_FILTER_BITS_PER_KEY = 5
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a table to be broadcast if its files are small; beyond that, leave it to Spark."""
@@ -29,6 +35,24 @@ def thinned_for(batch: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return lookup.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def with_keys_of(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows of a large table whose key is in a batch, without shuffling the others.
+
+    They are screened as they are scanned, by a Bloom filter of the batch's keys. A batch too large
+    for the filter lets more through to the exact join behind it, and the result stays the same.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    screened = stored.join(F.broadcast(words), passes, "left_semi")
+    return lookup_join(screened, batch.select(*key).distinct(), key, "semi").select(*stored.columns)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

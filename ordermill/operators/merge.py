@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import distinct_days
-from ordermill.operators.joins import lookup_join
-from ordermill.sources.store import StoreView, Table, Transaction
+from ordermill.operators.joins import lookup_join, with_keys_of
+from ordermill.sources.store import Days, StoreView, Table, Transaction
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,17 +18,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
+def stored_days(stored: StoreView, table: Table, days: Days, like: DataFrame) -> DataFrame:
+    """Read some days of a table; before it exists, no rows with the columns of `like`."""
+    return stored.read(table, days) if table in stored else like.limit(0)
+
+
 def days_holding(
     stored: StoreView, table: Table, rows: DataFrame, key: Sequence[str]
 ) -> set[date | None]:
-    """Return the days that may hold a key of `rows`, scanning only the key of the table.
-
-    Only the keys' hashes are shuffled. A collision adds a day that did not need rewriting.
-    """
-    hashed = F.xxhash64(*key).alias("hashed_key")
-    held = stored.read(table).select(hashed, table.partition_by)
-    holders = lookup_join(held, rows.select(hashed).distinct(), "hashed_key", "left_semi")
-    return distinct_days(holders, table.partition_by)
+    """Return the days that hold a key of `rows`. The table's key is read, but not shuffled."""
+    held = stored.read(table).select(*key, table.partition_by)
+    return distinct_days(with_keys_of(rows, held, key), table.partition_by)
 
 
 def merge_by_key(

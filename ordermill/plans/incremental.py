@@ -6,22 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import cached, distinct_days, union_all
+from ordermill.frames import cached, distinct_days
 from ordermill.functions.measures import total
 from ordermill.functions.times import on_days
-from ordermill.models.intermediate import with_order_date
-from ordermill.models.marts import LINE_FACT, derive
-from ordermill.models.staging import Staging
-from ordermill.operators.joins import thinned_for
+from ordermill.models.marts import LINE_FACT, ORDER_FACT, derive
+from ordermill.models.staging import Staging, stage
+from ordermill.operators.joins import with_keys_of
 from ordermill.operators.merge import differing_days, upsert
 from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
+from ordermill.sources.warehouse import Warehouse
 
 # The high-water mark of a table that holds no dated row.
 BEFORE_ALL_ORDERS = date(1900, 1, 1)
 
 LINE_KEY = ("order_item_id",)
-SCORED_ORDERS = Table("fct_order_scores", partition_by="order_date")
+LANDED_REVIEWS = Table("raw_order_reviews")
 WAITING_SCORES = Table("scores_without_order")
 
 
@@ -48,7 +48,8 @@ def load_increment(
             transaction.append(table, newer)
             return
         with cached(newer) as increment:
-            upsert(transaction, table, increment, key)
+            if not increment.isEmpty():
+                upsert(transaction, table, increment, key)
 
 
 def load_line_fact(staging: Staging, store: TableStore) -> None:
@@ -85,61 +86,74 @@ def repair_line_fact(store: TableStore, correct: DataFrame) -> DataFrame:
     )
 
 
-def merge_review_scores(store: TableStore, orders: DataFrame, reviews: DataFrame) -> None:
+def merge_into_order_fact(store: TableStore, orders: DataFrame, reviews: DataFrame) -> None:
     """Merge new orders and reviews, so that each stored order has its greatest score so far.
 
-    A review that comes before its order waits in a table of its own. Only the days that hold
-    a changed score are rewritten, and merging the same rows again changes nothing.
+    `orders` are rows of the fact, with or without a score; those already stored stay as they are.
+    A review that comes before its order waits in a table of its own. Only the days that hold a
+    changed score are rewritten, and merging the same rows again changes nothing.
     """
-    arrivals = with_order_date(orders).selectExpr("order_id", "order_date", "true AS arrived")
-    news = arrivals.unionByName(
-        reviews.select("order_id", "review_score").dropna(), allowMissingColumns=True
-    )
+    if "review_score" not in orders.columns:
+        orders = orders.withColumn("review_score", F.lit(None).cast("int"))
+    scores = reviews.select("order_id", "review_score").dropna()
     with store.transaction() as transaction:
-        stored = news.limit(0)
-        if SCORED_ORDERS in transaction:
-            news = news.unionByName(transaction.read(WAITING_SCORES), allowMissingColumns=True)
-            stored = thinned_for(news, transaction.read(SCORED_ORDERS), "order_id")
-        with cached(_beside_stored(news, stored)) as compared:
+        if WAITING_SCORES in transaction:
+            scores = scores.unionByName(transaction.read(WAITING_SCORES))
+        stored = transaction.read(ORDER_FACT) if ORDER_FACT in transaction else orders.limit(0)
+        with cached(_beside_stored(orders, scores, stored)) as compared:
             waiting = compared.where("stored IS NULL AND arrived IS NULL")
-            waiting = waiting.select("order_id", "review_score")
+            waiting = waiting.selectExpr("order_id", "new_score AS review_score")
             run_together(
                 store.spark,
-                lambda: _store_changed_scores(transaction, compared),
+                lambda: _store_changed_orders(transaction, compared),
                 lambda: transaction.replace(WAITING_SCORES, waiting),
             )
 
 
-def _beside_stored(news: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fold each order's arrival and new scores into one row, and add what is `stored` of it."""
-    folded = news.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in ("order_date", "arrived", "review_score"))
-    )
-    previous = stored.selectExpr("order_id", "struct(order_date, review_score) AS stored")
-    return folded.join(previous, "order_id", "left")
+def merge_late_reviews(warehouse: Warehouse, raw_reviews: DataFrame) -> None:
+    """Land new reviews, and merge them and any orders of later days into the stored order fact."""
+    with warehouse.raw.transaction() as transaction:
+        whole_row = F.struct(*raw_reviews.columns).alias("row")
+        landed = transaction.read(LANDED_REVIEWS).select(whole_row)
+        known = with_keys_of(raw_reviews.select(whole_row), landed, ["row"])
+        transaction.append(LANDED_REVIEWS, raw_reviews.exceptAll(known.select("row.*")))
+    last_day = high_water_mark(warehouse.marts.view(), ORDER_FACT)
+    new_orders = derive(Staging.landed(warehouse.raw).landed_after(last_day), ORDER_FACT.name)
+    merge_into_order_fact(warehouse.marts, new_orders, stage("stg_order_reviews", raw_reviews))
 
 
-def _store_changed_scores(transaction: Transaction, compared: DataFrame) -> None:
-    inserted = compared.where("stored IS NULL AND arrived")
-    inserted = inserted.select("order_id", "order_date", "review_score")
-    if SCORED_ORDERS not in transaction:
-        transaction.replace(SCORED_ORDERS, inserted)
-        return
-    raised = compared.where(
-        """stored IS NOT NULL
-           AND greatest(review_score, stored.review_score) IS DISTINCT FROM stored.review_score"""
-    ).select("order_id", "stored.order_date", "review_score")
-    days = distinct_days(raised, "order_date")
-    kept = transaction.read(SCORED_ORDERS, days).join(raised, "order_id", "left_anti")
-    transaction.replace_days(SCORED_ORDERS, union_all([kept, raised, inserted]), days)
+def _beside_stored(orders: DataFrame, scores: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return for each order id its `arrived` row, its `new_score`, and what is `stored` of it."""
+    arrivals = orders.selectExpr("order_id", "struct(*) AS arrived")
+    best = scores.groupBy("order_id").agg(F.max("review_score").alias("new_score"))
+    ids = orders.select("order_id").union(scores.select("order_id"))
+    previous = stored.selectExpr("order_id", "struct(order_date, review_score) AS stored")
+    previous = with_keys_of(ids, previous, ["order_id"])
+    return arrivals.join(best, "order_id", "full").join(previous, "order_id", "left")
+
+
+def _store_changed_orders(transaction: Transaction, compared: DataFrame) -> None:
+    rows = compared.where("stored IS NULL AND arrived IS NOT NULL").select("arrived.*", "new_score")
+    days = set()
+    if ORDER_FACT in transaction:
+        raised = compared.where(
+            """stored IS NOT NULL
+               AND greatest(new_score, stored.review_score) IS DISTINCT FROM stored.review_score"""
+        )
+        days = distinct_days(raised, "stored.order_date")
+        touched = transaction.read(ORDER_FACT, days)
+        touched = touched.join(raised.select("order_id", "new_score"), "order_id", "left")
+        rows = touched.unionByName(rows, allowMissingColumns=True)
+    scored = rows.withColumn("review_score", F.greatest("review_score", "new_score"))
+    transaction.replace_days(ORDER_FACT, scored.drop("new_score"), days)
 
 
 def score_changes(before: StoreView, after: StoreView) -> DataFrame:
     """Say for each stored order whether it was inserted, updated or kept between two moments."""
-    previous = before.read(SCORED_ORDERS).selectExpr(
+    previous = before.read(ORDER_FACT).selectExpr(
         "order_id", "review_score AS previous_score", "true AS existed"
     )
-    compared = after.read(SCORED_ORDERS).join(previous, "order_id", "left")
+    compared = after.read(ORDER_FACT).join(previous, "order_id", "left")
     return compared.selectExpr(
         "order_id",
         "order_date",

@@ -1,8 +1,7 @@
 """Incremental loads, their repair, and merging late reviews."""
 
-from datetime import date, datetime
-
-import pytest
+from datetime import date
+from pathlib import Path
 
 from ordermill.frames import small_table
 from ordermill.plans import incremental
@@ -17,7 +16,6 @@ def lines(spark, *rows):
     return small_table(spark, rows, "key string, day date")
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_late_and_undated_rows_wait_for_a_repair(spark, store):
     known = [("old", SECOND), ("undated", None)]
     incremental.load_increment(store, LINES, lines(spark, *known, ("moved", FIRST)), ["key"])
@@ -35,6 +33,12 @@ def test_late_and_undated_rows_wait_for_a_repair(spark, store):
     assert store.read(LINES, [THIRD]).inputFiles() == sound_files
 
 
+def test_an_empty_increment_writes_nothing(spark, store):
+    for _ in range(2):
+        incremental.load_increment(store, LINES, lines(spark, ("only", FIRST)), ["key"])
+    assert len(list(Path(store.root, LINES.name).iterdir())) == 1
+
+
 def test_an_empty_table_takes_every_day_after_1900(spark, store):
     incremental.load_increment(store, LINES, lines(spark), ["key"])
     later = lines(spark, ("placeholder", date(1900, 1, 1)), ("undated", None), ("real", FIRST))
@@ -52,10 +56,10 @@ def test_an_upsert_may_change_the_shape_of_the_table(spark, store):
 
 def test_a_review_may_come_before_or_after_its_order(spark, store):
     def merge(order_ids, reviews):
-        orders = [(order_id, datetime(2017, 1, 1)) for order_id in order_ids]
-        incremental.merge_review_scores(
+        orders = [(order_id, FIRST) for order_id in order_ids]
+        incremental.merge_into_order_fact(
             store,
-            small_table(spark, orders, "order_id string, purchased_at timestamp_ntz"),
+            small_table(spark, orders, "order_id string, order_date date"),
             small_table(spark, reviews, "order_id string, review_score int"),
         )
 
