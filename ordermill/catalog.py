@@ -9,7 +9,7 @@ from ordermill.analytics import queries as analytics
 from ordermill.learning import queries as learning
 from ordermill.models import queries as models
 from ordermill.models.staging import STAGING_MODELS, raw_table_of, stage
-from ordermill.models.status_history import ORDER_STATUS_HISTORY
+from ordermill.models.status_history import EXTRACT_HISTORY, ORDER_STATUS_SNAPSHOT
 from ordermill.plans import queries as plans
 from ordermill.quality import queries as quality
 from ordermill.sources.warehouse import Warehouse
@@ -32,8 +32,9 @@ def register_views(warehouse: Warehouse) -> list[str]:
     for model in STAGING_MODELS:
         if raw_table_of(model) in views:
             views[model] = stage(model, views[raw_table_of(model)])
-    if ORDER_STATUS_HISTORY.open_table in layers["snapshots"]:
-        views[ORDER_STATUS_HISTORY.name] = ORDER_STATUS_HISTORY.read(layers["snapshots"])
+    for history in (ORDER_STATUS_SNAPSHOT, EXTRACT_HISTORY):
+        if history.table in layers["snapshots"]:
+            views[history.name] = history.read(layers["snapshots"])
 
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -1,4 +1,6 @@
-"""What the nightly status extracts say about orders over time."""
+"""How the statuses of orders changed over time."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,26 +9,25 @@ from ordermill.models.staging import Staging
 from ordermill.operators.history import History
 from ordermill.sources.warehouse import Warehouse
 
-# Orders settle within weeks of their purchase, so a nightly merge rewrites only recent days.
-ORDER_STATUS_HISTORY = History(
-    "order_status_snapshot",
-    key="order_id",
-    tracked=("order_status",),
-    payload=("purchased_at",),
-    kept_by="purchased_at",
+# What each daily run finds in the landed orders, dated by the end of its logical day.
+ORDER_STATUS_SNAPSHOT = History(
+    "order_status_snapshot", key="order_id", tracked=("order_status",), payload=("purchased_at",)
 )
 
+# What the nightly extracts say, dated by when they were taken. The status reports read this one.
+EXTRACT_HISTORY = replace(ORDER_STATUS_SNAPSHOT, name="order_extract_history")
+
 
 def status_versions(extracts: DataFrame) -> DataFrame:
     """Return the stretches in which each order kept one status; each extract is one run."""
-    return ORDER_STATUS_HISTORY.versions(extracts, "extracted_at")
+    return EXTRACT_HISTORY.versions(extracts, "extracted_at")
 
 
 def read_status_versions(spark: SparkSession, location: str) -> DataFrame:
-    """Read a warehouse's stored history, or derive it from the extracts if there is none."""
+    """Read a warehouse's merged extracts, or derive the same from a folder's raw extracts."""
     snapshots = Warehouse(spark, location).snapshots.view()
-    if ORDER_STATUS_HISTORY.open_table in snapshots:
-        return ORDER_STATUS_HISTORY.read(snapshots)
+    if EXTRACT_HISTORY.table in snapshots:
+        return EXTRACT_HISTORY.read(snapshots)
     return status_versions(Staging.open(spark, location).extracts)
 
 

@@ -3,141 +3,139 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import cached, distinct_days
 from ordermill.functions.keys import surrogate_key
 from ordermill.functions.times import clock_time, day_of
+from ordermill.operators.joins import with_keys_of
 from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 
-_KEPT_UNDER = "kept_under_date"
+_OPENED_ON = "opened_on"
 
 
 @dataclass(frozen=True)
 class History:
-    """The history of the `tracked` columns for each `key`.
+    """The history of the `tracked` columns for each `key`, fed by `merge` or by `take_snapshot`.
 
     Each time of observation is one run. Of a key's rows in a run, the greatest tracked values
     count, with the greatest of each `payload` column seen beside them. A version keeps the
-    payload that it opened with.
-
-    Closed versions are only ever appended to. Open ones are stored under the day of their
-    `kept_by` column, and a merge rewrites just the days on which it closes one.
+    payload that it opened with, and is stored under the day on which it opened.
     """
 
     name: str
     key: str
     tracked: tuple[str, ...]
     payload: tuple[str, ...] = ()
-    kept_by: str = "valid_from"
 
     @property
-    def open_table(self) -> Table:
-        """The table of open versions."""
-        return Table(f"{self.name}_open", _KEPT_UNDER)
+    def table(self) -> Table:
+        """The table of versions."""
+        return Table(self.name, _OPENED_ON)
 
     @property
-    def closed_table(self) -> Table:
-        """The table of closed versions."""
-        return Table(f"{self.name}_closed")
+    def sightings_table(self) -> Table:
+        """The table of all that `merge` has seen, also where nothing had changed."""
+        return Table(f"{self.name}_sightings")
 
     @property
     def _columns(self) -> list[str]:
         return [self.key, "valid_from", "valid_to", *self.tracked, *self.payload]
 
-    @property
-    def _timeline(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy("valid_from", *self.tracked)
-
     def versions(self, observations: DataFrame, observed_at: str) -> DataFrame:
         """Derive the whole history from observations, without storing it."""
-        return self._changes(self._sightings(observations, observed_at)).select(*self._columns)
+        return self._changes(self._sightings(observations, observed_at))
 
     def read(self, stored: StoreView) -> DataFrame:
         """Read the stored history. `valid_to` is null for the open version."""
-        closed, still_open = (
-            stored.read(table).select(*self._columns)
-            for table in (self.closed_table, self.open_table)
-        )
         version_id = surrogate_key(self.key, "valid_from")
-        return closed.unionByName(still_open).withColumn("version_id", version_id)
+        return stored.read(self.table).select(*self._columns, version_id.alias("version_id"))
 
     def merge(self, store: TableStore, observations: DataFrame, observed_at: str) -> None:
-        """Merge one or more runs into the stored history. Keys that they lack stay open.
+        """Merge runs into the stored history, in any order. Keys that they lack stay as they are.
 
-        Observations that are no newer than their key's open version change nothing, so a merge
-        can be repeated.
+        The observed keys are derived again from all their sightings, so a late row takes its
+        place in time. Only the days with a version that changes are rewritten, and merging the
+        same rows again changes nothing.
         """
-        sightings = self._sightings(observations, observed_at)
-        with store.transaction() as transaction:
-            if self.open_table in transaction:
-                keys = observations.select(self.key).distinct()
-                resumed = transaction.read(self.open_table).join(keys, self.key, "left_semi")
-                sightings = self._continuing(sightings, resumed)
-            changes = self._changes(sightings).where("NOT _stored OR valid_to IS NOT NULL")
-            with cached(changes) as touched:
-                closed = touched.where("valid_to IS NOT NULL").select(*self._columns)
+        with (
+            store.transaction() as transaction,
+            cached(self._sightings(observations, observed_at)) as seen,
+        ):
+            if self.table not in transaction:
+                run_together(
+                    store.spark,
+                    lambda: transaction.replace(self.sightings_table, seen),
+                    lambda: transaction.replace(self.table, self._dated(self._changes(seen))),
+                )
+                return
+            stored = transaction.read(self.sightings_table)
+            with cached(with_keys_of(seen, stored, [self.key])) as known:
+                before = self._changes(known).withColumn("_gain", F.lit(-1))
+                after = self._changes(known.unionByName(seen)).withColumn("_gain", F.lit(1))
+                balance = before.unionByName(after).groupBy(*self._columns)
+                revisions = balance.agg(F.sum("_gain").alias("_gain")).where("_gain <> 0")
                 run_together(
                     store.spark,
-                    lambda: transaction.append(self.closed_table, closed),
-                    lambda: self._store_open(transaction, touched),
+                    lambda: transaction.append(self.sightings_table, seen.exceptAll(known)),
+                    lambda: self._revise(transaction, revisions),
                 )
 
     def take_snapshot(self, store: TableStore, current: DataFrame, taken_at: datetime) -> None:
-        """Merge the present state of a table, which has one row for each key, as one run.
+        """Record the present state of a table, which has one row for each key, as one run.
 
-        Most rows equal their open version, so they are dropped before the merge sees them.
+        The present follows all that is stored. So where a run is repeated or comes out of turn,
+        a key that has changed gets its new version a second after its open one began.
         """
-        observed_at = clock_time(taken_at).alias("_observed_at")
-        observed = current.select(self.key, *self.tracked, *self.payload, observed_at)
-        stored = store.view()
-        if self.open_table not in stored:
-            self.merge(store, observed, "_observed_at")
-            return
-        was = stored.read(self.open_table)
-        unchanged = [observed[name].eqNullSafe(was[name]) for name in (self.key, *self.tracked)]
-        with cached(observed.join(was, unchanged, "left_anti")) as changed:
-            self.merge(store, changed, "_observed_at")
+        observed = current.select(
+            self.key, clock_time(taken_at).alias("valid_from"), *self.tracked, *self.payload
+        )
+        with store.transaction() as transaction:
+            if self.table not in transaction:
+                transaction.replace(self.table, self._dated(self.versions(observed, "valid_from")))
+                return
+            still_open = transaction.read(self.table).where("valid_to IS NULL")
+            was = still_open.select(self.key, F.struct(*self._columns).alias("_was"))
+            same = F.struct(*self.tracked) == F.struct(*(f"_was.{name}" for name in self.tracked))
+            compared = observed.join(was, self.key, "left")
+            with cached(compared.where(F.isnull("_was") | ~same)) as changed:
+                start = F.expr("greatest(valid_from, _was.valid_from + INTERVAL 1 SECOND)")
+                ended = changed.where("_was IS NOT NULL").select("_was.*")
+                started = changed.withColumn("valid_from", start).drop("_was")
+                after = self.versions(ended.drop("valid_to").unionByName(started), "valid_from")
+                self._revise(
+                    transaction,
+                    ended.selectExpr("*", "-1 AS _gain").union(after.selectExpr("*", "1")),
+                )
 
     def _sightings(self, observations: DataFrame, observed_at: str) -> DataFrame:
         """Fold repeats together, which bounds a key's rows by the runs and the tracked values."""
-        run = F.col(observed_at).alias("valid_from")
-        return observations.groupBy(self.key, run, *self.tracked).agg(
-            F.lit(False).alias("_stored"), *(F.max(name).alias(name) for name in self.payload)
-        )
-
-    def _continuing(self, sightings: DataFrame, open_versions: DataFrame) -> DataFrame:
-        """Start the timeline of each key that has an open version with that version."""
-        resumed = open_versions.withColumn("_stored", F.lit(True)).select(*sightings.columns)
-        whole = self._timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            sightings.unionByName(resumed)
-            .withColumn("_opened_at", F.expr("max(if(_stored, valid_from, NULL))").over(whole))
-            .where("_stored OR _opened_at IS NULL OR valid_from > _opened_at")
-        )
+        runs = observations.groupBy(self.key, F.col(observed_at).alias("valid_from"), *self.tracked)
+        greatest = (F.max(name).alias(name) for name in self.payload)
+        return runs.agg(F.lit(0).alias("_none"), *greatest).drop("_none")
 
     def _changes(self, sightings: DataFrame) -> DataFrame:
         """Keep the runs that change the tracked columns; each ends where the next begins."""
-        timeline, state = self._timeline, F.struct(*self.tracked)
-        next_start = F.lead("valid_from").over(timeline)
+        timeline = Window.partitionBy(self.key).orderBy("valid_from", *self.tracked, *self.payload)
+        state, next_start = F.struct(*self.tracked), F.lead("valid_from").over(timeline)
         return (
             sightings.withColumn("_next_sighting", next_start)
             .where("_next_sighting IS DISTINCT FROM valid_from")
             .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
             .where("NOT _unchanged")
             .withColumn("valid_to", next_start)
-            .select(*self._columns, "_stored")
+            .select(*self._columns)
         )
 
-    def _store_open(self, transaction: Transaction, touched: DataFrame) -> None:
-        dated = touched.withColumn(_KEPT_UNDER, day_of(self.kept_by))
-        now_open = dated.where("valid_to IS NULL").drop("_stored")
-        if self.open_table not in transaction:
-            transaction.replace(self.open_table, now_open)
-            return
-        ended = dated.where("_stored")
-        days = distinct_days(ended, _KEPT_UNDER)
-        untouched = transaction.read(self.open_table, days).join(ended, self.key, "left_anti")
-        transaction.replace_days(self.open_table, untouched.unionByName(now_open), days)
+    def _dated(self, versions: DataFrame) -> DataFrame:
+        return versions.select(*self._columns, day_of("valid_from").alias(_OPENED_ON))
+
+    def _revise(self, transaction: Transaction, revisions: DataFrame) -> None:
+        """Remove the versions whose `_gain` is negative, and add the others."""
+        with cached(revisions):
+            stale, fresh = (self._dated(revisions.where(f"_gain {sign} 0")) for sign in "<>")
+            days = distinct_days(stale, _OPENED_ON)
+            kept = transaction.read(self.table, days).join(stale, [self.key, "valid_from"], "anti")
+            transaction.replace_days(self.table, kept.unionByName(fresh), days)

@@ -25,16 +25,22 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 
 def fit_centres(
-    points: DataFrame, axes: Sequence[str], weight: str, start: Sequence[Centre], tolerance: float
+    points: DataFrame,
+    axes: Sequence[str],
+    weight: str,
+    start: Sequence[Centre],
+    tolerance: float,
+    max_steps: int = 500,
 ) -> list[Centre]:
     """Move the centres until each is within `tolerance` of the weighted mean of its points.
 
     Every step lowers the weighted sum of squared distances. It is one scan of `points` that
-    brings back a row for each centre, so cache or materialize them first.
+    brings back a row for each centre, so cache or materialize them first. Centres that have not
+    settled after `max_steps` are an error.
     """
     centres = list(start)
     means = [F.expr(f"sum({axis} * {weight}) / sum({weight})") for axis in axes]
-    while True:
+    for _ in range(max_steps):
         assigned = points.withColumn("nearest", nearest_centre(axes, centres))
         moved = {
             number: tuple(round(value, _CENTRE_DECIMALS) for value in mean)
@@ -50,3 +56,4 @@ def fit_centres(
         if all(math.dist(centres[number], mean) <= tolerance for number, mean in moved.items()):
             return centres
         centres = [moved.get(number, centre) for number, centre in enumerate(centres)]
+    raise RuntimeError(f"the centres did not settle within {max_steps} steps")

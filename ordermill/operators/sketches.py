@@ -36,7 +36,9 @@ def distinct_estimates(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
 def frequent_values(rows: DataFrame, columns: Mapping[str, Column], min_share: float) -> DataFrame:
     """List the values estimated to make up `min_share` or more of a column's non-null values."""
     # No more than 1 / min_share values can qualify; the margin allows for overestimates.
-    candidates = min(int(2 / min_share), _TRACKED_VALUES)
+    if min_share < 2 / _TRACKED_VALUES:
+        raise ValueError(f"the sketch cannot list every value under {2 / _TRACKED_VALUES:.2%}")
+    candidates = int(2 / min_share)
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),

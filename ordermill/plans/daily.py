@@ -33,4 +33,4 @@ def run_day(
         ),
     }
     map_concurrently(warehouse.spark, lambda name: retry.run(name, loads[name]), loads)
-    return build_models(Staging.landed(raw), warehouse, run_at=run_at, retry=retry)
+    return build_models(Staging.landed(raw), warehouse, day=day, run_at=run_at, retry=retry)

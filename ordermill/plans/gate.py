@@ -3,18 +3,19 @@
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.frames import small_table
 from ordermill.functions.times import clock_time, utc_now
 from ordermill.models.marts import LINE_FACT, MARTS
 from ordermill.models.staging import STAGING_MODELS, Staging
-from ordermill.models.status_history import ORDER_STATUS_HISTORY
+from ordermill.models.status_history import ORDER_STATUS_SNAPSHOT
 from ordermill.plans.incremental import load_line_fact
 from ordermill.plans.retry import DEFAULT_RETRY, RetryPolicy
-from ordermill.quality.checks import FAIL, PASS, RESULT_SCHEMA, WARN, Check, Suite, evaluate
+from ordermill.quality.checks import FAIL, PASS, RESULT_SCHEMA, WARN, Suite, evaluate, row_check
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import CONCURRENT_JOBS, in_job_context
 from ordermill.sources.store import Table
@@ -29,11 +30,11 @@ CHECK_RESULTS = Table("check_results", partition_by="run_date")
 PARENTS = {
     **dict.fromkeys(STAGING_MODELS, ()),
     **{name: mart.parents for name, mart in MARTS.items()},
-    ORDER_STATUS_HISTORY.name: ("stg_orders",),
+    ORDER_STATUS_SNAPSHOT.name: ("stg_orders",),
 }
 
 # Every row offends this check, so a model is counted in the job that checks it.
-_ROW_COUNTER = Check("rows", "*", lambda rows: rows)
+_ROW_COUNTER = row_check("rows", "*", lambda _: F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,14 @@ class _Build:
     staging: Staging
     warehouse: Warehouse
     suite: Suite
-    run_at: datetime
+    as_of: datetime
     full_refresh: bool
 
     def read(self, model: str) -> DataFrame:
         if model in MARTS:
             return self.warehouse.marts.read(MARTS[model].table)
-        if model == ORDER_STATUS_HISTORY.name:
-            return ORDER_STATUS_HISTORY.read(self.warehouse.snapshots.view())
+        if model == ORDER_STATUS_SNAPSHOT.name:
+            return ORDER_STATUS_SNAPSHOT.read(self.warehouse.snapshots.view())
         return self.staging[model]
 
     def store(self, model: str) -> None:
@@ -80,10 +81,11 @@ class _Build:
             load_line_fact(self.staging, self.warehouse.marts)
         elif model in MARTS:
             mart = MARTS[model]
-            self.warehouse.marts.replace(mart.table, mart.rows(self.staging.spark, self.read))
-        elif model == ORDER_STATUS_HISTORY.name:
+            with self.warehouse.marts.transaction() as transaction:
+                transaction.replace(mart.table, mart.rows(self.staging.spark, self.read))
+        elif model == ORDER_STATUS_SNAPSHOT.name:
             orders = self.staging.orders
-            ORDER_STATUS_HISTORY.take_snapshot(self.warehouse.snapshots, orders, self.run_at)
+            ORDER_STATUS_SNAPSHOT.take_snapshot(self.warehouse.snapshots, orders, self.as_of)
 
     def check(self, model: str) -> Outcome:
         checks = (*self.suite.get(model, ()), _ROW_COUNTER)
@@ -98,6 +100,7 @@ def build_models(
     warehouse: Warehouse,
     *,
     suite: Suite = ALL_CHECKS,
+    day: date | None = None,
     run_at: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     full_refresh: bool = False,
@@ -105,12 +108,14 @@ def build_models(
     """Build and check all models, each as soon as its parents have passed or warned.
 
     A model that fails a check stays stored for inspection; its dependents keep their earlier
-    content. Every check's result is added to the audit layer under `run_at`, which also dates
-    the status snapshot. If a model cannot be built even after retries, the other branches finish
-    before the error is raised. The line fact is loaded incrementally unless `full_refresh` is set.
+    content. Every check's result is added to the audit layer under `run_at`. The status snapshot
+    is dated by the end of the logical `day`, and only without one by `run_at`. If a model cannot
+    be built even after retries, the other branches finish before the error is raised. The line
+    fact is loaded incrementally unless `full_refresh` is set.
     """
-    spark = warehouse.spark
-    build = _Build(staging, warehouse, suite, run_at or utc_now(), full_refresh)
+    spark, run_at = warehouse.spark, run_at or utc_now()
+    as_of = datetime.combine(day + timedelta(1), time.min) if day else run_at
+    build = _Build(staging, warehouse, suite, as_of, full_refresh)
     futures: dict[str, Future[Outcome]] = {}
 
     def status(model: str) -> str:
@@ -131,7 +136,7 @@ def build_models(
     finished = [future.result() for future in futures.values() if not future.exception()]
     for outcome in finished:
         log.info("%s: %s", outcome.model, outcome.status)
-    _keep_results(warehouse, build.run_at, finished)
+    _keep_results(warehouse, run_at, finished)
     return [future.result() for future in futures.values()]
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import clock_time
 from ordermill.models import facts
+from ordermill.models.intermediate import with_order_date
 from ordermill.models.marts import LINE_FACT, MARTS
 from ordermill.models.staging import Staging
-from ordermill.models.status_history import ORDER_STATUS_HISTORY, extracted_orders
+from ordermill.models.status_history import EXTRACT_HISTORY, extracted_orders
 from ordermill.plans import backfill, gate, incremental, rates, refresh
 from ordermill.sources.raw import open_source
 from ordermill.sources.store import TableStore
@@ -131,8 +132,8 @@ def order_status_snapshot(spark: SparkSession, data_dir: str, cutoff: date = YEA
     extracts, store = Staging.open(spark, data_dir).extracts, TableStore.scratch(spark)
     earlier = F.col("extracted_at") < clock_time(cutoff)
     for batch in (extracts.where(earlier), extracts.where(~earlier)):
-        ORDER_STATUS_HISTORY.merge(store, batch, "extracted_at")
-    return ORDER_STATUS_HISTORY.read(store.view())
+        EXTRACT_HISTORY.merge(store, batch, "extracted_at")
+    return EXTRACT_HISTORY.read(store.view())
 
 
 def _extracted_lines(staging: Staging, received_before: date | None = None) -> DataFrame:
@@ -176,14 +177,15 @@ def fct_order_items_late_repair(
 def fct_orders_review_merge(
     spark: SparkSession, data_dir: str, cutoff: date = YEAR_END
 ) -> DataFrame:
-    """Store the order scores as of `cutoff`, merge in the rest, and report what that changed."""
+    """Store an order fact's scores as of `cutoff`, merge in the rest, and report what changed."""
     staging, store = Staging.open(spark, data_dir), TableStore.scratch(spark)
-    orders, reviews = staging.orders, staging.reviews
+    orders, reviews = with_order_date(staging.orders), staging.reviews
     bought, answered = (
         (F.col(moment) < clock_time(cutoff)).eqNullSafe(True)
         for moment in ("purchased_at", "review_answered_at")
     )
-    incremental.merge_review_scores(store, orders.where(bought), reviews.where(answered))
+    earlier, later = (orders.where(it).select("order_id", "order_date") for it in (bought, ~bought))
+    incremental.merge_into_order_fact(store, earlier, reviews.where(answered))
     before = store.view()
-    incremental.merge_review_scores(store, orders.where(~bought), reviews.where(~answered))
+    incremental.merge_into_order_fact(store, later, reviews.where(~answered))
     return incremental.score_changes(before, store.view())

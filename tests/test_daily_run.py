@@ -6,7 +6,7 @@ import pytest
 
 from ordermill.models.marts import LINE_FACT, MARTS
 from ordermill.models.staging import Staging
-from ordermill.models.status_history import ORDER_STATUS_HISTORY
+from ordermill.models.status_history import ORDER_STATUS_SNAPSHOT
 from ordermill.plans.daily import run_day
 from ordermill.plans.gate import CHECK_RESULTS, build_models
 from ordermill.plans.landing import load_order_days
@@ -36,7 +36,7 @@ def flaky(source, table, failures):
 def test_days_add_up_and_neither_retries_nor_reruns_double_rows(spark, warehouse, tmp_path):
     shop = clean_shop()
     exports = export_source(spark, write_exports(shop, tmp_path / "thursday"))
-    run_day(exports, warehouse, THURSDAY, run_at=datetime(2017, 1, 6))
+    run_day(exports, warehouse, THURSDAY)
 
     order_id, account, _, *times = shop["raw_orders"][0]
     shop["raw_orders"][0] = (order_id, account, "canceled", *times)
@@ -53,7 +53,7 @@ def test_days_add_up_and_neither_retries_nor_reruns_double_rows(spark, warehouse
 
     assert warehouse.marts.view().days(LINE_FACT) == {THURSDAY, FRIDAY}
     assert warehouse.audit.read(CHECK_RESULTS).count() == 3 * 63
-    history = ORDER_STATUS_HISTORY.read(warehouse.snapshots.view())
+    history = ORDER_STATUS_SNAPSHOT.read(warehouse.snapshots.view())
     versions = history.where(history.order_id == order_id)
     assert_rows(
         versions.select("valid_from", "valid_to", "order_status"),

@@ -20,6 +20,7 @@ from ordermill.operators.least_squares import fit_least_squares
 from ordermill.operators.merge import differing_days, upsert
 from ordermill.operators.ordered import rank_descending, scan_in_order
 from ordermill.operators.profile import column_profile
+from ordermill.operators.sketches import frequent_values
 from ordermill.sources.store import Table
 from tests.support.comparison import assert_rows, rows_of
 from tests.support.graphs import merged_sets
@@ -136,7 +137,6 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, dice):
     assert set(map(frozenset, found.values())) == merged_sets(e for e in edges if e[0] != e[1])
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_upsert_moves_a_key_and_leaves_other_days_alone(spark, store):
     table, schema = Table("lines", partition_by="day"), "key string, day date"
     store.replace(table, small_table(spark, [("a", january(1)), ("b", january(2))], schema))
@@ -183,22 +183,58 @@ def test_history_opens_a_version_only_for_a_change(spark):
     )
 
 
-def test_merging_runs_in_batches_and_again_equals_deriving_at_once(spark, store, dice):
+@pytest.mark.parametrize(
+    ("batches", "in_order"),
+    [(([1, 2], [3], [3], [4, 5, 6], [2, 5]), True), (([2, 6], [4], [1, 5], [3, 4]), False)],
+)
+def test_merging_runs_in_any_order_equals_deriving_at_once(spark, store, dice, batches, in_order):
     seen = [
         (f"key {dice.randrange(25)}", night(dice.randint(1, 6)), dice.choice(["x", "y", None]), n)
         for n in range(120)
     ]
-    observations = small_table(spark, seen, OBSERVATIONS)
-    closed_files = set()
-    for months in ([1, 2], [3], [3], [4, 5, 6], [2, 5]):
+    observations, closed = small_table(spark, seen, OBSERVATIONS), set()
+    for months in batches:
         HISTORY.merge(store, observations.where(F.month("seen").isin(months)), "seen")
-        assert closed_files <= (closed_files := set(store.read(HISTORY.closed_table).inputFiles()))
+        now_closed = set(HISTORY.read(store.view()).dropna(subset="valid_to").collect())
+        assert closed <= now_closed or not in_order
+        closed = now_closed
 
     stored = HISTORY.read(store.view())
     assert_rows(stored.drop("version_id"), rows_of(HISTORY.versions(observations, "seen")))
     assert stored.select("version_id").distinct().count() == stored.count()
 
 
+def test_a_late_row_takes_its_place_and_other_days_are_not_rewritten(spark, store):
+    def merge(*seen):
+        HISTORY.merge(store, small_table(spark, seen, OBSERVATIONS), "seen")
+
+    merge(("a", night(2), "shipped", 2), ("a", night(4), "shipped", 4), ("b", night(6), "new", 6))
+    untouched = store.read(HISTORY.table, [night(6).date()]).inputFiles()
+    merge(("a", night(3), "canceled", 3))
+    merge(("a", night(1), "created", 1))
+    assert_rows(
+        HISTORY.read(store.view()).where("key = 'a'").drop("key", "version_id"),
+        [
+            (night(1), night(2), "created", 1),
+            (night(2), night(3), "shipped", 2),
+            (night(3), night(4), "canceled", 3),
+            (night(4), None, "shipped", 4),
+        ],
+    )
+    assert store.read(HISTORY.table, [night(6).date()]).inputFiles() == untouched
+
+
+def test_a_snapshot_out_of_turn_still_ends_in_the_present_state(spark, store):
+    for month, state in [(5, "z"), (5, "y"), (2, "x")]:
+        current = small_table(spark, [("a", state, 0)], "key string, state string, note int")
+        HISTORY.take_snapshot(store, current, night(month))
+    first, second, third = (night(5) + timedelta(seconds=n) for n in range(3))
+    assert_rows(
+        HISTORY.read(store.view()).select("valid_from", "valid_to", "state"),
+        [(first, second, "z"), (second, third, "y"), (third, None, "x")],
+    )
+
+
 def test_snapshots_close_changed_keys_and_leave_absent_ones_open(spark, store):
     states = [
         [("same", None, 1), ("changed", "x", 1), ("absent", "x", 1)],
@@ -223,6 +259,13 @@ def test_an_idle_centre_restarts_where_it_is_needed(spark):
     points = small_table(spark, [(0.0, 3), (1.0, 1), (50.0, 1)], "x double, weight int")
     centres = fit_centres(points, ["x"], "weight", [(0.0,), (0.0,)], tolerance=0.001)
     assert sorted(centres) == [(0.25,), (50.0,)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_centres(points, ["x"], "weight", [(0.0,), (0.0,)], tolerance=0.001, max_steps=1)
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot list"):
+        frequent_values(spark.range(5), {"id": F.col("id")}, min_share=0.0001)
 
 
 def test_least_squares_agrees_with_numpy(spark, dice):
