@@ -19,16 +19,6 @@ def elapsed_days(start: str, end: str) -> Column:
     return F.expr(f"double(CAST({end} - {start} AS decimal(18,6))) / {SECONDS_PER_DAY}")
 
 
-def stream_clock(moment: str) -> Column:
-    """Map a zoneless time column to an instant that a watermark can follow.
-
-    Distances are kept, but the count starts at year 0, since a watermark starts at 1970 and
-    would drop anything older.
-    """
-    seconds = F.expr(f"CAST({moment} - TIMESTAMP_NTZ '0000-01-01' AS decimal(18,6))")
-    return F.timestamp_seconds(seconds)
-
-
 def day_of(moment: str) -> Column:
     """Return the date of a time column."""
     return F.expr(f"CAST({moment} AS date)")

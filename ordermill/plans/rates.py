@@ -50,19 +50,25 @@ def record_unusable(transaction: Transaction, responses: DataFrame) -> int:
     return count
 
 
-def load_rates(store: TableStore, responses: DataFrame, order: Sequence[str] = AS_FETCHED) -> int:
-    """Upsert the rates in day or range responses by their date; return the number of unusable.
-
-    A rate lands under the date in the body, so a weekend's request revises Friday's rate.
-    Stored dates that no response mentions stay as they are.
-    """
-    winners = latest_per_key(rate_offers(responses), ["rate_date"], order).select(
+def offered_rates(responses: DataFrame, order: Sequence[str] = AS_FETCHED) -> DataFrame:
+    """Return each date's last offer as a row of the stored rate table."""
+    return latest_per_key(rate_offers(responses), ["rate_date"], order).select(
         F.col("rate_date").cast("string"),
         F.lit(BASE_CURRENCY).alias("base_currency"),
         F.lit(QUOTE_CURRENCY).alias("quote_currency"),
         "rate",
         F.col("fetched_at").alias("loaded_at"),
+        "fetch_id",
     )
+
+
+def load_rates(store: TableStore, responses: DataFrame, order: Sequence[str] = AS_FETCHED) -> int:
+    """Upsert the rates in day or range responses by their date; return the number of unusable.
+
+    A rate lands under the date in the body, so a weekend's request revises Friday's rate.
+    Stored dates that no response mentions stay as they are.
+    """
+    winners = offered_rates(responses, order)
     with store.transaction() as transaction:
         _, unusable = run_together(
             store.spark,

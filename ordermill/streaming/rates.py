@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermill.functions.parsing import DAY, RATE
 from ordermill.operators.merge import latest_per_key, merge_by_key
-from ordermill.plans.rates import AS_FETCHED, record_unusable
+from ordermill.plans.rates import LANDED_RATES, offered_rates, record_unusable
 from ordermill.session import run_together
-from ordermill.sources.rate_responses import rate_offers
-from ordermill.sources.store import Table, TableStore, Transaction
+from ordermill.sources.store import StoreView, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
 
-LATEST_RATES = Table("latest_fx_rates")
-
 
 def upsert_rates(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep each date's most recently fetched rate. An older response never overwrites a newer."""
+    """Merge responses into the rate table that the models read; the latest fetched one wins."""
 
     def apply(transaction: Transaction, responses: DataFrame) -> None:
-        offers = latest_per_key(rate_offers(responses), ["rate_date"], AS_FETCHED).select(
-            "rate_date", "brl_per_usd", "fetch_id", "fetched_at"
-        )
+        offers = offered_rates(responses)
 
         def newest(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(offers)
-            return latest_per_key(both, ["rate_date"], ["fetched_at", "fetch_id"])
+            both = stored.unionByName(offers, allowMissingColumns=True)
+            return latest_per_key(both, ["rate_date"], ["loaded_at", "fetch_id"])
 
         run_together(
             store.spark,
-            lambda: merge_by_key(transaction, LATEST_RATES, offers, ["rate_date"], newest),
+            lambda: merge_by_key(transaction, LANDED_RATES, offers, ["rate_date"], newest),
             lambda: record_unusable(transaction, responses),
         )
 
     return store_batches(arrivals, store, "upsert_rates", apply)
+
+
+def fetched_rates(stored: StoreView) -> DataFrame:
+    """Read the stored rates typed, each with the response that it came from."""
+    return stored.read(LANDED_RATES).selectExpr(
+        f"{DAY.sql('rate_date')} AS rate_date",
+        f"{RATE.sql('rate')} AS brl_per_usd",
+        "fetch_id",
+        "loaded_at AS fetched_at",
+    )

@@ -8,6 +8,7 @@ and the table of unreviewed orders is right after every batch.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ordermill.frames import cached
 from ordermill.functions.times import day_of
 from ordermill.models.staging import stage
 from ordermill.operators.joins import lookup_join
+from ordermill.operators.merge import stored_days
 from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
@@ -58,9 +60,7 @@ def review_outcomes(stored: StoreView) -> DataFrame:
 
 
 def _match_batch(transaction: Transaction, batch: DataFrame) -> None:
-    def stored(table: Table, days: set[date], like: DataFrame) -> DataFrame:
-        return transaction.read(table, days) if table in transaction else like.limit(0)
-
+    stored = partial(stored_days, transaction)
     spans = batch.selectExpr("day", "review IS NULL AS is_order").distinct().collect()
     order_days = {day for day, is_order in spans if is_order}
     review_days = {day for day, is_order in spans if not is_order}

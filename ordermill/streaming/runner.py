@@ -3,16 +3,16 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermill.sources.exports import CSV_DIALECT, STRICT_CSV
+from ordermill.sources.exports import CSV_DIALECT, MULTILINE_TABLES, STRICT_CSV
 from ordermill.sources.schemas import raw_schema
 from ordermill.sources.store import TableStore, Transaction
 
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**CSV_DIALECT, **STRICT_CSV, "multiLine": "true", "lineSep": "\n"},
+    "csv": {**CSV_DIALECT, **STRICT_CSV, "lineSep": "\n"},
 }
 FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
@@ -27,11 +27,14 @@ def read_inbox(
 ) -> DataFrame:
     """Stream the files of a raw table as they appear in a folder or its subfolders.
 
-    `options` go to Spark's reader; CSV records that end in CR LF need that as their `lineSep`.
+    `options` go to Spark's reader; CSV records that end in CR LF need that as their `lineSep`,
+    and a table that is not among `MULTILINE_TABLES` but holds line breaks needs `multiLine`.
     """
     reader = spark.readStream.schema(raw_schema(table)).format(file_format)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "csv":
+        reader = reader.option("multiLine", table in MULTILINE_TABLES)
     options = {"recursiveFileLookup": "true", **_FORMAT_OPTIONS[file_format], **(options or {})}
     return reader.options(**options).load(folder)
 
@@ -58,10 +61,24 @@ def store_batches(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store_batch)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def drain(*writers: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    _run([writer.trigger(availableNow=True) for writer in writers])
+
+
+def keep_running(interval: str, *writers: DataStreamWriter) -> None:
+    """Process new files at an interval such as '5 minutes', until the streams are stopped."""
+    _run([writer.trigger(processingTime=interval) for writer in writers])
+
+
+def _run(writers: list[DataStreamWriter]) -> None:
+    """Run streams side by side. If one fails, the others are stopped and its error is raised."""
+    running: list[StreamingQuery] = []
     try:
-        query.awaitTermination()
+        for writer in writers:
+            running.append(writer.start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in running:
+            query.stop()

@@ -1,13 +1,15 @@
 """Following order statuses from extract rows that arrive late, twice or out of order."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.frames import cached
-from ordermill.functions.times import day_of, stream_clock
+from ordermill.frames import cached, distinct_days
+from ordermill.functions.times import day_of
 from ordermill.models.staging import stage_extracts
-from ordermill.operators.merge import added_up, days_holding, latest_per_key, merge_by_key
+from ordermill.operators.merge import added_up, latest_per_key, stored_days
 from ordermill.session import run_together
 from ordermill.sources.store import StoreView, Table, TableStore, Transaction
 from ordermill.streaming.runner import store_batches
@@ -18,44 +20,56 @@ LAST_REPORTED = Table("last_reported_status", partition_by="extract_date")
 
 STATUS_CHANGES = Table("order_status_changes")
 DAILY_STATUS_COUNTS = Table("daily_status_counts")
+COUNTED_OBSERVATIONS = Table("counted_observations", partition_by="extract_date")
 TOO_LATE_EXTRACTS = Table("too_late_extracts")
 
 # A row received longer than this after its extract is not counted.
 LATENESS_LIMIT_HOURS = 72
 
-# The watermark trails by this much more, for files that are picked up slightly out of order.
-ARRIVAL_SLACK_HOURS = 24
-
 
 def track_current_status(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep each order's latest extracted status. Arrival order and repeats do not matter."""
+    """Keep each order's latest extracted status. Arrival order and repeats do not matter.
 
-    def summarized(rows: DataFrame) -> DataFrame:
-        orders = rows.groupBy("order_id").agg(
-            F.expr("max(struct(last_extracted_at, order_status, purchased_at)) AS latest"),
-            F.min("first_extracted_at").alias("first_extracted_at"),
-        )
-        return orders.select(
-            "order_id",
-            "latest.order_status",
-            "latest.purchased_at",
-            "first_extracted_at",
-            "latest.last_extracted_at",
-            day_of("latest.last_extracted_at").alias("extract_date"),
+    Spark's state store holds each order's state, so a batch reads only the days that it changes.
+    """
+    orders = (
+        stage_extracts(arrivals)
+        .groupBy("order_id")
+        .agg(
+            F.expr("max(struct(extracted_at, order_status, purchased_at)) AS latest"),
+            F.min("extracted_at").alias("first_extracted_at"),
+            _extract_days(),
         )
+    )
 
-    def apply(transaction: Transaction, extracts: DataFrame) -> None:
-        seen = dict.fromkeys(["first_extracted_at", "last_extracted_at"], F.col("extracted_at"))
-        with cached(summarized(extracts.withColumns(seen))) as news:
-            merge_by_key(
-                transaction,
-                CURRENT_STATUS,
-                news,
-                ["order_id"],
-                lambda stored: summarized(stored.unionByName(news)),
-            )
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with cached(batch) as touched:
+            days = _days_among(touched)
+            kept = stored_days(transaction, CURRENT_STATUS, days, _current_rows(touched))
+            rows = kept.join(touched, "order_id", "left_anti").unionByName(_current_rows(touched))
+            transaction.replace_days(CURRENT_STATUS, rows, days)
+
+    return store_batches(orders, store, "current_status", apply).outputMode("update")
+
+
+def _current_rows(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        "order_id",
+        "latest.order_status",
+        "latest.purchased_at",
+        "first_extracted_at",
+        F.col("latest.extracted_at").alias("last_extracted_at"),
+        day_of("latest.extracted_at").alias("extract_date"),
+    )
 
-    return store_batches(stage_extracts(arrivals), store, "current_status", apply)
+
+def _extract_days() -> Column:
+    """Aggregate the days of an order's extracts, under one of which its stored row must lie."""
+    return F.collect_set(day_of("extracted_at")).alias("extract_days")
+
+
+def _days_among(orders: DataFrame) -> set[date]:
+    return distinct_days(orders.select(F.explode("extract_days").alias("day")), "day")
 
 
 def current_statuses(stored: StoreView) -> DataFrame:
@@ -66,15 +80,19 @@ def current_statuses(stored: StoreView) -> DataFrame:
 def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append an event to the change log whenever a newer extract alters an order's status.
 
-    Batches must come in the order that their rows were received. An order is never forgotten,
-    so its last status is remembered in a table rather than in the executors' state stores.
+    Batches must come in the order that their rows were received. An order's last status is
+    stored with the events. Spark's state store knows under which days, so no others are read.
     """
+    extracts = stage_extracts(arrivals)
+    whereabouts = extracts.groupBy("order_id").agg(_extract_days())
 
-    def apply(transaction: Transaction, extracts: DataFrame) -> None:
-        timeline = _first_arrivals(extracts).withColumn("reported", F.lit(None).cast("int"))
-        days = set()
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        with cached(batch):
+            log_changes(transaction, batch.where("extract_days IS NULL"), _days_among(batch))
+
+    def log_changes(transaction: Transaction, arrived: DataFrame, days: set[date]) -> None:
+        timeline = _first_arrivals(arrived).withColumn("reported", F.lit(None).cast("int"))
         if LAST_REPORTED in transaction:
-            days = days_holding(transaction, LAST_REPORTED, extracts, ["order_id"])
             remembered = transaction.read(LAST_REPORTED, days)
             timeline = remembered.unionByName(timeline, allowMissingColumns=True)
 
@@ -100,7 +118,8 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
                 lambda: transaction.replace_days(LAST_REPORTED, latest, days),
             )
 
-    return store_batches(stage_extracts(arrivals), store, "status_changes", apply)
+    both = extracts.unionByName(whereabouts, allowMissingColumns=True)
+    return store_batches(both, store, "status_changes", apply).outputMode("update")
 
 
 def _first_arrivals(extracts: DataFrame) -> DataFrame:
@@ -148,47 +167,31 @@ def _numbered_changes(timeline: DataFrame) -> DataFrame:
 def count_daily_statuses(arrivals: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count distinct observations by extract day and status; set too-late rows aside.
 
-    Batches must come in the order that their rows were received. An observation stays in the
-    state store only for as long as a copy of it could still be on time.
+    What has been counted is kept by extract day, and a batch is compared with just its own days.
+    Unlike a watermark, that loses no punctual row, however late its file is picked up.
     """
-    extracts = stage_extracts(arrivals).withColumns(
-        {"extracted": stream_clock("extracted_at"), "received": stream_clock("received_at")}
-    )
-    too_late = F.expr(
-        f"unix_micros(received) - unix_micros(extracted) > {LATENESS_LIMIT_HOURS} * 3600000000"
-    )
-    delay = f"{LATENESS_LIMIT_HOURS + ARRIVAL_SLACK_HOURS} hours"
-
-    # Unlike dropDuplicates, an aggregation folds copies together before the shuffle. In a stream
-    # current_timestamp is the batch's time, so it tells which observations the batch brought.
-    first_seen = (
-        extracts.where(~too_late)
-        .withWatermark("extracted", delay)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id", "order_status", "extracted_at", "extracted")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .drop("extracted")
-    )
-    # Spark follows the slower of the two watermarks, so an extract stamped far in the future
-    # cannot make punctual rows look late.
-    set_aside = extracts.withWatermark("received", delay).where(too_late)
-    set_aside = set_aside.drop("extracted", "received")
+    too_late = F.expr(f"received_at - extracted_at > INTERVAL {LATENESS_LIMIT_HOURS} HOURS")
+    key = ["extract_date", "order_status"]
 
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch) as rows:
-            increments = (
-                rows.where("is_new")
-                .groupBy(day_of("extracted_at").alias("extract_date"), "order_status")
-                .agg(F.count("*").alias("observations"))
+    def apply(transaction: Transaction, extracts: DataFrame) -> None:
+        # As one struct, two observations compare equal also where both lack a status.
+        observed = extracts.where(~too_late).select(
+            F.struct("order_id", "extracted_at", "order_status").alias("observation"),
+            day_of("extracted_at").alias("extract_date"),
+        )
+        days = distinct_days(observed, "extract_date")
+        counted = stored_days(transaction, COUNTED_OBSERVATIONS, days, observed)
+        with cached(observed.distinct().join(counted, "observation", "left_anti")) as new:
+            increments = new.groupBy("extract_date", "observation.order_status").agg(
+                F.count("*").alias("observations")
             )
-            key = ["extract_date", "order_status"]
             counts = added_up(transaction, DAILY_STATUS_COUNTS, increments, key)
-            late = rows.where("is_new IS NULL").drop("is_new")
+            set_aside = extracts.where(~too_late.eqNullSafe(False))
             run_together(
                 store.spark,
+                lambda: transaction.append(COUNTED_OBSERVATIONS, new),
                 lambda: transaction.replace(DAILY_STATUS_COUNTS, counts),
-                lambda: transaction.append(TOO_LATE_EXTRACTS, late),
+                lambda: transaction.append(TOO_LATE_EXTRACTS, set_aside),
             )
 
-    both = set_aside.unionByName(first_seen, allowMissingColumns=True)
-    return store_batches(both, store, "daily_status_counts", apply).outputMode("update")
+    return store_batches(stage_extracts(arrivals), store, "daily_status_counts", apply)

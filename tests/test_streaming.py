@@ -10,8 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.models.staging import Staging
-from ordermill.session import map_concurrently
-from ordermill.sources.store import Table, TableStore
+from ordermill.sources.store import Table, TableStore, Transaction
 from ordermill.streaming import orders, payments, rates, reviews, statuses
 from ordermill.streaming.runner import drain, read_inbox, store_batches
 from tests.support.comparison import assert_rows, rows_of
@@ -118,7 +117,7 @@ def test_an_older_response_does_not_overwrite_a_newer(inbox, store):
     arrivals.put(day_response(2, "2017-01-07", "2017-01-06", 4.0))
     arrivals.put(day_response(1, "2017-01-06", "2017-01-06", 3.0))
     drain(rates.upsert_rates(arrivals.stream(), store))
-    assert_rows(store.read(rates.LATEST_RATES).drop("fetched_at"), [(FRIDAY, 4, 2)])
+    assert_rows(rates.fetched_rates(store.view()).drop("fetched_at"), [(FRIDAY, 4, 2)])
 
 
 def test_daily_value_is_converted_once_from_its_total(inbox, staging, store):
@@ -194,6 +193,31 @@ def test_resent_rows_count_once_and_no_punctual_row_is_lost(inbox, store):
     assert_rows(store.read(statuses.TOO_LATE_EXTRACTS).select("order_id"), [("too late",)])
 
 
+def test_a_punctual_row_counts_however_late_its_file_is_picked_up(inbox, store):
+    arrivals = inbox("raw_order_extracts")
+    arrivals.put(extract("a", "created", night(1)), extract("a", "shipped", night(20)))
+    arrivals.put(extract("a", "delivered", night(30)))
+    arrivals.put(extract("a", "created", night(1)), extract("b", "created", night(1)))
+    drain(statuses.count_daily_statuses(arrivals.stream(), store))
+    counts = store.read(statuses.DAILY_STATUS_COUNTS).drop("extract_date")
+    assert_rows(counts, [("created", 2), ("shipped", 1), ("delivered", 1)])
+
+
+@pytest.mark.parametrize("job", [statuses.track_current_status, statuses.emit_status_changes])
+def test_a_batch_reads_only_the_days_of_its_own_orders(inbox, store, job, monkeypatch):
+    arrivals, read, days_read = inbox("raw_order_extracts"), Transaction.read, []
+    arrivals.put(*(extract(f"order {day}", "created", night(day)) for day in range(1, 9)))
+    arrivals.put(extract("order 3", "shipped", night(20)))
+
+    def noted_read(transaction, table, days=None):
+        days_read.append(days)
+        return read(transaction, table, days)
+
+    monkeypatch.setattr(Transaction, "read", noted_read)
+    drain(job(arrivals.stream(), store))
+    assert days_read == [{night(3).date(), night(20).date()}]
+
+
 @pytest.mark.parametrize("ahead", ["raw_orders", "raw_order_reviews"])
 def test_reviews_match_whichever_stream_runs_ahead(inbox, store, ahead):
     bought = datetime(2016, 12, 31, 12)
@@ -230,7 +254,7 @@ def follow_statuses(arrivals, store):
         statuses.emit_status_changes,
         statuses.count_daily_statuses,
     )
-    map_concurrently(store.spark, lambda job: drain(job(arrivals.stream(), store)), jobs)
+    drain(*(job(arrivals.stream(), store) for job in jobs))
     tables = (statuses.CURRENT_STATUS, statuses.STATUS_CHANGES, statuses.DAILY_STATUS_COUNTS)
     return [rows_of(store.read(table)) for table in (*tables, statuses.TOO_LATE_EXTRACTS)]
 
