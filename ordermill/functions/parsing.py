@@ -42,10 +42,12 @@ def _looks_like_day(text: str) -> str:
 
 
 def _looks_like_time(text: str) -> str:
-    # The pattern costs more than the cast, so text laid out as YYYY-MM-DD HH:MM:SS skips it.
+    # The pattern costs more than the cast, so text laid out as YYYY-MM-DD HH:MM:SS skips it. The
+    # cast demands digits between separators in these places, but takes a zone after the last.
     usual = (
         f"octet_length({text}) = 19 AND {text} > '1' "
-        f"AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
+        f"AND instr({text}, '-') = 5 AND instr({text}, ':') = 14 "
+        f"AND right({text}, 3) BETWEEN ':00' AND ':59' AND right({text}, 1) BETWEEN '0' AND '9'"
     )
     return rf"({usual}) OR {text} RLIKE r'\A\s*{_DAY}(?:[ T]{_CLOCK})?\s*\z'"
 

@@ -1,12 +1,13 @@
 """The shop's exports: a CSV file or folder for each table, and a JSON log of rate responses."""
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordermill.session import map_concurrently
 from ordermill.sources.raw import RawSource
 from ordermill.sources.schemas import RAW_COLUMNS, raw_schema
 
@@ -26,6 +27,9 @@ CSV_DIALECT = {
 # Compare each file's header with the expected columns, and refuse records of another length.
 STRICT_CSV = {"enforceSchema": "false", "mode": "FAILFAST"}
 
+# The exports that hold free text, and so line breaks within values.
+MULTILINE_TABLES = ("raw_order_reviews",)
+
 
 def read_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), *, multiline: bool = True
@@ -65,11 +69,12 @@ def export_source(
     folder: str,
     file_names: Mapping[str, str] | None = None,
     *,
-    multiline: bool = True,
+    multiline: Collection[str] = MULTILINE_TABLES,
 ) -> RawSource:
     """Read `<folder>/<table>.csv` and `<folder>/raw_fx_responses.json`, files or folders.
 
-    `file_names` maps a table to its export's name where that is another.
+    `file_names` maps a table to its export's name where that is another. Only the values of the
+    `multiline` tables may hold line breaks; a file of any other is split over many tasks.
     """
     file_names = file_names or {}
 
@@ -77,6 +82,23 @@ def export_source(
         if table == "raw_fx_responses":
             return read_response_log(spark, f"{folder}/{file_names.get(table, f'{table}.json')}")
         path = f"{folder}/{file_names.get(table, f'{table}.csv')}"
-        return read_csv(spark, path, RAW_COLUMNS[table], multiline=multiline)
+        return read_csv(spark, path, RAW_COLUMNS[table], multiline=table in multiline)
 
     return read
+
+
+def convert_exports(
+    spark: SparkSession, source: RawSource, tables: Iterable[str], folder: str
+) -> None:
+    """Parse exports once into `<folder>/<table>.parquet`, for loading many days from them.
+
+    Orders are sorted by purchase time, so that the load of a day skips the files of other days.
+    """
+
+    def convert(table: str) -> None:
+        rows = source(table)
+        if table == "raw_orders":
+            rows = rows.orderBy("order_purchase_timestamp")
+        rows.write.parquet(f"{folder}/{table}.parquet")
+
+    map_concurrently(spark, convert, tables)

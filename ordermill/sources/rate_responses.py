@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from ordermill.domain import QUOTE_CURRENCY
 from ordermill.functions.parsing import DAY, RATE
 
-# Entries stay JSON text until they are used, so that one odd entry cannot spoil the others.
-_BODY_SCHEMA = "date string, rates map<string, string>, _corrupt_record string"
-_ENTRY_SCHEMA = f"{QUOTE_CURRENCY} string"
+# As variants, one odd entry cannot spoil the others, and numbers stay exact up to 38 digits.
+_BODY_SCHEMA = "date string, rates map<string, variant>, _corrupt_record string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,13 +30,13 @@ def _with_entries(responses: DataFrame) -> DataFrame:
     )
 
     day_entries = F.expr(
-        f"array(struct(_body.date AS day, _body.rates['{QUOTE_CURRENCY}'] AS rate))"
+        f"array(struct(_body.date AS day, string(_body.rates['{QUOTE_CURRENCY}']) AS rate))"
     )
     range_entries = F.transform(
         F.map_entries("_body.rates"),
         lambda entry: F.struct(
             entry["key"].alias("day"),
-            F.from_json(entry["value"], _ENTRY_SCHEMA, _STRICT_JSON)[QUOTE_CURRENCY].alias("rate"),
+            F.try_variant_get(entry["value"], f"$.{QUOTE_CURRENCY}", "string").alias("rate"),
         ),
     )
     entries = F.when(F.expr("_valid AND request_kind = 'day'"), day_entries).when(
@@ -49,7 +48,8 @@ def _with_entries(responses: DataFrame) -> DataFrame:
 def rate_offers(responses: DataFrame) -> DataFrame:
     """Return a row for each readable rate, with the columns of its response but the payload.
 
-    `rate` is the number as text and `brl_per_usd` its value at six places.
+    `rate` is the number as text and `brl_per_usd` its value at six places. A number in quotes
+    counts as that number, since rates land as text in any case.
     """
     return (
         _with_entries(responses)

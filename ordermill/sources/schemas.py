@@ -103,6 +103,9 @@ REFERENCE_TABLES = (
     "raw_category_translation",
 )
 
+# What a daily run reads.
+EXPORTED_TABLES = (*REFERENCE_TABLES, "raw_orders", "raw_order_items", "raw_fx_responses")
+
 
 def raw_schema(table: str) -> StructType:
     """Return the schema of a raw table."""
