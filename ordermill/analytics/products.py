@@ -17,7 +17,7 @@ def top_products(
     """Rank each category's best-selling products, with their share of its whole revenue."""
     priced = lines.dropna(subset=["product_id", "price", "freight_value"])
     sales = product_sales(priced, products, translations)
-    sales = sales.withColumnRenamed("gross_item_value", "revenue")
+    sales = materialize(sales.withColumnRenamed("gross_item_value", "revenue"), "sales")
     # Spark applies a limit on row_number within each task first, so a large category sends only
     # its candidates. Its total is a separate aggregate, as a window would gather it whole.
     best_first = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")

@@ -16,11 +16,11 @@ AXES = ("latitude", "longitude")
 def dim_customers(customers: DataFrame) -> DataFrame:
     """Return one row for each person; the shop opens a new account with every order.
 
-    `customers` list each account once, which the staging checks enforce. State and city are each
-    the greatest among the person's accounts, chosen independently.
+    An account that is listed twice counts once. State and city are each the greatest among the
+    person's accounts, chosen independently.
     """
     persons = customers.groupBy("customer_unique_id").agg(
-        F.count("customer_id").alias("order_account_count"),
+        F.countDistinct("customer_id").alias("order_account_count"),
         F.max("state").alias("customer_state"),
         F.max("city").alias("customer_city"),
     )

@@ -10,11 +10,12 @@ from ordermill.functions.measures import TOTAL_TYPE, or_zero, total
 from ordermill.functions.parsing import INTEGER, RATE, TEXT, text_columns
 from ordermill.functions.times import month_of
 from ordermill.models.intermediate import with_delivery_timing
-from ordermill.models.staging import Staging
+from ordermill.models.staging import Staging, stage
 from ordermill.quality.checks import FAIL, PASS, misshapen, not_among, outside, status_of
 from ordermill.quality.suites import DELIVERED_HAS_DATE
 from ordermill.sources.raw import RawSource
 from ordermill.sources.schemas import RAW_COLUMNS
+from ordermill.sources.scratch import materialize
 
 # What should identify a row: an id, and a number within it where there is one.
 _NATURAL_KEYS = {
@@ -187,9 +188,11 @@ def id_format(raw: RawSource) -> DataFrame:
     return counted.withColumn("status", status_of(F.col("failures")))
 
 
-def delivered_without_date(orders: DataFrame) -> DataFrame:
+def delivered_without_date(raw_orders: DataFrame) -> DataFrame:
     """List the delivered orders without a delivery time, each with the check's overall verdict."""
-    offenders = DELIVERED_HAS_DATE.offenders(orders)
+    # On the raw text, unlike on the staged column, the condition reaches the file reader.
+    delivered = stage("stg_orders", raw_orders.where(DELIVERED_HAS_DATE.condition))
+    offenders = materialize(DELIVERED_HAS_DATE.offenders(delivered).select("order_id"), "undated")
     failures = offenders.agg(F.count("*")).scalar()
     return offenders.select("order_id", failures.alias("failures")).withColumn(
         "status", status_of(F.col("failures"), DELIVERED_HAS_DATE.tolerance)

@@ -1,13 +1,13 @@
-"""Kinds of check, and evaluating many of them at once."""
+"""Kinds of check, and evaluating all of a model's checks in one scan."""
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import union_all
+from ordermill.frames import small_table, union_all
 from ordermill.operators.joins import lookup_join
 
 # An inclusive limit, or None where there is none.
@@ -17,25 +17,37 @@ PASS, WARN, FAIL = "pass", "warn", "fail"
 RESULT_SCHEMA = (
     "model string, column_name string, check_name string, failures bigint, status string"
 )
+_LISTED_SCHEMA = (
+    "model string, column_name string, check_name string, "
+    "tally string, figure string, bounds array<double>, tolerance int"
+)
 
 
 @dataclass(frozen=True)
 class Check:
     """An assertion about one column of a model.
 
-    `find` returns what offends, given the model's rows and those of the models in `needs`; the
-    check has as many failures as that has rows. A check that judges each row by itself also has
-    that test as `offends`, which lets it share a scan with others.
+    `tallied` gives the value to count for each row, null for none, and `figure` names what is
+    made of those counts. That is the number of failures; with `bounds`, there is one failure if
+    it leaves them. `find` lists what is behind the failures, given the model's rows and those of
+    the `parent` model, whose column holds the values that the tallied ones must be among.
     """
 
     name: str
     column: str
+    tallied: Callable[[Column], Column]
+    figure: str
     find: Callable[..., DataFrame]
-    offends: Callable[[Column], Column] | None = None
-    needs: tuple[str, ...] = ()
+    bounds: tuple[Bound, Bound] | None = None
+    parent: tuple[str, str] | None = None
     condition: str = "true"
     tolerance: int = 0
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        """The other models that the check reads."""
+        return self.parent[:1] if self.parent else ()
+
     def where(self, condition: str) -> "Check":
         """Check only the rows that meet a SQL condition."""
         return replace(self, condition=condition)
@@ -76,10 +88,18 @@ def status_of(failures: Column, tolerance: Column | int = 0) -> Column:
 
 def row_check(name: str, column: str, offends: Callable[[Column], Column]) -> Check:
     """Count the rows for whose value `offends` is true."""
-    return Check(name, column, lambda rows: rows.where(offends(F.col(column))), offends)
+
+    def find(rows: DataFrame) -> DataFrame:
+        return rows.where(offends(F.col(column)))
+
+    return Check(name, column, lambda value: F.when(offends(value), ""), "row_count", find)
 
 
-def _figure_outside(rows: DataFrame, figure: str, low: Bound, high: Bound) -> DataFrame:
+def _itself(value: Column) -> Column:
+    return value
+
+
+def _figure_outside(figure: str, low: Bound, high: Bound, rows: DataFrame) -> DataFrame:
     """Return a SQL aggregate as one row if it leaves its bounds. An undefined figure does not."""
     return rows.selectExpr(f"{figure} AS figure").where(outside(F.col("figure"), low, high))
 
@@ -110,7 +130,11 @@ def regex(column: str, pattern: str) -> Check:
 
 def unique(column: str) -> Check:
     """Count the values that occur more than once. Nulls pass."""
-    return Check("unique", column, lambda rows: _value_counts(rows, column).where("row_count > 1"))
+
+    def find(rows: DataFrame) -> DataFrame:
+        return _value_counts(rows, column).where("row_count > 1")
+
+    return Check("unique", column, _itself, "repeated_values", find)
 
 
 def accepted_values(column: str, allowed: Collection) -> Check:
@@ -119,7 +143,10 @@ def accepted_values(column: str, allowed: Collection) -> Check:
     def find(rows: DataFrame) -> DataFrame:
         return _value_counts(rows.where(~F.col(column).isin(*allowed)), column)
 
-    return Check("accepted_values", column, find)
+    def unaccepted(value: Column) -> Column:
+        return F.when(~value.isin(*allowed), value)
+
+    return Check("accepted_values", column, unaccepted, "distinct_values", find)
 
 
 def relationships(column: str, parent: str, parent_column: str) -> Check:
@@ -129,66 +156,86 @@ def relationships(column: str, parent: str, parent_column: str) -> Check:
         keys = parents.select(F.col(parent_column).alias(column)).distinct()
         return lookup_join(rows.where(F.isnotnull(column)), keys, column, "left_anti")
 
-    return Check("relationships", column, find, needs=(parent,))
+    return Check("relationships", column, _itself, "orphans", find, parent=(parent, parent_column))
 
 
 def unique_proportion(column: str, low: Bound, high: Bound) -> Check:
     """Fail once if distinct values over non-null values leaves its bounds."""
     figure = f"try_divide(count(DISTINCT {column}), count({column}))"
-    return Check("unique_proportion", column, lambda rows: _figure_outside(rows, figure, low, high))
+    find = partial(_figure_outside, figure, low, high)
+    return Check("unique_proportion", column, _itself, "distinct_share", find, (low, high))
 
 
 def mean(column: str, low: Bound, high: Bound) -> Check:
     """Fail once if the mean of the non-null values leaves its bounds."""
-    return Check("mean", column, lambda rows: _figure_outside(rows, f"avg({column})", low, high))
+    find = partial(_figure_outside, f"avg({column})", low, high)
+    return Check("mean", column, _itself, "mean", find, (low, high))
 
 
 def row_count(low: int | None, high: int | None = None) -> Check:
     """Fail once if the number of rows leaves its bounds."""
-    return Check("row_count", "*", lambda rows: _figure_outside(rows, "count(*)", low, high))
+    find = partial(_figure_outside, "count(*)", low, high)
+    return Check("row_count", "*", lambda _: F.lit(""), "row_count", find, (low, high))
 
 
 def evaluate(suite: Suite, rows_of: Callable[[str], DataFrame]) -> DataFrame:
-    """Return the failures and status of every check in a suite, whether it passes or not."""
-    listed = [(model, check) for model, checks in suite.items() for check in checks]
-    by_model = defaultdict(dict)
-    for number, (model, check) in enumerate(listed):
-        by_model[model][number] = check
-    offences = union_all(_offences(model, checks, rows_of) for model, checks in by_model.items())
-
-    # One more row for each check keeps those without failures in the result.
-    placeholders = offences.sparkSession.range(0, len(listed), numPartitions=1)
-    counted = offences.union(placeholders).groupBy("number").count()
-    descriptions = F.array(*(_description(model, check) for model, check in listed))
+    """Return the failures and status of every check in a suite, whether it passes or not.
+
+    Each model is scanned once, and all tallies are counted in one shuffle. Checks that tally the
+    same values share a tally, and those that judge a row by itself send on only a count.
+    """
+    rows_of = cache(rows_of)
+    tallies: dict[tuple, str] = {}
+    scans: dict[tuple[str, bool], dict[str, Column]] = {}
+    listed, averaged = [], []
+    for model, checks in suite.items():
+        for check in checks:
+            counted = (model, check.column, check.tallied, check.condition, check.parent)
+            tally = tallies.setdefault(counted, f"t{len(tallies)}")
+            value = F.when(F.expr(check.condition), check.tallied(F.col(check.column)))
+            scans.setdefault((model, False), {})[tally] = value
+            if check.parent:
+                scans.setdefault((check.parent[0], True), {})[tally] = F.col(check.parent[1])
+            if check.figure == "mean":
+                averaged.append(tally)
+            judged_by = (tally, check.figure, check.bounds, check.tolerance)
+            listed.append((model, check.column, check.name, *judged_by))
+
+    entries = union_all(
+        _entries(rows_of(model), values, is_parent) for (model, is_parent), values in scans.items()
+    )
+    figure = F.expr("if(figure = 'row_count', coalesce(figures[figure], 0), figures[figure])")
+    breaks_bounds = outside(figure, F.col("bounds")[0], F.col("bounds")[1])
+    failures = F.when(F.isnull("bounds"), figure).otherwise(breaks_bounds.cast("int"))
     return (
-        counted.withColumn("check", descriptions[F.col("number").cast("int")])
-        .selectExpr("check.*", "count - 1 AS failures")
-        .toDF("model", "column_name", "check_name", "tolerance", "failures")
+        small_table(entries.sparkSession, listed, _LISTED_SCHEMA)
+        .coalesce(1)
+        .join(F.broadcast(_figures(entries, averaged)), "tally", "left")
+        .withColumn("failures", F.coalesce(failures, F.lit(0)).cast("long"))
         .withColumn("status", status_of(F.col("failures"), F.col("tolerance")))
-        .drop("tolerance")
+        .select("model", "column_name", "check_name", "failures", "status")
     )
 
 
-def _description(model: str, check: Check) -> Column:
-    return F.struct(*map(F.lit, (model, check.column, check.name, check.tolerance)))
-
+def _entries(rows: DataFrame, values: Mapping[str, Column], is_parent: bool) -> DataFrame:
+    """Return a row for each `tally` and non-null `value` of each of the rows."""
+    texts = rows.select(*(value.cast("string").alias(tally) for tally, value in values.items()))
+    entries = texts.unpivot([], list(values), "tally", "value").where("value IS NOT NULL")
+    return entries.withColumn("is_parent", F.lit(is_parent))
 
-def _offences(
-    model: str, checks: Mapping[int, Check], rows_of: Callable[[str], DataFrame]
-) -> DataFrame:
-    """Return a check's `number` once for each of its failures.
 
-    The row-by-row checks share one scan, and each of the others reads just its own column.
-    """
-    rows, found, hits = rows_of(model), [], []
-    for number, check in checks.items():
-        if check.offends:
-            offends = F.expr(check.condition) & check.offends(F.col(check.column))
-            hits.append(F.when(offends, number))
-        else:
-            offenders = check.offenders(rows, *map(rows_of, check.needs))
-            found.append(offenders.selectExpr(f"{number} AS number"))
-    if hits:
-        offenders = rows.where(F.isnotnull(F.coalesce(*hits)))
-        found.append(offenders.select(F.explode(F.array(*hits)).alias("number")).dropna())
-    return union_all(found)
+def _figures(entries: DataFrame, averaged: Collection[str]) -> DataFrame:
+    """Return one row for each tally that counted anything, with its `figures` by name."""
+    values = entries.groupBy("tally", "value").agg(
+        F.expr("count_if(NOT is_parent) AS n"), F.expr("bool_or(is_parent) AS has_parent")
+    )
+    number = F.when(F.col("tally").isin(*averaged), F.col("value").cast("double"))
+    figures = """map(
+        'row_count', sum(n),
+        'distinct_values', count(*),
+        'repeated_values', count_if(n > 1),
+        'orphans', sum(if(has_parent, 0, n)),
+        'distinct_share', try_divide(count(*), sum(n)),
+        'mean', try_divide(sum(number * n), sum(n))
+    ) AS figures"""
+    return values.withColumn("number", number).groupBy("tally").agg(F.expr(figures))

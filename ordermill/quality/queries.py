@@ -68,7 +68,7 @@ def dq_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_delivered_without_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders that lack a delivery time, with the verdict. No rows means a pass."""
-    return audits.delivered_without_date(Staging.open(spark, data_dir).orders)
+    return audits.delivered_without_date(open_source(spark, data_dir)("raw_orders"))
 
 
 def dq_review_mean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

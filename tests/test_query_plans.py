@@ -6,12 +6,20 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from ordermill.analytics import products
 from ordermill.catalog import QUERIES
 from ordermill.frames import small_table
-from ordermill.models.marts import MARTS, derive
+from ordermill.models.marts import LINE_FACT, MARTS, ORDER_FACT, derive
 from ordermill.models.staging import Staging
-from ordermill.operators.joins import broadcast_if_small, thinned_for
+from ordermill.operators.joins import broadcast_if_small, thinned_for, with_keys_of
 from ordermill.plans.landing import orders_of_days
+from ordermill.plans.refresh import refresh_marts
+from ordermill.quality import audits
+from ordermill.quality.checks import evaluate
+from ordermill.quality.suites import MARTS_SUITE
+from ordermill.sources.scratch import materialize
+from ordermill.sources.store import Table
+from tests.support.shop import clean_shop, source_of
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +87,61 @@ def test_a_small_batch_thins_a_large_lookup_without_shuffling_it(plan_of, stagin
     thinned = thinned_for(batch, orders, "order_id")
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(thinned))
     assert thinned.collect() == [known]
+
+
+@pytest.mark.parametrize("fact", [ORDER_FACT, LINE_FACT])
+def test_a_filter_on_the_order_date_prunes_a_stored_fact(plan_of, spark, store, fact):
+    stored = store.replace(fact, derive(Staging(spark, source_of(spark, clean_shop())), fact.name))
+    plan = plan_of(stored.where("order_date = DATE '2017-01-06'"))
+    assert re.search(r"PartitionFilters: \[[^]]*order_date#\d+ = 2017-01-06", plan)
+
+
+def test_a_small_batch_finds_its_keys_without_shuffling_the_stored_rows(spark, store):
+    lines = spark.range(200_000).selectExpr("md5(string(id)) AS key", "current_date() AS day")
+    stored = store.replace(Table("lines", partition_by="day"), lines)
+    batch = spark.range(199_900, 200_100).selectExpr("md5(string(id)) AS key")
+    found = with_keys_of(batch, stored, ["key"])
+    assert len(found.collect()) == 100
+    assert 0 < max(shuffled_rows(found._jdf.queryExecution().executedPlan())) <= 200
+
+
+def shuffled_rows(node):
+    """Yield the number of rows that each shuffle of a finished plan wrote."""
+    if node.nodeName() == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from shuffled_rows(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from shuffled_rows(node.plan())
+    for place in range(node.children().size()):
+        yield from shuffled_rows(node.children().apply(place))
+
+
+def test_checks_scan_each_model_once_and_share_one_shuffle_of_values(plan_of, spark, store):
+    marts = refresh_marts(Staging(spark, source_of(spark, clean_shop())), store)
+    for model, scans in [("fct_orders", 2), ("dim_customers", 1)]:
+        checked = evaluate({model: MARTS_SUITE[model]}, lambda name: marts.read(MARTS[name].table))
+        plan = plan_of(checked)
+        assert plan.count("FileScan") == scans
+        assert len(re.findall(r"Exchange hashpartitioning\(tally#\d+, value", plan)) == 1
+    assert len(re.findall(r"customer_unique_id#\d+ AS t", plan)) == 1
+
+
+def test_the_staging_suite_scans_each_of_its_tables_once(plan_of, spark, large_dir):
+    assert plan_of(QUERIES["dq_staging_suite"](spark, large_dir)).count("FileScan") == 9
+
+
+def test_rows_that_are_needed_twice_are_read_once(plan_of, spark, large_dir, monkeypatch):
+    written = []
+
+    def noted(rows, label):
+        written.append(plan_of(rows))
+        return materialize(rows, label)
+
+    for module, name, table in [
+        (products, "top_products_per_category", "raw_order_items.parquet"),
+        (audits, "dq_delivered_without_date", "raw_orders.parquet"),
+    ]:
+        monkeypatch.setattr(module, "materialize", noted)
+        assert (plan_of(QUERIES[name](spark, large_dir)) + written[-1]).count(table) == 1
+    assert "EqualTo(order_status,delivered)" in written[-1]
