@@ -6,6 +6,8 @@ is moved towards its recent share, and towards its share on the weekday in quest
 its sales can be trusted: a busy pair follows its own pattern and a quiet one the marketplace's.
 """
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,24 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.domain import PLAUSIBLE_RANGES
-from ordermill.frames import small_table
+from ordermill.frames import distinct_days, small_table
 from ordermill.models.intermediate import daily_sales
 from ordermill.sources.scratch import materialize
 
-SERIES = ("customer_state", "product_category")
-HORIZON_DAYS = 28
-
-# The age, in days, at which a day counts half.
-TREND_HALF_LIFE = 120
-LONG_RUN_HALF_LIFE = 365
-RECENT_HALF_LIFE = 21
+log = logging.getLogger(__name__)
 
-# A pair's own pattern counts half once it rests on this many lines.
-CREDIBLE_LINES = 400
-
-# A day that sells this many times the median of the four weeks around it is a promotion.
-PROMOTION_FACTOR = 4
+SERIES = ("customer_state", "product_category")
 
 _FORECAST_SCHEMA = (
     "customer_state string, product_category string, forecast_date date, days_ahead int,"
@@ -39,38 +30,58 @@ _FORECAST_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class ForecastSettings:
+    """What the forecast assumes. A half-life is the age, in days, at which a day counts half.
+
+    A pair's own pattern counts half once it rests on `credible_lines`. A day that sells over
+    `peak_factor` times the median of the four weeks around it, through a promotion or a mistyped
+    amount, weighs the less in the fit the higher it is; infinity weighs all days alike.
+    """
+
+    horizon: int = 28
+    trend_half_life: float = 120
+    long_run_half_life: float = 365
+    recent_half_life: float = 21
+    credible_lines: float = 400
+    peak_factor: float = 4
+
+
 @dataclass(frozen=True)
 class _Marketplace:
-    """The marketplace's daily sales up to `as_of`, and which days were promotions."""
+    """The marketplace's daily sales up to `as_of`, and from 0 to 1 how ordinary each day was."""
 
     as_of: date
     gmv: np.ndarray
-    is_promotion: np.ndarray
+    ordinary: np.ndarray
 
     @classmethod
-    def of(cls, totals: dict[date, float], as_of: date) -> "_Marketplace":
-        """Lay daily totals out by age, from `as_of` back to the first, with zeros between."""
-        gmv = np.zeros((as_of - min(totals)).days + 1)
-        gmv[[(as_of - day).days for day in totals]] = list(totals.values())
+    def of(cls, totals: dict[date, float], as_of: date, peak_factor: float) -> "_Marketplace":
+        """Lay totals out by age, from `as_of` back to the first steady day, with zeros between."""
+        ages = range((as_of - steady_period(totals)[0]).days + 1)
+        gmv = np.array([totals.get(as_of - timedelta(age), 0.0) for age in ages])
         usual = pd.Series(gmv).rolling(29, center=True, min_periods=1).median().to_numpy()
-        return cls(as_of, gmv, (usual > 0) & (gmv > PROMOTION_FACTOR * usual))
+        is_peak = (usual > 0) & (gmv / peak_factor > usual)
+        return cls(as_of, gmv, np.divide(usual, gmv, out=np.ones(gmv.size), where=is_peak) ** 2)
 
     def weights(self, half_life: float) -> np.ndarray:
-        """Weigh each day by its age. Promotions say nothing about ordinary days."""
-        return np.where(self.is_promotion, 0.0, 0.5 ** (np.arange(len(self.gmv)) / half_life))
+        """Weigh each day by its age, and by how much it says about ordinary days."""
+        return self.ordinary * 0.5 ** (np.arange(len(self.gmv)) / half_life)
 
     def weighted_sales(self, half_life: float) -> np.ndarray:
         """Sum the weighted sales for each weekday, which is numbered by age modulo seven."""
         return _by_weekday(self.weights(half_life) * self.gmv)
 
-    def forecast(self, days_ahead: np.ndarray) -> np.ndarray:
+    def forecast(self, days_ahead: np.ndarray, half_life: float) -> np.ndarray:
         """Extend a straight trend, scaled by how far each weekday lies above or below it."""
-        weights, time = self.weights(TREND_HALF_LIFE), -np.arange(len(self.gmv))
-        # A trend needs more history than the stretch that it is to be extended over.
-        degree = int(len(time) >= 2 * len(days_ahead))
-        trend = np.poly1d(np.polyfit(time, self.gmv, degree, w=np.sqrt(weights)))
+        weights, time = self.weights(half_life), -np.arange(len(self.gmv))
+        middle, level = (np.average(values, weights=weights) for values in (time, self.gmv))
+        # The slope shrinks where history is short beside the stretch that it is extended over.
+        spread = np.average((time - middle) ** 2, weights=weights) + np.mean(days_ahead) ** 2
+        slope = np.average((time - middle) * self.gmv, weights=weights) / spread
+        trend = np.poly1d([slope, level - slope * middle])
         expected = _by_weekday(weights * trend(time))
-        sold = self.weighted_sales(TREND_HALF_LIFE)
+        sold = self.weighted_sales(half_life)
         rhythm = np.divide(sold, expected, out=np.ones(7), where=expected > 0)
         return np.maximum(trend(days_ahead) * rhythm[-days_ahead % 7], 0)
 
@@ -80,80 +91,94 @@ def _by_weekday(values: np.ndarray) -> np.ndarray:
 
 
 def dated_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Write down the daily sales that have a date, as the forecast reads them more than once.
+    """Write down the daily sales that have a date, as the forecast reads them more than once."""
+    dated = daily_sales(lines, orders).where("order_date IS NOT NULL")
+    return materialize(dated.withColumn("gmv", F.expr("coalesce(double(gmv), 0)")), "sales")
 
-    Amounts outside their plausible range are errors in the source, not demand, and add nothing.
+
+def steady_period(selling_days: Collection[date]) -> tuple[date, date]:
+    """Return the first and last day of steady sales, which a few mistyped dates do not move.
+
+    The week from the first, and that up to the last, have over half the usual selling days.
     """
-    plausible = F.col("price").between(*PLAUSIBLE_RANGES["price"])
-    plausible &= F.col("freight_value").between(*PLAUSIBLE_RANGES["freight_value"])
-    believed = lines.withColumn("gross_item_value", F.when(plausible, F.col("gross_item_value")))
-    dated = daily_sales(believed, orders).where("order_date IS NOT NULL")
-    return materialize(dated.withColumn("gmv", F.expr("coalesce(double(gmv), 0)")), "sales")
+    days = np.array(sorted(day.toordinal() for day in selling_days))
+    week_from = np.searchsorted(days, days + 7) - np.arange(days.size)
+    week_to = np.arange(days.size) + 1 - np.searchsorted(days, days - 6)
+    starts, ends = (days[2 * week > np.median(week)] for week in (week_from, week_to))
+    return date.fromordinal(starts[0]), date.fromordinal(ends[-1])
 
 
 def forecast_gmv(
-    sales: DataFrame, as_of: date | None = None, horizon: int = HORIZON_DAYS
+    sales: DataFrame, as_of: date | None = None, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Forecast each pair's value in BRL for the days after `as_of`, by default the last sale's.
+    """Forecast each pair's value in BRL for the days after `as_of`.
 
-    `sales` come from `dated_sales`; those after `as_of` are not used. Only the marketplace's
-    total for each day leaves the cluster.
+    `sales` come from `dated_sales`; those after `as_of` are not used. By default that is the last
+    day of steady sales, and any later ones are logged. Only the marketplace's total for each day
+    leaves the cluster.
     """
     spark = sales.sparkSession
-    if as_of is not None:
-        sales = sales.where(F.col("order_date") <= as_of)
     totals = dict(sales.groupBy("order_date").sum("gmv").collect())
+    if totals and as_of is None:
+        as_of = steady_period(totals)[1]
+        if later := [f"{day} ({totals[day]:.2f})" for day in sorted(totals) if day > as_of]:
+            log.warning("steady sales end on %s; not used: %s", as_of, ", ".join(later))
+    totals = {day: gmv for day, gmv in totals.items() if day <= as_of}
     if not totals:
         return small_table(spark, [], _FORECAST_SCHEMA)
-    market = _Marketplace.of(totals, as_of or max(totals))
+    market = _Marketplace.of(totals, as_of, settings.peak_factor)
 
-    days_ahead = np.arange(1, horizon + 1)
+    expected = market.forecast(np.arange(1, settings.horizon + 1), settings.trend_half_life)
     outlook = small_table(
         spark,
         [
             (market.as_of + timedelta(days), days, -days % 7, gmv)
-            for days, gmv in enumerate(market.forecast(days_ahead).tolist(), start=1)
+            for days, gmv in enumerate(expected.tolist(), start=1)
         ],
         "forecast_date date, days_ahead int, weekday int, market_gmv double",
     )
     forecast = F.expr("market_gmv * share AS forecast_gmv")
-    shared_out = _shares(sales, market).join(F.broadcast(outlook), "weekday")
+    shares = _shares(sales.where(F.col("order_date") <= as_of), market, settings)
+    shared_out = shares.join(F.broadcast(outlook), "weekday")
     return shared_out.select(*SERIES, "forecast_date", "days_ahead", forecast)
 
 
-def _shares(sales: DataFrame, market: _Marketplace) -> DataFrame:
+def _shares(sales: DataFrame, market: _Marketplace, settings: ForecastSettings) -> DataFrame:
     """Return the share of the marketplace that each pair is expected to have on each weekday."""
     age = F.datediff(F.lit(market.as_of), "order_date")
-    ordinary = ~age.isin(np.flatnonzero(market.is_promotion).tolist())
+    peaks = np.flatnonzero(market.ordinary < 1).tolist()
+    peak_weights = (F.when(age == peak, float(market.ordinary[peak])) for peak in peaks)
+    ordinary = F.coalesce(*peak_weights, (age < market.gmv.size).cast("double"))
 
     def weighted(measure: str, half_life: float) -> Column:
-        return F.sum(F.when(ordinary, F.pow(0.5, age / half_life) * F.col(measure)))
+        return F.sum(ordinary * F.pow(0.5, age / half_life) * F.col(measure))
 
     observed = sales.groupBy(*SERIES, (age % 7).alias("weekday")).agg(
-        weighted("gmv", LONG_RUN_HALF_LIFE).alias("long_run"),
-        weighted("gmv", RECENT_HALF_LIFE).alias("recent"),
-        weighted("line_count", LONG_RUN_HALF_LIFE).alias("lines"),
+        weighted("gmv", settings.long_run_half_life).alias("long_run"),
+        weighted("gmv", settings.recent_half_life).alias("recent"),
+        weighted("line_count", settings.long_run_half_life).alias("lines"),
     )
     pairs = observed.groupBy(*SERIES).agg(
         *(F.sum(name).alias(name) for name in ("long_run", "recent", "lines")),
         F.expr("map_from_entries(collect_list(struct(weekday, long_run))) AS by_weekday"),
     )
 
-    market_by_weekday = market.weighted_sales(LONG_RUN_HALF_LIFE)
+    market_by_weekday = market.weighted_sales(settings.long_run_half_life)
     market_long_run = F.lit(float(market_by_weekday.sum()))
+    market_recent = F.lit(float(market.weighted_sales(settings.recent_half_life).sum()))
     long_run_share = F.try_divide("long_run", market_long_run)
 
     def adjustment(own_sales: Column, market_sales: Column) -> Column:
         """Compare a part of history with the whole, trusting it by the lines expected in it."""
         lines = F.col("lines") * F.try_divide(market_sales, market_long_run)
         relative = F.try_divide(F.coalesce(own_sales, F.lit(0)), market_sales * long_run_share)
-        trust = F.try_divide(lines, lines + CREDIBLE_LINES)
+        trust = F.try_divide(lines, lines + settings.credible_lines)
         return F.coalesce(1 + trust * (relative - 1), F.lit(1))
 
     weekday = F.col("weekday")
     share = (
         long_run_share
-        * adjustment(F.col("recent"), F.lit(float(market.weighted_sales(RECENT_HALF_LIFE).sum())))
+        * adjustment(F.col("recent"), market_recent)
         * adjustment(F.col("by_weekday")[weekday], F.lit(market_by_weekday.tolist())[weekday])
     )
     return pairs.withColumn("weekday", F.expr("explode(sequence(0, 6))")).select(
@@ -161,13 +186,13 @@ def _shares(sales: DataFrame, market: _Marketplace) -> DataFrame:
     )
 
 
-def backtest(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Hold out the last days, and compare their forecast with repeating the days before them.
+def backtest(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Hold out the last steady days, and compare their forecast with repeating those before.
 
     Returns one row for each method, with its total and its error over all pairs and days.
     """
-    last_day = sales.agg(F.max("order_date")).first()[0]
-    as_of = last_day and last_day - timedelta(horizon)
+    days, horizon = distinct_days(sales, "order_date"), settings.horizon
+    as_of = steady_period(days)[1] - timedelta(horizon) if days else None
     days_ahead = F.datediff("order_date", F.lit(as_of).cast("date"))
 
     def stretch(shift: int, name: str) -> DataFrame:
@@ -175,7 +200,7 @@ def backtest(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         return shifted.where(F.col("days_ahead").between(1, horizon)).withColumnRenamed("gmv", name)
 
     cells = (
-        forecast_gmv(sales, as_of, horizon)
+        forecast_gmv(sales, as_of, settings)
         .select(*SERIES, "days_ahead", F.col("forecast_gmv").alias("forecast"))
         .unionByName(stretch(0, "actual"), allowMissingColumns=True)
         .unionByName(stretch(horizon, "repeat"), allowMissingColumns=True)

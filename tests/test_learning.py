@@ -159,3 +159,25 @@ def test_forecast_follows_trend_and_weekdays_but_not_a_promotion(spark):
     for row in rows:
         expected = ordinary(row.product_category, row.forecast_date)
         assert row.forecast_gmv == pytest.approx(expected, rel=0.05)
+
+
+@pytest.mark.parametrize("stray", [date(1, 1, 1), date(2018, 9, 1), date(2081, 1, 1), date.max])
+def test_a_mistyped_date_does_not_move_the_forecast(spark, stray, caplog):
+    days = [date(2018, 1, 1) + timedelta(offset) for offset in range(100)]
+    schema = "order_date date, customer_state string, product_category string"
+    rows = [(day, "AA", "toys", 5, 100.0) for day in [*days, stray]]
+    sales = small_table(spark, rows, f"{schema}, line_count int, gmv double")
+    assert_rows(
+        forecast.forecast_gmv(sales).select("forecast_date", "forecast_gmv"),
+        [(days[-1] + timedelta(ahead), 100.0) for ahead in range(1, 29)],
+    )
+    assert (str(stray) in caplog.text) == (stray > days[-1])
+    assert_rows(forecast.backtest(sales).select("actual_gmv"), [(2_800.0,)] * 2)
+
+
+def test_actual_sales_in_the_backtest_include_implausible_amounts(spark, tmp_path):
+    shop = clean_shop()
+    line = shop["raw_order_items"][0][:5]
+    shop["raw_order_items"] += [(*line, "250000", "1"), (*line, "-5", "0")]
+    backtest = queries.daily_gmv_forecast_backtest(spark, write_shop(shop, tmp_path))
+    assert_rows(backtest.select("actual_gmv"), [(12 * 12 + 250_001 - 5.0,)] * 2)
