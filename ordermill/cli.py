@@ -1,5 +1,6 @@
 """Load, build, check and query a marketplace's order warehouse."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,17 +12,24 @@ from ordermill.analytics import cards
 from ordermill.catalog import QUERIES, register_views
 from ordermill.models.marts import LINE_FACT, MARTS, derive
 from ordermill.models.staging import Staging, stage_extracts
-from ordermill.models.status_history import ORDER_STATUS_HISTORY
-from ordermill.plans import backfill, daily, gate, incremental, rates, refresh
+from ordermill.models.status_history import EXTRACT_HISTORY
+from ordermill.plans import backfill, daily, gate, incremental, landing, rates, refresh, upkeep
 from ordermill.quality.checks import FAIL
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import build_session
-from ordermill.sources.exports import export_source, read_response_log
+from ordermill.sources.exports import (
+    MULTILINE_TABLES,
+    convert_exports,
+    export_source,
+    read_csv,
+    read_response_log,
+)
 from ordermill.sources.raw import RawSource, parquet_source
-from ordermill.sources.schemas import REFERENCE_TABLES
+from ordermill.sources.schemas import EXPORTED_TABLES, RAW_COLUMNS
+from ordermill.sources.store import Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.jobs import STREAM_JOBS
-from ordermill.streaming.runner import FILE_FORMATS, drain, read_inbox
+from ordermill.streaming.runner import FILE_FORMATS, drain, keep_running, read_inbox
 
 type Command = Callable[[Warehouse, Namespace], int | None]
 
@@ -40,11 +48,17 @@ def _run_day(warehouse: Warehouse, args: Namespace) -> int:
     return _report_build(warehouse, outcomes, args)
 
 
-def _backfill(warehouse: Warehouse, args: Namespace) -> None:
-    """Land a range of days with their rates, and rebuild the order and line facts."""
+def _convert(warehouse: Warehouse, args: Namespace) -> None:
+    """Parse the exports once into Parquet in the given folder, for later loads with --parquet."""
     source = _source(warehouse.spark, args)
-    backfill.backfill(source, warehouse, args.start, args.end, REFERENCE_TABLES)
-    _deliver(backfill.backfill_report(warehouse, args.start, args.end), args)
+    convert_exports(warehouse.spark, source, EXPORTED_TABLES, warehouse.root)
+
+
+def _backfill(warehouse: Warehouse, args: Namespace) -> int:
+    """Land a range of days with their rates, then build and check every model."""
+    source = _source(warehouse.spark, args)
+    outcomes = backfill.backfill_warehouse(source, warehouse, args.start, args.end)
+    return _report_build(warehouse, outcomes, args)
 
 
 def _land(warehouse: Warehouse, args: Namespace) -> None:
@@ -60,15 +74,25 @@ def _load_rates(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _merge_extracts(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge nightly status extracts, later than any run so far, into the status history."""
+    """Merge nightly status extracts, in any order, into the history that status reports read."""
     extracts = stage_extracts(warehouse.spark.read.parquet(args.extracts))
-    ORDER_STATUS_HISTORY.merge(warehouse.snapshots, extracts, "extracted_at")
+    EXTRACT_HISTORY.merge(warehouse.snapshots, extracts, "extracted_at")
+
+
+def _merge_reviews(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge late reviews, and the orders of days landed since, into the order fact."""
+    reviews = read_csv(warehouse.spark, args.reviews, RAW_COLUMNS["raw_order_reviews"])
+    incremental.merge_late_reviews(warehouse, reviews)
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> int:
     """Build and check every model from what has landed."""
-    staging = Staging.landed(warehouse.raw)
-    outcomes = gate.build_models(staging, warehouse, full_refresh=args.full_refresh)
+    outcomes = gate.build_models(
+        Staging.landed(warehouse.raw),
+        warehouse,
+        day=args.day or incremental.high_water_mark(warehouse.raw.view(), landing.LANDED_ORDERS),
+        full_refresh=args.full_refresh,
+    )
     return _report_build(warehouse, outcomes, args)
 
 
@@ -84,17 +108,18 @@ def _repair(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Process the files that have arrived in an inbox since the job last ran."""
+    """Run streaming jobs side by side, each on the files that arrived since it last ran."""
 
     def arrivals(table: str) -> DataFrame:
-        folder = f"{args.inbox}/{table}"
-        return read_inbox(warehouse.spark, folder, table, args.format, args.files_per_batch)
+        spark, folder = warehouse.spark, f"{args.inbox}/{table}"
+        options = {"multiLine": str(table in args.multiline)} if args.format == "csv" else {}
+        return read_inbox(spark, folder, table, args.format, args.files_per_batch, options)
 
-    writer = STREAM_JOBS[args.job](arrivals, warehouse)
+    writers = [STREAM_JOBS[job](arrivals, warehouse) for job in args.jobs]
     if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+        keep_running(args.every, *writers)
     else:
-        drain(writer)
+        drain(*writers)
 
 
 def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
@@ -104,7 +129,10 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
 
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query on the raw layer, or on a folder of raw Parquet tables."""
-    _deliver(QUERIES[args.name](warehouse.spark, warehouse.root), args)
+    query, dated = QUERIES[args.name], {"as_of": args.as_of} if args.as_of else {}
+    if dated and "as_of" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} takes no --as-of")
+    _deliver(query(warehouse.spark, warehouse.root, **dated), args)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -120,21 +148,26 @@ def _offenders(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(check.offenders(*map(warehouse.spark.table, (model, *check.needs))), args)
 
 
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy the current marts to plain Parquet folders, each under its table's name."""
+    marts = warehouse.marts.view()
+    upkeep.export_tables(marts, [*map(Table, args.marts)] or marts.tables(), args.folder)
+
+
 def _tidy(warehouse: Warehouse, args: Namespace) -> None:
-    """Compact the named tables, and list the folders that no table uses any more."""
+    """Compact the fragmented days of the named tables, and list the folders no longer in use."""
     for store in warehouse.layers.values():
-        stored = store.view()
-        for table in stored.tables():
+        for table in store.view().tables():
             if table.name in args.compact:
-                store.compact(table)
-        for folder in store.superseded():
+                upkeep.compact(store, table)
+        for folder in upkeep.unused_folders(store):
             print(folder)
 
 
 def _source(spark: SparkSession, args: Namespace) -> RawSource:
     if args.parquet:
         return parquet_source(spark, args.exports)
-    return export_source(spark, args.exports, dict(args.file), multiline=not args.single_line)
+    return export_source(spark, args.exports, dict(args.file), multiline=args.multiline)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -150,7 +183,16 @@ def _report_build(warehouse: Warehouse, outcomes: list[gate.Outcome], args: Name
 
 
 def _parser() -> ArgumentParser:
-    source = ArgumentParser(add_help=False)
+    csv = ArgumentParser(add_help=False)
+    csv.add_argument(
+        "--multiline",
+        nargs="*",
+        choices=RAW_COLUMNS,
+        default=MULTILINE_TABLES,
+        metavar="TABLE",
+        help="tables with line breaks in values, whose files cannot be split (default: reviews)",
+    )
+    source = ArgumentParser(add_help=False, parents=[csv])
     source.add_argument("--exports", required=True, help="folder of <table>.csv exports")
     source.add_argument("--parquet", action="store_true", help="read <table>.parquet instead")
     source.add_argument(
@@ -161,9 +203,6 @@ def _parser() -> ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="a table's export goes by another name",
     )
-    source.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break: split large files"
-    )
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=100, help="otherwise, rows to print")
@@ -178,33 +217,40 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
+    add("convert", _convert, source)
     add("run-day", _run_day, source, result).add_argument("day", type=date.fromisoformat)
     for ranged in (add("backfill", _backfill, source, result), add("land", _land, source, result)):
         ranged.add_argument("start", type=date.fromisoformat)
         ranged.add_argument("end", type=date.fromisoformat, help="the last day, included")
     add("load-rates", _load_rates, result).add_argument("responses", help="JSON lines")
     add("merge-extracts", _merge_extracts).add_argument("extracts", help="Parquet files")
-    add("build", _build, result).add_argument(
+    add("merge-reviews", _merge_reviews).add_argument("reviews", help="CSV files")
+    build = add("build", _build, result)
+    build.add_argument("--day", type=date.fromisoformat, help="default: the last landed day")
+    build.add_argument(
         "--full-refresh", action="store_true", help="rebuild the incremental line fact too"
     )
     add("refresh", _refresh).add_argument("marts", nargs="*", choices=list(MARTS), metavar="MART")
     add("repair", _repair, result)
 
-    stream = add("stream", _stream)
-    stream.add_argument("job", choices=STREAM_JOBS)
+    stream = add("stream", _stream, csv)
+    stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="holds a folder for each raw table")
     stream.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     add("dashboard", _dashboard, result)
-    add("query", _query, result).add_argument(
-        "name", choices=QUERIES, metavar="NAME", help="one of %(choices)s"
-    )
+    query = add("query", _query, result)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--as-of", type=date.fromisoformat, help="the last day a forecast sees")
     add("sql", _sql, result).add_argument("statement")
     add("offenders", _offenders, result).add_argument(
         "check", choices=_CHECKS, metavar="MODEL.COLUMN.CHECK", help="one of %(choices)s"
     )
+    export = add("export", _export)
+    export.add_argument("folder", help="a new folder")
+    export.add_argument("marts", nargs="*", metavar="MART", help="default: all")
     add("tidy", _tidy).add_argument("--compact", nargs="+", default=[], metavar="TABLE")
     return parser
 

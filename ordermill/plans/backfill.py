@@ -13,6 +13,7 @@ from ordermill.functions.times import days_between
 from ordermill.models.dimensions import dim_dates
 from ordermill.models.marts import LINE_FACT, ORDER_FACT
 from ordermill.models.staging import Staging
+from ordermill.plans.gate import Outcome, build_models
 from ordermill.plans.landing import (
     landed_counts,
     load_order_days,
@@ -23,6 +24,7 @@ from ordermill.plans.rates import AS_REQUESTED, day_responses, load_rates
 from ordermill.plans.refresh import refresh_marts
 from ordermill.session import run_together
 from ordermill.sources.raw import RawSource
+from ordermill.sources.schemas import REFERENCE_TABLES
 from ordermill.sources.store import StoreView, Table, TableStore
 from ordermill.sources.warehouse import Warehouse
 
@@ -41,34 +43,47 @@ FACT_INPUTS = (
 DAYS_PER_STEP = 366
 
 
-def backfill(
+def land_range(
     source: RawSource,
-    warehouse: Warehouse,
+    raw: TableStore,
     start: date,
     end: date,
-    reference_tables: Sequence[str] = FACT_INPUTS,
+    reference_tables: Sequence[str] = REFERENCE_TABLES,
 ) -> None:
-    """Land the days from `start` to `end` with their rates, then rebuild both order facts.
-
-    The sources are read once however long the range is. The facts are rebuilt from all that has
-    landed, because fresh reference data and rates also bear on days outside the range.
-    """
-    days, raw = days_between(start, end), warehouse.raw
+    """Land the days from `start` to `end` with their rates, reading each source just once."""
+    days = days_between(start, end)
     responses = day_responses(source("raw_fx_responses"), start, end)
     run_together(
-        warehouse.spark,
+        raw.spark,
         lambda: load_reference_tables(source, raw, reference_tables),
         lambda: load_order_days(source, raw, days),
         lambda: load_rates(raw, responses, AS_REQUESTED),
     )
-    refresh_marts(Staging.landed(raw), warehouse.marts, [ORDER_FACT.name, LINE_FACT.name])
+
+
+def backfill_warehouse(
+    source: RawSource, warehouse: Warehouse, start: date, end: date
+) -> list[Outcome]:
+    """Land a range of days, then build and check every model, the line fact in full."""
+    land_range(source, warehouse.raw, start, end)
+    return build_models(Staging.landed(warehouse.raw), warehouse, day=end, full_refresh=True)
+
+
+def backfill(source: RawSource, warehouse: Warehouse, start: date, end: date) -> None:
+    """Land a range of days, then rebuild just the order and line facts, without checks.
+
+    The facts are rebuilt from all that has landed, because fresh reference data and rates also
+    bear on days outside the range.
+    """
+    land_range(source, warehouse.raw, start, end, FACT_INPUTS)
+    refresh_marts(Staging.landed(warehouse.raw), warehouse.marts, [ORDER_FACT.name, LINE_FACT.name])
 
 
 def backfill_report(warehouse: Warehouse, start: date, end: date) -> DataFrame:
     """Return what is stored for each day of a range: orders, lines and their value."""
     marts = warehouse.marts.view()
     load_date = F.col("order_date").alias("load_date")
-    orders = marts.read(ORDER_FACT).where(F.col("order_date").between(start, end))
+    orders = marts.read(ORDER_FACT, days_between(start, end))
     paid = orders.groupBy(load_date).agg(
         total("total_payment_value").alias("gmv_brl"),
         total("total_payment_value_usd").alias("gmv_usd"),

@@ -3,13 +3,24 @@
 from datetime import date, datetime
 from itertools import count
 
+import duckdb
 import pytest
 
+from ordermill.catalog import QUERIES
 from ordermill.cli import CHECK_FAILED, main
+from ordermill.models.marts import MARTS
 from ordermill.sources.schemas import raw_schema
 from ordermill.streaming.jobs import STREAM_JOBS
-from tests.support.comparison import assert_rows
-from tests.support.shop import CLEAN_DAYS, clean_shop, hex_id, write_exports, write_rows
+from tests.support.comparison import assert_rows, rows_of
+from tests.support.shop import (
+    CLEAN_DAYS,
+    clean_shop,
+    day_response,
+    hex_id,
+    row,
+    write_exports,
+    write_rows,
+)
 
 THURSDAY, FRIDAY, SATURDAY = CLEAN_DAYS
 
@@ -73,7 +84,7 @@ def test_a_failed_check_sets_the_exit_status_and_names_its_offenders(run, result
 def test_streamed_csv_files_meet_landed_orders_and_rates(run, result_of, tmp_path, capsys):
     shop, inbox = clean_shop(), tmp_path / "inbox"
     exports = write_exports(shop, tmp_path / "exports")
-    assert run("land", THURSDAY, THURSDAY, "--exports", exports, "--single-line") == 0
+    assert run("land", THURSDAY, THURSDAY, "--exports", exports) == 0
     assert run("load-rates", f"{exports}/raw_fx_responses.json") == 0
 
     (inbox / "raw_order_payments").mkdir(parents=True)
@@ -85,10 +96,55 @@ def test_streamed_csv_files_meet_landed_orders_and_rates(run, result_of, tmp_pat
 
     capsys.readouterr()
     assert run("tidy", "--compact", "daily_gmv") == 0
-    assert capsys.readouterr().out.count("/marts/daily_gmv/") == 2
+    # The second batch replaced the first one's folder, and left nothing to compact.
+    assert capsys.readouterr().out.count("/marts/daily_gmv/") == 1
     assert_rows(result_of("sql", "TABLE daily_gmv"), [(date.fromisoformat(THURSDAY), 2, 10, 5)])
 
 
+def test_a_backfill_serves_the_dashboard_and_other_engines(run, result_of, spark, tmp_path):
+    exports, converted = write_exports(clean_shop(), tmp_path / "exports"), f"{tmp_path}/converted"
+    assert main(["convert", converted, "--exports", exports], spark) == 0
+    for start, end in [(SATURDAY, SATURDAY), (THURSDAY, FRIDAY)]:
+        report = result_of("backfill", start, end, "--exports", converted, "--parquet")
+        assert_rows(report.groupBy("status").count(), [("pass", 20)])
+    cards = result_of("dashboard").where("card IN ('card_total_orders', 'card_top_categories')")
+    assert_rows(cards.select("label", "value"), [(None, 6), ("books", 144)])
+
+    assert run("export", tmp_path / "plain") == 0
+    assert {folder.name for folder in (tmp_path / "plain").iterdir()} == set(MARTS)
+    lines = f"SELECT count(*), max(order_date) FROM '{tmp_path}/plain/fct_order_items/*.parquet'"
+    assert duckdb.sql(lines).fetchall() == [(12, date.fromisoformat(SATURDAY))]
+
+    forecast = result_of("query", "daily_gmv_forecast", "--as-of", FRIDAY).where("days_ahead = 1")
+    assert_rows(forecast.select("forecast_date"), [(date.fromisoformat(SATURDAY),)])
+
+
+def test_streamed_rates_and_merged_reviews_reach_the_order_fact(run, result_of, tmp_path):
+    shop, inbox = clean_shop(), tmp_path / "inbox"
+    exports = write_exports(shop, tmp_path / "exports")
+    assert run("run-day", THURSDAY, "--exports", exports) == 0
+    usd = ("query", "gmv_by_category_state_month")
+    assert_rows(result_of(*usd).select("gmv_usd"), [(24.0,)])
+
+    arriving = {
+        "raw_fx_responses": [day_response(9, THURSDAY, THURSDAY, 6.0)],
+        "raw_orders": [shop["raw_orders"][1]],
+    }
+    for table, rows in arriving.items():
+        (inbox / table).mkdir(parents=True)
+        write_rows(table, rows, inbox / table / "0.parquet")
+    assert run("stream", "rates", "land-orders", "--inbox", inbox) == 0
+    assert_rows(result_of(*usd).select("gmv_usd"), [(8.0,)])
+
+    review = row("raw_order_reviews", review_id="r", order_id=hex_id("order 0"), review_score="5")
+    late = write_exports({"raw_order_reviews": [review]}, tmp_path / "late")
+    scores = [(hex_id(f"order {number}"), score) for number, score in [(0, 5), (1, 4), (3, 4)]]
+    for command in [("merge-reviews", late), ("merge-reviews", late), ("refresh", "fct_orders")]:
+        assert run(*command) == 0
+        assert_rows(result_of("sql", "SELECT order_id, review_score FROM fct_orders"), scores)
+    assert result_of("sql", "TABLE stg_order_reviews").count() == 7
+
+
 def test_marts_are_not_emptied_for_want_of_a_raw_table(run, warehouse):
     with pytest.raises(LookupError, match="no table raw_sellers"):
         run("refresh", "dim_sellers")
@@ -104,6 +160,19 @@ def test_status_reports_read_the_stored_history(run, result_of, tmp_path):
     assert_rows(moves, [("created", "shipped", 1, 1, 3.0, 3.0)])
 
 
+def test_late_extracts_after_a_daily_run_give_the_reports_of_the_raw_ones(
+    spark, run, result_of, small_dir, tmp_path
+):
+    run("run-day", THURSDAY, "--exports", small_dir, "--parquet")
+    extracts = spark.read.parquet(f"{small_dir}/raw_order_extracts.parquet")
+    punctual = "received_at < extracted_at + INTERVAL 1 DAY"
+    for number, condition in enumerate([punctual, f"NOT {punctual}"]):
+        extracts.where(condition).write.parquet(f"{tmp_path}/{number}")
+        assert run("merge-extracts", f"{tmp_path}/{number}") == 0
+    for name in ("order_status_at_review", "order_status_transitions", "order_backlog_daily"):
+        assert_rows(result_of("query", name), rows_of(QUERIES[name](spark, small_dir)))
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_stream_job_starts_on_an_empty_inbox(run, tmp_path, job):
     for table in clean_shop():
