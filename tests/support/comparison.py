@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ordermill.sources.schemas import RAW_COLUMNS
 
@@ -34,13 +35,28 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """Assert the columns and rows that DuckDB gives for `sql`."""
+    """Assert the columns, their kinds of type and the rows that DuckDB gives for `sql`."""
     with duckdb_over(data_dir) as connection:
         result = connection.sql(sql)
         assert frame.columns == result.columns, f"{frame.columns} != {result.columns}"
+        kinds = [_kind(name) for _, name in frame.dtypes]
+        assert kinds == [_kind(str(name)) for name in result.types], f"{kinds} != {result.types}"
         assert_rows(frame, result.fetchall())
 
 
+def assert_table(frame: DataFrame, columns: str, expected: Iterable[Sequence]) -> None:
+    """Assert the exact names and types of the columns, and the rows in any order."""
+    declared = StructType.fromDDL(columns)
+    assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]
+    assert_rows(frame, expected)
+
+
+def _kind(type_name: str) -> str:
+    """Name a type alike for both engines, which differ in how wide they make numbers."""
+    name = type_name.lower().partition("(")[0].removesuffix("_ntz")
+    return "integer" if "int" in name else name.replace("varchar", "string")
+
+
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(0,) if v is None or isinstance(v, float) else (1, v) for v in row]

@@ -1,4 +1,4 @@
-"""Every query with an SQL definition returns the rows that DuckDB computes from it."""
+"""Every warehouse query with an SQL definition returns the rows that DuckDB computes from it."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from ordermill.sql_definitions import sql_definitions
 from tests.support.ahead import run_ahead
 from tests.support.comparison import assert_matches_sql
 
-DEFINITIONS = sql_definitions()
+DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if name in QUERIES}
 
 
 @pytest.fixture(scope="module")
