@@ -75,7 +75,8 @@ def text_counter(vocabulary: UnigramVocabulary) -> Callable[[bytes], int]:
     def marked(text: bytes) -> str:
         return f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK) if text else ""
 
-    if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores):
+    spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
+    if spans_words or SPACE_MARK not in vocabulary.scores:
         return lambda text: count(marked(text))
     # No piece runs from a word into the next space, so every path passes there, and counts add up.
     words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*").findall
