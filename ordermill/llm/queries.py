@@ -12,7 +12,7 @@ from ordermill.llm.near_dedup import Likeness, mark_near_duplicates
 from ordermill.llm.neighbours import TreeSearch, nearest_neighbours
 from ordermill.llm.packing import pack_pieces
 from ordermill.llm.texts import without_white_space, word_count
-from ordermill.llm.token_counts import UnigramVocabulary, token_count
+from ordermill.llm.token_counts import Vocabulary, count_tokens
 from ordermill.llm.tokenizing import token_pieces, tokenizer_file
 from ordermill.llm.toxicity import SubwordModel, fit_subword_model
 from ordermill.sources.scratch import materialize, scratch_folder
@@ -74,10 +74,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each document's tokens, reading the 32,000 scored pieces as a unigram vocabulary."""
-    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", token_count("text", vocabulary).alias("n_tokens"))
+    """Count each document's tokens when 32,000 scored pieces cut it as unigrams, and as BPE."""
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    counts = count_tokens("text", vocabulary, ("unigram", "bpe")).alias("counts")
+    counted = read_table(spark, folder, "documents").select("doc_id", counts)
+    return counted.selectExpr("doc_id", "counts.unigram AS n_tokens", "counts.bpe AS n_bpe_tokens")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

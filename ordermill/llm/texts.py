@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -39,15 +39,19 @@ def map_texts(
 ) -> Column:
     """Apply a function to the UTF-8 bytes of each whole text, null being empty.
 
-    `prepare` makes the function, once in each task. Texts travel in Arrow batches and become
-    Python objects one at a time, so a task holds one batch and the work on one text.
+    `prepare` makes the function, once in each Python worker. Texts travel in Arrow batches and
+    become Python objects one at a time, so a task holds one batch and the work on one text.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
+    # A worker keeps its own copy of a broadcast from task to task, for as long as they need it.
+    prepared = SparkSession.active().sparkContext.broadcast([])
 
     @F.arrow_udf(spark_type)
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = prepare()
+        if not prepared.value:
+            prepared.value.append(prepare())
+        (measure,) = prepared.value
         for texts in batches:
             yield pa.array([measure(one.as_py()) for one in texts], arrow_type)
 

@@ -1,16 +1,21 @@
-"""Counting the tokens of a unigram tokenizer without ever building them.
+"""Counting tokens without ever building them.
 
 An Aho-Corasick automaton lists every vocabulary piece in a word, and a Viterbi pass carries only
 the best score and its number of pieces to each position. There is no lattice and no backtracking.
+
+That is how a unigram tokenizer cuts. A BPE model reads its scores as merge priorities instead, so
+for it the same pass over the same matches picks each position's piece by another rule.
 """
 
 import json
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
+from typing import Literal
 
 import ahocorasick
 from pyspark.sql import Column
@@ -22,12 +27,20 @@ from ordermill.llm.texts import map_texts
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-REMEMBERED_WORDS = 500_000
+# A worker remembers its answers for this many words, and for as many pairs of pieces.
+REMEMBERED = 500_000
+
+Rule = Literal["unigram", "bpe"]
+
+# The place of a piece's last character, then its text, length, score and number of tokens. That
+# number is 0 for an unknown character that joins those beside it. Matches come by their end, the
+# longest first.
+Match = tuple[int, tuple[str, int, float, int]]
 
 
 @dataclass(frozen=True)
-class UnigramVocabulary:
-    """Pieces with their log scores, for texts whose spaces become marks, with one more in front.
+class Vocabulary:
+    """Pieces with their scores, for texts whose spaces become marks, with one more in front.
 
     With `byte_fallback` a character outside the vocabulary costs a token for each of its bytes.
     Otherwise a run of such characters is one unknown token.
@@ -37,7 +50,7 @@ class UnigramVocabulary:
     byte_fallback: bool
 
     @classmethod
-    def from_sentencepiece(cls, path: str) -> "UnigramVocabulary":
+    def from_sentencepiece(cls, path: str) -> "Vocabulary":
         """Read the pieces and scores of a SentencePiece model that leaves its input as it is."""
         model = SentencePieceProcessor(model_file=path)
         # Folding case, width or white space would each change this text.
@@ -51,7 +64,7 @@ class UnigramVocabulary:
         return cls(scores, any(map(model.is_byte, numbers)))
 
     @classmethod
-    def from_tokenizer_json(cls, path: str) -> "UnigramVocabulary":
+    def from_tokenizer_json(cls, path: str) -> "Vocabulary":
         """Read the pieces and scores of a `tokenizers` file; normalising is left to the caller."""
         model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
         if model["type"] != "Unigram":
@@ -59,61 +72,104 @@ class UnigramVocabulary:
         return cls(dict(model["vocab"]), model.get("byte_fallback", False))
 
 
-def token_count(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
-    """Count the pieces of each whole text's best segmentation; a null or empty text has none.
+def count_tokens(
+    text: Column | str, vocabulary: Vocabulary, rules: Sequence[Rule] = ("unigram",)
+) -> Column:
+    """Count each whole text's tokens, as a struct with a field for each of the `rules`.
 
-    Ties fall as in the tokenizers: of equally good ways to reach a position, that whose last
-    piece is longest stays. Each row is counted on its own, with no shuffle.
+    Ties fall as in the tokenizers. For unigrams, of equally good ways to reach a position, that
+    whose last piece is longest stays; for BPE the leftmost of equally good merges comes first.
+    A null or empty text has no tokens. Each row is counted on its own, with no shuffle.
     """
-    return map_texts(text, lambda: text_counter(vocabulary), "long")
+    fields = ", ".join(f"{rule} long" for rule in rules)
+    return map_texts(text, lambda: text_counter(vocabulary, rules), fields)
 
 
-def text_counter(vocabulary: UnigramVocabulary) -> Callable[[bytes], int]:
-    """Return a function from a UTF-8 text to its number of tokens."""
-    count = _piece_counter(vocabulary)
+def text_counter(
+    vocabulary: Vocabulary, rules: Sequence[Rule] = ("unigram",)
+) -> Callable[[bytes], tuple[int, ...]]:
+    """Return a function from a UTF-8 text to its number of tokens under each rule."""
+    known = {"unigram": _best_path_length, "bpe": _merge_path_counter(vocabulary.scores)}
+    path_lengths, matches_in = [known[rule] for rule in rules], _matcher(vocabulary)
 
-    def marked(text: bytes) -> str:
-        return f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK) if text else ""
+    def count(stretch: str) -> tuple[int, ...]:
+        return tuple([length(len(stretch), matches_in(stretch)) for length in path_lengths])
 
+    # Where no piece runs from a word into the next space, all paths pass there and counts add up.
     spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
-    if spans_words or SPACE_MARK not in vocabulary.scores:
-        return lambda text: count(marked(text))
-    # No piece runs from a word into the next space, so every path passes there, and counts add up.
+    by_word = SPACE_MARK in vocabulary.scores and not spans_words
     words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*").findall
-    count_word = lru_cache(REMEMBERED_WORDS)(count)
-    return lambda text: sum(map(count_word, words(marked(text))))
+    count_word = lru_cache(REMEMBERED)(count)
+
+    def count_text(text: bytes) -> tuple[int, ...]:
+        if not text:
+            return count("")
+        marked = f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK)
+        return tuple(map(sum, zip(*map(count_word, words(marked))))) if by_word else count(marked)
+
+    return count_text
 
 
-def _piece_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
+def _matcher(vocabulary: Vocabulary) -> Callable[[str], Iterable[Match]]:
     automaton = ahocorasick.Automaton()
     for piece, score in vocabulary.scores.items():
-        automaton.add_word(piece, (len(piece), score, 1))
+        automaton.add_word(piece, (piece, len(piece), score, 1))
     automaton.make_automaton()
     alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
     unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
 
-    def with_unknowns(word: str) -> list[tuple]:
-        """Add a step for each character that is no piece; 0 tokens marks one that may fuse."""
+    def matches(word: str) -> Iterable[Match]:
+        if alphabet.issuperset(word):
+            return automaton.iter(word)
         unknowns = [
-            (last, (1, unknown_score, len(character.encode()) * vocabulary.byte_fallback))
-            for last, character in enumerate(word)
-            if character not in alphabet
+            (last, (letter, 1, unknown_score, len(letter.encode()) * vocabulary.byte_fallback))
+            for last, letter in enumerate(word)
+            if letter not in alphabet
         ]
-        return sorted([*automaton.iter(word), *unknowns], key=lambda step: step[0])
-
-    def count(word: str) -> int:
-        scores = [0.0] + [-math.inf] * len(word)
-        counts = [0] * len(scores)
-        unknown_end = None
-        # Steps come by their end, longest first, so a strict comparison gives the tie rule.
-        steps = automaton.iter(word) if alphabet.issuperset(word) else with_unknowns(word)
-        for last, (length, score, tokens) in steps:
+        return sorted([*automaton.iter(word), *unknowns], key=lambda match: match[0])
+
+    return matches
+
+
+def _best_path_length(size: int, matches: Iterable[Match]) -> int:
+    """Run Viterbi. As longer pieces come first, a strict comparison gives the tie rule."""
+    scores, counts, unknown_end = [0.0] + [-math.inf] * size, [0] * (size + 1), None
+    for last, (_, length, score, tokens) in matches:
+        end = last + 1
+        start = end - length
+        if (total := scores[start] + score) > scores[end]:
+            if not tokens:
+                tokens, unknown_end = int(start != unknown_end), end
+            scores[end], counts[end] = total, counts[start] + tokens
+    return counts[-1]
+
+
+def _merge_path_counter(scores: Mapping[str, float]) -> Callable[[int, Iterable[Match]], int]:
+    """Count along the one path on which merging would leave every two neighbours as they are."""
+    never = -math.inf
+
+    @lru_cache(REMEMBERED)
+    def may_follow(left: str, right: str) -> bool:
+        parts = list(left + right)
+        gains = [scores.get(one + other, never) for one, other in pairwise(parts)] + [never]
+        while (best := max(gains)) > never:
+            place = gains.index(best)
+            merged = parts[place] = parts[place] + parts.pop(place + 1)
+            del gains[place]
+            if place:
+                gains[place - 1] = scores.get(parts[place - 1] + merged, never)
+            if place + 1 < len(parts):
+                gains[place] = scores.get(merged + parts[place + 1], never)
+        return parts in ([left, right], [right])
+
+    def path_length(size: int, matches: Iterable[Match]) -> int:
+        pieces, counts, unknown_end = [""] * (size + 1), [0] * (size + 1), None
+        for last, (piece, length, _, tokens) in matches:
             end = last + 1
-            start = end - length
-            if (total := scores[start] + score) > scores[end]:
+            if not pieces[end] and may_follow(pieces[start := end - length], piece):
                 if not tokens:
                     tokens, unknown_end = int(start != unknown_end), end
-                scores[end], counts[end] = total, counts[start] + tokens
+                pieces[end], counts[end] = piece, counts[start] + tokens
         return counts[-1]
 
-    return count
+    return path_length

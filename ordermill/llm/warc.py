@@ -237,4 +237,4 @@ def _batched[T](sized_items: Iterable[tuple[T, int]]) -> Iterator[list[T]]:
 
 def _locate(hadoop_path: str) -> tuple[FileSystem, str]:
     """Find a path as Hadoop writes it: a URI, but with nothing escaped."""
-    return FileSystem.from_uri(quote(hadoop_path, safe=":/@"))
+    return FileSystem.from_uri(quote(hadoop_path.replace("s3a://", "s3://", 1), safe=":/@"))

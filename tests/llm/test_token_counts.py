@@ -1,15 +1,16 @@
-"""Count-only Viterbi against the unigram model of the `tokenizers` library."""
+"""Counts against the unigram model of `tokenizers`, and BPE against SentencePiece."""
 
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from ordermill.llm import queries
-from ordermill.llm.token_counts import SPACE_MARK, UnigramVocabulary, text_counter, token_count
+from ordermill.llm.token_counts import SPACE_MARK, Vocabulary, count_tokens, text_counter
 from ordermill.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.comparison import assert_rows
@@ -27,19 +28,32 @@ def tokens_in(text, tokenizer):
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    return Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+
+
+@pytest.fixture(scope="module")
+def bpe():
+    return SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+
+
+def test_merging_counts_what_the_model_itself_makes(vocabulary, bpe):
+    dice, count = random.Random(2), text_counter(vocabulary, ["bpe"])
+    scraps = [" ", "     ", "\n", "=", "====", "a", "aa", "the", "ing", "é", "梦", "7", "▁"]
+    texts = ["".join(dice.choices(scraps, k=dice.randrange(20))) for _ in range(5_000)]
+    for text in [*ODD_TEXTS[1:], *texts, prose(dice, 20_000), " " * 999]:
+        assert count(text.encode()) == (len(bpe.encode(text)),)
 
 
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     scores = {"▁": -1.0, "a": -1.0, "bc": -1.0, "▁ab": -2.0, "c": -1.0, "b": -9.0}
-    assert text_counter(UnigramVocabulary(scores, False))(b"abc") == 3
-    assert text_counter(UnigramVocabulary(scores | {"c": -0.5}, False))(b"abc") == 2
+    assert text_counter(Vocabulary(scores, False))(b"abc") == (3,)
+    assert text_counter(Vocabulary(scores | {"c": -0.5}, False))(b"abc") == (2,)
 
 
 @pytest.mark.parametrize(("byte_fallback", "tokens"), [(False, 4), (True, 8)])
 def test_unknown_characters_fuse_or_fall_back_to_bytes(byte_fallback, tokens):
-    count = text_counter(UnigramVocabulary({"▁": -1.0, "a": -1.0}, byte_fallback))
-    assert count("é梦ax".encode()) == tokens
+    count = text_counter(Vocabulary({"▁": -1.0, "a": -1.0}, byte_fallback))
+    assert count("é梦ax".encode()) == (tokens,)
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
@@ -49,14 +63,15 @@ def test_unknown_characters_fuse_or_fall_back_to_bytes(byte_fallback, tokens):
     st.booleans(),
 )
 def test_counts_equal_the_tokenizers_on_vocabularies_full_of_ties(scores, text, byte_fallback):
-    vocabulary = UnigramVocabulary({piece: float(n) for piece, n in scores.items()}, byte_fallback)
-    assert text_counter(vocabulary)(text.encode()) == tokens_in(text, unigram_tokenizer(vocabulary))
+    vocabulary = Vocabulary({piece: float(n) for piece, n in scores.items()}, byte_fallback)
+    (counted,) = text_counter(vocabulary)(text.encode())
+    assert counted == tokens_in(text, unigram_tokenizer(vocabulary))
 
 
 def test_odd_repeated_and_very_long_texts(spark, vocabulary):
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(1), 100_000), "梦x" * 50_000])]
     rows += [(None, "twice")] * 2
-    tokenizer, count = unigram_tokenizer(vocabulary), token_count("text", vocabulary)
+    tokenizer, count = unigram_tokenizer(vocabulary), count_tokens("text", vocabulary)["unigram"]
     assert_rows(
         with_clashing_columns(documents(spark, rows)).select("doc_id", count),
         [(doc_id, tokens_in(text, tokenizer)) for doc_id, text in rows],
@@ -65,14 +80,14 @@ def test_odd_repeated_and_very_long_texts(spark, vocabulary):
 
 
 def test_a_vocabulary_is_read_from_a_unigram_file_only(tmp_path):
-    unigram_tokenizer(UnigramVocabulary({"a": -1.5}, False)).save(f"{tmp_path}/unigram.json")
-    assert UnigramVocabulary.from_tokenizer_json(f"{tmp_path}/unigram.json").scores["a"] == -1.5
+    unigram_tokenizer(Vocabulary({"a": -1.5}, False)).save(f"{tmp_path}/unigram.json")
+    assert Vocabulary.from_tokenizer_json(f"{tmp_path}/unigram.json").scores["a"] == -1.5
     with pytest.raises(ValueError, match="no piece scores"):
-        UnigramVocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json"))
+        Vocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json"))
 
 
-def test_the_query_counts_what_the_tokenizer_would_make(spark, medium_dir, vocabulary):
+def test_the_query_counts_what_the_tokenizer_would_make(spark, medium_dir, vocabulary, bpe):
     rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     tokenizer = unigram_tokenizer(vocabulary)
-    expected = [(doc_id, tokens_in(text, tokenizer)) for doc_id, text in rows]
+    expected = [(n, tokens_in(text, tokenizer), len(bpe.encode(text))) for n, text in rows]
     assert_rows(queries.token_counts(spark, medium_dir), expected)
