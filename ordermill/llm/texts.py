@@ -13,6 +13,10 @@ from pyspark.sql.types import DataType
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The work on a batch of texts takes several times its size, and Spark's default is 64 MB.
+BATCH_BYTES = 2 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(text: Column | str) -> Column:
     """Read a null text as the empty one."""
@@ -34,6 +38,25 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session says how many."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def once_per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """Return a function by which all tasks of one Python worker share one result of `make`."""
+    # A worker keeps its own copy of a broadcast from task to task, for as long as they need it.
+    holder = spark.sparkContext.broadcast([])
+
+    def shared() -> T:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return shared
+
+
 def map_texts(
     text: Column | str, prepare: Callable[[], Callable[[bytes], object]], result_type: str
 ) -> Column:
@@ -42,16 +65,14 @@ def map_texts(
     `prepare` makes the function, once in each Python worker. Texts travel in Arrow batches and
     become Python objects one at a time, so a task holds one batch and the work on one text.
     """
-    spark_type = DataType.fromDDL(result_type)
+    spark, spark_type = SparkSession.active(), DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
-    # A worker keeps its own copy of a broadcast from task to task, for as long as they need it.
-    prepared = SparkSession.active().sparkContext.broadcast([])
+    use_small_batches(spark)
+    prepared = once_per_worker(spark, prepare)
 
     @F.arrow_udf(spark_type)
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if not prepared.value:
-            prepared.value.append(prepare())
-        (measure,) = prepared.value
+        measure = prepared()
         for texts in batches:
             yield pa.array([measure(one.as_py()) for one in texts], arrow_type)
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ordermill.llm.texts import or_empty
+from ordermill.llm.texts import once_per_worker, or_empty, use_small_batches
 
-# A task encodes about this many bytes of text at a time.
-SLAB_BYTES = 12 * 1024**2
+# A worker remembers the ids of this many words, the most recently learnt.
+REMEMBERED_WORDS = 400_000
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
+_ID_LIST = pa.large_list(pa.uint32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,17 +37,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     A null or empty text is one piece of just `end_id`. Repeated rows and null ids are documents
     like any other. Other columns are ignored, and no rows give no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    spark = docs.sparkSession
+    use_small_batches(spark)
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    encoder = once_per_worker(spark, lambda: _Encoder(Tokenizer.from_buffer(definition.value)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            for slab in _slabs(batch):
-                encoded = _encode(slab["text"].cast(pa.large_string()), *shared.value)
-                yield _pieces(slab["doc_id"], encoded, end_id, max_length)
+            encoded = encoder().encode(batch["text"].cast(pa.large_string()))
+            yield _pieces(batch["doc_id"], encoded, end_id, max_length)
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text")).mapInArrow(
@@ -53,6 +54,73 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     )
 
 
+class _Encoder:
+    """Encodes batches of texts.
+
+    A byte-level tokenizer always starts afresh at a space before a visible character. So texts
+    are cut there and only new words are encoded, which gives the same ids far sooner.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._token_bytes = tokenizer, _token_bytes(tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
+        unsafe = [*_WHITE_SPACE_STARTS, *(token.content.encode()[0] for token in added)]
+        self._begins_word = ~np.isin(np.arange(256), unsafe)
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LIST)
+
+    def encode(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
+        """Return each text's list of ids."""
+        if self._token_bytes is None:
+            return pa.array([self._ids_of(text) for text in texts], _ID_LIST)
+        data, bounds = _flat(texts)
+        cuts = self._word_starts(data)
+        # A text's last space does not begin a word of the next text.
+        cuts[bounds - 1] = False
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
+        words = _strings(data, cuts).dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
+        offsets = by_word.offsets.take(np.searchsorted(cuts, bounds))
+        return pa.LargeListArray.from_arrays(offsets, by_word.values)
+
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Return the ids of distinct words, learning the new ones and forgetting the oldest."""
+        wanted = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        self._known_words = pa.concat_arrays([self._known_words, new])[-REMEMBERED_WORDS:]
+        self._known_ids = ids[-REMEMBERED_WORDS:]
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Encode words in runs, and part the ids again by the bytes that they stand for."""
+        data, bounds = _flat(words)
+        begins_run = ~self._word_starts(data)[bounds]
+        begins_run[:-1] |= np.diff(bounds) == 1
+        begins_run[::_WORDS_PER_CALL] = True
+        runs = map(self._ids_of, _strings(data, bounds[begins_run]))
+        ids = np.concatenate([np.empty(0, np.uint32), *runs])
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _ids_of(self, text: pa.Scalar) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Mark, of all places up to the end, the spaces before neither space nor special token."""
+        starts = np.zeros(data.size + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        starts[spaces] = self._begins_word[data[spaces + 1]]
+        return starts
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """Return the bytes that each id stands for, if the tokenizer is a plain byte-level one."""
     splitter = tokenizer.pre_tokenizer
@@ -62,7 +130,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         or not isinstance(splitter, pre_tokenizers.ByteLevel)
         or splitter.add_prefix_space
         or not splitter.use_regex
-        or any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        or any(" " in token.content for token in added.values())
     ):
         return None
     lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -70,61 +139,6 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
 
 
-def _slabs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLAB_BYTES
-    _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
-    return map(batch.slice, starts, sizes)
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> pa.Array:
-    """Return each text's list of ids.
-
-    A byte-level tokenizer always starts afresh at a space before a visible character. So texts
-    are cut there and each distinct word is encoded once, which gives the same ids far sooner.
-    """
-    if token_bytes is None:
-        ids = [_ids_of(text.as_py(), tokenizer) for text in texts]
-        return pa.array(ids, pa.large_list(pa.uint32()))
-
-    data, bounds = _flat(texts)
-    cuts = _word_starts(data, tokenizer)
-    # A text's last space does not begin a word of the next text.
-    cuts[bounds - 1] = False
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts)
-    words = _strings(data, cuts).dictionary_encode()
-    by_word = _encode_words(words.dictionary, tokenizer, token_bytes).take(words.indices)
-    offsets = by_word.offsets.take(np.searchsorted(cuts, bounds))
-    return pa.LargeListArray.from_arrays(offsets, by_word.values)
-
-
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.Array:
-    """Encode words in runs, and part the ids again by the bytes that they stand for."""
-    data, bounds = _flat(words)
-    begins_run = ~_word_starts(data, tokenizer)[bounds]
-    begins_run[:-1] |= np.diff(bounds) == 1
-    begins_run[::_WORDS_PER_CALL] = True
-    runs = [_ids_of(run.as_py(), tokenizer) for run in _strings(data, bounds[begins_run])]
-    ids = np.concatenate([np.empty(0, np.uint32), *runs])
-    offsets = np.searchsorted(np.cumsum(token_bytes[ids]), bounds, side="right")
-    return pa.LargeListArray.from_arrays(offsets, ids)
-
-
-def _ids_of(text: str, tokenizer: Tokenizer) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-
-def _word_starts(data: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
-    """Mark, of all places up to the end, the spaces before neither space nor special token."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    visible = np.ones(256, bool)
-    visible[[*_WHITE_SPACE_STARTS, *(token.content.encode()[0] for token in added)]] = False
-    starts = np.zeros(data.size + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    starts[spaces] = visible[data[spaces + 1]]
-    return starts
-
-
 def _flat(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """View strings as their bytes end to end, with the bounds between them."""
     _, offsets, data = strings.buffers()

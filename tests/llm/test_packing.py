@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from ordermill.frames import small_table
-from ordermill.llm import queries
+from ordermill.llm import queries, tokenizing
 from ordermill.llm.packing import assemble_sequences, pack_lengths, pack_pieces, place_by_squares
 from ordermill.llm.tokenizing import token_pieces, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -40,7 +40,9 @@ def fills_of(packed, capacity):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
+def test_pieces_hold_the_ids_of_the_whole_text(spark, name, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 100)
     dice = random.Random(1)
     scraps = ["".join(dice.choices(SCRAPS, k=dice.randrange(12))) for _ in range(6_000)]
     rows = [*enumerate([*ODD_TEXTS, *scraps, prose(dice, 30_000), "x" * 50_000])]
