@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ REMEMBERED_WORDS = 400_000
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_STOPS = ".,!?;:\n"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 _WORDS_PER_CALL = 256
 _ID_LIST = pa.large_list(pa.uint32())
 
@@ -57,8 +61,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
 class _Encoder:
     """Encodes batches of texts.
 
-    A byte-level tokenizer always starts afresh at a space before a visible character. So texts
-    are cut there and only new words are encoded, which gives the same ids far sooner.
+    A byte-level tokenizer always starts afresh at a space before a visible character, and at a
+    stop after a letter. So texts are cut there and only new words are encoded, which gives the
+    same ids far sooner.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -79,6 +84,8 @@ class _Encoder:
         cuts = self._word_starts(data)
         # A text's last space does not begin a word of the next text.
         cuts[bounds - 1] = False
+        stops = 1 + np.flatnonzero(_IS_STOP[data[1:]])
+        cuts[stops] = _IS_LETTER[data[stops - 1]]
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = _strings(data, cuts).dictionary_encode()
@@ -131,7 +138,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         or splitter.add_prefix_space
         or not splitter.use_regex
         or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
-        or any(" " in token.content for token in added.values())
+        or any(set(token.content) & {" ", *_STOPS} for token in added.values())
     ):
         return None
     lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}

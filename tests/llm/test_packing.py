@@ -17,6 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.comparison import assert_rows, rows_of
 
 SCRAPS = [" ", " ", "\n", "\t", "a", "it", "'s", "'", "7", "é", "…", "<", "<|endoftext|>"]
+SCRAPS += [".", ",", "!", "a\n"]
 SCRAPS += ["\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c", "\x85"]
 
 
