@@ -26,7 +26,10 @@ SESSION_DEFAULTS = {
     # Join by hash instead of sorting once every partition of one side has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Days of stream state do not fit on the executors' heaps.
+    # Tables have a folder for each day: list them in a few tasks, and write them on all cores.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The state of every order does not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
