@@ -13,8 +13,9 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 from typing import Literal
 
 import ahocorasick
@@ -95,21 +96,36 @@ def text_counter(
     def count(stretch: str) -> tuple[int, ...]:
         return tuple([length(len(stretch), matches_in(stretch)) for length in path_lengths])
 
-    # Where no piece runs from a word into the next space, all paths pass there and counts add up.
-    spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
-    by_word = SPACE_MARK in vocabulary.scores and not spans_words
-    words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*").findall
-    count_word = lru_cache(REMEMBERED)(count)
+    stretches, remembered = _stretch_pattern(vocabulary), lru_cache(REMEMBERED)(count)
 
     def count_text(text: bytes) -> tuple[int, ...]:
-        if not text:
-            return count("")
-        marked = f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK)
-        return tuple(map(sum, zip(*map(count_word, words(marked))))) if by_word else count(marked)
+        marked = f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK) if text else ""
+        if not stretches:
+            return count(marked)
+        counts = list(chain.from_iterable(map(remembered, stretches.findall(marked))))
+        return tuple(sum(counts[place :: len(rules)]) for place in range(len(rules)))
 
     return count_text
 
 
+def _stretch_pattern(vocabulary: Vocabulary) -> re.Pattern | None:
+    """Match stretches that no piece runs out of. All paths pass their ends, so counts add up.
+
+    They end before a space, and where the letters that pieces join meet other characters.
+    """
+    bodies = [set(piece.lstrip(SPACE_MARK)) for piece in vocabulary.scores]
+    if SPACE_MARK not in vocabulary.scores or any(SPACE_MARK in body for body in bodies):
+        return None
+    letters = set(ascii_letters)
+    while joined := [body for body in bodies if body & letters and body - letters]:
+        letters.update(*joined)
+    if not (vocabulary.byte_fallback or letters <= vocabulary.scores.keys()):
+        # An unknown letter would make one token with the unknown characters beside it.
+        return re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
+    listed = re.escape("".join(sorted(letters)))
+    return re.compile(f"{SPACE_MARK}*(?:[{listed}]+|[^{SPACE_MARK}{listed}]*)")
+
+
 def _matcher(vocabulary: Vocabulary) -> Callable[[str], Iterable[Match]]:
     automaton = ahocorasick.Automaton()
     for piece, score in vocabulary.scores.items():

@@ -58,8 +58,8 @@ def test_unknown_characters_fuse_or_fall_back_to_bytes(byte_fallback, tokens):
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(
-    st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.integers(-3, -1), min_size=1),
-    st.text("ab éx", max_size=25),
+    st.dictionaries(st.text("ab▁é.", min_size=1, max_size=3), st.integers(-3, -1), min_size=1),
+    st.text("ab é.x", max_size=25),
     st.booleans(),
 )
 def test_counts_equal_the_tokenizers_on_vocabularies_full_of_ties(scores, text, byte_fallback):
