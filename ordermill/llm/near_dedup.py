@@ -5,7 +5,8 @@
    pivot make up its canopy, so a text is shipped once for each pivot and not once for each band.
 3. Canopies are cut into blocks of bounded size. Within a block the sketches pick the pairs worth
    confirming, and only the links that join two components leave the task.
-4. Where a canopy of several blocks still holds several components, the blocks outside its largest
+4. A canopy of several blocks is a crowd. It sheds the nodes that have too many shingles of their
+   own to be linked, such as the pages of one template. Of the rest, the blocks outside the largest
    component meet all the others. No candidate is lost, and no work goes into pairs within that
    component, which is where a large group of near copies has ended up.
 """
@@ -141,6 +142,7 @@ def _distinct_sets(sketched: DataFrame, likeness: Likeness) -> DataFrame:
             F.count("*").alias("members"),
             F.min("key").alias("key"),
             F.first("bands").alias("bands"),
+            F.max("n_shingles").alias("n_shingles"),
             fills.alias("fills"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -170,7 +172,8 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     sizes = canopies.groupBy("pivot").agg(F.ceil(F.sum("fills")).alias("blocks"))
     sized = lookup_join(canopies, materialize(sizes, "canopy-sizes"), "pivot")
     early = components_in(_own_blocks(sized))
-    late = components_in(_block_pairs(sized.where("blocks > 1"), early))
+    crowds = materialize(_linkable(sized.where("blocks > 1"), texts, likeness), "crowds")
+    late = components_in(_block_pairs(crowds, early))
 
     # The late links join early components, and nodes that had none.
     merged = lookup_join(early, late.toDF("component", "merged"), "component", "left")
@@ -188,7 +191,7 @@ def _canopies(nodes: DataFrame) -> DataFrame:
         "pivots",
     )
     pairs = salted_join(buckets, pivots, "bucket", "node").select("pivot", "node").distinct()
-    return pairs.join(nodes.select("node", "fills"), "node")
+    return pairs.join(nodes.select("node", "n_shingles", "fills"), "node")
 
 
 def _block_among(count: Column | str) -> Column:
@@ -202,6 +205,40 @@ def _own_blocks(canopies: DataFrame) -> DataFrame:
     return canopies.select("pivot", tiles.alias("tile"), "node", F.col("node").alias("component"))
 
 
+def _linkable(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Drop the nodes that provably have no link within their crowd.
+
+    Sets of sizes m and n are linked only if they share t / (1 + t) * (m + n) shingles, and a
+    shingle that no other node has is not among those. The smaller of two linked sets so has enough
+    for a partner of its own size, and the smallest such set bounds every partner's size.
+    """
+
+    def hashes_of(text: bytes) -> np.ndarray:
+        return sorted_hashes(likeness.shingles(text)).view(np.int64)
+
+    hashes = map_texts("text", lambda: hashes_of, "array<long>")
+    private = materialize(
+        texts.join(crowds, "node", "left_semi")
+        .select("node", F.explode(hashes).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private")),
+        "private",
+    )
+    size, percent = F.col("n_shingles"), likeness.percent
+    sharable = size - F.coalesce("private", F.lit(0))
+
+    def enough_for(partner_size: Column) -> Column:
+        return (100 + percent) * sharable >= percent * (size + F.greatest(partner_size, sharable))
+
+    counted = crowds.join(private, "node", "left")
+    partners = counted.where(enough_for(size)).groupBy("pivot").agg(F.min(size).alias("partner"))
+    linkable = lookup_join(counted, partners, "pivot").where(enough_for(F.col("partner")))
+    return linkable.select("pivot", "node", "fills")
+
+
 def _block_pairs(canopies: DataFrame, components: DataFrame) -> DataFrame:
     """Deal canopies into tiles of two blocks, so that all nodes of different components meet."""
     labelled = canopies.join(components, "node", "left").select(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ordermill.llm import queries
+from ordermill.llm import near_dedup, queries
 from ordermill.llm.hyperminhash import Banding, SketchTable, registers_of, sorted_hashes
 from ordermill.llm.near_dedup import Likeness, drop_near_duplicates, mark_near_duplicates
 from tests.llm.corpora import (
@@ -94,6 +94,22 @@ def test_twins_that_share_only_a_crowded_bucket_are_found(spark):
     assert_rows(marked.select("doc_id", "component_id"), [(n, n - n % 2) for n, _ in rows])
 
 
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    dice, block_pairs, left = random.Random(7), near_dedup._block_pairs, []
+    template = prose(dice, 200)
+    texts = [f"{template} {prose(dice, 30)}" for _ in range(150)]
+    rows = list(enumerate([*texts, f"{texts[0]} too"]))
+
+    def noted(crowds, components):
+        left.append(crowds.select("node").distinct().count())
+        return block_pairs(crowds, components)
+
+    monkeypatch.setattr(near_dedup, "_block_pairs", noted)
+    marked = mark_near_duplicates(documents(spark, rows), Likeness(block_texts=8))
+    assert_rows(marked, near_marks(rows, 5))
+    assert left == [2]
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     rows = [(1, "a"), (1, "a"), (2, "A"), (2, "b"), (None, "b"), (None, "c"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
