@@ -1,6 +1,6 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
-from contextlib import closing
+from contextlib import ExitStack, closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,11 +55,13 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self._fs.makeQualified(self._path).toString()
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when the application ends; return its path."""
+    def create_temporary(self, label: str, owner: ExitStack | None = None) -> str:
+        """Make a new subfolder that ends with its `owner` or the application; return its path."""
         folder = self._child(f"{label}-{uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
+        if owner:
+            owner.callback(self._fs.delete, folder, True)
         return folder.toString()
 
     def _child(self, name: str):

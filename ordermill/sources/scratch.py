@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from ordermill.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUNNING_JOB: ContextVar[ExitStack | None] = ContextVar("running_job", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may leave it unset."""
@@ -23,8 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder inside the shared one, which lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(label)
+    """Make an empty folder inside the shared one.
+
+    It lasts until the application ends, or the `materialize_job` that it was made for.
+    """
+    return Folder(spark, shared_folder(spark)).create_temporary(label, _RUNNING_JOB.get())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -32,7 +40,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Parquet, unlike an RDD checkpoint, gives later steps column pruning and true sizes.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `job` returns, then free the working tables that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with ExitStack() as ending:
+        ending.callback(_RUNNING_JOB.reset, _RUNNING_JOB.set(ending))
+        return _written(job(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

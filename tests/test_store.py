@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import small_table
 from ordermill.plans.upkeep import compact, unused_folders
-from ordermill.sources.scratch import materialize, shared_folder
+from ordermill.sources.scratch import materialize, materialize_job, shared_folder
 from ordermill.sources.store import ConcurrentWriteError, Table, TableStore
 from tests.support.comparison import assert_rows
 
@@ -141,6 +142,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, frame):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_finished_job_frees_its_own_working_tables_only(spark, frame):
+    given = materialize(frame((MONDAY, "a")), "freeing-given")
+    result = materialize_job(spark, lambda: materialize(given, "freeing-work"), "freeing-result")
+    left = Path(spark.conf.get("spark.checkpoint.dir")).glob("freeing-*")
+    assert sorted(folder.name.split("-")[1] for folder in left) == ["given", "result"]
+    assert_rows(result, [(MONDAY, "a")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
