@@ -2,7 +2,7 @@
 
 Toxic documents go first, then exact and near copies. What is left is mixed by source and packed.
 Every stage's result is written to the shared folder and read again, so a lost executor costs at
-most part of one stage.
+most part of one stage. A stage's input and working tables are freed once its result is written.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -17,7 +17,7 @@ from ordermill.llm.near_dedup import drop_near_duplicates
 from ordermill.llm.texts import without_white_space, word_count
 from ordermill.llm.toxicity import drop_toxic
 from ordermill.session import build_session
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_job
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,10 +71,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` in `sf_dir` through all stages. No documents give no pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the earlier stages as part of the last one's job, so its input is freed with it."""
+    if not stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialize_job(
+        spark, lambda: stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), name
+    )
 
 
 if __name__ == "__main__":
