@@ -35,10 +35,9 @@ class Examples:
         return shares[self.labels] / np.bincount(self.labels)[self.labels]
 
 
-def fold_of(doc_id: Column | str, folds: int) -> Column:
+def fold_of(id_column: str, folds: int) -> Column:
     """Deal ids into folds by the CRC-32 of their text. A null id is in no fold."""
-    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.crc32(doc_id.cast("string")) % folds
+    return F.crc32(F.col(id_column).cast("string")) % folds
 
 
 def sample_examples(
@@ -48,12 +47,14 @@ def sample_examples(
     *,
     rows_per_class: int = 3000,
     bytes_per_class: int = 16 * 1024**2,
+    max_text_bytes: int = 1024**2,
 ) -> Examples:
     """Fetch whole texts of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `label`) covers.
 
     Each class gives at most `rows_per_class` texts and `bytes_per_class` bytes, in the order of
-    their ids' hashes, so a rerun draws the same. Labels other than 0 and 1 and null ids are left
-    out, and an id labelled both ways counts as 1. A null text is empty. Copies count once.
+    their ids' hashes, so a rerun draws the same. A text over `max_text_bytes` would crowd out the
+    others, and is not drawn. Labels other than 0 and 1 and null ids are left out, and an id
+    labelled both ways counts as 1. A null text is empty. Copies count once.
     """
     known = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -71,7 +72,7 @@ def sample_examples(
     sample = (
         docs.select("doc_id", utf8("text").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .where(F.length("text") <= bytes_per_class)
+        .where(F.length("text") <= max_text_bytes)
         .groupBy("label", "text")
         .agg(F.min("draw").alias("draw"))
         .withColumn("rows", F.count("*").over(so_far))

@@ -118,3 +118,4 @@ def test_the_sample_is_bounded_in_rows_and_bytes(spark):
     examples = sample_examples(docs, labels, "long", rows_per_class=20, bytes_per_class=550)
     assert (len(examples.negatives), len(examples.positives)) == (20, 5)
     assert examples.weights @ examples.labels == pytest.approx(0.25)
+    assert sample_examples(docs, labels, "long", max_text_bytes=99).positives == []
