@@ -25,7 +25,7 @@ from ordermill.llm.salting import salted_join
 from ordermill.llm.texts import map_texts, utf8
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup_join
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_job
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,9 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Return the rows that `mark_near_duplicates` keeps, with all their columns unchanged."""
-    dropped = materialize(_marks(docs, likeness).where("NOT kept").select("key"), "dropped")
+    dropped = materialize_job(
+        docs.sparkSession, lambda: _marks(docs, likeness).where("NOT kept").select("key"), "dropped"
+    )
     rows = docs.select(F.struct("*").alias("row"), _row_key())
     return rows.join(dropped, "key", "left_anti").select("row.*")
 
