@@ -1,6 +1,6 @@
 """Judging each captured URL by the block and allow lists as they stood when it was fetched.
 
-A list is a log of dated changes: `list_name`, `verdict` (block or allow), `pattern`, `action`
+A list is a log of dated changes: `list_name`, `policy` (block or allow), `pattern`, `action`
 (add or remove) and `effective_at`. A pattern is a host with an optional path, such as
 `example.com/forum`, and covers that host's subdomains and everything below that path.
 """
@@ -24,17 +24,17 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     An entry is in force from its addition until just before its removal; `valid_to` is null while
     it lasts. Adding what is listed or removing what is not changes nothing, and of an addition and
-    a removal at one time the addition wins. A change without a time, a host, or a known verdict
+    a removal at one time the addition wins. A change without a time, a host, or a known policy
     and action is ignored. Null is a list name like any other.
     """
     host, path = _host_and_path(F.regexp_replace("pattern", r"^\*\.", ""))
     moments = (
-        changes.where("verdict IN ('block', 'allow') AND action IN ('add', 'remove')")
+        changes.where("policy IN ('block', 'allow') AND action IN ('add', 'remove')")
         .where(F.isnotnull("effective_at") & F.isnotnull(host))
         .groupBy(
             F.concat_ws("/", host, path).alias("pattern"),
             "list_name",
-            (F.col("verdict") == "block").alias("blocks"),
+            (F.col("policy") == "block").alias("blocks"),
             F.col("effective_at").alias("at"),
         )
         .agg(F.max(F.col("action") == "add").alias("listed"))

@@ -15,7 +15,7 @@ def day(number):
 
 def intervals_of(spark, changes):
     rows = [(*change[:-1], day(change[-1])) for change in changes]
-    columns = "list_name string, verdict string, pattern string, action string"
+    columns = "list_name string, policy string, pattern string, action string"
     return validity_intervals(small_table(spark, rows, f"{columns}, effective_at timestamp_ntz"))
 
 
@@ -87,11 +87,11 @@ def test_a_hot_host_with_a_busy_history_agrees_with_replaying_the_log(spark, con
     def replay(host, path, at):
         for pattern in patterns:
             site, _, section = pattern.partition("/")
-            for name, verdict in lists:
-                log = [(c[4], c[3] == "add") for c in changes if c[:3] == (name, verdict, pattern)]
+            for name, policy in lists:
+                log = [(c[4], c[3] == "add") for c in changes if c[:3] == (name, policy, pattern)]
                 _, listed = max((event for event in log if event[0] <= at), default=(0, False))
                 if listed and host.endswith(site) and path.startswith(section):
-                    return verdict == "block", name, pattern
+                    return policy == "block", name, pattern
         return False, None, None
 
     table = captures(spark, [(f"http://{host}/{path}", at) for host, path, at in fetches])
