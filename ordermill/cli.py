@@ -49,7 +49,7 @@ def _run_day(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def _convert(warehouse: Warehouse, args: Namespace) -> None:
-    """Parse the exports once into Parquet in the given folder, for later loads with --parquet."""
+    """Parse the exports once into Parquet in a target folder, for later loads with --parquet."""
     source = _source(warehouse.spark, args)
     convert_exports(warehouse.spark, source, EXPORTED_TABLES, warehouse.root)
 
@@ -210,14 +210,16 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *options: ArgumentParser) -> ArgumentParser:
+    def add(
+        name: str, command: Command, *options: ArgumentParser, root: str = "warehouse"
+    ) -> ArgumentParser:
         summary = command.__doc__
         sub = commands.add_parser(name, parents=options, help=summary, description=summary)
-        sub.add_argument("warehouse", help="the warehouse's root folder")
+        sub.add_argument("warehouse", metavar=root, help=f"the {root}'s root folder")
         sub.set_defaults(command=command)
         return sub
 
-    add("convert", _convert, source)
+    add("convert", _convert, source, root="target")
     add("run-day", _run_day, source, result).add_argument("day", type=date.fromisoformat)
     for ranged in (add("backfill", _backfill, source, result), add("land", _land, source, result)):
         ranged.add_argument("start", type=date.fromisoformat)

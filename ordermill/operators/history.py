@@ -73,14 +73,11 @@ class History:
                 return
             stored = transaction.read(self.sightings_table)
             with cached(with_keys_of(seen, stored, [self.key])) as known:
-                before = self._changes(known).withColumn("_gain", F.lit(-1))
-                after = self._changes(known.unionByName(seen)).withColumn("_gain", F.lit(1))
-                balance = before.unionByName(after).groupBy(*self._columns)
-                revisions = balance.agg(F.sum("_gain").alias("_gain")).where("_gain <> 0")
+                before, after = self._changes(known), self._changes(known.unionByName(seen))
                 run_together(
                     store.spark,
                     lambda: transaction.append(self.sightings_table, seen.exceptAll(known)),
-                    lambda: self._revise(transaction, revisions),
+                    lambda: self._revise(transaction, before, after),
                 )
 
     def take_snapshot(self, store: TableStore, current: DataFrame, taken_at: datetime) -> None:
@@ -105,10 +102,7 @@ class History:
                 ended = changed.where("_was IS NOT NULL").select("_was.*")
                 started = changed.withColumn("valid_from", start).drop("_was")
                 after = self.versions(ended.drop("valid_to").unionByName(started), "valid_from")
-                self._revise(
-                    transaction,
-                    ended.selectExpr("*", "-1 AS _gain").union(after.selectExpr("*", "1")),
-                )
+                self._revise(transaction, ended, after)
 
     def _sightings(self, observations: DataFrame, observed_at: str) -> DataFrame:
         """Fold repeats together, which bounds a key's rows by the runs and the tracked values."""
@@ -132,10 +126,18 @@ class History:
     def _dated(self, versions: DataFrame) -> DataFrame:
         return versions.select(*self._columns, day_of("valid_from").alias(_OPENED_ON))
 
-    def _revise(self, transaction: Transaction, revisions: DataFrame) -> None:
-        """Remove the versions whose `_gain` is negative, and add the others."""
+    def _revise(self, transaction: Transaction, before: DataFrame, after: DataFrame) -> None:
+        """Replace the stored versions `before` by those `after`, touching only what differs."""
+        revisions = (
+            before.withColumn("_gain", F.lit(-1))
+            .unionByName(after.withColumn("_gain", F.lit(1)))
+            .groupBy(*self._columns)
+            .agg(F.sum("_gain").alias("_gain"))
+            .where("_gain <> 0")
+        )
         with cached(revisions):
-            stale, fresh = (self._dated(revisions.where(f"_gain {sign} 0")) for sign in "<>")
+            stale = self._dated(revisions.where("_gain < 0"))
+            fresh = self._dated(revisions.where("_gain > 0"))
             days = distinct_days(stale, _OPENED_ON)
             kept = transaction.read(self.table, days).join(stale, [self.key, "valid_from"], "anti")
             transaction.replace_days(self.table, kept.unionByName(fresh), days)
