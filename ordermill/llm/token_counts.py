@@ -28,8 +28,9 @@ from ordermill.llm.texts import map_texts
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# A worker remembers its answers for this many words, and for as many pairs of pieces.
+# A worker remembers its answers for this many short words, and for as many pairs of pieces.
 REMEMBERED = 500_000
+_LONGEST_REMEMBERED = 40
 
 Rule = Literal["unigram", "bpe"]
 
@@ -96,7 +97,7 @@ def text_counter(
     def count(stretch: str) -> tuple[int, ...]:
         return tuple([length(len(stretch), matches_in(stretch)) for length in path_lengths])
 
-    stretches, remembered = _stretch_pattern(vocabulary), lru_cache(REMEMBERED)(count)
+    stretches, remembered = _stretch_pattern(vocabulary), _Memory(count).__getitem__
 
     def count_text(text: bytes) -> tuple[int, ...]:
         marked = f" {text.decode(errors='replace')}".replace(" ", SPACE_MARK) if text else ""
@@ -108,6 +109,21 @@ def text_counter(
     return count_text
 
 
+class _Memory(dict):
+    """Counts by stretch, worked out when first asked for. When it is full it starts afresh."""
+
+    def __init__(self, count: Callable[[str], tuple[int, ...]]) -> None:
+        self._count = count
+
+    def __missing__(self, stretch: str) -> tuple[int, ...]:
+        counts = self._count(stretch)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            self[stretch] = counts
+        return counts
+
+
 def _stretch_pattern(vocabulary: Vocabulary) -> re.Pattern | None:
     """Match stretches that no piece runs out of. All paths pass their ends, so counts add up.
 

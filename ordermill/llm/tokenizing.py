@@ -14,8 +14,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from ordermill.llm.texts import once_per_worker, or_empty, use_small_batches
 
-# A worker remembers the ids of this many words, the most recently learnt.
-REMEMBERED_WORDS = 400_000
+# A worker remembers the ids of this many bytes of words, the most recently learnt.
+REMEMBERED_BYTES = 4 * 1024**2
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -101,8 +101,10 @@ class _Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        self._known_words = pa.concat_arrays([self._known_words, new])[-REMEMBERED_WORDS:]
-        self._known_ids = ids[-REMEMBERED_WORDS:]
+        known = pa.concat_arrays([self._known_words, new])
+        _, bounds = _flat(known)
+        forgotten = int(np.searchsorted(bounds, bounds[-1] - REMEMBERED_BYTES))
+        self._known_words, self._known_ids = known[forgotten:], ids[forgotten:]
         return ids.take(places)
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:

@@ -111,7 +111,7 @@ def write_archives(
     now = F.current_timestamp()
     captures = pages.select(
         "page_id",
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         F.unix_seconds(now if fetched_at is None else F.coalesce(fetched_at, now)).alias("seconds"),
         utf8("html").alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))

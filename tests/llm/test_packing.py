@@ -43,7 +43,7 @@ def fills_of(packed, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1_000)
     dice = random.Random(1)
     scraps = ["".join(dice.choices(SCRAPS, k=dice.randrange(12))) for _ in range(6_000)]
     rows = [*enumerate([*ODD_TEXTS, *scraps, prose(dice, 30_000), "x" * 50_000])]
