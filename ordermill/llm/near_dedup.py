@@ -134,9 +134,9 @@ def _sketch(likeness: Likeness) -> Column:
 
 def _distinct_sets(sketched: DataFrame, likeness: Likeness) -> DataFrame:
     """Number the distinct non-empty sets, and say what share of a block each `fills`."""
-    fills = F.greatest(
-        F.max("n_shingles") / likeness.block_shingles, F.lit(1 / likeness.block_texts)
-    )
+    # However long two texts are, they must meet in one task, so none counts for over half.
+    by_length = F.least(F.max("n_shingles") / likeness.block_shingles, F.lit(0.5))
+    fills = F.greatest(by_length, F.lit(1 / likeness.block_texts))
     return (
         sketched.where("n_shingles > 0")
         .groupBy("digest")
