@@ -20,6 +20,10 @@ from ordermill.llm.texts import WHITE_SPACE, map_texts
 SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 BUCKET_BITS = 22
 
+# Every bag also holds this many zero vectors, as from some fifty harmless words. One chance
+# likeness would otherwise fill the average of a very short text.
+PADDING_GRAMS = 1000
+
 _SEPARATORS = (WHITE_SPACE + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +71,7 @@ class SubwordModel:
             for grams in subwords(text):
                 total += float(log_odds.take(grams).sum())
                 count += grams.size
-            return float(sigmoid(prior + total / max(count, 1)))
+            return float(sigmoid(prior + total / (count + PADDING_GRAMS)))
 
         return score
 
@@ -168,7 +172,7 @@ class _Bags:
         for number, text in enumerate(texts):
             found = np.concatenate([places.take(grams) for grams in subwords(text)])
             chosen, counts = np.unique(found[found >= 0], return_counts=True)
-            shares = counts * cls.SCALE / max(found.size, 1)
+            shares = counts * cls.SCALE / (found.size + PADDING_GRAMS)
             entries.append((np.full(chosen.size, number), chosen, shares))
         return cls(*map(np.concatenate, zip(*entries, strict=True)), (len(texts), buckets.size))
 

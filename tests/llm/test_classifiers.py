@@ -59,6 +59,12 @@ def test_unseen_misspellings_share_the_vectors_of_their_word(insult_model):
         assert score(f"{text} {misspelt}".encode()) > 0.5
 
 
+def test_a_very_short_text_needs_more_than_a_chance_likeness(insult_model):
+    score = insult_model.scorer()
+    assert max(score(word) for word in (b"bread", b"blue", b"pie", b"teak")) < 0.3
+    assert min(score(word) for word in (b"blockhead", b"pipsqueak")) > 0.9
+
+
 def test_a_long_text_has_the_subwords_of_its_words():
     text = prose(random.Random(3), 12_000).encode()
     whole = np.concatenate(list(subwords(text)))
