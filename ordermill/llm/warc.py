@@ -1,10 +1,11 @@
 """Reading and writing web archives compressed with zstandard (`.warc.zst`).
 
 Tasks stream archives through PyArrow's file systems (local, HDFS, S3, GCS), so memory holds a
-batch of records whatever the size of a file.
+batch of records whatever the size of a file. Frames decode alone, so many tasks can read one file.
 """
 
 import hashlib
+import io
 import time
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.frames import input_bytes
 from ordermill.llm.salting import salted_join
 from ordermill.llm.texts import utf8
 from ordermill.llm.warc_format import (
     FrameReader,
     MalformedArchive,
+    NestedArchive,
     base32,
     dictionary_frame,
     format_record,
@@ -36,6 +39,7 @@ from ordermill.sources.scratch import materialize
 
 SUFFIX = ".warc.zst"
 PAGE_ID_FIELD = "Page-ID"
+SPLIT_BYTES = 64 * 1024**2
 RECORD_SCHEMA = (
     "archive string, offset long, record_type string, record_id string, target_uri string, "
     "refers_to_id string, payload_digest string, headers map<string,string>, payload binary, "
@@ -50,28 +54,38 @@ _DICTIONARY_BYTES = 64 * 1024
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, strict: bool = True, max_record_bytes: int = 1024**3
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    max_record_bytes: int = 1024**3,
+    split_bytes: int | None = SPLIT_BYTES,
 ) -> DataFrame:
-    """Read the records of the archives at `path`, as `RECORD_SCHEMA`. A file is read by one task.
+    """Read the records of the archives at `path`, as `RECORD_SCHEMA`.
 
     `offset` is where a record's frame begins, `headers` has lower-case names, and
     `payload_digest` is the bare base32 SHA-1 of the payload, or of the one a revisit stands for.
     Headers, lengths and stated digests are validated. A fault raises an error; without `strict`
-    it becomes a row with only `archive`, `offset` and `error`, and reading goes on, with the next
-    archive if the frame itself is broken. An empty archive or folder gives no rows.
+    it becomes a row with only `archive`, `offset` and `error`, and reading goes on with the next
+    record. An empty archive or folder gives no rows.
+
+    Files are read in splits of `split_bytes`, whose size changes no row. If a cut falls in a
+    payload that is itself such an archive, the read raises an error rather than mistake its
+    records for the file's own. With None, each file is read whole by one task.
     """
+    if split_bytes is not None and split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listing in listings:
-            for archive in listing["path"].to_pylist():
-                for rows in _batched(_read_archive(archive, max_record_bytes)):
+            for split in listing.to_pylist():
+                for rows in _batched(_read_split(**split, max_record_bytes=max_record_bytes)):
                     if strict and (fault := next((row for row in rows if "error" in row), None)):
                         raise MalformedArchive("{archive} at {offset}: {error}".format(**fault))
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return files.select("path").mapInArrow(read, RECORD_SCHEMA)
+    return _splits(spark, path, split_bytes).mapInArrow(read, RECORD_SCHEMA)
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
@@ -131,17 +145,34 @@ def write_archives(
     return materialize(written, "archives")
 
 
-def _read_archive(archive: str, max_record_bytes: int) -> Iterator[tuple[dict, int]]:
-    """Yield the rows of an archive, each with about its size."""
+def _splits(spark: SparkSession, path: str, split_bytes: int | None) -> DataFrame:
+    """Cut the listed files into `archive`, `start` and `end`, and deal those evenly to tasks."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    size = F.lit(split_bytes).cast("long") if split_bytes else F.col("length")
+    tasks = input_bytes(files) // SPLIT_BYTES + spark.sparkContext.defaultParallelism
+    return (
+        files.where("length > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, size)))
+        .select(F.col("path").alias("archive"), "start", (F.col("start") + size).alias("end"))
+        .repartitionByRange(tasks, "archive", "start")
+    )
+
+
+def _read_split(
+    archive: str, start: int, end: int, max_record_bytes: int
+) -> Iterator[tuple[dict, int]]:
+    """Yield the rows of a split, each with about its size."""
     files, path = _locate(archive)
-    with files.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
-        frames = FrameReader(stream, max_record_bytes)
+    with io.BufferedReader(files.open_input_file(path), _BATCH_BYTES) as stream:
         try:
-            for record in frames:
-                row = {"archive": archive, "offset": frames.offset} | _describe(record)
-                yield row, len(archive) + len(record)
-        except MalformedArchive as error:
-            yield {"archive": archive, "offset": frames.offset, "error": str(error)}, 0
+            for offset, frame in FrameReader(stream, max_record_bytes).split(start, end):
+                place = {"archive": archive, "offset": offset}
+                if isinstance(frame, MalformedArchive):
+                    yield place | {"error": str(frame)}, len(archive)
+                else:
+                    yield place | _describe(frame), len(archive) + len(frame)
+        except NestedArchive as error:
+            raise NestedArchive(f"{archive}: {error}") from None
 
 
 def _describe(record: bytes) -> dict:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -28,11 +29,19 @@ _HEADER, _HEADER_BYTES = "<II", 8
 # Frames are fed to the decoder in small bites, as each byte of one can inflate 30,000-fold.
 _BITE_BYTES = 2048
 
+# A reader finds its place by searching for a frame that decodes to the start of a record.
+_FRAME_START, _RECORD_START = struct.pack("<I", FRAME_MAGIC), b"WARC/1."
+_SEARCH_BYTES = 64 * 1024
+
 
 class MalformedArchive(ValueError):
     """An archive or a record breaks the format."""
 
 
+class NestedArchive(ValueError):
+    """A payload holds the frames of another archive, so a split's first record is in doubt."""
+
+
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """Lay out a record, adding its Content-Length."""
     lines = [VERSIONS[-1], *(f"{name}: {value}" for name, value in fields.items())]
@@ -85,30 +94,69 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 
 
 class FrameReader:
-    """Iterates over the decoded frames of an archive, holding one at a time.
+    """Decodes the frames of one split of a seekable archive, holding one at a time.
 
-    `offset` is where the frame that was last begun lies in the file.
+    A split runs from the first record that begins in it to the first that begins after it. So the
+    splits of an archive give every frame once, wherever they are cut.
     """
 
     def __init__(self, stream: BinaryIO, max_frame_bytes: int) -> None:
-        self.offset = 0
         self._stream, self._max_frame_bytes = stream, max_frame_bytes
-        self._pending, self._bytes_read = b"", 0
+        self._size = stream.seek(0, io.SEEK_END)
         self._decompressor = zstandard.ZstdDecompressor()
-
-    def __iter__(self) -> Iterator[bytes]:
-        while head := self._peek(_HEADER_BYTES):
-            self.offset = self._bytes_read - len(self._pending)
+        self._seek(0)
+
+    def split(self, start: int, end: int) -> Iterator[tuple[int, bytes | MalformedArchive]]:
+        """Yield each frame's offset with its content, or with its fault; go on after a fault."""
+        offset, searched = 0, end
+        if start:
+            self._load_dictionary()
+            offset = self._first_record(start, end)
+        while offset is not None and offset < self._size:
+            frame = self._frame_at(offset)
+            if offset >= end and _is_record(frame):
+                break
+            if frame is not None:
+                yield offset, frame
+            if isinstance(frame, MalformedArchive):
+                offset = self._first_record(offset + 1, end)
+            else:
+                offset = searched = self._position
+        # A later split would take for its first record anything like one within the frames read.
+        if (inner := self._first_record(end, searched)) is not None:
+            raise NestedArchive(f"a payload holds a record at {inner}; read the archive unsplit")
+
+    def _load_dictionary(self) -> None:
+        """Read the leading dictionary, if there is one. The first split reports any fault in it."""
+        self._seek(0)
+        if int.from_bytes(self._peek(4), "little") == DICTIONARY_MAGIC:
+            self._frame_at(0)
+
+    def _first_record(self, start: int, end: int) -> int | None:
+        """Find the first offset from `start` to before `end` where a frame holds a record."""
+        while start < min(end, self._size):
+            self._seek(start)
+            span = min(_SEARCH_BYTES, end - start)
+            found = self._peek(span + len(_FRAME_START) - 1).find(_FRAME_START)
+            if found >= 0 and _is_record(self._frame_at(start + found)):
+                return start + found
+            start += span if found < 0 else found + 1
+        return None
+
+    def _frame_at(self, offset: int) -> bytes | MalformedArchive | None:
+        """Return a frame's content or its fault, or None for a skippable frame."""
+        if offset != self._position:
+            self._seek(offset)
+        try:
+            head = self._peek(_HEADER_BYTES)
             _require(len(head) == _HEADER_BYTES, "the archive is cut off")
             magic, size = struct.unpack(_HEADER, head)
-            try:
-                if magic in SKIPPABLE_MAGICS:
-                    self._skip(magic, size)
-                else:
-                    _require(magic == FRAME_MAGIC, "no zstandard frame")
-                    yield self._decode()
-            except zstandard.ZstdError as error:
-                raise MalformedArchive(str(error)) from error
+            if magic in SKIPPABLE_MAGICS:
+                return self._skip(magic, size)
+            _require(magic == FRAME_MAGIC, "no zstandard frame")
+            return self._decode()
+        except (MalformedArchive, zstandard.ZstdError) as error:
+            return MalformedArchive(str(error))
 
     def _skip(self, magic: int, size: int) -> None:
         """Pass a skippable frame, loading the dictionary if it holds that."""
@@ -118,7 +166,7 @@ class FrameReader:
         if magic != DICTIONARY_MAGIC:
             self._take(size)
             return
-        _require(self.offset == 0, "a dictionary comes after the first frame")
+        _require(self._position == _HEADER_BYTES, "a dictionary comes after the first frame")
         compressed = size >= 4 and int.from_bytes(self._peek(4), "little") == FRAME_MAGIC
         dictionary = self._decode() if compressed else self._take(size)
         self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
@@ -131,20 +179,28 @@ class FrameReader:
             content += decoder.decompress(bite)
             _require(len(content) <= self._max_frame_bytes, "a frame is too large")
         self._pending = decoder.unused_data + self._pending
+        self._position -= len(decoder.unused_data)
         return bytes(content)
 
+    def _seek(self, offset: int) -> None:
+        self._pending, self._position = b"", self._stream.seek(offset)
+
     def _peek(self, size: int) -> bytes:
         while len(self._pending) < size and (more := self._stream.read(size - len(self._pending))):
             self._pending += more
-            self._bytes_read += len(more)
         return self._pending[:size]
 
     def _take(self, size: int) -> bytes:
         taken = self._peek(size)
         self._pending = self._pending[size:]
+        self._position += len(taken)
         return taken
 
 
+def _is_record(frame: bytes | MalformedArchive | None) -> bool:
+    return isinstance(frame, bytes) and frame.startswith(_RECORD_START)
+
+
 def _check_digest(fields: Mapping[str, str], name: str, content: bytes) -> None:
     algorithm, _, stated = fields.get(name, "").lower().partition(":")
     if algorithm in ("sha1", "sha256", "md5"):

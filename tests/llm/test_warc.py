@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.frames import small_table
 from ordermill.llm import queries
 from ordermill.llm.warc import read_archives, write_archives
-from ordermill.llm.warc_format import MalformedArchive, parse_record
+from ordermill.llm.warc_format import FrameReader, MalformedArchive, format_record, parse_record
 from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, prose, with_clashing_columns
 from tests.support.comparison import assert_rows
 
@@ -73,6 +73,51 @@ def test_a_record_decodes_alone_from_its_offset_and_the_leading_dictionary(spark
     assert decoded.startswith(b"WARC/1.1\r\n") and decoded.endswith(record.payload + b"\r\n\r\n")
 
 
+def test_many_tasks_read_one_archive_to_the_same_rows(spark, tmp_path):
+    dice = random.Random(3)
+    rows = [(number, "u", prose(dice, 9_000 if number == 70 else 50)) for number in range(300)]
+    write_archives(pages(spark, rows).coalesce(1), str(tmp_path))
+    whole, split = (read_archives(spark, str(tmp_path), split_bytes=size) for size in (None, 999))
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+    assert split.orderBy("offset").collect() == whole.collect()
+    assert whole.count() == len(rows)
+
+
+def test_wherever_an_archive_is_cut_each_frame_and_fault_comes_once():
+    dictionary = zstandard.ZstdCompressionDict(RECORD)
+    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress(RECORD)
+    between = [
+        skippable(0x184D2A5D, RECORD),
+        b"",
+        skippable(0x184D2A50, frame[:4] + b"only looks like a frame"),
+        zstandard.compress(b"stray"),
+        b"not a frame",
+        frame[:-4] + b"1234",
+        frame[:-3],
+    ]
+    archive = frame.join(between)
+
+    def frames(size):
+        readers = ((FrameReader(io.BytesIO(archive), 999), n) for n in range(0, len(archive), size))
+        return [(at, repr(one)) for reader, n in readers for at, one in reader.split(n, n + size)]
+
+    whole = frames(len(archive))
+    assert (len(whole), [content for _, content in whole].count(repr(RECORD))) == (10, 6)
+    for size in range(1, len(archive)):
+        assert frames(size) == whole
+
+
+def test_the_records_of_an_archived_archive_are_never_taken_for_real_ones(spark, tmp_path):
+    noise = random.Random(4).randbytes(20_000)
+    payload = noise[:10_000] + zstandard.compress(RECORD) + noise[10_000:]
+    fields = {"WARC-Type": "metadata", "WARC-Record-ID": "<urn:x:2>", "WARC-Date": "2024"}
+    (tmp_path / "outer.warc.zst").write_bytes(zstandard.compress(format_record(fields, payload)))
+    whole = read_archives(spark, str(tmp_path), split_bytes=None)
+    assert_rows(whole.select("payload"), [(payload,)])
+    with pytest.raises(PythonException, match="outer.warc.zst: .* unsplit"):
+        read_archives(spark, str(tmp_path), strict=False, split_bytes=5_000).collect()
+
+
 def test_archives_with_a_plain_dictionary_or_none_and_with_extension_frames(spark, tmp_path):
     primed = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(RECORD))
     streamed = io.BytesIO()
@@ -122,7 +167,7 @@ def test_faults_stop_a_strict_read_and_are_listed_by_a_lenient_one(spark, tmp_pa
         (tmp_path / f"{complaint}.warc.zst").write_bytes(frame + ending)
     rows = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=10**6).collect()
     faults = [row for row in rows if row.error]
-    assert (len(faults), len(rows)) == (6, 13)
+    assert (len(faults), len(rows)) == (6, 14)
     for fault in faults:
         assert fault.archive.rpartition("/")[2].removesuffix(".warc.zst") in fault.error
         assert fault.offset == len(frame)
