@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import union_all
 from ordermill.llm.texts import utf8
+from ordermill.operators.joins import lookup_join
+from ordermill.sources.scratch import materialize
 
 CLASSES = (0, 1)
 
@@ -56,14 +58,15 @@ def sample_examples(
     others, and is not drawn. Labels other than 0 and 1 and null ids are left out, and an id
     labelled both ways counts as 1. A null text is empty. Copies count once.
     """
-    known = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    by_id = (
+        labels.select(doc_id, F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(*CLASSES))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
     )
+    present = lookup_join(docs.select("doc_id"), by_id, "doc_id").distinct()
+    known = materialize(present.withColumn("draw", F.xxhash64("doc_id")), "labelled")
     drawn = union_all(
         known.where(F.col("label") == value).orderBy("draw").limit(rows_per_class)
         for value in CLASSES
