@@ -87,7 +87,7 @@ class SketchTable:
         return (matches - collisions) / used, used
 
     def plausible(self, one: int, others: np.ndarray, threshold: float) -> np.ndarray:
-        """Return those of `others` that may be `threshold` similar to `one`, likeliest first."""
+        """Return those of `others` that may be `threshold` similar to `one`."""
         mine, theirs = self._sizes[one], self._sizes[others]
         estimate, used = self.jaccard(one, others)
         # The used buckets sample the union without replacement.
@@ -95,4 +95,4 @@ class SketchTable:
         deviation = np.sqrt(threshold * (1 - threshold) * unseen / used)
         close = estimate + _SAFETY_DEVIATIONS * deviation + 1 / used >= threshold
         close &= np.minimum(mine, theirs) + 1 > threshold * np.maximum(mine, theirs)
-        return others[close][np.argsort(-estimate[close], kind="stable")]
+        return others[close]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.hyperminhash import Banding, SketchTable, registers_of, sorted_hashes
+from ordermill.llm.overlaps import OverlapTable
 from ordermill.llm.salting import salted_join
 from ordermill.llm.texts import map_texts, utf8
 from ordermill.operators.components import connected_components
@@ -57,10 +58,9 @@ class Likeness:
         shifted = (words[start:] for start in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted, strict=False)))
 
-    def links(self, one: set[bytes], other: set[bytes]) -> bool:
-        """Tell exactly whether two sets of shingles are similar enough."""
-        shared = len(one & other)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+    def links(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        """Tell exactly which pairs of sets are similar enough, by how many shingles they share."""
+        return 100 * shared >= self.percent * (summed_sizes - shared)
 
 
 def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -202,9 +202,10 @@ def _block_among(count: Column | str) -> Column:
 
 def _own_blocks(canopies: DataFrame) -> DataFrame:
     """Deal each canopy into its blocks. The pivot joins them all, and so ties them together."""
-    blocks = F.when(F.col("node") == F.col("pivot"), F.expr("sequence(0L, blocks - 1)"))
-    tiles = F.explode(blocks.otherwise(F.array(_block_among("blocks"))))
-    return canopies.select("pivot", tiles.alias("tile"), "node", F.col("node").alias("component"))
+    dealt = canopies.withColumn("tile", _block_among("blocks"))
+    members = dealt.where("blocks = 1 OR node <> pivot").select("pivot", "tile", "node")
+    pivots = dealt.where("blocks > 1").selectExpr("pivot", "tile", "pivot AS node").distinct()
+    return members.unionByName(pivots).withColumn("component", F.col("node"))
 
 
 def _linkable(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -274,21 +275,26 @@ def _block_pairs(canopies: DataFrame, components: DataFrame) -> DataFrame:
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Link the components of a tile, skipping pairs that earlier links have already joined."""
-    sets = [likeness.shingles(text.as_py()) for text in tile["text"]]
-    sketches = SketchTable(
-        np.stack([registers_of(sorted_hashes(shingles), likeness.precision) for shingles in sets]),
-        np.array([len(shingles) for shingles in sets]),
-    )
+    sets, registers = [], []
+    for text in tile["text"]:
+        shingles = likeness.shingles(text.as_py())
+        sets.append(pa.array(list(shingles), pa.large_binary()))
+        registers.append(registers_of(sorted_hashes(shingles), likeness.precision))
+    overlaps = OverlapTable(sets)
+    sizes = overlaps.sizes
+    sketches = SketchTable(np.stack(registers), sizes)
+
     components = tile["component"].to_numpy().copy()
     links = []
-    for one, shingles in enumerate(sets):
-        apart = one + np.flatnonzero(components[one:] != components[one])
+    for one in range(tile.num_rows):
+        mine = components[one]
+        apart = one + np.flatnonzero(components[one:] != mine)
         if not apart.size:
             continue
-        for other in sketches.plausible(one, apart, likeness.percent / 100):
-            mine, theirs = components[one], components[other]
-            if mine != theirs and likeness.links(shingles, sets[other]):
-                links.append((mine, theirs))
-                components[components == theirs] = mine
+        close = sketches.plausible(one, apart, likeness.percent / 100)
+        linked = close[likeness.links(overlaps.shared(one, close), sizes[one] + sizes[close])]
+        for theirs in set(components[linked].tolist()):
+            links.append((mine, theirs))
+            components[components == theirs] = mine
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermill.llm import near_dedup, queries
 from ordermill.llm.hyperminhash import Banding, SketchTable, registers_of, sorted_hashes
 from ordermill.llm.near_dedup import Likeness, drop_near_duplicates, mark_near_duplicates
+from ordermill.llm.overlaps import OverlapTable
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -47,6 +49,17 @@ def test_the_correction_cancels_chance_agreements_of_unrelated_sets():
     assert abs(np.mean(estimates)) < np.mean(agreements) / 3
 
 
+@pytest.mark.parametrize("universe", [0, 1, 63, 64, 65, 700])
+def test_rows_of_bits_count_what_sets_share(universe):
+    dice, elements = random.Random(8), [b"%d" % number for number in range(universe)]
+    sets = [elements, elements, [], [b"alone"]]
+    sets += [dice.sample(elements, dice.randint(0, universe)) for _ in range(12)]
+    table = OverlapTable([pa.array(each, pa.binary()) for each in sets])
+    for one, mine in enumerate(sets):
+        others = np.delete(np.arange(len(sets)), one)
+        assert table.shared(one, others).tolist() == [len({*mine} & {*sets[n]}) for n in others]
+
+
 def test_links_are_exact_at_the_threshold_and_chain_together(spark):
     words = prose(random.Random(3), 130).split()
     lengths = {9: 81, 5: 101, 7: 126, 1: 64}
