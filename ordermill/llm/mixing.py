@@ -48,17 +48,19 @@ class Mix:
 
     `rows` has each input row as the struct `row`, numbered by `serial`. `sources` has the size,
     weight and target of each source. `spans` says that `length` tokens of row `serial`, from token
-    `start` on, go to `offset` in `slot`, on pass `epoch`. Slots give the order, and have gaps.
+    `start` on, go to `offset` in `slot`, on pass `epoch` over its `origin`. Slots give the order,
+    and have gaps. A pass takes its rows in the order of their `draw`, which follows from `seed`.
     """
 
     rows: DataFrame
     sources: DataFrame
     spans: DataFrame
+    seed: int
 
     def schedule(self) -> DataFrame:
         """List the spans with the `doc_id` and `source` of their documents."""
         names = self.rows.select("serial", "row.doc_id", "row.source")
-        return self.spans.join(names, "serial").drop("serial")
+        return self.spans.join(names, "serial").drop("serial", "origin", "draw")
 
     def usage(self) -> DataFrame:
         """Add its source's `source_size` and `target`, and the tokens `taken`, to every row."""
@@ -73,10 +75,18 @@ class Mix:
     def documents(self) -> DataFrame:
         """Repeat each input row, unchanged, for every pass that takes it.
 
-        Texts stay whole, so the last document of a source may carry it past its target.
+        Texts stay whole, so the last document of a source may carry it past its target. A row
+        needs to know only where the schedule leaves its source, so texts need not be shuffled.
         """
-        passes = self.spans.where("start = 0").select("serial")
-        return self.rows.join(passes, "serial").select("row.*")
+        last = F.max(F.struct("epoch", "draw", "serial")).alias("last")
+        ends = materialize(self.spans.groupBy("origin").agg(last), "mix-ends")
+        in_last_pass = F.struct("last.epoch", _draw(self.seed, "last.epoch"), "serial")
+        passes = F.col("last.epoch") + (in_last_pass <= F.col("last")).cast("int")
+        return (
+            lookup_join(self.rows.where("tokens > 0"), ends, "origin")
+            .withColumn("repeat", F.explode(F.array_repeat(F.lit(True), passes)))
+            .select("row.*")
+        )
 
 
 def mix_sources(
@@ -117,8 +127,10 @@ def mix_sources(
     sources = materialize(_with_blocks(targets, block_tokens), "mix-sources")
 
     blocks = _shuffled_blocks(rows, sources, block_tokens, seed)
-    spans = blocks.join(_ranked_slots(sources), ["origin", "block"])
-    return Mix(rows, sources, spans.select("slot", "offset", "serial", "epoch", "start", "length"))
+    spans = blocks.join(_ranked_slots(sources), ["origin", "block"]).select(
+        "slot", "offset", "serial", "epoch", "start", "length", "origin", "draw"
+    )
+    return Mix(rows, sources, spans, seed)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
@@ -153,13 +165,17 @@ def _with_blocks(sources: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
+def _draw(seed: int, epoch: str) -> Column:
+    """Give a row its random place in one pass over its source."""
+    return F.xxhash64(F.lit(seed), epoch, "row.doc_id", "tokens").alias("draw")
+
+
 def _shuffled_blocks(rows: DataFrame, sources: DataFrame, size: int, seed: int) -> DataFrame:
     """Cut each source's shuffled passes into numbered blocks, as spans of its documents."""
     passes = (
         lookup_join(rows.where("tokens > 0"), sources.where("quota > 0"), "origin")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int((quota - 1) DIV source_size))")))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row.doc_id", "tokens"))
-        .select("origin", "epoch", "draw", "serial", "tokens", "quota")
+        .select("origin", "epoch", _draw(seed, "epoch"), "serial", "tokens", "quota")
     )
     laid = scan_in_order(passes, ["origin"], ["epoch", "draw", "serial"], totals={"end": "tokens"})
     first = F.greatest("begin", F.col("block") * size)
@@ -173,6 +189,7 @@ def _shuffled_blocks(rows: DataFrame, sources: DataFrame, size: int, seed: int)
             "block",
             "serial",
             "epoch",
+            "draw",
             (first % size).alias("offset"),
             (first - F.col("begin")).alias("start"),
             (last - first).alias("length"),

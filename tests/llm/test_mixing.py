@@ -108,6 +108,21 @@ def test_documents_repeat_with_their_own_columns(spark):
     )
 
 
+def test_documents_are_those_that_the_schedule_begins_and_are_not_shuffled(spark, skewed, capsys):
+    mix = mix_of(skewed.union(sized(spark, [(7, "books", 9), (None, None, 30)] * 400)))
+    documents = mix.documents()
+    begun = mix.schedule().where("start = 0").select("doc_id", "source")
+    assert_rows(documents.select("doc_id", "source"), rows_of(begun))
+    documents.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_pass_may_end_among_repeated_rows(spark):
+    docs = sized(spark, [(1, "a", 10)] * 8)
+    mix = mix_sources(docs, "size", named_weights({"a": 1}), budget_share=1.3, max_epochs=2)
+    assert mix.documents().count() == 11
+
+
 def test_no_documents_make_an_empty_mix(spark):
     mix = queries.training_mix(sized(spark, []), "size")
     assert mix.usage().collect() == mix.documents().collect() == []
