@@ -21,8 +21,11 @@ class TreeSearch:
     """How the trees are built and searched.
 
     A `relaxation` of 1 is exact. Above it more branches are pruned, and the k-th neighbour found
-    is at most that many times as far as the true one. A shard and a block of queries hold about
-    `shard_values` and `block_values` numbers at most, which bounds a task's memory.
+    is at most that many times as far as the true one. That does not bound recall: in the tree, one
+    long vector puts all the others about equally far from a query.
+
+    A shard and a block of queries hold about `shard_values` and `block_values` numbers at most,
+    which bounds a task's memory.
     """
 
     relaxation: float = 1.0

@@ -25,7 +25,8 @@ END_OF_DOCUMENT = 2
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
-NEIGHBOUR_SEARCH = TreeSearch(relaxation=3.0)
+# Exact, since a relaxed search loses true neighbours where vectors differ in length.
+NEIGHBOUR_SEARCH = TreeSearch(relaxation=1.0)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
