@@ -4,16 +4,18 @@ Toxic documents go first, then exact and near copies. What is left is mixed by s
 Every stage's result is written to the shared folder and read again, so a lost executor costs at
 most part of one stage. A stage's input and working tables are freed once its result is written.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--plan PLAN]
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import queries
 from ordermill.llm.exact_dedup import drop_exact_duplicates
 from ordermill.llm.near_dedup import drop_near_duplicates
+from ordermill.llm.packing import assemble_sequences
 from ordermill.llm.texts import without_white_space, word_count
 from ordermill.llm.toxicity import drop_toxic
 from ordermill.session import build_session
@@ -53,11 +55,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List each piece's place in a sequence. A row that the mix repeats is packed each time.
+    """List each piece with its token ids and its place in a sequence.
 
-    A null text is packed as an empty one.
+    A row that the mix repeats is packed each time. A null text is packed as an empty one.
     """
-    return queries.packing_plan(docs)
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
@@ -84,9 +86,18 @@ def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse a command line, run all stages and write the training sequences."""
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packing plan")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the sequences of token ids")
+    parser.add_argument("--plan", help="new folder for each piece's place and checksum")
+    args = parser.parse_args(arguments)
+    pieces = run(spark or build_session(), args.tables)
+    assemble_sequences(pieces).write.parquet(args.output)
+    if args.plan:
+        pieces.drop("ids").write.parquet(args.plan)
+
+
+if __name__ == "__main__":
+    main()

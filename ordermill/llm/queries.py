@@ -121,11 +121,20 @@ def training_mix(docs: DataFrame, size: Column | str) -> Mix:
     return mix_sources(docs, size, repeating_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Encode and pack documents, keeping each piece's ids for `assemble_sequences`."""
+    return pack_pieces(_pieces(docs), SEQUENCE_TOKENS)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Encode and pack documents, with a checksum in place of each piece's ids."""
+    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -2,17 +2,26 @@
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermill.frames import small_table
 from ordermill.llm import queries
+from ordermill.llm.tokenizing import tokenizer_file
 from ordermill.sources.scratch import materialize
-from tests.llm.corpora import edited, prose, with_clashing_columns
+from tests.llm.corpora import documents, edited, prose, with_clashing_columns
+from tests.support.comparison import assert_rows, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def encoded(text):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    return np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
+
+
 def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, medium_dir):
     dice = random.Random(1)
     first, second = prose(dice, 300), prose(dice, 300)
@@ -57,6 +66,32 @@ def test_the_sample_ends_as_full_sequences_of_clean_documents(spark, medium_dir)
     assert packed_share[1] < 0.1 and packed_share[0] > 0.75
 
 
+def test_the_last_stage_keeps_the_token_ids(spark, small_dir):
+    docs = documents(spark, [(1, "said twice"), (1, "said twice"), (None, None)])
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, small_dir)
+    expected = [(1, encoded("said twice"))] * 2 + [(None, encoded(""))]
+    assert_rows(packed.select("doc_id", "ids"), expected)
+
+
+def test_the_command_writes_every_token_of_the_mix_in_sequences(spark, tmp_path):
+    dice = random.Random(2)
+    texts = [prose(dice, words) for words in (5, 40, 300, 3_000)]
+    rows = [(doc_id, text, None, "web", None) for doc_id, text in enumerate(texts * 2)]
+    small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out", "--plan", f"{tmp_path}/plan"], spark)
+
+    sequences = dict(rows_of(spark.read.parquet(f"{tmp_path}/out").select("sequence_id", "ids")))
+    plan = spark.read.parquet(f"{tmp_path}/plan").collect()
+    wanted = [encoded(text) for text in texts]
+    rebuilt = [bytearray(len(ids)) for ids in wanted]
+    for piece in plan:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        rebuilt[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)] = ids
+    assert rebuilt == wanted
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in plan)
+
+
 def test_no_documents_and_no_labels_give_no_pieces(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     small_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
