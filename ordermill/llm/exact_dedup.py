@@ -80,6 +80,7 @@ def _marked(
             F.when(F.isnotnull("members"), content).alias("content"),
         ),
         "screened",
+        bulky=with_text,
     )
     singles = screened.where(~F.col("suspect")).selectExpr(
         "row", "claim", "claim AS keeper", "1L AS group_size"

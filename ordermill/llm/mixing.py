@@ -121,6 +121,7 @@ def mix_sources(
             F.greatest(size, F.lit(0)).cast("long").alias("tokens"),
         ),
         "mix-rows",
+        bulky="text" in docs.columns,
     )
     sizes = rows.groupBy("origin.source").agg(F.sum("tokens").alias("source_size"))
     targets = _with_targets(weighting(sizes), budget_share, max_epochs)

@@ -10,10 +10,10 @@ from ordermill.llm.labelled import Examples, fold_of, sample_examples
 from ordermill.llm.mixing import Mix, mix_sources, repeating_weights
 from ordermill.llm.near_dedup import Likeness, mark_near_duplicates
 from ordermill.llm.neighbours import TreeSearch, nearest_neighbours
-from ordermill.llm.packing import pack_pieces
+from ordermill.llm.packing import PLACEMENT, pack_pieces
 from ordermill.llm.texts import without_white_space, word_count
 from ordermill.llm.token_counts import Vocabulary, count_tokens
-from ordermill.llm.tokenizing import token_pieces, tokenizer_file
+from ordermill.llm.tokenizing import token_pieces, tokenizer_file, widened
 from ordermill.llm.toxicity import SubwordModel, fit_subword_model
 from ordermill.sources.scratch import materialize, scratch_folder
 
@@ -122,19 +122,28 @@ def training_mix(docs: DataFrame, size: Column | str) -> Mix:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Encode and pack documents, keeping each piece's ids for `assemble_sequences`."""
-    return pack_pieces(_pieces(docs), SEQUENCE_TOKENS)
+    """Encode and pack documents, keeping each piece's ids for `assemble_sequences`.
+
+    Packing both stores and shuffles the ids, so they stay narrow until they have their places.
+    """
+    packed = pack_pieces(_pieces(docs, narrow=True), SEQUENCE_TOKENS)
+    return packed.withColumn("ids", widened("ids", "length")).select(
+        *packed.drop(*PLACEMENT).columns, _checksum(), *PLACEMENT
+    )
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Encode and pack documents, with a checksum in place of each piece's ids."""
-    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).select("*", _checksum()).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
+def _pieces(docs: DataFrame, narrow: bool = False) -> DataFrame:
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, narrow=narrow)
+
+
+def _checksum() -> Column:
+    return F.crc32("ids").alias("ids_crc32")
 
 
 def _in_fold(fold: int, of: int) -> Column:

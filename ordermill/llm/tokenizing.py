@@ -8,7 +8,7 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -31,13 +31,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int, *, narrow: bool = False
+) -> DataFrame:
     """Encode `docs` (`doc_id`, `text`) into `doc_id`, `piece`, `start`, `length` and `ids`.
 
     A document is its text's ids and then `end_id`. Only one over `max_length` is cut, into full
     pieces after a first that may be shorter. `ids` holds little-endian unsigned 32-bit numbers.
     The tokenizer's file is read where the application starts, and sent to the executors.
 
+    With `narrow`, a piece's ids take only as many bytes each as its largest needs. That is the form
+    to store and shuffle them in; `widened` makes them 32-bit numbers again.
+
     A null or empty text is one piece of just `end_id`. Repeated rows and null ids are documents
     like any other. Other columns are ignored, and no rows give no rows.
     """
@@ -49,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             encoded = encoder().encode(batch["text"].cast(pa.large_string()))
-            yield _pieces(batch["doc_id"], encoded, end_id, max_length)
+            yield _pieces(batch["doc_id"], encoded, end_id, max_length, narrow)
         pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -58,6 +63,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     )
 
 
+def widened(ids: Column | str, length: Column | str) -> Column:
+    """Return the `length` narrow `ids` of a piece as little-endian unsigned 32-bit numbers."""
+
+    @F.arrow_udf("binary")
+    def widen_ids(pieces: pa.Array, counts: pa.Array) -> pa.Array:
+        data, bounds = _flat(pieces.cast(pa.large_binary()))
+        lengths = counts.to_numpy()
+        wide = np.zeros(lengths.sum(), "<u4").view(np.uint8)
+        wide[_low_bytes(np.diff(bounds) // lengths, lengths)] = data
+        return _binaries(wide, 4 * lengths)
+
+    return widen_ids(ids, length)
+
+
 class _Encoder:
     """Encodes batches of texts.
 
@@ -160,23 +179,41 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(bounds.size - 1, *buffers)
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_length: int) -> pa.RecordBatch:
+def _binaries(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)])), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), sizes.size, buffers).cast(pa.binary())
+
+
+def _low_bytes(widths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Mark, of the four bytes of every id, those within the width of its piece."""
+    return np.repeat(np.arange(4) < widths[:, None], lengths, axis=0).ravel()
+
+
+def _narrowed(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut 32-bit ids into pieces, without the high bytes that are zero throughout a piece."""
+    largest = np.maximum.reduceat(ids, np.cumsum(lengths) - lengths)
+    widths = 1 + np.digitize(largest, [2**8, 2**16, 2**24])
+    return _binaries(ids.view(np.uint8)[_low_bytes(widths, lengths)], widths * lengths)
+
+
+def _pieces(
+    doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_length: int, narrow: bool
+) -> pa.RecordBatch:
     offsets = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
+    ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(offsets) + 1
     counts = -(-sizes // max_length)
     doc = np.repeat(np.arange(sizes.size), counts)
     pieces_after = np.cumsum(counts)[doc] - 1 - np.arange(doc.size)
     end = sizes[doc] - pieces_after * max_length
     start = np.maximum(end - max_length, 0)
-    bounds = np.concatenate([[0], np.cumsum(end - start)]) * ids.itemsize
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
+    lengths = end - start
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": (counts[doc] - 1 - pieces_after).astype(np.int32),
             "start": start,
-            "length": end - start,
-            "ids": pa.Array.from_buffers(pa.large_binary(), doc.size, buffers).cast(pa.binary()),
+            "length": lengths,
+            "ids": _narrowed(ids, lengths) if narrow else _binaries(ids, 4 * lengths),
         }
     )

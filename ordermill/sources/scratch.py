@@ -35,12 +35,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(label, _RUNNING_JOB.get())
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *, bulky: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage.
 
-    Parquet, unlike an RDD checkpoint, gives later steps column pruning and true sizes.
+    Parquet, unlike an RDD checkpoint, gives later steps column pruning and true sizes. Rows that
+    are `bulky`, such as whole texts, are compressed harder, which takes a little longer.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label), "zstd" if bulky else None)
 
 
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -51,6 +52,6 @@ def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], label: st
         return _written(job(), folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

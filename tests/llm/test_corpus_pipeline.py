@@ -1,6 +1,7 @@
 """The pipeline's stages, on documents that are made up with one fault each."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import corpus_pipeline
 from ordermill.frames import small_table
 from ordermill.llm import queries
 from ordermill.llm.tokenizing import tokenizer_file
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, shared_folder
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support.comparison import assert_rows, rows_of
 
@@ -22,6 +23,10 @@ def encoded(text):
     return np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
 
 
+def stored_bytes(folder):
+    return sum(file.stat().st_size for file in Path(folder).rglob("part-*.parquet"))
+
+
 def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, medium_dir):
     dice = random.Random(1)
     first, second = prose(dice, 300), prose(dice, 300)
@@ -73,6 +78,27 @@ def test_the_last_stage_keeps_the_token_ids(spark, small_dir):
     assert_rows(packed.select("doc_id", "ids"), expected)
 
 
+def test_packing_works_on_about_two_bytes_for_each_token(spark, small_dir):
+    dice = random.Random(3)
+    docs = documents(spark, [(number, prose(dice, 2_000)) for number in range(100)])
+    before = stored_bytes(shared_folder(spark))
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, small_dir).collect()
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+    assert stored_bytes(shared_folder(spark)) - before < 2.2 * sum(piece.length for piece in pieces)
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "source_mix"])
+def test_a_stage_stores_less_than_its_input(spark, tmp_path, small_dir, name):
+    dice = random.Random(4)
+    words = prose(dice, 5_000).split()
+    rows = [(n, " ".join(dice.choices(words, k=2_000)), None, "web", None) for n in range(100)]
+    small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/docs")
+    before = stored_bytes(shared_folder(spark))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert_rows(stage(spark, spark.read.parquet(f"{tmp_path}/docs"), small_dir).distinct(), rows)
+    assert stored_bytes(shared_folder(spark)) - before < 0.8 * stored_bytes(tmp_path)
+
+
 def test_the_command_writes_every_token_of_the_mix_in_sequences(spark, tmp_path):
     dice = random.Random(2)
     texts = [prose(dice, words) for words in (5, 40, 300, 3_000)]

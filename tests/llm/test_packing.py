@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from ordermill.frames import small_table
 from ordermill.llm import queries, tokenizing
 from ordermill.llm.packing import assemble_sequences, pack_lengths, pack_pieces, place_by_squares
-from ordermill.llm.tokenizing import token_pieces, tokenizer_file
+from ordermill.llm.tokenizing import token_pieces, tokenizer_file, widened
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.comparison import assert_rows, rows_of
 
@@ -52,6 +52,20 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, configure, monkeypat
     assert_rows(pieces, plain_pieces(rows, name, 7))
 
 
+@pytest.mark.parametrize(
+    ("end_id", "width"),
+    [(0, 1), (255, 1), (256, 2), (65_535, 2), (65_536, 3), (2**24, 4), (2**32 - 1, 4)],
+)
+def test_narrow_ids_lose_nothing_however_large_they_are(spark, end_id, width):
+    docs = documents(spark, enumerate([None, *ODD_TEXTS, prose(random.Random(5), 100)]))
+    settings = tokenizer_file("byte_bpe_50k.json"), end_id, 7
+    narrow = token_pieces(docs, *settings, narrow=True)
+    assert narrow.where("doc_id = 0").first().ids == end_id.to_bytes(width, "little")
+    assert_rows(
+        narrow.withColumn("ids", widened("ids", "length")), rows_of(token_pieces(docs, *settings))
+    )
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     def squares(fills):
         return sum(count**2 for fill, count in Counter(fills).items() if 0 < fill < 12)
@@ -111,6 +125,13 @@ def test_no_documents_fill_no_sequences(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 
 
+def test_pieces_that_keep_their_ids_have_the_checksums_and_places_of_the_plan(spark):
+    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(6), 3_000)]), *[(None, "twice")] * 2]
+    packed = queries.packed_pieces(documents(spark, rows))
+    assert_rows(packed.select(packed.columns[:5]), plain_pieces(rows, "byte_bpe_50k.json", 1024))
+    assert_rows(packed.drop("ids"), rows_of(queries.packing_plan(documents(spark, rows))))
+
+
 def test_the_query_packs_every_token_with_little_waste(spark, medium_dir):
     rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     packed = queries.packed_sequences(spark, medium_dir)
