@@ -19,6 +19,7 @@ from ordermill.models.staging import Staging
 from ordermill.models.status_history import EXTRACT_HISTORY, extracted_orders
 from ordermill.plans import backfill, gate, incremental, rates, refresh
 from ordermill.sources.raw import open_source
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import TableStore
 from ordermill.sources.warehouse import Warehouse
 
@@ -150,11 +151,15 @@ def _extracted_lines(staging: Staging, received_before: date | None = None) -> D
     )
 
 
-def _replayed_line_loads(staging: Staging, cutoffs: Sequence[date]) -> TableStore:
+def _replayed_line_loads(
+    staging: Staging, cutoffs: Sequence[date], current: DataFrame
+) -> TableStore:
+    """Load the lines known at each cutoff into a new store, and last the `current` ones."""
     store = TableStore.scratch(staging.spark)
-    for cutoff in (*cutoffs, None):
+    for cutoff in cutoffs:
         lines = _extracted_lines(staging, cutoff)
         incremental.load_increment(store, LINE_FACT, lines, incremental.LINE_KEY)
+    incremental.load_increment(store, LINE_FACT, current, incremental.LINE_KEY)
     return store
 
 
@@ -162,7 +167,8 @@ def fct_order_items_incremental(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = HALF_YEARS
 ) -> DataFrame:
     """Load the line fact incrementally, as of each cutoff and then of now, and return it."""
-    return _replayed_line_loads(Staging.open(spark, data_dir), cutoffs).read(LINE_FACT)
+    staging = Staging.open(spark, data_dir)
+    return _replayed_line_loads(staging, cutoffs, _extracted_lines(staging)).read(LINE_FACT)
 
 
 def fct_order_items_late_repair(
@@ -170,8 +176,10 @@ def fct_order_items_late_repair(
 ) -> DataFrame:
     """Load the line fact incrementally, then repair and report the days that missed lines."""
     staging = Staging.open(spark, data_dir)
-    store = _replayed_line_loads(staging, cutoffs)
-    return incremental.repair_line_fact(store, _extracted_lines(staging))
+    # The last load, the comparison and the rewrite all read these rows.
+    correct = materialize(_extracted_lines(staging), "lines")
+    store = _replayed_line_loads(staging, cutoffs, correct)
+    return incremental.repair_line_fact(store, correct)
 
 
 def fct_orders_review_merge(

@@ -1,12 +1,15 @@
 """Incremental loads, their repair, and merging late reviews."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 from ordermill.frames import small_table
 from ordermill.plans import incremental
+from ordermill.plans.queries import fct_order_items_late_repair
 from ordermill.sources.store import Table
 from tests.support.comparison import assert_rows
+from tests.support.shop import row, write_shop
 
 LINES = Table("lines", partition_by="day")
 FIRST, SECOND, THIRD = (date(2017, 1, day) for day in (1, 2, 3))
@@ -33,6 +36,43 @@ def test_late_and_undated_rows_wait_for_a_repair(spark, store):
     assert store.read(LINES, [THIRD]).inputFiles() == sound_files
 
 
+def test_the_last_load_and_the_repair_share_one_build_of_odd_lines(spark, tmp_path, monkeypatch):
+    def extract(order_id, bought, day):
+        return order_id, None, bought, datetime(2017, 1, day), datetime(2017, 1, day)
+
+    extracts = [
+        extract("punctual", str(SECOND), 2),
+        extract("moved", str(FIRST), 2),
+        extract("moved", str(SECOND), 9),
+        extract("new", str(THIRD), 9),
+        extract("ancient", "1500-01-01", 9),
+        extract("", str(FIRST), 9),
+        *[extract("undated", None, 9)] * 2,
+    ]
+    priced = [
+        row("raw_order_items", order_id=order_id, order_item_id="1", price="5", freight_value="1")
+        for order_id in ("punctual", "moved", "new", "undated", "undated", "stray", "", None)
+    ]
+    items = [*priced, row("raw_order_items", order_id="ancient")]
+    shop = write_shop({"raw_order_extracts": extracts, "raw_order_items": items}, tmp_path)
+    load, repair = Mock(wraps=incremental.load_increment), Mock(wraps=incremental.repair_days)
+    monkeypatch.setattr(incremental, "load_increment", load)
+    monkeypatch.setattr(incremental, "repair_days", repair)
+
+    assert_rows(
+        fct_order_items_late_repair(spark, shop, [THIRD]),
+        [
+            (FIRST, 1, 0, 6, None),
+            (SECOND, 1, 2, 6, 12),
+            (date(1500, 1, 1), 0, 1, None, None),
+            (None, 0, 2, None, 12),
+        ],
+    )
+    loaded, compared = (set(step.call_args.args[2].inputFiles()) for step in (load, repair))
+    assert load.call_count == 2 and loaded == compared
+    assert not any("raw_order" in file for file in compared)
+
+
 def test_an_empty_increment_writes_nothing(spark, store):
     for _ in range(2):
         incremental.load_increment(store, LINES, lines(spark, ("only", FIRST)), ["key"])
