stream_status_changes: compute a batch once and store it in few files

Symptom: A batch's two writes raced to fill one cache and ran the same windows twice, and the first batch stored the last statuses in a file for every task and day.
Evidence: On the tenfold tables 172 MB of shuffle were read for 158 MB written; the first batch's write took 124 task seconds, and the stage that read it back had 763 tasks.
Fix: Write the events and then the last statuses, run the first batch with adaptive execution like the later ones, and leave the unused purchase time unread.
Effect: at 1 GB of input CPU 2059 -> 753 s, shuffle 1.76 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.85 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3672 -> 2113 s, shuffle 10.43 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 20.25 -> 17.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2317 -> 733 s, shuffle 1.63 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.74 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.frames import cached, distinct_days
+from ordermill.frames import cached, distinct_days, small_table
 from ordermill.functions.times import day_of
 from ordermill.models.staging import stage_extracts
 from ordermill.operators.merge import added_up, latest_per_key, stored_days
@@ -83,7 +83,8 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
     Batches must come in the order that their rows were received. An order's last status is
     stored with the events. Spark's state store knows under which days, so no others are read.
     """
-    extracts = stage_extracts(arrivals)
+    # Spark cannot prune a stream's columns by what its batches go on to use.
+    extracts = stage_extracts(arrivals).drop("purchased_at")
     whereabouts = extracts.groupBy("order_id").agg(_extract_days())
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
@@ -94,7 +95,11 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
         timeline = _first_arrivals(arrived).withColumn("reported", F.lit(None).cast("int"))
         if LAST_REPORTED in transaction:
             remembered = transaction.read(LAST_REPORTED, days)
-            timeline = remembered.unionByName(timeline, allowMissingColumns=True)
+        else:
+            remembered = small_table(store.spark, [], timeline.schema)
+        # A union runs in the session of its left side. A stateful stream's own session has no
+        # adaptive execution, without which every task would write a file for every day.
+        timeline = remembered.unionByName(timeline, allowMissingColumns=True)
 
         with cached(_numbered_changes(timeline)) as fresh:
             events = fresh.where("is_change").selectExpr(
@@ -112,11 +117,9 @@ def emit_status_changes(arrivals: DataFrame, store: TableStore) -> DataStreamWri
                 F.col("change_number").alias("reported"),
                 day_of("extracted_at").alias("extract_date"),
             )
-            run_together(
-                store.spark,
-                lambda: transaction.append(STATUS_CHANGES, events),
-                lambda: transaction.replace_days(LAST_REPORTED, latest, days),
-            )
+            # In turn: side by side, both writes would find the cache empty and compute it.
+            transaction.append(STATUS_CHANGES, events)
+            transaction.replace_days(LAST_REPORTED, latest, days)
 
     both = extracts.unionByName(whereabouts, allowMissingColumns=True)
     return store_batches(both, store, "status_changes", apply).outputMode("update")

@@ -203,6 +203,47 @@ def test_a_punctual_row_counts_however_late_its_file_is_picked_up(inbox, store):
     assert_rows(counts, [("created", 2), ("shipped", 1), ("delivered", 1)])
 
 
+def test_changes_survive_empty_batches_resent_rows_and_missing_ids(inbox, store):
+    arrivals = inbox("raw_order_extracts")
+    arrivals.put()
+    arrivals.put(*[extract("a", "", night(1))] * 2, extract(None, "created", night(1)))
+    arrivals.put(
+        extract("a", None, night(2)),
+        extract("a", "approved", night(2)),
+        extract("", "shipped", night(2)),
+    )
+    drain(statuses.emit_status_changes(arrivals.stream(), store))
+    assert_rows(
+        store.read(statuses.STATUS_CHANGES).drop("received_at"),
+        [
+            ("a", 1, night(1), None, None),
+            ("a", 2, night(2), None, "approved"),
+            (None, 1, night(1), None, "created"),
+            (None, 2, night(2), "created", "shipped"),
+        ],
+    )
+
+
+def test_the_first_batch_of_changes_remembers_a_quiet_day_in_one_file(inbox, store):
+    arrivals = inbox("raw_order_extracts")
+    arrivals.put(*(extract(f"order {n}", "created", night(1 + n % 2)) for n in range(100)))
+    drain(statuses.emit_status_changes(arrivals.stream(), store))
+    assert len(store.read(statuses.LAST_REPORTED).inputFiles()) == 2
+
+
+def test_changes_are_computed_before_their_second_reader_starts(inbox, store, monkeypatch):
+    arrivals, replace_days, logged = inbox("raw_order_extracts"), Transaction.replace_days, {}
+    arrivals.put(extract("a", "created", night(1)))
+
+    def noted_write(transaction, table, rows, days):
+        logged[table] = statuses.STATUS_CHANGES in transaction
+        replace_days(transaction, table, rows, days)
+
+    monkeypatch.setattr(Transaction, "replace_days", noted_write)
+    drain(statuses.emit_status_changes(arrivals.stream(), store))
+    assert logged[statuses.LAST_REPORTED]
+
+
 @pytest.mark.parametrize("job", [statuses.track_current_status, statuses.emit_status_changes])
 def test_a_batch_reads_only_the_days_of_its_own_orders(inbox, store, job, monkeypatch):
     arrivals, read, days_read = inbox("raw_order_extracts"), Transaction.read, []
