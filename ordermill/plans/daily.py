@@ -32,5 +32,7 @@ def run_day(
             raw, day_responses(source("raw_fx_responses"), day, day)
         ),
     }
-    map_concurrently(warehouse.spark, lambda name: retry.run(name, loads[name]), loads)
-    return build_models(Staging.landed(raw), warehouse, day=day, run_at=run_at, retry=retry)
+    counts, *_ = map_concurrently(warehouse.spark, lambda name: retry.run(name, loads[name]), loads)
+    return build_models(
+        Staging.landed(raw), warehouse, day=day, run_at=run_at, retry=retry, raw_counts=counts
+    )

@@ -1,9 +1,11 @@
 """Building every model behind the quality gate: a failed check stops only its dependents."""
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.frames import small_table
 from ordermill.functions.times import clock_time, utc_now
 from ordermill.models.marts import LINE_FACT, MARTS
-from ordermill.models.staging import STAGING_MODELS, Staging
+from ordermill.models.staging import STAGING_MODELS, Staging, raw_table_of
 from ordermill.models.status_history import ORDER_STATUS_SNAPSHOT
 from ordermill.plans.incremental import load_line_fact
 from ordermill.plans.retry import DEFAULT_RETRY, RetryPolicy
@@ -61,6 +63,17 @@ class Outcome:
         return sum(result.status == FAIL for result in self.results)
 
 
+class _SharedStaging(Staging):
+    """Opens each model once, as opening a table lists all its day folders. No rows are kept."""
+
+    def __init__(self, staging: Staging) -> None:
+        super().__init__(staging.spark, staging.raw)
+        self._open = cache(lambda model: staging[model])
+
+    def __getitem__(self, model: str) -> DataFrame:
+        return self._open(model)
+
+
 @dataclass(frozen=True)
 class _Build:
     staging: Staging
@@ -68,6 +81,7 @@ class _Build:
     suite: Suite
     as_of: datetime
     full_refresh: bool
+    raw_counts: Mapping[str, int]
 
     def read(self, model: str) -> DataFrame:
         if model in MARTS:
@@ -88,6 +102,8 @@ class _Build:
             ORDER_STATUS_SNAPSHOT.take_snapshot(self.warehouse.snapshots, orders, self.as_of)
 
     def check(self, model: str) -> Outcome:
+        if not self.suite.get(model) and raw_table_of(model) in self.raw_counts:
+            return Outcome(model, self.raw_counts[raw_table_of(model)])
         checks = (*self.suite.get(model, ()), _ROW_COUNTER)
         results = evaluate({model: checks}, self.read).collect()
         counted = next(result for result in results if result.check_name == _ROW_COUNTER.name)
@@ -104,6 +120,7 @@ def build_models(
     run_at: datetime | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     full_refresh: bool = False,
+    raw_counts: Mapping[str, int] | None = None,
 ) -> list[Outcome]:
     """Build and check all models, each as soon as its parents have passed or warned.
 
@@ -112,10 +129,13 @@ def build_models(
     is dated by the end of the logical `day`, and only without one by `run_at`. If a model cannot
     be built even after retries, the other branches finish before the error is raised. The line
     fact is loaded incrementally unless `full_refresh` is set.
+
+    `raw_counts` are the row counts of raw tables that have just landed. Staging keeps every row,
+    so such a table's model is not scanned merely to count them, only if it has checks.
     """
     spark, run_at = warehouse.spark, run_at or utc_now()
     as_of = datetime.combine(day + timedelta(1), time.min) if day else run_at
-    build = _Build(staging, warehouse, suite, as_of, full_refresh)
+    build = _Build(_SharedStaging(staging), warehouse, suite, as_of, full_refresh, raw_counts or {})
     futures: dict[str, Future[Outcome]] = {}
 
     def status(model: str) -> str:

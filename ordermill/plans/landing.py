@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import DAY
@@ -22,12 +22,20 @@ LANDED_LINES = Table("raw_order_items", partition_by=LOAD_DAY)
 
 def load_reference_tables(
     source: RawSource, store: TableStore, tables: Iterable[str] = REFERENCE_TABLES
-) -> None:
-    """Replace the whole of each reference table. If one cannot be loaded, none changes."""
+) -> dict[str, int]:
+    """Replace the whole of each reference table, and return how many rows each now holds.
+
+    If one cannot be loaded, none changes.
+    """
     with store.transaction() as transaction:
-        map_concurrently(
-            store.spark, lambda table: transaction.replace(Table(table), source(table)), tables
-        )
+
+        def load(table: str) -> tuple[str, int]:
+            written = Observation()
+            rows = source(table).observe(written, F.count("*").alias("rows"))
+            transaction.replace(Table(table), rows)
+            return table, written.get["rows"]
+
+        return dict(map_concurrently(store.spark, load, tables))
 
 
 def load_day_of_order() -> Column:

@@ -1,19 +1,21 @@
 """The gated build and the daily run around it."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from ordermill.models.marts import LINE_FACT, MARTS
 from ordermill.models.staging import Staging
 from ordermill.models.status_history import ORDER_STATUS_SNAPSHOT
+from ordermill.plans import gate
 from ordermill.plans.daily import run_day
 from ordermill.plans.gate import CHECK_RESULTS, build_models
 from ordermill.plans.landing import load_order_days
 from ordermill.plans.retry import RetryPolicy
 from ordermill.sources.exports import export_source
 from tests.support.comparison import assert_rows
-from tests.support.shop import CLEAN_DAYS, clean_shop, hex_id, source_of, write_exports
+from tests.support.shop import CLEAN_DAYS, clean_shop, hex_id, row, source_of, write_exports
 
 THURSDAY, FRIDAY, _ = map(date.fromisoformat, CLEAN_DAYS)
 AT_ONCE = RetryPolicy(pause_seconds=0)
@@ -90,3 +92,28 @@ def test_other_branches_finish_before_an_error_is_raised(spark, warehouse):
     stored = {table.name for table in warehouse.marts.view().tables()}
     assert stored == set(MARTS) - {"fct_orders", "fct_order_items"}
     assert warehouse.audit.read(CHECK_RESULTS).count() == 63 - 6 - 9 - 5
+
+
+def test_a_build_opens_each_raw_table_once(spark, warehouse):
+    source = Mock(wraps=source_of(spark, clean_shop()))
+    outcomes = build_models(Staging(spark, source), warehouse)
+    assert {each.status for each in outcomes} == {"pass"}
+    assert source.call_count == len({call.args for call in source.call_args_list}) == 10
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_model_without_checks_is_counted_as_it_lands(
+    spark, warehouse, tmp_path, monkeypatch, copies
+):
+    # Made up for the test: points with nothing in them, or with unreadable text.
+    points = [row("raw_geolocation"), ("",) * 5, ("01001", "north", "", None, "SP")] * copies
+    shop = {**clean_shop(), "raw_geolocation": points}
+    exports = export_source(spark, write_exports(shop, tmp_path / "exports"))
+    evaluate = Mock(wraps=gate.evaluate)
+    monkeypatch.setattr(gate, "evaluate", evaluate)
+    outcomes = {each.model: each for each in run_day(exports, warehouse, THURSDAY)}
+
+    assert outcomes["stg_geolocation"] == gate.Outcome("stg_geolocation", len(points))
+    assert Staging.landed(warehouse.raw).geolocation.count() == len(points)
+    scanned = {model for call in evaluate.call_args_list for model in call.args[0]}
+    assert scanned == set(outcomes) - {"stg_geolocation"}
